@@ -1,0 +1,137 @@
+"""Exchange with relational databases: extracting the operational systems and exporting the warehouse."""
+
+from __future__ import annotations
+
+import logging
+import uuid
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from venturelake import schemas
+from venturelake.operators.cleansing import tag_source
+from venturelake.plans.warehouse import WAREHOUSE_CONSTRAINTS
+from venturelake.runtime import map_concurrently
+from venturelake.schemas import WAREHOUSE, key_column
+from venturelake.sources.catalog import Location, Sources
+from venturelake.sources.jdbc import Database
+from venturelake.sources.store import Release, TableStore
+
+log = logging.getLogger(__name__)
+
+
+class _Dialect(NamedTuple):
+    longest_text: int | None
+    can_truncate: bool
+
+
+_DIALECTS = {
+    "postgresql": _Dialect(longest_text=None, can_truncate=True),
+    "derby": _Dialect(longest_text=32_672, can_truncate=False),
+}
+
+_SQL_TYPES = {
+    schemas.BIGINT: "BIGINT",
+    schemas.BOOLEAN: "BOOLEAN",
+    schemas.DATE: "DATE",
+    schemas.DOUBLE: "DOUBLE PRECISION",
+    schemas.INT: "INTEGER",
+    schemas.TIMESTAMP: "TIMESTAMP",
+}
+
+
+def extract_operational_tables(
+    spark: SparkSession, startup_system: Location, investor_system: Location, staging: str
+) -> Release:
+    """Copy the six operational tables, tagged with their system, to a store that later jobs can rescan freely.
+
+    Stops before any write if a database or a table is missing.
+    """
+    tables = {
+        **Sources(spark, startup_system).require(schemas.STARTUP_SYSTEM_TABLES),
+        **Sources(spark, investor_system).require(schemas.INVESTOR_SYSTEM_TABLES),
+    }
+    store = TableStore(spark, staging)
+    with store.draft() as draft:
+        map_concurrently(lambda name: draft.replace(name, tag_source(tables[name], name)), tables)
+    return store.current()
+
+
+def export_warehouse(spark: SparkSession, warehouse: str, database: Database) -> dict[str, int]:
+    """Replace the seven tables of a PostgreSQL or Derby database with the warehouse's; returns their sizes.
+
+    The executors fill staging tables in parallel. One transaction then creates the real tables with their
+    keys if they are absent and swaps the rows, so a failure or a breached key leaves the old rows in place.
+    """
+    product = database.url.split(":")[1]
+    if product not in _DIALECTS:
+        raise ValueError(f"Cannot export to {product}; supported are {', '.join(_DIALECTS)}")
+    dialect = _DIALECTS[product]
+    published = TableStore(spark, warehouse).current()
+    tables = {name: _within_text_limit(published[name], dialect) for name in WAREHOUSE}
+    staging = {name: f"{name}_{uuid.uuid4().hex}" for name in WAREHOUSE}
+    try:
+        map_concurrently(lambda name: database.append(staging[name], tables[name]), tables)
+        loaded = _swap_in(spark, database, staging, dialect)
+    finally:
+        made = [table for table in staging.values() if database.has_table(spark, table)]
+        with database.transaction(spark) as execute:
+            for table in made:
+                execute(f"DROP TABLE {table}")
+    log.info("Warehouse exported: %s", loaded)
+    return loaded
+
+
+def _swap_in(
+    spark: SparkSession, database: Database, staging: Mapping[str, str], dialect: _Dialect
+) -> dict[str, int]:
+    absent = [name for name in WAREHOUSE if not database.has_table(spark, name)]
+    with database.transaction(spark) as execute:
+        for name in absent:
+            execute(_create_statement(name, dialect))
+        if dialect.can_truncate:
+            execute(f"TRUNCATE TABLE {', '.join(WAREHOUSE)}")
+        else:
+            for name in reversed(WAREHOUSE):
+                execute(f"DELETE FROM {name}")
+        return {name: execute(_copy_statement(name, staging[name], dialect)) for name in WAREHOUSE}
+
+
+def _create_statement(table: str, dialect: _Dialect) -> str:
+    clauses = {field.name: [f'"{field.name}"', _sql_type(field, dialect)] for field in WAREHOUSE[table]}
+    for constraint in (each for each in WAREHOUSE_CONSTRAINTS if each.key.table == table):
+        column = constraint.key.column
+        if constraint.parent:
+            clauses[column].append(f'REFERENCES {constraint.parent.table} ("{constraint.parent.column}")')
+        elif constraint.rule == "not_null":
+            clauses[column].append("NOT NULL")
+        else:
+            clauses[column].append("PRIMARY KEY" if column == key_column(table) else "UNIQUE")
+    return f"CREATE TABLE {table} ({', '.join(' '.join(parts) for parts in clauses.values())})"
+
+
+def _copy_statement(table: str, staged: str, dialect: _Dialect) -> str:
+    """DISTINCT removes the rows of a task that was retried after it had already committed them."""
+    names = ", ".join(f'"{field.name}"' for field in WAREHOUSE[table])
+    values = ", ".join(f'CAST("{field.name}" AS {_sql_type(field, dialect)})' for field in WAREHOUSE[table])
+    return f"INSERT INTO {table} ({names}) SELECT DISTINCT {values} FROM {staged}"
+
+
+def _sql_type(field: T.StructField, dialect: _Dialect) -> str:
+    if field.dataType == schemas.STRING:
+        return f"VARCHAR({dialect.longest_text})" if dialect.longest_text else "TEXT"
+    return _SQL_TYPES[field.dataType]
+
+
+def _within_text_limit(rows: DataFrame, dialect: _Dialect) -> DataFrame:
+    """Fail on text that is too long for the database, which would otherwise cut it silently."""
+    if dialect.longest_text is None:
+        return rows
+    texts = [field.name for field in rows.schema if field.dataType == schemas.STRING]
+    too_long = F.raise_error(F.lit(f"The database holds at most {dialect.longest_text} characters per value"))
+    return rows.withColumns(
+        {name: F.when(F.octet_length(name) > dialect.longest_text, too_long).otherwise(F.col(name)) for name in texts}
+    )

@@ -1,0 +1,27 @@
+"""Ad-hoc SQL over published tables."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from venturelake.sources.store import TableStore
+
+
+def register_views(store: TableStore) -> None:
+    """Make the tables of the store's current release available to this session's SQL, by name."""
+    release = store.current()
+    for name, table in release.tables.items():
+        if table.format != "files":
+            release[name].createOrReplaceTempView(name)
+
+
+def run_sql(store: TableStore, text: str, parameters: Mapping[str, Any] | Sequence[Any] = ()) -> DataFrame:
+    """Answer a query over the store's tables, with values for its `:name` or `?` markers.
+
+    Spark binds the values after parsing, so nothing inside one can change the query.
+    """
+    register_views(store)
+    return store.spark.sql(text, args=dict(parameters) if isinstance(parameters, Mapping) else list(parameters))
