@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,26 +31,19 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in doubles}) if doubles else rows
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str = ROW_ORDER) -> DataFrame:
-    """For each key, the whole row with the lowest `order`, nulls included.
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """For each key, the whole row that comes first in `order`, by default the lowest `row_order`.
 
-    Rows that agree in key and order must be copies. This is an aggregate, so a key's repeats collapse
-    before the shuffle, and there is one aggregate per column, so unused columns are never read.
+    Spark plans this as a group limit on both sides of the shuffle: each task passes on only its own first
+    row of a key, so even a key with a third of all rows reaches the window as one row per task.
     """
-    missing = F.raise_error(F.lit(f"{order} is null, so the first row of a key is undefined"))
-    ordered = rows.withColumn(order, F.coalesce(order, missing))
-    others = [name for name in rows.columns if name not in keys]
-    return ordered.groupBy(*keys).agg(*(F.min_by(name, order).alias(name) for name in others))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order or [ROW_ORDER]))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the whole row that is greatest in the `order` columns.
-
-    Each task passes on one row per key, however many rows the key has.
-    """
-    others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("latest"))
-    return latest.select(*keys, "latest.*")
+def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """For each key, the whole row that is greatest in the `order` columns."""
+    return first_per_key(rows, keys, *map(F.desc, order))
 
 
 def union_rows(tables: Iterable[DataFrame]) -> DataFrame:

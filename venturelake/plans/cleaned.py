@@ -52,10 +52,7 @@ def clean_accelerators(accelerators: DataFrame) -> DataFrame:
 
 
 def first_rounds(rounds: DataFrame) -> DataFrame:
-    """Each round's first row, with its funding day as `date`, null if unreadable.
-
-    The day is parsed first because a date, unlike its text, can be aggregated without sorting.
-    """
+    """Each round's first row, with its funding day as `date`, null if unreadable."""
     return first_per_key(rounds.withColumn("date", parse_date("funding_date")), ["funding_id"])
 
 
@@ -94,7 +91,7 @@ def report_history(reports: DataFrame) -> DataFrame:
 
 def latest_reports(history: DataFrame) -> DataFrame:
     """From `report_history`, each startup's report for its greatest day; the one filed last, of several."""
-    return latest_per_key(history, ["startup_id"], ["reporting_date", "metric_id"])
+    return latest_per_key(history, ["startup_id"], "reporting_date", "metric_id")
 
 
 def clean_indicators(indicators: DataFrame) -> DataFrame:
