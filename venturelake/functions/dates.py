@@ -14,12 +14,12 @@ _SECOND = _DAY + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 def parse_date(text: Column | str) -> Column:
     """The real yyyy-MM-dd day that the text starts with, else null."""
-    return F.regexp_substr(text, F.lit(_DAY)).try_cast("date")
+    return _leading(text, _DAY, len("yyyy-MM-dd")).try_cast("date")
 
 
 def parse_timestamp(text: Column | str) -> Column:
     """The real zone-less time, to the second, that the text starts with, else null."""
-    return F.regexp_substr(text, F.lit(_SECOND)).try_cast("timestamp_ntz")
+    return _leading(text, _SECOND, len("yyyy-MM-dd HH:mm:ss")).try_cast("timestamp_ntz")
 
 
 def timestamp_literal(moment: datetime | None) -> Column:
@@ -61,3 +61,7 @@ def calendar_attributes(day: Column) -> dict[str, Column]:
         "fiscal_year": F.year(day),
         "fiscal_quarter": F.quarter(day),
     }
+
+
+def _leading(text: Column | str, shape: str, length: int) -> Column:
+    return F.when(F.rlike(text, F.lit(shape)), F.substring(text, 1, length))

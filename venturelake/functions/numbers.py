@@ -7,6 +7,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The default seed of every random draw.
+SEED = 42
+
 # Below this many dollars an amount's cents fit a 17-digit decimal.
 _LARGEST_AMOUNT_IN_CENTS = 1e14
 
@@ -80,5 +83,5 @@ def correlation(first: str, second: str) -> Column:
 
 
 def stable_hash(seed: int, key: str) -> Column:
-    """A uniform 64-bit draw that depends on seed and key alone, so task retries repeat it."""
+    """A uniform 64-bit draw from seed and key alone, so task retries repeat it. No two integers draw the same."""
     return F.xxhash64(F.lit(seed), key)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from venturelake.operators.cleansing import union_rows
 from venturelake.plans import panels
 from venturelake.plans.market import market_performance
-from venturelake.plans.stars import funding_star, revenue_star
-from venturelake.runtime import map_concurrently, materialize
+from venturelake.plans.stars import funding_star
+from venturelake.runtime import map_concurrently, materialize, scratch_scope
 from venturelake.sources.store import Release, TableStore
 
 # Each panel's label column, and the column that it draws.
@@ -42,15 +42,17 @@ KPIS = {
 _NEVER_SHOWN = ("funding_id", "number_of_investors", "date", "month", "company_name", "employee_count")
 
 
+@scratch_scope()
 def build_dashboard(spark: SparkSession, warehouse: str, output: str) -> Release:
     """Replace the dashboard tables at `output`, all at once, from the warehouse's current release.
 
-    The deals are joined once, and every panel then reads only its own two or three columns of them.
+    The deals are joined once, and every panel then reads only its own two or three columns of them. Revenue
+    facts need no join at all: the load has checked that each has its startup and day.
     """
     published = TableStore(spark, warehouse).current()
     deals = materialize(funding_star(published).drop(*_NEVER_SHOWN))
     tables = {
-        "kpi": lambda: panels.kpi_row(deals, revenue_star(published)),
+        "kpi": lambda: panels.kpi_row(deals, published["fact_revenue"]),
         "top_industries": lambda: panels.top_industries(deals),
         "quarter": lambda: panels.quarterly_funding(deals),
         "industry": lambda: panels.industry_ranking(deals),

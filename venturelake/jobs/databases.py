@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from venturelake import schemas
 from venturelake.operators.cleansing import tag_source
-from venturelake.plans.warehouse import WAREHOUSE_CONSTRAINTS
+from venturelake.plans.warehouse import WAREHOUSE_KEYS
 from venturelake.runtime import map_concurrently
 from venturelake.schemas import WAREHOUSE, key_column
 from venturelake.sources.catalog import Location, Sources
@@ -56,7 +56,7 @@ def extract_operational_tables(
     }
     store = TableStore(spark, staging)
     with store.draft() as draft:
-        map_concurrently(lambda name: draft.replace(name, tag_source(tables[name], name)), tables)
+        draft.replace_all(**{name: tag_source(rows, name) for name, rows in tables.items()})
     return store.current()
 
 
@@ -102,14 +102,11 @@ def _swap_in(
 
 def _create_statement(table: str, dialect: _Dialect) -> str:
     clauses = {field.name: [f'"{field.name}"', _sql_type(field, dialect)] for field in WAREHOUSE[table]}
-    for constraint in (each for each in WAREHOUSE_CONSTRAINTS if each.key.table == table):
-        column = constraint.key.column
-        if constraint.parent:
-            clauses[column].append(f'REFERENCES {constraint.parent.table} ("{constraint.parent.column}")')
-        elif constraint.rule == "not_null":
-            clauses[column].append("NOT NULL")
-        else:
-            clauses[column].append("PRIMARY KEY" if column == key_column(table) else "UNIQUE")
+    for key in WAREHOUSE_KEYS:
+        if key.table == table:
+            clauses[key.column] += ["NOT NULL", "PRIMARY KEY" if key.column == key_column(table) else "UNIQUE"]
+        elif table in key.referenced_by:
+            clauses[key.column].append(f'REFERENCES {key.table} ("{key.column}")')
     return f"CREATE TABLE {table} ({', '.join(' '.join(parts) for parts in clauses.values())})"
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from venturelake.operators.cleansing import tag_source
 from venturelake.plans.market import market_summary, newest_bar_time, price_snapshot
 from venturelake.plans.warehouse import fact_market_data
-from venturelake.runtime import cached
+from venturelake.runtime import cached, concurrently, scratch_scope
 from venturelake.schemas import WAREHOUSE
 from venturelake.sources.catalog import Sources
 from venturelake.sources.manifest import write_manifest
@@ -51,16 +51,19 @@ def refresh_market(sources: Sources, cache: str, target: str, as_of: datetime |
     return report
 
 
+@scratch_scope()
 def replace_market_facts(warehouse: Draft, quotes: DataFrame) -> MarketReport:
     """Make a snapshot the whole market fact table, unless it is empty: stale quotes beat none."""
     warehouse.create(MARKET_FACT, WAREHOUSE[MARKET_FACT])
-    inserted = quotes.count()
+    inserted, deleted = concurrently(quotes.count, warehouse[MARKET_FACT].count)
     if not inserted:
         log.warning("The snapshot is empty; the market facts stay as they are")
         return MarketReport()
-    deleted = warehouse[MARKET_FACT].count()
-    facts = warehouse.replace(MARKET_FACT, fact_market_data(quotes, order="ticker"))
-    return MarketReport(True, deleted, inserted, market_summary(facts).first().asDict())
+    warehouse.truncate(MARKET_FACT, WAREHOUSE[MARKET_FACT])
+    summary, _ = concurrently(
+        market_summary(quotes).first, lambda: warehouse.replace(MARKET_FACT, fact_market_data(quotes, order="ticker"))
+    )
+    return MarketReport(True, deleted, inserted, summary.asDict())
 
 
 def bootstrap_quote_cache(sources: Sources, cache: str, as_of: datetime | None = None) -> None:

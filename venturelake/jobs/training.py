@@ -12,7 +12,7 @@ from venturelake.ml.funding import FundingSettings, fit_funding
 from venturelake.ml.segments import SegmentSettings, fit_segments
 from venturelake.ml.success import SuccessSettings, fit_success
 from venturelake.plans.stars import funding_star
-from venturelake.runtime import concurrently, materialize, small_table
+from venturelake.runtime import concurrently, materialize, scratch_scope, small_table
 from venturelake.sources.store import Draft, Release, TableStore
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,7 @@ class _Outcome(NamedTuple):
     score: float | None = None
 
 
+@scratch_scope()
 def train_models(
     spark: SparkSession,
     warehouse: str,
@@ -59,26 +60,28 @@ def train_models(
 
 def _success(deals: DataFrame, settings: SuccessSettings, draft: Draft) -> _Outcome:
     fit = fit_success(deals, settings)
-    draft.replace("scored_startups", fit.scored)
-    draft.replace("success_importance", fit.importance())
-    test = draft.replace("success_accuracy", fit.accuracy()).where(F.col("split") == "test").first()
+    draft.replace_all(scored_startups=fit.scored, success_importance=fit.importance(), success_accuracy=fit.accuracy())
+    test = draft["success_accuracy"].where(F.col("split") == "test").first()
     figures = (True, test.row_count, test.accuracy) if test else ()
     return _Outcome("startup_success_prediction", fit.input_rows, *figures)
 
 
 def _funding(deals: DataFrame, settings: FundingSettings, draft: Draft) -> _Outcome:
     fit = fit_funding(deals, settings)
-    draft.replace("scored_deals", fit.scored)
-    draft.replace("funding_importance", fit.importance())
-    draft.replace("actual_vs_predicted", fit.actual_vs_predicted().where("is_test"))
-    metrics = draft.replace("funding_metrics", fit.metrics()).first()
+    draft.replace_all(
+        scored_deals=fit.scored,
+        funding_importance=fit.importance(),
+        actual_vs_predicted=fit.actual_vs_predicted().where("is_test"),
+        funding_metrics=fit.metrics(),
+    )
+    metrics = draft["funding_metrics"].first()
     figures = (True, metrics.test_rows, metrics.r2_test) if metrics else ()
     return _Outcome("funding_amount_prediction", fit.input_rows, *figures)
 
 
 def _segments(deals: DataFrame, settings: SegmentSettings, draft: Draft) -> _Outcome:
     fit = fit_segments(deals, settings)
-    draft.replace("investor_segments", fit.members)
-    found = draft.replace("segment_profile", fit.profile()).count()
+    draft.replace_all(investor_segments=fit.members, segment_profile=fit.profile())
+    found = draft["segment_profile"].count()
     figures = (True, 0, float(found)) if found else ()
     return _Outcome("investor_segments", fit.input_rows, *figures)

@@ -10,14 +10,14 @@ import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venturelake.jobs.refresh import LoadOptions, RefreshReport, full_refresh, row_counts
-from venturelake.operators.cleansing import conform, null_non_finite
+from venturelake.jobs.refresh import LoadOptions, RefreshReport, full_refresh
+from venturelake.operators.cleansing import conform, null_non_finite, row_counts
 from venturelake.operators.ranking import overall
 from venturelake.plans import roll_forward, updates
-from venturelake.runtime import cached, map_concurrently, materialize
+from venturelake.runtime import cached, concurrently, map_concurrently, materialize, scratch_scope
 from venturelake.schemas import BIGINT, FILE_TABLES, OPERATIONAL_TABLES, SOURCES, extended
 from venturelake.sources.catalog import Sources
 from venturelake.sources.store import Draft, Release, TableStore
@@ -41,6 +41,8 @@ class TableUpdate:
 
 @dataclass(frozen=True)
 class UpdateReport:
+    """Each table's size before and after a run, and what the run did to it."""
+
     rows_before: dict[str, int]
     changes: dict[str, TableUpdate]
     rows_after: dict[str, int]
@@ -74,7 +76,7 @@ def update_sources(sources: Sources, feed: DataFrame, root: str) -> UpdateReport
     Stops before any write if an operational table is missing. A missing CSV source is passed over, and its
     updates stay pending.
     """
-    current = Sources(sources.spark, root, *sources.locations, multiline_csv=sources.multiline_csv)
+    current = sources.overlaid_by(root)
     tables = [*OPERATIONAL_TABLES, *(name for name in _OPTIONAL_TABLES if current.find(name) is not None)]
     store = writable_copy(sources, root, tables)
 
@@ -96,14 +98,15 @@ def update_and_reload(
 ) -> tuple[UpdateReport, RefreshReport]:
     """The maintenance cycle: apply the feed, then rebuild the warehouse from the updated sources."""
     updated = update_sources(sources, feed, root)
-    current = Sources(sources.spark, root, *sources.locations, multiline_csv=sources.multiline_csv)
-    return updated, full_refresh(current, warehouse, options)
+    return updated, full_refresh(sources.overlaid_by(root), warehouse, options)
 
 
+@scratch_scope()
 def apply_updates(draft: Draft, feed: DataFrame, table: str) -> TableUpdate:
     """Apply all pending updates of one table, judging them against the tables as they were before the draft."""
     with cached(pending_offers(draft, feed, table)) as offered:
-        return add_rows(draft, table, offered, _new_rows(table, offered, draft.base))
+        order = F.unix_date("day") if table == "economic_indicators" else "update_id"
+        return _add_rows(draft, table, offered, _new_rows(table, offered, draft.base), order)
 
 
 def apply_next_reports(draft: Draft, feed: DataFrame) -> DataFrame:
@@ -115,7 +118,7 @@ def apply_next_reports(draft: Draft, feed: DataFrame) -> DataFrame:
     with cached(roll_forward.next_offers(pending_offers(draft, feed, table))) as offered:
         stored = null_non_finite(draft[table])
         reports = materialize(roll_forward.roll_forward_once(offered, draft.base["startups"], stored))
-        add_rows(draft, table, offered, reports, order="startup_id")
+        _add_rows(draft, table, offered, reports, "startup_id")
     return reports.select("update_id", "has_history")
 
 
@@ -129,32 +132,34 @@ def pending_offers(release: Release, feed: DataFrame, table: str) -> DataFrame:
     return offered.join(recent, "update_id", "left_anti")
 
 
-def add_rows(
-    draft: Draft, table: str, offered: DataFrame, rows: DataFrame, order: str | None = None
-) -> TableUpdate:
+def _add_rows(draft: Draft, table: str, offered: DataFrame, rows: DataFrame, order: Column | str) -> TableUpdate:
     """Store the rows made from some offers under fresh ids, and enter all those offers in the ledger."""
-    offer_count = offered.count()
-    stored_format = "csv" if table in FILE_TABLES else "parquet"
-    if not offer_count and draft.tables[table].format == stored_format:
+    offer_count, last = concurrently(
+        offered.count, lambda: draft.notes(table).get("last_numbers") or updates.last_numbers(table, draft[table])
+    )
+    awaits_csv = table in FILE_TABLES and draft.tables[table].format != "csv"
+    if not offer_count and not awaits_csv:
         return TableUpdate()
 
-    last = draft.notes(table).get("last_numbers") or updates.last_numbers(table, draft[table])
-    order = order or ("date" if table == "economic_indicators" else "update_id")
-    numbered = updates.continue_ids(table, rows, last, order)
-    if stored_format == "csv":
-        added = rows.count()
-        merged = null_non_finite(draft[table]).unionByName(conform(numbered, SOURCES[table]))
-        draft.replace(table, merged, "csv")
-    else:
-        added = draft.append(table, numbered.select(*draft[table].columns)).count()
+    added, _ = concurrently(
+        lambda: _store_rows(draft, table, updates.continue_ids(table, rows, last, order)),
+        lambda: draft.append(_ledger(table), offered.select("update_id")),
+    )
     draft.note(table, last_numbers={name: number + added for name, number in last.items()})
-    draft.append(_ledger(table), offered.select("update_id"))
-
     outcome = TableUpdate(offer_count, added)
     log.info("%s: %d rows added, %d updates skipped", table, outcome.added, outcome.skipped)
     return outcome
 
 
+def _store_rows(draft: Draft, table: str, rows: DataFrame) -> int:
+    """Append to an operational table, or rewrite a file source as CSV. Returns the number of rows added."""
+    stored = draft[table]
+    if table not in FILE_TABLES:
+        return draft.append(table, rows.select(*stored.columns)).count()
+    draft.replace(table, null_non_finite(stored).unionByName(conform(rows, SOURCES[table])), "csv")
+    return rows.count()
+
+
 def _new_rows(table: str, offered: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
     match table:
         case "startups":

@@ -8,19 +8,22 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venturelake.functions.numbers import SEED
+from venturelake.ml.fitting import assemble_features, fit_models
 from venturelake.ml.funding import LEAST_DEALS
-from venturelake.ml.trees import Forest, assemble_features, training_layout
+from venturelake.ml.trees import Forest
 from venturelake.operators.joins import lookup
-from venturelake.operators.preparation import SEED, fit_category_codes, label_encode
+from venturelake.operators.preparation import fit_category_codes, label_encode
 from venturelake.plans.cleaned import clean_investors, clean_startups
 from venturelake.plans.features import DEAL_CODES
 from venturelake.plans.updates import offers
 from venturelake.runtime import materialize
 from venturelake.sources.store import TableStore
 
-DEFAULT_FOREST = Forest(trees=50, depth=10)
+DEFAULT_FOREST = Forest(trees=20, depth=10)
 
 _NUMBERS = ("employee_count", "number_of_investors", "year", "quarter")
+_FEATURES = (*_NUMBERS, "investors_x_employees", *DEAL_CODES.values())
 _MODEL = "round_estimator"
 _CODES = "round_estimator_codes"
 
@@ -40,12 +43,14 @@ class RoundEstimator:
         if count < LEAST_DEALS:
             return None
         codes = materialize(fit_category_codes(deals, DEAL_CODES))
-        train = training_layout(_with_features(deals, codes), "funding_id", count)
-        learner = RandomForestRegressor(**forest.parameters(len(_NUMBERS) + 1 + len(DEAL_CODES), seed))
-        return cls(learner.fit(train.select("features", F.log1p("amount_raised").alias("label"))), codes)
+        examples = _with_features(deals, codes).withColumn("label", F.log1p("amount_raised"))
+        learner = RandomForestRegressor(**forest.parameters(len(_FEATURES), seed))
+        (model,) = fit_models([learner], examples, "funding_id", count)
+        return cls(model, codes)
 
     @classmethod
     def load(cls, store: TableStore) -> RoundEstimator:
+        """The estimator that was saved to the store last."""
         release = store.current()
         return cls(RandomForestRegressionModel.load(release.location(_MODEL)), release[_CODES])
 
@@ -72,4 +77,4 @@ def incoming_rounds(feed: DataFrame, startups: DataFrame, investors: DataFrame)
 def _with_features(rounds: DataFrame, codes: DataFrame) -> DataFrame:
     product = F.col("number_of_investors").cast("double") * F.col("employee_count")
     coded = label_encode(rounds, codes, DEAL_CODES).withColumn("investors_x_employees", product)
-    return assemble_features(coded, [*_NUMBERS, "investors_x_employees", *DEAL_CODES.values()])
+    return assemble_features(coded, _FEATURES)

@@ -17,11 +17,12 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venturelake.functions.numbers import ratio, varies
-from venturelake.ml.trees import Boosting, Forest, assemble_features, training_layout
-from venturelake.operators.preparation import SEED, standardize, train_test_split
+from venturelake.functions.numbers import SEED, ratio, varies
+from venturelake.ml.fitting import assemble_features, fit_models
+from venturelake.ml.trees import Boosting, Forest
+from venturelake.operators.preparation import holdout_side, standardize
 from venturelake.operators.ranking import overall, top_ranked
-from venturelake.plans.features import funding_features
+from venturelake.plans.features import funding_features, regression_inputs
 from venturelake.runtime import concurrently, materialize, small_table
 
 LEAST_DEALS = 21
@@ -44,8 +45,8 @@ class FundingSettings:
 
 
 # Every level of every boosting stage is a pass over the data, some 4,000 at the default sizes.
-# These sizes need about 100 and give up little accuracy.
-COMPACT_FUNDING = FundingSettings(Forest(trees=40, depth=12), Boosting(stages=12, depth=8))
+# These sizes need fewer than 100, for runs that somebody waits for.
+COMPACT_FUNDING = FundingSettings(Forest(trees=20, depth=10), Boosting(stages=10, depth=8))
 
 
 @dataclass(frozen=True)
@@ -108,24 +109,24 @@ class FundingFit:
 
 def fit_funding(deals: DataFrame, settings: FundingSettings = FundingSettings()) -> FundingFit:
     """Fit both models side by side on 70% of the deals, and predict the amount of every deal."""
-    table = funding_features(deals)
-    count = table.count()
+    inputs = regression_inputs(deals)
+    count = inputs.count()
     if count < LEAST_DEALS:
         return FundingFit(count, small_table(deals.sparkSession, _SCORED))
 
+    table, split = concurrently(
+        lambda: funding_features(inputs), lambda: holdout_side(inputs, "funding_id", settings.seed)
+    )
     features = settings.features or tuple(name for name in table.columns if name not in _NOT_FEATURES)
+    table = materialize(table.withColumn("split", split).withColumnRenamed("log_amount", "label"))
     is_train = F.col("split") == "train"
-    split = materialize(train_test_split(table, "funding_id", settings.seed))
-    scaled = standardize(split, {name: name for name in features}, fit_on=split.where(is_train))
-    rows = assemble_features(materialize(scaled), features)
+    rows = assemble_features(standardize(table, features, fit_on=table.where(is_train)), features)
 
-    train = training_layout(rows.where(is_train), "funding_id", count)
     learners = (
         RandomForestRegressor(**settings.forest.parameters(len(features), settings.seed)),
         GBTRegressor(**settings.boosting.parameters(settings.seed)),
     )
-    labelled = train.select("features", F.col("log_amount").alias("label"))
-    forest, boosting = concurrently(lambda: learners[0].fit(labelled), lambda: learners[1].fit(labelled))
+    forest, boosting = fit_models(learners, rows.where(is_train), "funding_id", count)
     return FundingFit(count, materialize(blend_predictions(rows, forest, boosting)), forest, boosting, features)
 
 

@@ -8,12 +8,11 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venturelake.functions.numbers import round_even
-from venturelake.ml.trees import assemble_features, training_layout
-from venturelake.operators.preparation import SEED
+from venturelake.functions.numbers import SEED, round_even
+from venturelake.ml.fitting import assemble_features, fit_models
 from venturelake.operators.ranking import overall
 from venturelake.plans.features import INVESTOR_MEASURES, investor_metrics, scaled_investor_metrics
-from venturelake.runtime import map_concurrently, materialize
+from venturelake.runtime import materialize
 
 # The segments, from the least money invested to the most.
 SEGMENT_NAMES = ("Smaller Investors", "Mid-Tier Investors", "Large Investors", "Mega-Fund Investors")
@@ -21,7 +20,7 @@ SEGMENT_NAMES = ("Smaller Investors", "Mid-Tier Investors", "Large Investors", "
 
 @dataclass(frozen=True)
 class SegmentSettings:
-    """There is one cluster per name."""
+    """There is one cluster per name. Of several starts, the one with the lowest squared distance is kept."""
 
     names: tuple[str, ...] = SEGMENT_NAMES
     starts: int = 10
@@ -54,22 +53,15 @@ def fit_segments(deals: DataFrame, settings: SegmentSettings = SegmentSettings()
         return SegmentFit(count, metrics.limit(0).withColumn("cluster_name", F.lit(None).cast("string")))
 
     points = assemble_features(scaled_investor_metrics(metrics), [f"{name}_z" for name in INVESTOR_MEASURES])
-    model = best_clustering(training_layout(points, "investor_name", count), settings)
+    starts = [
+        KMeans(k=len(settings.names), maxIter=settings.max_iterations, seed=settings.seed + start)
+        for start in range(settings.starts)
+    ]
+    model = min(fit_models(starts, points, "investor_name", count), key=lambda fitted: fitted.summary.trainingCost)
     clustered = materialize(model.transform(points).select(*metrics.columns, "prediction"))
     return SegmentFit(count, name_segments(clustered, settings.names), model)
 
 
-def best_clustering(points: DataFrame, settings: SegmentSettings) -> KMeansModel:
-    """The k-means model with the lowest squared distance over several starts, which run side by side."""
-    vectors = points.select("features").checkpoint()
-
-    def start(seed: int) -> KMeansModel:
-        return KMeans(k=len(settings.names), maxIter=settings.max_iterations, seed=seed).fit(vectors)
-
-    models = map_concurrently(start, range(settings.seed, settings.seed + settings.starts))
-    return min(models.values(), key=lambda model: model.summary.trainingCost)
-
-
 def name_segments(clustered: DataFrame, names: tuple[str, ...] = SEGMENT_NAMES) -> DataFrame:
     """Replace the cluster number, `prediction`, by a name that follows the mean money invested."""
     means = clustered.groupBy("prediction").agg(F.avg("total_invested").alias("mean"))

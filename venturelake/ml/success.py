@@ -13,12 +13,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venturelake.functions.numbers import round_even
-from venturelake.ml.trees import Forest, assemble_features, training_layout
-from venturelake.operators.preparation import SEED, train_test_split
+from venturelake.functions.numbers import SEED, round_even
+from venturelake.ml.fitting import assemble_features, fit_models
+from venturelake.ml.trees import Forest
+from venturelake.operators.preparation import holdout_side
 from venturelake.operators.ranking import overall, top_ranked
-from venturelake.plans.features import startup_features
-from venturelake.runtime import materialize, small_table
+from venturelake.plans.features import funding_histories, startup_features
+from venturelake.runtime import concurrently, materialize, small_table
 
 LEAST_STARTUPS = 2
 
@@ -40,6 +41,8 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class SuccessSettings:
+    """`features` names columns of `startup_features`."""
+
     forest: Forest = Forest(trees=100, depth=10)
     features: tuple[str, ...] = tuple(FEATURE_LABELS)
     seed: int = SEED
@@ -83,17 +86,18 @@ class SuccessFit:
 
 def fit_success(deals: DataFrame, settings: SuccessSettings = SuccessSettings()) -> SuccessFit:
     """Fit the classifier on 70% of the funded startups, and give all of them a success probability."""
-    startups = startup_features(deals)
-    count = startups.count()
+    histories = materialize(funding_histories(deals))
+    count = histories.count()
     if count < LEAST_STARTUPS:
         return SuccessFit(count, small_table(deals.sparkSession, _SCORED))
 
-    split = materialize(train_test_split(startups, "startup_id", settings.seed))
-    rows = assemble_features(split, settings.features)
+    startups, split = concurrently(
+        lambda: startup_features(histories), lambda: holdout_side(histories, "startup_id", settings.seed)
+    )
+    rows = assemble_features(startups.withColumn("split", split), settings.features)
     label = F.col("is_successful").alias("label", metadata=_BINARY_LABEL)
-    train = training_layout(rows.where(F.col("split") == "train"), "startup_id", count)
     forest = RandomForestClassifier(**settings.forest.parameters(len(settings.features), settings.seed))
-    model = forest.fit(train.select("features", label))
+    (model,) = fit_models([forest], rows.where(F.col("split") == "train").select("*", label), "startup_id", count)
 
     scored = model.transform(rows).select(
         "startup_id", "is_successful", "split", vector_to_array("probability")[1].alias("probability")

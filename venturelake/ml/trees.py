@@ -1,41 +1,31 @@
-"""Sizes of the tree ensembles, and the input layout that they share."""
+"""Sizes of the tree ensembles, and what they are called in MLlib."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from venturelake.runtime import shared_folder
-
-_ROWS_PER_TASK = 250_000
-_LEAST_TASKS = 4
-
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest that tries the square root of the features at each split.
 
-    A fitted forest is held in one process. On very large inputs, bound its size with `min_leaf_share`:
-    a tree has at most 1 / `min_leaf_share` leaves, whatever its depth.
+    A fitted forest is held in one process, so it must not grow with the data. A leaf therefore needs
+    1 / `max_leaves` of the rows, which changes nothing for inputs of fewer rows than that.
     """
 
     trees: int
     depth: int
     bins: int = 64
-    min_leaf_share: float = 0.0
+    max_leaves: int = 10_000
 
     def parameters(self, feature_count: int, seed: int) -> dict[str, Any]:
         return {
             "numTrees": self.trees,
             "maxDepth": self.depth,
             "maxBins": self.bins,
-            "minWeightFractionPerNode": self.min_leaf_share,
+            "minWeightFractionPerNode": 1 / self.max_leaves,
             "featureSubsetStrategy": str(math.isqrt(feature_count)),
             "seed": seed,
         }
@@ -61,20 +51,3 @@ class Boosting:
             "subsamplingRate": self.subsample,
             "seed": seed,
         }
-
-
-def assemble_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `features`, a dense vector of the columns with 0 for null."""
-    values = (F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in columns)
-    return rows.withColumn("features", array_to_vector(F.array(*values)))
-
-
-def training_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
-    """Arrange training rows by their unique key and their number alone.
-
-    MLlib draws its samples per partition, in row order. With a fixed layout the same seed gives the same
-    model in any storage order, and a partition that is recomputed after a failure draws the same rows.
-    """
-    shared_folder(rows.sparkSession)
-    tasks = max(_LEAST_TASKS, math.ceil(row_count / _ROWS_PER_TASK))
-    return rows.repartition(tasks, key).sortWithinPartitions(key)

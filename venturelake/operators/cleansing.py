@@ -1,8 +1,8 @@
-"""Row-level cleaning, and choosing one row per key."""
+"""Row-level cleaning, choosing one row per key, and stacking tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +31,14 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in doubles}) if doubles else rows
 
 
+def where_defined(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column, and keep the rows in which it is not null.
+
+    Spark would copy a plain column's expression into the filter and so compute it twice, but not a generated one's.
+    """
+    return rows.withColumn(name, F.explode(F.array(value))).where(F.isnotnull(name))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """For each key, the whole row that comes first in `order`, by default the lowest `row_order`.
 
@@ -49,3 +57,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFra
 def union_rows(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each table, all from one job."""
+    names = union_rows(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
+    return dict.fromkeys(tables, 0) | dict(names.groupBy("name").count().collect())

@@ -1,52 +1,50 @@
 """Gapless numbers and running totals over a whole table, without bringing it into one task.
 
-A first pass over the key columns cuts their order into ranges of about equal size and weighs each range.
-The second pass runs a window inside each range and adds the weight of the ranges before it. A row's
-range follows from its key alone, so a retried task arrives at the same numbers. A group that is larger
-than a range simply spans several.
+Rows fall into blocks by the high bits of an integer key, so a block has at most 16,384 rows however the keys
+are spread. A first pass, over the key alone, weighs the blocks. The second runs a window inside each block and
+adds the weight of all blocks before it. Both follow from the keys, so a retried task gives the same numbers.
 
-The input is computed once per pass and must be deterministic; `materialize` it if it is expensive.
+Any order other than a single integer is first turned into one by a distributed sort.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_RANGE = "_range"
+from venturelake.operators.joins import lookup
+from venturelake.runtime import materialize, small_table
+from venturelake.schemas import BIGINT, columns
 
-# Ranges smaller than this do not deserve a task each, and are left for Spark to pack together.
-_MIN_ROWS_PER_TASK = 20_000
+_BLOCK_BITS = 14
+_MOST_BROADCAST_BLOCKS = 20_000
 
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+_OFFSETS = columns(_block=BIGINT, _offset=BIGINT)
 
 
-class RepeatedKeyError(ValueError):
-    """Rows were to be numbered by columns that do not tell them apart."""
+def number_rows(rows: DataFrame, name: str, *order: Column | str, start: int = 1) -> DataFrame:
+    """Add a column that counts from `start` in the given order, which must tell all rows apart."""
+    return running_total(rows, name, F.lit(1), *order, base=start - 1)
 
 
-def number_rows(
-    rows: DataFrame, name: str, order: Sequence[str], *, within: Sequence[str] = (), start: int = 1
-) -> DataFrame:
-    """Add a column that counts from `start` in ascending `order`, anew in each `within` group.
+def number_within(rows: DataFrame, name: str, group: str, *order: Column | str, start: int = 1) -> DataFrame:
+    """Like `number_rows`, but counting anew in each non-null group. A large group is spread over many tasks."""
+    numbered = number_rows(rows, name, group, *order)
+    firsts = numbered.groupBy(group).agg(F.min(name).alias("_first"))
+    return lookup(numbered, firsts, group).withColumn(name, F.col(name) - F.col("_first") + start).drop("_first")
 
-    Raises `RepeatedKeyError` at once if two rows of a group agree in `order`.
-    """
-    return _accumulate(rows, name, order, within, weight=None, base=start - 1)
 
-
-def running_total(
-    rows: DataFrame, name: str, weight: str, order: Sequence[str], *, within: Sequence[str] = ()
-) -> DataFrame:
-    """Add the sum of the integer `weight` up to and including each row; see `number_rows`."""
-    return _accumulate(rows, name, order, within, weight=weight, base=0)
+def running_total(rows: DataFrame, name: str, weight: Column | str, *order: Column | str, base: int = 0) -> DataFrame:
+    """Add `base` plus the sum of the integer `weight` up to and including each row; see `number_rows`."""
+    placed = _with_position(rows, order).withColumn("_block", F.shiftright("_position", _BLOCK_BITS))
+    offsets = _offsets(placed.groupBy("_block").agg(F.sum(weight).alias("_weight")))
+    so_far = Window.partitionBy("_block").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
+    totalled = placed.withColumn("_so_far", F.sum(weight).over(so_far)).join(offsets, "_block", "left")
+    return totalled.select(*rows.columns, (F.col("_offset") + F.col("_so_far") + base).alias(name))
 
 
 def highest(rows: DataFrame, number: Column | str, default: int = 0) -> int:
@@ -54,84 +52,24 @@ def highest(rows: DataFrame, number: Column | str, default: int = 0) -> int:
     return rows.agg(F.coalesce(F.max(number), F.lit(default))).first()[0]
 
 
-def _accumulate(
-    rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str], weight: str | None, base: int
-) -> DataFrame:
-    keys = [*within, *order]
-    ranges = _measure_ranges(rows, keys, within, weight)
-    repeats = sum(part.repeats for part in ranges)
-    if repeats:
-        raise RepeatedKeyError(f"{repeats} row(s) repeat a value of ({', '.join(keys)})")
-
-    starts = _array_literal([part.first_key for part in ranges], rows.select(*keys).schema)
-    ranged = _assign_ranges(rows, F.struct(*keys), starts, len(ranges))
-    if len(ranges) > 1 and sum(part.size for part in ranges) >= _MIN_ROWS_PER_TASK * len(ranges):
-        ranged = ranged.repartitionById(len(ranges), _RANGE)
-
-    carries = _array_literal([json.dumps(carry) for carry in _carries(ranges)], T.LongType())
-    carried = F.get(carries, _RANGE)
-    for column in within:
-        carried = F.when(F.get(starts, _RANGE)[column].eqNullSafe(F.col(column)), carried).otherwise(0)
-
-    window = Window.partitionBy(_RANGE, *within).orderBy(*order)
-    window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_range = (F.row_number() if weight is None else F.sum(weight)).over(window)
-    return ranged.withColumn(name, in_range + carried + base).drop(_RANGE)
-
-
-def _measure_ranges(
-    rows: DataFrame, keys: Sequence[str], within: Sequence[str], weight: str | None
-) -> list[Row]:
-    """One summary per range, in order. There are at most `spark.sql.shuffle.partitions` of them."""
-    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.select(*keys, (F.lit(1) if weight is None else F.col(weight)).alias("_weight"))
-    ranged = ranged.repartitionByRange(count, *keys).withColumn(_RANGE, F.spark_partition_id())
-
-    # A plain minimum keeps the common single-column case in a hash aggregate.
-    first = F.struct(F.min(keys[0]).alias(keys[0])) if len(keys) == 1 else F.min(F.struct(*keys))
-    groups = (
-        ranged.groupBy(_RANGE, *keys)
-        .agg(F.count("*").alias("_rows"), F.sum("_weight").alias("_weight"))
-        .groupBy(_RANGE, *within)
-        .agg(
-            first.alias("_first"),
-            F.count("*").alias("_keys"),
-            F.sum("_rows").alias("_rows"),
-            F.sum("_weight").alias("_weight"),
-        )
-    )
-    group = F.to_json(F.struct(*within), _EXACT_TIMES) if within else F.lit("")
-    summaries = groups.groupBy(_RANGE).agg(
-        F.to_json(F.min("_first"), _EXACT_TIMES).alias("first_key"),
-        F.min_by(group, "_first").alias("first_group"),
-        F.max_by(group, "_first").alias("last_group"),
-        F.max_by("_weight", "_first").alias("last_group_weight"),
-        F.sum("_rows").alias("size"),
-        F.sum(F.col("_rows") - F.col("_keys")).alias("repeats"),
-    )
-    return sorted(summaries.collect(), key=lambda part: part[_RANGE])
-
-
-def _carries(ranges: Sequence[Row]) -> list[int]:
-    """For each range, the weight that its first group has in the ranges before."""
-    carries: list[int] = []
-    so_far: dict[str, int] = {}
-    for part in ranges:
-        carries.append(so_far.get(part.first_group, 0))
-        so_far[part.last_group] = so_far.get(part.last_group, 0) + part.last_group_weight
-    return carries
-
-
-def _array_literal(json_items: Sequence[str], item_type: T.DataType) -> Column:
-    """A constant array. As one JSON text it is one plan node, even with many thousand items."""
-    return F.from_json(F.lit(f"[{','.join(json_items)}]"), T.ArrayType(item_type), _EXACT_TIMES)
-
-
-def _assign_ranges(rows: DataFrame, key: Column, starts: Column, count: int) -> DataFrame:
-    """Add the index of the last range that starts at or before each key, by binary search."""
-    index = F.col(_RANGE)
-    rows = rows.withColumn(_RANGE, F.lit(0))
-    for power in reversed(range(max(count - 1, 1).bit_length())):
-        probe = index + 2**power
-        rows = rows.withColumn(_RANGE, F.when(F.get(starts, probe) <= key, probe).otherwise(index))
-    return rows
+def _with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `_position`, an integer that rises with the order and may have gaps."""
+    if len(order) == 1:
+        keyed = rows.withColumn("_position", F.col(order[0]) if isinstance(order[0], str) else order[0])
+        if isinstance(keyed.schema["_position"].dataType, T.IntegralType):
+            return keyed
+    # Each run of a sort samples its own partition bounds, so the positions are written down.
+    return materialize(rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id()))
+
+
+def _offsets(blocks: DataFrame) -> DataFrame:
+    """For each block, the weight of the blocks before it. Too many blocks are totalled in blocks themselves."""
+    weights = dict(blocks.take(_MOST_BROADCAST_BLOCKS + 1))
+    if len(weights) > _MOST_BROADCAST_BLOCKS:
+        totalled = running_total(materialize(blocks).toDF("block", "weight"), "through", "weight", "block")
+        return totalled.select("block", F.col("through") - F.col("weight")).toDF(*_OFFSETS.names)
+    if None in weights:
+        raise ValueError("Rows cannot be numbered by a key that is null")
+    ascending = sorted(weights)
+    before = accumulate((weights[block] for block in ascending), initial=0)
+    return F.broadcast(small_table(blocks.sparkSession, _OFFSETS, zip(ascending, before)))

@@ -3,56 +3,50 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venturelake.functions.numbers import ratio, stable_hash, varies
-from venturelake.operators.joins import lookup
-from venturelake.operators.numbering import number_rows
-from venturelake.operators.quantiles import exact_quantiles
-from venturelake.operators.ranking import nulls_last, overall
-from venturelake.runtime import materialize
+from venturelake.functions.numbers import SEED, ratio, stable_hash, varies
+from venturelake.operators.numbering import number_within
+from venturelake.operators.quantiles import exact_quantiles, nth_smallest
+from venturelake.operators.ranking import overall
 
-SEED = 42
 TEST_SHARE = Fraction(3, 10)
 UNSEEN_CATEGORY = -1
 
 
-def fit_category_codes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def fit_category_codes(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     """The code table of text columns: column_name, category, code and row_count.
 
     A column's values are numbered from 0 in code point order, with null last. Unlike the labels of a
     `StringIndexer`, the table stays distributed, so a column may have any number of values.
     """
     values = rows.unpivot([], list(columns), "column_name", "category")
-    counts = materialize(values.groupBy("column_name", "category").agg(F.count("*").alias("row_count")))
-    ordered = counts.withColumn("is_null", F.isnull("category"))
-    coded = number_rows(ordered, "code", ["is_null", "category"], within=["column_name"], start=0)
+    counts = values.groupBy("column_name", "category").agg(F.count("*").alias("row_count"))
+    coded = number_within(counts, "code", "column_name", F.asc_nulls_last("category"), start=0)
     return coded.select("column_name", "category", F.col("code").cast("int"), "row_count")
 
 
 def label_encode(rows: DataFrame, codes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """For each text column, add its code under the given name; a value without a code gets -1."""
     for column, name in columns.items():
-        own_codes = codes.where(F.col("column_name") == column).select(
-            nulls_last("category").alias("_category"), F.col("code").alias(name)
-        )
-        rows = lookup(rows.withColumn("_category", nulls_last(column)), own_codes, "_category")
-    return rows.drop("_category").fillna(UNSEEN_CATEGORY, subset=list(columns.values()))
+        own_codes = codes.where(F.col("column_name") == column).select("category", "code").toDF("_category", name)
+        rows = rows.join(own_codes, F.equal_null(column, "_category"), "left").drop("_category")
+    return rows.fillna(UNSEEN_CATEGORY, subset=list(columns.values()))
 
 
-def fit_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+def fit_medians(rows: DataFrame, columns: Collection[str]) -> dict[str, float | None]:
     """The exact median of each double column, or None where it has no values."""
     values = rows.unpivot([], list(columns), "column_name", "value")
     medians = exact_quantiles(values, "column_name", "value", {"median": 0.5})
     return dict.fromkeys(columns) | {row.column_name: row["median"] for row in medians.collect()}
 
 
-def standardize(rows: DataFrame, columns: Mapping[str, str], fit_on: DataFrame | None = None) -> DataFrame:
-    """For each column, add its z-score under the given name; a constant column scores 0.
+def standardize(rows: DataFrame, columns: Collection[str], fit_on: DataFrame | None = None) -> DataFrame:
+    """Replace each column by its z-score; a constant column scores 0.
 
     Mean and deviation are those of `fit_on`, by default all rows. The deviation is the population's,
     where MLlib's `StandardScaler` takes the sample's.
@@ -67,19 +61,18 @@ def standardize(rows: DataFrame, columns: Mapping[str, str], fit_on: DataFrame |
         return F.coalesce(ratio(F.col(column) - fitted["mean"], fitted["deviation"]), F.lit(0.0))
 
     all_moments = overall(rows if fit_on is None else fit_on, F.struct(*map(moments, columns)))
-    scores = {name: score(column) for column, name in columns.items()}
+    scores = {column: score(column) for column in columns}
     return rows.withColumn("_moments", all_moments).withColumns(scores).drop("_moments")
 
 
-def train_test_split(
-    rows: DataFrame, key: str, seed: int = SEED, test_share: Fraction = TEST_SHARE
-) -> DataFrame:
-    """Add `split`: 'test' for exactly the given share of the rows, rounded up, and 'train' for the rest.
+def holdout_side(rows: DataFrame, key: str, seed: int = SEED, test_share: Fraction = TEST_SHARE) -> Column:
+    """A column that is 'test' for exactly the given share of the rows, rounded up, and 'train' for the rest.
 
-    Rows are shuffled by a hash of their unique key. `randomSplit` would give inexact sizes, and other
-    rows under another partitioning.
+    The test rows are those whose unique integer key hashes lowest, so only the highest such hash has to be found,
+    and no row moves. `randomSplit` would give inexact sizes, and other rows under another partitioning.
     """
+    draw = stable_hash(seed, key)
     test_rows = math.ceil(rows.count() * test_share)
-    drawn = number_rows(rows.withColumn("_draw", stable_hash(seed, key)), "_place", ["_draw", key])
-    split = F.when(F.col("_place") <= test_rows, "test").otherwise("train")
-    return drawn.withColumn("split", split).drop("_draw", "_place")
+    if not test_rows:
+        return F.lit("train")
+    return F.when(draw <= nth_smallest(rows, draw, test_rows), "test").otherwise("train")

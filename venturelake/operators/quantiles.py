@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from venturelake.operators.joins import lookup
 from venturelake.operators.numbering import running_total
-from venturelake.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -21,18 +20,20 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _WHISKER_REACH = 1.5
 _FENCE_SLACK = 1e-9
 
+_BITS_PER_PASS = 11
+
 
 def exact_quantiles(rows: DataFrame, group: str, value: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Per group, `value_count` and one column per named quantile. Null groups and values are left out.
 
     Quantile p is the value at position p * (n - 1) of the sorted values, interpolated linearly.
     """
-    return _quantiles(_value_counts(rows, group, value), group, quantiles)
+    return _quantiles(_sorted_counts(rows, group, value), group, quantiles)
 
 
 def box_plot(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Per group, the exact quartiles, both whiskers and the number of values beyond them."""
-    counts = _value_counts(rows, group, value)
+    counts = _sorted_counts(rows, group, value)
     boxes = lookup(counts, _quantiles(counts, group, QUARTILES), group, how="inner")
     reach = _WHISKER_REACH * (F.col("q3") - F.col("q1")) + _FENCE_SLACK
     inside = F.col("_value").between(F.col("q1") - reach, F.col("q3") + reach)
@@ -43,20 +44,40 @@ def box_plot(rows: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def _value_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
-    values = rows.select(group, F.col(value).alias("_value")).dropna()
-    return materialize(values.groupBy(group, "_value").count())
+def nth_smallest(rows: DataFrame, number: Column, n: int) -> int:
+    """The n-th smallest of a non-null 64-bit integer, counting from 1, without sorting or shuffling the rows.
+
+    Each pass counts the remaining candidates by their next 11 bits, and keeps the one bucket that holds the answer.
+    """
+    for shift in reversed(range(0, 64, _BITS_PER_PASS)):
+        buckets = rows.groupBy(F.shiftright(number, shift)).agg(F.count("*"), F.min(number), F.max(number))
+        for _, size, least, most in sorted(buckets.collect()):
+            if n <= size:
+                break
+            n -= size
+        else:
+            raise ValueError("There are too few rows")
+        if n in (1, size) or least == most:
+            break
+        rows = rows.where(number.between(least, most))
+    return least if n == 1 else most
+
+
+def _sorted_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Each group's distinct values, their `count`, and the running total of the counts `through` all groups."""
+    counts = rows.select(group, F.col(value).alias("_value")).dropna().groupBy(group, "_value").count()
+    return running_total(counts, "through", "count", group, "_value")
 
 
 def _quantiles(counts: DataFrame, group: str, quantiles: Mapping[str, float]) -> DataFrame:
-    sizes = counts.groupBy(group).agg(F.sum("count").alias("value_count"))
-    placed = running_total(counts, "through", "count", ["_value"], within=[group])
-    sized = lookup(placed, sizes, group, how="inner")
+    spans = counts.groupBy(group).agg(F.sum("count").alias("value_count"), F.max("through").alias("end"))
+    through_in_group = F.col("through") - F.col("end") + F.col("value_count")
 
     def quantile(p: float) -> Column:
         position = p * (F.col("value_count") - 1)
-        below = F.min(F.when(F.col("through") > F.floor(position), F.col("_value")))
-        above = F.min(F.when(F.col("through") > F.ceil(position), F.col("_value")))
+        below = F.min(F.when(through_in_group > F.floor(position), F.col("_value")))
+        above = F.min(F.when(through_in_group > F.ceil(position), F.col("_value")))
         return below + (above - below) * F.max(position - F.floor(position))
 
-    return sized.groupBy(group, "value_count").agg(*(quantile(p).alias(name) for name, p in quantiles.items()))
+    groups = lookup(counts, spans, group, how="inner").groupBy(group, "value_count")
+    return groups.agg(*(quantile(p).alias(name) for name, p in quantiles.items()))

@@ -18,15 +18,10 @@ def top_ranked(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
-def nulls_last(column: str) -> Column:
-    """A key that is never null itself, and that sorts a null value after all others."""
-    return F.struct(F.isnull(column).alias("is_null"), F.col(column).alias("value"))
-
-
-def rank_rows(rows: DataFrame, name: str, column: str) -> DataFrame:
-    """Add 1 plus the number of rows with a smaller value; equal values share a rank and nulls come last."""
-    keyed = rows.withColumn("_value", nulls_last(column))
-    counts = running_total(keyed.groupBy("_value").count(), "through", "count", ["_value"])
+def rank_rows(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add 1 plus the number of rows with a smaller value, which must not be null. Equal values share a rank."""
+    keyed = rows.withColumn("_value", value)
+    counts = running_total(keyed.groupBy("_value").count(), "through", "count", "_value")
     ranks = counts.select("_value", (F.col("through") - F.col("count") + 1).alias(name))
     return lookup(keyed, ranks, "_value").drop("_value")
 
@@ -37,5 +32,5 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
 
 
 def with_share(groups: DataFrame, measure: str) -> DataFrame:
-    """Add `share`, each row's fraction of the measure's total."""
+    """Add `share`, each row's fraction of the measure's total. Spark computes the groups once for both."""
     return groups.withColumn("share", ratio(measure, overall(groups, F.sum(measure))))

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from venturelake.functions.dates import month_start, parse_date, trend_label
 from venturelake.functions.numbers import correlation, ratio, sum_money, varies
-from venturelake.operators.cleansing import first_per_key, union_rows
+from venturelake.operators.cleansing import first_per_key
 from venturelake.operators.joins import lookup
 from venturelake.operators.ranking import top_ranked
 from venturelake.plans.cleaned import (
     clean_investors,
     clean_startups,
+    dated_reports,
     first_rounds,
     latest_reports,
     report_history,
     with_revenue_ratios,
 )
-from venturelake.plans.panels import funding_by, revenue_means
+from venturelake.plans.panels import funding_by, revenue_means, revenue_totals
 from venturelake.schemas import INDICATOR_MEASURES
 
 
@@ -48,22 +49,11 @@ OUTCOMES = {
 }
 
 
-def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each table, its rows and the distinct values of its first column."""
-    return union_rows(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(rows.columns[0]).alias("distinct_ids"),
-        )
-        for name, rows in tables.items()
-    )
-
-
 def newest_startups(startups: DataFrame, k: int = 5) -> DataFrame:
-    """The k startups with the highest ids, under their names as entered."""
-    named = first_per_key(startups, ["startup_id"]).select("startup_id", "company_name")
-    return top_ranked(named, k, F.desc("startup_id"))
+    """The k startups with the highest ids, under their names as entered. Only ids are shuffled to find them."""
+    newest = startups.select("startup_id").distinct().orderBy(F.desc("startup_id")).limit(k)
+    named = first_per_key(startups.join(F.broadcast(newest), "startup_id"), ["startup_id"])
+    return top_ranked(named.select("startup_id", "company_name"), k, F.desc("startup_id"))
 
 
 def with_latest_report(startups: DataFrame, reports: DataFrame) -> DataFrame:
@@ -114,16 +104,14 @@ def stage_band_check(
     )
 
 
-def industry_revenue_trend(reports: DataFrame) -> DataFrame:
-    """The revenue KPIs per industry and calendar month, over the revenue star."""
+def industry_revenue_trend(reports: DataFrame, startups: DataFrame) -> DataFrame:
+    """The revenue KPIs per industry and calendar month."""
+    months = revenue_totals(dated_reports(reports), "startup_id", month_start(F.col("date")).alias("month_start"))
+    industries = clean_startups(startups).select("startup_id", "industry").dropna()
     return (
-        reports.where(F.isnotnull("industry"))
-        .groupBy("industry", month_start(F.col("date")).alias("month_start"))
-        .agg(
-            F.count("*").alias("report_count"),
-            F.count_distinct("startup_id").alias("startup_count"),
-            *revenue_means(),
-        )
+        months.join(industries, "startup_id")
+        .groupBy("industry", "month_start")
+        .agg(F.sum("reports").alias("report_count"), F.count("*").alias("startup_count"), *revenue_means())
     )
 
 

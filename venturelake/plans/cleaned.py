@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from venturelake.functions.measures import (
 )
 from venturelake.functions.numbers import is_positive
 from venturelake.functions.text import strip_text
-from venturelake.operators.cleansing import first_per_key, latest_per_key, tag_source
+from venturelake.operators.cleansing import first_per_key, latest_per_key, tag_source, where_defined
 from venturelake.operators.ranking import rank_rows
 from venturelake.schemas import REVENUE_MEASURES
 
@@ -79,14 +81,13 @@ def with_revenue_ratios(reports: DataFrame) -> DataFrame:
 
 def dated_reports(reports: DataFrame) -> DataFrame:
     """The revenue reports with a readable day, as `date`, and their ratios. Resubmitted ones all stay."""
-    dated = reports.withColumn("date", parse_date("reporting_date")).where(F.isnotnull("date"))
-    return with_revenue_ratios(dated)
+    return with_revenue_ratios(where_defined(reports, "date", parse_date("reporting_date")))
 
 
 def report_history(reports: DataFrame) -> DataFrame:
     """The reports that name a startup and a readable day, with that day as `reporting_date`."""
-    named = dated_reports(reports).where(F.isnotnull("startup_id"))
-    return named.select("startup_id", "metric_id", F.col("date").alias("reporting_date"), *REVENUE_MEASURES)
+    dated = where_defined(reports.where(F.isnotnull("startup_id")), "reporting_date", parse_date("reporting_date"))
+    return dated.select("startup_id", "metric_id", "reporting_date", *REVENUE_MEASURES)
 
 
 def latest_reports(history: DataFrame) -> DataFrame:
@@ -97,7 +98,8 @@ def latest_reports(history: DataFrame) -> DataFrame:
 def clean_indicators(indicators: DataFrame) -> DataFrame:
     """Every indicator row with its parsed date and its place in time, `sort_order`; undated rows last."""
     dated = tag_source(indicators.withColumn("date", parse_date("date")), "economic_indicators")
-    return rank_rows(dated, "sort_order", "date").select("sort_order", *dated.columns)
+    day_number = F.coalesce(F.unix_date("date"), F.lit(sys.maxsize))
+    return rank_rows(dated, "sort_order", day_number).select("sort_order", *dated.columns)
 
 
 def clean_quotes(quotes: DataFrame) -> DataFrame:

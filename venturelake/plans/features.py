@@ -46,20 +46,23 @@ def label_balance(histories: DataFrame) -> DataFrame:
     )
 
 
-def startup_features(deals: DataFrame) -> DataFrame:
-    """The classifier's input: the funding histories with codes for industry and business model."""
-    histories = materialize(funding_histories(deals))
+def startup_features(histories: DataFrame) -> DataFrame:
+    """The classifier's input: stored `funding_histories` with codes for industry and business model."""
     return label_encode(histories, materialize(fit_category_codes(histories, STARTUP_CODES)), STARTUP_CODES)
 
 
+def regression_inputs(deals: DataFrame) -> DataFrame:
+    """The deals' columns that `funding_features` needs, stored because it makes several passes over them."""
+    numbers = ("valuation", "valuation_multiple", "employee_count", "number_of_investors", "year", "quarter")
+    return materialize(deals.select("funding_id", "amount_raised", *numbers, *DEAL_CODES))
+
+
 def funding_features(deals: DataFrame) -> DataFrame:
-    """The regression's input: each deal's id, amount, log amount and fifteen features.
+    """From `regression_inputs`, each deal's id, amount, log amount and fifteen features.
 
     Missing valuations and multiples get the median over all deals. Whatever is null or undefined after
     that becomes 0.
     """
-    numbers = ("valuation", "valuation_multiple", "employee_count", "number_of_investors", "year", "quarter")
-    deals = materialize(deals.select("funding_id", "amount_raised", *numbers, *DEAL_CODES))
     codes, medians, (first_year, last_year) = concurrently(
         lambda: materialize(fit_category_codes(deals, DEAL_CODES)),
         lambda: fit_medians(deals, ["valuation", "valuation_multiple"]),
@@ -107,5 +110,5 @@ def investor_metrics(deals: DataFrame) -> DataFrame:
 
 def scaled_investor_metrics(metrics: DataFrame) -> DataFrame:
     """Add the z-score of each measure as `<measure>_z`, counting a missing valuation as 0."""
-    scores = {f"{name}_z": F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in INVESTOR_MEASURES}
-    return standardize(metrics.withColumns(scores), {name: name for name in scores})
+    scores = {f"{name}_z": F.coalesce(name, F.lit(0.0)) for name in INVESTOR_MEASURES}
+    return standardize(metrics.withColumns(scores), scores)

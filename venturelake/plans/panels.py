@@ -1,4 +1,4 @@
-"""The KPIs and chart tables of the dashboard, over the deals and reports of `plans.stars`.
+"""The KPIs and chart tables of the dashboard, over the deals of `plans.stars` and the revenue reports.
 
 Groups with a null label are left out, labels compare exactly, and ties go to the lower label.
 """
@@ -14,6 +14,8 @@ from venturelake.operators.cleansing import union_rows
 from venturelake.operators.quantiles import QUARTILES, box_plot
 from venturelake.operators.ranking import top_ranked, with_share
 
+_REVENUE_KPIS = ("monthly_revenue", "ltv_cac_ratio", "runway_months")
+
 # 2**14 registers give a standard error of 0.8%; the quantile sketch errs by 1 / accuracy in rank.
 _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1_000
@@ -31,19 +33,31 @@ def funding_kpis(deals: DataFrame) -> DataFrame:
     )
 
 
-def revenue_kpis(reports: DataFrame) -> DataFrame:
-    """One row: the number of reports and their mean revenue, LTV/CAC ratio and runway."""
-    return reports.agg(F.count("*").alias("report_count"), *revenue_means())
+def revenue_totals(reports: DataFrame, *groups: Column | str) -> DataFrame:
+    """Per group of dated reports or revenue facts, the counts and sums from which the revenue KPIs follow.
+
+    Totalling per startup before any join leaves a startup one row, however many reports it has filed.
+    """
+    return reports.groupBy(*groups).agg(
+        F.count("*").alias("reports"),
+        *(F.sum(name).alias(f"{name}_sum") for name in _REVENUE_KPIS),
+        *(F.count(name).alias(f"{name}_count") for name in _REVENUE_KPIS),
+    )
 
 
 def revenue_means() -> list[Column]:
-    """The three revenue KPIs as aggregates. The ratios are averaged as stored, that is rounded."""
-    return [F.avg(name).alias(f"avg_{name}") for name in ("monthly_revenue", "ltv_cac_ratio", "runway_months")]
+    """Aggregates over `revenue_totals`: the three revenue KPIs. The ratios are averaged as stored, that is rounded."""
+    return [F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"avg_{name}") for name in _REVENUE_KPIS]
+
+
+def revenue_kpis(totals: DataFrame) -> DataFrame:
+    """One row from `revenue_totals`: the number of reports and their mean revenue, LTV/CAC ratio and runway."""
+    return totals.agg(F.coalesce(F.sum("reports"), F.lit(0)).alias("report_count"), *revenue_means())
 
 
-def kpi_row(deals: DataFrame, reports: DataFrame) -> DataFrame:
+def kpi_row(deals: DataFrame, revenue_facts: DataFrame) -> DataFrame:
     """The funding and revenue KPIs side by side in one row."""
-    halves = union_rows([funding_kpis(deals), revenue_kpis(reports)])
+    halves = union_rows([funding_kpis(deals), revenue_kpis(revenue_totals(revenue_facts))])
     return halves.agg(*(F.max(name).alias(name) for name in halves.columns))
 
 

@@ -6,10 +6,10 @@ null. A startup without any report starts from the offer's opening figures.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -19,14 +19,16 @@ from venturelake.functions.dates import format_date
 from venturelake.functions.numbers import round_even, to_count
 from venturelake.operators.cleansing import first_per_key, null_non_finite, union_rows
 from venturelake.operators.joins import matching_rows
-from venturelake.operators.numbering import highest, number_rows
+from venturelake.operators.numbering import highest, number_within
 from venturelake.plans.cleaned import latest_reports, report_history
 from venturelake.runtime import materialize
 
 # The task function travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STEPS_PER_WAVE = 1_000_000
+FIRST_WAVE_STEPS = 5_000
+_WAVE_GROWTH = 10
+_MOST_WAVE_STEPS = 1_000_000
 
 _FIGURES = ("monthly_revenue", "burn_rate", "customer_count")
 _FACTORS = ("revenue_factor", "burn_factor", "customer_factor")
@@ -49,30 +51,27 @@ def roll_forward_once(offered: DataFrame, startups: DataFrame, reports: DataFram
         settled = to_count(product) if figure == "customer_count" else round_even(product, 2)
         return F.when(has_history, settled).otherwise(F.col(opening)).alias(figure)
 
-    return based.select(
-        *_carried_over(), *map(grown, _FIGURES, _FACTORS, _OPENINGS), has_history.alias("has_history")
-    )
+    return based.select(*_carried_over(), *map(grown, _FIGURES, _FACTORS, _OPENINGS), has_history.alias("has_history"))
 
 
 def roll_forward_all(
-    offered: DataFrame, startups: DataFrame, reports: DataFrame, steps_per_wave: int = STEPS_PER_WAVE
+    offered: DataFrame, startups: DataFrame, reports: DataFrame, first_wave: int = FIRST_WAVE_STEPS
 ) -> DataFrame:
     """One report per offer of a stored startup, each based on the one made just before it.
 
     Every step rounds, so a startup's chain cannot be computed as a running product or in parallel pieces.
-    Startups are spread over the cluster, and their steps stream through the tasks in order. A chain longer
-    than `steps_per_wave` is taken in waves, so that no task ever receives more of one startup than that.
+    Startups are spread over the cluster, and their steps stream through the tasks in order. Chains of more than
+    `first_wave` steps are taken in waves, so that no task receives more of a startup than one wave.
     """
     steps = matching_rows(offered, startups, "startup_id").select(
         *_carried_over(),
         *_FACTORS,
         *(F.col(opening).cast("double").alias(figure) for figure, opening in zip(_FIGURES, _OPENINGS)),
     )
-    longest = highest(offered.groupBy("startup_id").count(), "count")
-    if longest <= steps_per_wave:
+    if highest(offered.groupBy("startup_id").count(), "count") <= first_wave:
         made = _advance(steps, _bases(reports))
     else:
-        made = union_rows(_waves(steps, _bases(reports), longest, steps_per_wave)).drop("_step")
+        made = union_rows(_waves(steps, _bases(reports), first_wave)).drop("_step")
     return made.drop(*_FACTORS).withColumn("customer_count", to_count(F.col("customer_count")))
 
 
@@ -88,17 +87,16 @@ def _as_bases(latest: DataFrame) -> DataFrame:
     return latest.select("startup_id", *_FIGURES, F.lit(True).alias("is_base"))
 
 
-def _waves(steps: DataFrame, bases: DataFrame, longest: int, size: int) -> Iterator[DataFrame]:
-    steps = materialize(number_rows(steps, "_step", ["update_id"], within=["startup_id"]))
-    step = F.col("_step")
-    for end in range(size, longest + size, size):
-        made = _advance(steps.where(step.between(end - size + 1, end)), bases)
+def _waves(steps: DataFrame, bases: DataFrame, size: int) -> Iterator[DataFrame]:
+    """A null figure stays null, so once every unfinished chain has only nulls, the remaining steps need no order."""
+    steps = materialize(number_within(steps, "_step", "startup_id", "update_id"))
+    step, done = F.col("_step"), 0
+    while not done or not bases.dropna("all", subset=_FIGURES).isEmpty():
+        made = _advance(steps.where(step.between(done + 1, done + size)), bases)
         yield made
-        bases = _as_bases(made.where(step == end))
-        # A null figure stays null. Once every open chain has only nulls, the rest needs no order.
-        if bases.dropna("all", subset=_FIGURES).isEmpty():
-            yield steps.where(step > end).drop(*_FIGURES)
-            return
+        done, size = done + size, min(size * _WAVE_GROWTH, _MOST_WAVE_STEPS)
+        bases = _as_bases(made.where(step == done))
+    yield steps.where(step > done).drop(*_FIGURES)
 
 
 def _advance(steps: DataFrame, bases: DataFrame) -> DataFrame:
@@ -109,37 +107,32 @@ def _advance(steps: DataFrame, bases: DataFrame) -> DataFrame:
         .sortWithinPartitions("startup_id", F.asc_nulls_first("update_id"))
     )
     computed = chains.mapInArrow(_compound, chains.schema)
-    return materialize(null_non_finite(computed.where(F.isnull("is_base")).drop("is_base")))
+    return materialize(null_non_finite(computed.where(F.isnull("is_base")).drop("is_base", *_FACTORS)))
 
 
 def _compound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A chain's first row keeps its figures. All chains of a batch then advance together, a step at a time."""
-    open_startup, open_figures = None, None
+    """A chain's first row keeps its figures. NaN stands for null, and a chain may run on into the next batch."""
+    last_seen = dict.fromkeys(_FIGURES, (None, math.nan))
     for batch in batches:
-        startups = batch["startup_id"].to_numpy()
-        figures, factors = _matrix(batch, _FIGURES), _matrix(batch, _FACTORS)
-        if startups[0] == open_startup:
-            figures[:1] = _grow(open_figures, factors[:1])
-
-        continues = np.append(startups[1:] == startups[:-1], False)
-        rows = np.flatnonzero(~np.roll(continues, 1))
-        while (rows := rows[continues[rows]] + 1).size:
-            figures[rows] = _grow(figures[rows - 1], factors[rows])
-
-        open_startup, open_figures = startups[-1], figures[-1:]
-        for name, values in zip(_FIGURES, figures.T):
-            batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values))
+        startups = batch["startup_id"].to_numpy().tolist()
+        for figure, factor, settle in zip(_FIGURES, _FACTORS, (_to_cents, _to_cents, _to_customers)):
+            owner, value = last_seen[figure]
+            values = []
+            for startup, own, growth in zip(startups, _floats(batch[figure]), _floats(batch[factor])):
+                owner, value = startup, settle(value * growth) if startup == owner else own
+                values.append(value)
+            last_seen[figure] = owner, value
+            batch = batch.set_column(batch.schema.get_field_index(figure), figure, pa.array(values, pa.float64()))
         yield batch
 
 
-def _matrix(batch: pa.RecordBatch, columns: tuple[str, ...]) -> np.ndarray:
-    return np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in columns])
+def _floats(column: pa.Array) -> list[float]:
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def _to_cents(amount: float) -> float:
+    return round(amount * 100) / 100 if math.isfinite(amount * 100) else math.nan
 
 
-def _grow(figures: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore", invalid="ignore"):
-        grown = figures * factors
-        grown[:, :2] = np.rint(grown[:, :2] * 100) / 100
-    customers = np.trunc(grown[:, 2])
-    grown[:, 2] = np.where((customers >= -(2**31)) & (customers < 2**31), customers, np.nan)
-    return grown
+def _to_customers(count: float) -> float:
+    return float(int(count)) if -(2**31) - 1 < count < 2**31 else math.nan

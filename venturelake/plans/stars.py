@@ -30,7 +30,7 @@ _STARTUP = (
 _INVESTOR = ("investor_name", "investor_type", "investment_focus", "investor_id")
 
 DEAL_COLUMNS = (*_ROUND, *_DAY, *_STARTUP, *_INVESTOR)
-REPORT_COLUMNS = (*_REPORT, "date", "month", "year", "company_name", "industry", "stage", "startup_id")
+REPORT_COLUMNS = (*_REPORT, "date", "month", "year", "company_name", "industry", "stage")
 
 
 def funding_star(warehouse: Mapping[str, DataFrame]) -> DataFrame:

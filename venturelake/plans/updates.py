@@ -83,13 +83,13 @@ def last_numbers(table: str, stored: DataFrame) -> dict[str, int]:
     return stored.agg(*last).first().asDict()
 
 
-def continue_ids(table: str, rows: DataFrame, last: Mapping[str, int], order: str) -> DataFrame:
+def continue_ids(table: str, rows: DataFrame, last: Mapping[str, int], order: Column | str) -> DataFrame:
     """Number new rows on from `last_numbers`, in the given order. Gaps among stored ids are never reused."""
-    numbers = {name: F.col("_position") + number for name, number in last.items()}
+    numbers = {name: F.col("_place") + number for name, number in last.items()}
     if table in TEXT_IDS:
         prefix, width = TEXT_IDS[table]
         numbers = {name: prefixed_id(prefix, number, width) for name, number in numbers.items()}
-    return number_rows(rows, "_position", [order]).withColumns(numbers).drop("_position")
+    return number_rows(rows, "_place", order).withColumns(numbers).drop("_place")
 
 
 def was_issued(table: str, first: int, last: int) -> Column:

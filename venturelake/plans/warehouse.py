@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venturelake.functions.dates import parse_date
-from venturelake.functions.numbers import is_positive, stable_hash
+from venturelake.functions.numbers import SEED, is_positive, stable_hash
 from venturelake.operators.cleansing import conform, tag_source
-from venturelake.operators.constraints import identifies, points_to
+from venturelake.operators.constraints import Key
 from venturelake.operators.joins import lookup
 from venturelake.operators.numbering import number_rows
-from venturelake.operators.preparation import SEED
 from venturelake.operators.ranking import overall
 from venturelake.plans.calendar import Calendar
 from venturelake.plans.cleaned import (
@@ -24,32 +23,29 @@ from venturelake.plans.cleaned import (
 )
 from venturelake.schemas import ROW_ORDER, WAREHOUSE, key_column
 
-WAREHOUSE_CONSTRAINTS = [
-    *(constraint for table in WAREHOUSE for constraint in identifies(table, key_column(table))),
-    *identifies("dim_startup", "startup_id"),
-    *identifies("dim_investor", "investor_id"),
-    *identifies("dim_accelerator", "accelerator_id"),
-    *identifies("dim_date", "date"),
-    *identifies("fact_funding", "funding_id"),
-    *identifies("fact_revenue", "metric_id"),
-    points_to("fact_funding", "startup_key", "dim_startup"),
-    points_to("fact_funding", "investor_key", "dim_investor"),
-    points_to("fact_funding", "date_key", "dim_date"),
-    points_to("fact_revenue", "startup_key", "dim_startup"),
-    points_to("fact_revenue", "date_key", "dim_date"),
-]
-
-SOURCE_CONSTRAINTS = [
-    *identifies("startups", "startup_id"),
-    *identifies("investors", "investor_id"),
-    *identifies("accelerators", "accelerator_id"),
-    *identifies("funding_rounds", "funding_id"),
-    *identifies("revenue_metrics", "metric_id"),
-    points_to("funding_rounds", "startup_id", "startups"),
-    points_to("revenue_metrics", "startup_id", "startups"),
-    points_to("funding_rounds", "investor_id", "investors"),
-    points_to("portfolio_companies", "investor_id", "investors"),
-]
+WAREHOUSE_KEYS = (
+    Key("dim_startup", "startup_key", referenced_by=("fact_funding", "fact_revenue")),
+    Key("dim_startup", "startup_id"),
+    Key("dim_investor", "investor_key", referenced_by=("fact_funding",)),
+    Key("dim_investor", "investor_id"),
+    Key("dim_accelerator", "accelerator_key"),
+    Key("dim_accelerator", "accelerator_id"),
+    Key("dim_date", "date_key", referenced_by=("fact_funding", "fact_revenue")),
+    Key("dim_date", "date"),
+    Key("fact_funding", "funding_key"),
+    Key("fact_funding", "funding_id"),
+    Key("fact_revenue", "revenue_key"),
+    Key("fact_revenue", "metric_id"),
+    Key("fact_market_data", "market_key"),
+)
+
+SOURCE_KEYS = (
+    Key("startups", "startup_id", referenced_by=("funding_rounds", "revenue_metrics")),
+    Key("investors", "investor_id", referenced_by=("funding_rounds", "portfolio_companies")),
+    Key("accelerators", "accelerator_id"),
+    Key("funding_rounds", "funding_id"),
+    Key("revenue_metrics", "metric_id"),
+)
 
 
 def dim_startup(startups: DataFrame) -> DataFrame:
@@ -76,7 +72,7 @@ def fact_funding(
 
 
 def fact_revenue(reports: DataFrame, startups: DataFrame, calendar: Calendar) -> DataFrame:
-    """The resolved reports, keyed 1..n by id. A repeated `metric_id` raises `RepeatedKeyError` at once."""
+    """The resolved reports, keyed 1..n by id. `startups` is the dimension."""
     facts = resolve_reports(reports, startups).withColumn("date_key", calendar.key("date"))
     return _keyed("fact_revenue", facts, "metric_id")
 
@@ -148,4 +144,4 @@ def _with_startup_key(facts: DataFrame, startups: DataFrame) -> DataFrame:
 
 
 def _keyed(table: str, rows: DataFrame, order: str) -> DataFrame:
-    return conform(number_rows(rows, key_column(table), [order]), WAREHOUSE[table])
+    return conform(number_rows(rows, key_column(table), order), WAREHOUSE[table])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from venturelake.plans import analyses
-from venturelake.queries.common import read_deals, read_reports
+from venturelake.queries.common import read_deals
 from venturelake.queries.sql_parts import REPORT_MEASURES, WITH_CLEAN, day, finite, money
 from venturelake.schemas import INDICATOR_MEASURES
 from venturelake.sources.catalog import Sources
@@ -68,7 +68,8 @@ FROM first_round JOIN startup USING (startup_id)"""
 
 def industry_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue KPIs per industry and month."""
-    return analyses.industry_revenue_trend(read_reports(spark, folder))
+    sources = Sources(spark, folder)
+    return analyses.industry_revenue_trend(sources["revenue_metrics"], sources["startups"])
 
 
 INDUSTRY_REVENUE_TREND_SQL = f"""{WITH_CLEAN}

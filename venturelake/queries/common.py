@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venturelake.jobs.refresh import LoadOptions, load_warehouse
-from venturelake.plans.stars import deals_from_sources, reports_from_sources
+from venturelake.plans.stars import deals_from_sources
 from venturelake.runtime import scratch_folder
 from venturelake.schemas import ROW_ORDER
 from venturelake.sources.catalog import Sources
@@ -26,12 +26,6 @@ def read_deals(spark: SparkSession, folder: str) -> DataFrame:
     return deals_from_sources(*Sources(spark, folder).require(DEAL_SOURCES).values())
 
 
-def read_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's dated revenue reports of known startups."""
-    sources = Sources(spark, folder)
-    return reports_from_sources(sources["revenue_metrics"], sources["startups"])
-
-
 def scratch_store(spark: SparkSession, label: str) -> TableStore:
     """A new, empty store that lasts as long as the application."""
     return TableStore(spark, scratch_folder(spark, label))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venturelake.jobs.dashboard import build_dashboard, shown_numbers
 from venturelake.plans import panels
-from venturelake.queries.common import DEAL_SOURCES, read_deals, read_reports, scratch_warehouse
+from venturelake.plans.cleaned import dated_reports
+from venturelake.queries.common import DEAL_SOURCES, read_deals, scratch_warehouse
 from venturelake.queries.sql_parts import WITH_CLEAN, money, rounded
 from venturelake.runtime import scratch_folder
+from venturelake.sources.catalog import Sources
 
 
 def _totals_by(label: str) -> str:
@@ -31,7 +33,9 @@ FROM deal"""
 
 def revenue_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The number of revenue reports and their mean revenue, LTV/CAC ratio and runway."""
-    return panels.revenue_kpis(read_reports(spark, folder))
+    sources = Sources(spark, folder)
+    totals = panels.revenue_totals(dated_reports(sources["revenue_metrics"]), "startup_id")
+    return panels.revenue_kpis(totals.join(sources["startups"].select("startup_id").distinct(), "startup_id"))
 
 
 REVENUE_KPIS_SQL = f"""{WITH_CLEAN}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venturelake.operators.preparation import fit_category_codes, train_test_split
+from venturelake.operators.preparation import fit_category_codes, holdout_side
 from venturelake.plans import features
 from venturelake.queries.common import read_deals
 from venturelake.queries.sql_parts import WITH_CLEAN, finite, money
@@ -17,7 +17,7 @@ def _code(column: str) -> str:
 
 def startup_features(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's input: funding history, category codes and success label of every funded startup."""
-    return features.startup_features(read_deals(spark, folder))
+    return features.startup_features(materialize(features.funding_histories(read_deals(spark, folder))))
 
 
 STARTUP_FEATURES_SQL = f"""{WITH_CLEAN}
@@ -55,7 +55,7 @@ CATEGORY_CODES_SQL = WITH_CLEAN + "\nUNION ALL\n".join(
 
 def funding_features(spark: SparkSession, folder: str) -> DataFrame:
     """The regression's input: the log amount and fifteen imputed, encoded and derived features per deal."""
-    return features.funding_features(read_deals(spark, folder)).drop("amount_raised")
+    return features.funding_features(features.regression_inputs(read_deals(spark, folder))).drop("amount_raised")
 
 
 FUNDING_FEATURES_SQL = f"""{WITH_CLEAN}, filled AS (
@@ -80,7 +80,8 @@ SELECT funding_id, coalesce({finite("COLUMNS(* EXCLUDE (funding_id))::DOUBLE")},
 
 def deal_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each deal's side of an exact and repeatable random split into 70% training and 30% test."""
-    return train_test_split(materialize(read_deals(spark, folder).select("funding_id")), "funding_id")
+    deals = materialize(read_deals(spark, folder).select("funding_id"))
+    return deals.withColumn("split", holdout_side(deals, "funding_id"))
 
 
 def investor_metrics(spark: SparkSession, folder: str) -> DataFrame:

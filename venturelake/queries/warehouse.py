@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from venturelake.jobs.refresh import full_refresh
 from venturelake.operators.cleansing import tag_source, union_rows
-from venturelake.operators.constraints import count_violations
+from venturelake.operators.constraints import Key, count_ids, count_violations, enforce
 from venturelake.operators.joins import lookup, matching_rows
-from venturelake.plans import analyses, calendar, cleaned, warehouse
+from venturelake.plans import calendar, cleaned, stars, warehouse
 from venturelake.queries.common import (
     DEAL_SOURCES,
     LOAD_OPTIONS,
     SOURCES_AS_OF,
     read_deals,
-    read_reports,
     scratch_store,
     scratch_warehouse,
 )
@@ -30,7 +29,7 @@ from venturelake.queries.sql_parts import (
     finite,
     first_rows,
 )
-from venturelake.runtime import concurrently
+from venturelake.runtime import concurrently, materialize
 from venturelake.schemas import INDICATOR_MEASURES, SOURCES, id_column, key_column
 from venturelake.sources.catalog import Sources
 from venturelake.sources.views import run_sql
@@ -56,6 +55,14 @@ def _calendar(sources: Sources) -> calendar.Calendar:
     return calendar.Calendar.around(_dated_sources(sources), SOURCES_AS_OF)
 
 
+def _startup_keys(sources: Sources) -> DataFrame:
+    return materialize(warehouse.dim_startup(sources["startups"]).select("startup_id", "startup_key"))
+
+
+def _investor_keys(sources: Sources) -> DataFrame:
+    return materialize(warehouse.dim_investor(sources["investors"]).select("investor_id", "investor_key"))
+
+
 def dim_startup_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the startup dimension: each id's first row, cleaned and keyed 1..n by id."""
     return _publish("dim_startup", warehouse.dim_startup(Sources(spark, folder)["startups"]))
@@ -123,12 +130,10 @@ def fact_funding_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the funding facts: clean rounds with a readable day and a known startup, under dimension keys."""
     sources = Sources(spark, folder)
     rounds = sources["funding_rounds"]
-    dimensions = concurrently(
-        lambda: warehouse.dim_startup(sources["startups"]),
-        lambda: warehouse.dim_investor(sources["investors"]),
-        lambda: _calendar(sources),
+    startups, investors, days = concurrently(
+        lambda: _startup_keys(sources), lambda: _investor_keys(sources), lambda: _calendar(sources)
     )
-    return _publish_facts("fact_funding", warehouse.fact_funding(rounds, *dimensions), rounds)
+    return _publish_facts("fact_funding", warehouse.fact_funding(rounds, startups, investors, days), rounds)
 
 
 FACT_FUNDING_SQL = f"""{WITH_CLEAN}
@@ -140,11 +145,18 @@ WHERE date IS NOT NULL"""
 
 
 def fact_revenue_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the revenue facts: reports with a readable day and a known startup, with their two ratios."""
+    """Load the revenue facts: reports with a readable day and a known startup, with their two ratios.
+
+    Reports are not deduplicated, so a repeated `metric_id` raises `ConstraintError` before any fact is written.
+    """
     sources = Sources(spark, folder)
     reports = sources["revenue_metrics"]
-    dimensions = concurrently(lambda: warehouse.dim_startup(sources["startups"]), lambda: _calendar(sources))
-    return _publish_facts("fact_revenue", warehouse.fact_revenue(reports, *dimensions), reports)
+    startups, days, _ = concurrently(
+        lambda: _startup_keys(sources),
+        lambda: _calendar(sources),
+        lambda: enforce({"revenue_metrics": reports}, [Key("revenue_metrics", "metric_id")]),
+    )
+    return _publish_facts("fact_revenue", warehouse.fact_revenue(reports, startups, days), reports)
 
 
 FACT_REVENUE_SQL = f"""{WITH_CLEAN}
@@ -207,7 +219,7 @@ FROM (SELECT * REPLACE ({day("date")} AS date) FROM economic_indicators)"""
 def random_investor_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatably drawn investor for each funding fact, as a load makes for sources that name none."""
     sources = Sources(spark, folder)
-    investors = warehouse.dim_investor(sources["investors"]).select("investor_key", "investor_id")
+    investors = _investor_keys(sources)
     facts = matching_rows(cleaned.dated_rounds(sources["funding_rounds"]), sources["startups"], "startup_id")
     return lookup(warehouse.draw_investors(facts.select("funding_id"), investors), investors, "investor_key")
 
@@ -222,7 +234,8 @@ FUNDING_STAR_SQL = f"{WITH_CLEAN} SELECT * EXCLUDE (investor_id) FROM deal"
 
 def revenue_star(spark: SparkSession, folder: str) -> DataFrame:
     """Every revenue report with its ratios, day and startup."""
-    return read_reports(spark, folder).drop("startup_id")
+    sources = Sources(spark, folder)
+    return stars.reports_from_sources(sources["revenue_metrics"], sources["startups"])
 
 
 REVENUE_STAR_SQL = f"""{WITH_CLEAN}
@@ -251,7 +264,7 @@ FROM deal WHERE industry = 'AI/ML' AND year = 2024"""
 
 def source_table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and the distinct ids of each of the ten sources."""
-    return analyses.table_counts(Sources(spark, folder).require(SOURCES))
+    return count_ids(Sources(spark, folder).require(SOURCES))
 
 
 SOURCE_COUNTS_SQL = "\nUNION ALL\n".join(
@@ -263,21 +276,22 @@ SOURCE_COUNTS_SQL = "\nUNION ALL\n".join(
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of the uncleaned sources breach each unique, not-null and foreign key."""
-    names = dict.fromkeys(constraint.key.table for constraint in warehouse.SOURCE_CONSTRAINTS)
-    return count_violations(Sources(spark, folder).require(names), warehouse.SOURCE_CONSTRAINTS)
+    names = {table for key in warehouse.SOURCE_KEYS for table, _ in key.rules}
+    return count_violations(Sources(spark, folder).require(names), warehouse.SOURCE_KEYS)
 
 
 _BREACHES = {
     "unique": "count({column}) - count(DISTINCT {column})",
     "not_null": "count(*) - count({column})",
-    "foreign_key": "count({column}) FILTER ({column} NOT IN (SELECT {column} FROM {parent.table}))",
+    "foreign_key": "count({column}) FILTER ({column} NOT IN (SELECT {column} FROM {parent}))",
 }
 
 CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{check.key.table}' AS table_name, '{check.key.column}' AS column_name, '{check.rule}' AS rule,
-        {_BREACHES[check.rule].format(column=check.key.column, parent=check.parent)} AS violations
-    FROM {check.key.table}"""
-    for check in warehouse.SOURCE_CONSTRAINTS
+    f"""SELECT '{table}' AS table_name, '{key.column}' AS column_name, '{rule}' AS rule,
+        {_BREACHES[rule].format(column=key.column, parent=key.table)} AS violations
+    FROM {table}"""
+    for key in warehouse.SOURCE_KEYS
+    for table, rule in key.rules
 )
 
 

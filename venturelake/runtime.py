@@ -1,12 +1,12 @@
-"""The session, its shared scratch space and the concurrent submission of Spark jobs."""
+"""Shared scratch space, tables of a few given rows, and the concurrent submission of Spark jobs."""
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -15,22 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from venturelake.sources.filesystem import Files, child
+from venturelake.sources.filesystem import ScratchFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_MAX_CONCURRENT_JOBS = 12
+_MOST_CONCURRENT_JOBS = 12
 
-
-def build_session(name: str = "venturelake") -> SparkSession:
-    """A session for the command line. Master, memory and partition counts are the cluster's to set."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="venturelake-")
     if context.getCheckpointDir() is None:
@@ -51,8 +43,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in shared storage that lasts as long as the application."""
-    return Files(spark).new_session_folder(shared_folder(spark), f"venturelake-{label}")
+    """A new folder in shared storage. It lasts as long as the enclosing `scratch_scope`, or the application."""
+    folder = ScratchFolder(spark, shared_folder(spark), f"venturelake-{label}")
+    if scope := _cleanup.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back, when a block ends, the scratch space taken inside it. Its results must be stored elsewhere."""
+    with ExitStack() as scope:
+        scope.callback(_cleanup.reset, _cleanup.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -62,9 +65,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     prune columns and tells the planner its size.
     """
     spark = rows.sparkSession
-    path = child(scratch_folder(spark, "stage"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "stage")
+    rows.write.parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -87,12 +90,13 @@ def small_table(spark: SparkSession, schema: T.StructType | str, rows: Iterable[
 def map_concurrently(work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run independent Spark jobs side by side, so that the tail of one overlaps with the others.
 
-    The jobs inherit the caller's job group and scheduler pool. A failure is raised once all have ended.
+    The jobs inherit the caller's job group, scheduler pool and `scratch_scope`. A failure is raised once all
+    have ended.
     """
     spark = SparkSession.active()
-    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
-    return {item: job.result() for item, job in running.items()}
+    with ThreadPoolExecutor(_MOST_CONCURRENT_JOBS) as pool:
+        jobs = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items}
+    return {item: job.result() for item, job in jobs.items()}
 
 
 def concurrently(*steps: Callable[[], Any]) -> list[Any]:

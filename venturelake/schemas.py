@@ -310,6 +310,29 @@ WAREHOUSE = {
     ),
 }
 
+# Facts that are appended to carry their day, since a date key would shift whenever the calendar grows backward.
+APPENDED_FUNDING_FACTS = columns(
+    funding_key=BIGINT,
+    funding_id=BIGINT,
+    load_no=INT,
+    startup_key=BIGINT,
+    investor_key=BIGINT,
+    date=DATE,
+    round_type=STRING,
+    amount_raised=DOUBLE,
+    valuation=DOUBLE,
+    number_of_investors=INT,
+)
+APPENDED_REVENUE_FACTS = columns(
+    metric_id=BIGINT,
+    startup_key=BIGINT,
+    date=DATE,
+    **REVENUE_MEASURES,
+    ltv_cac_ratio=DOUBLE,
+    runway_months=DOUBLE,
+    source_system=STRING,
+)
+
 
 def id_column(source: str) -> str:
     """The id column of a stored source."""

@@ -66,6 +66,10 @@ class Sources:
         kept = [column for column in declared if column in present]
         return null_non_finite(rows if kept == present else rows.select(*kept))
 
+    def overlaid_by(self, location: Location) -> Sources:
+        """These sources, except for the tables that another location now holds."""
+        return Sources(self.spark, location, *self.locations, multiline_csv=self.multiline_csv)
+
     def parquet_path(self, name: str) -> str | None:
         """The table's path, if it is supplied as plain Parquet files."""
         return self._locate(name)[1]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,17 +21,18 @@ class Files:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
-    def _resolve(self, path: str):
+    def resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's `FileSystem` and `Path` for a path."""
         resolved = self._path_class(str(path))
         return resolved.getFileSystem(self._settings), resolved
 
     def exists(self, path: str) -> bool:
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         return system.exists(resolved)
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         return system.makeQualified(resolved).toString()
 
     def escaped_name(self, path: str) -> str:
@@ -39,30 +41,30 @@ class Files:
 
     def data_files(self, path: str) -> list[str]:
         """The non-empty files in a folder, without markers and hidden ones; a file lists itself."""
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         found = (entry.getPath().toString() for entry in system.listStatus(resolved) if entry.getLen() > 0)
         return sorted(file for file in found if not file.rsplit("/", 1)[-1].startswith(("_", ".")))
 
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob, in name order."""
-        system, resolved = self._resolve(pattern)
+        system, resolved = self.resolve(pattern)
         return [entry.getPath().toString() for entry in system.globStatus(resolved) or []]
 
     def last_match(self, pattern: str) -> str | None:
         """The last of `matches`, without fetching the others."""
-        system, resolved = self._resolve(pattern)
+        system, resolved = self.resolve(pattern)
         matches = system.globStatus(resolved)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
     def read_bytes(self, path: str, length: int | None = None) -> bytes:
         """A small file, or the first `length` bytes of any file."""
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         with closing(system.open(resolved)) as stream:
             return bytes(stream.readAllBytes() if length is None else stream.readNBytes(length))
 
     def create_once(self, path: str, text: str) -> bool:
         """Make a file appear whole, by renaming. Returns false, changing nothing, if the name is taken."""
-        system, final = self._resolve(path)
+        system, final = self.resolve(path)
         hidden = self._path_class(final.getParent(), f".{uuid.uuid4().hex}.tmp")
         with closing(system.create(hidden, False)) as stream:
             stream.write(text.encode())
@@ -72,10 +74,16 @@ class Files:
             raise OSError(f"Could not create {path}")
         return False
 
-    def new_session_folder(self, parent: str, label: str) -> str:
-        """Create a folder of a new name that is removed again when the application exits."""
-        folder = child(parent, f"{label}-{uuid.uuid4().hex}")
-        system, resolved = self._resolve(folder)
-        system.mkdirs(resolved)
-        system.deleteOnExit(resolved)
-        return folder
+
+class ScratchFolder:
+    """A folder of a new name, created here, that is removed when the application exits if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = child(parent, f"{label}-{uuid.uuid4().hex}")
+        self._system, self._created = Files(spark).resolve(self.path)
+        self._system.mkdirs(self._created)
+        self._system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        self._system.delete(self._created, True)
+        self._system.cancelDeleteOnExit(self._created)

@@ -22,7 +22,7 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from venturelake.runtime import small_table
+from venturelake.runtime import map_concurrently, small_table
 from venturelake.sources.csv_files import read_csv, write_csv
 from venturelake.sources.filesystem import Files, child
 
@@ -145,6 +145,7 @@ class Draft(Release):
     def __init__(self, base: Release) -> None:
         super().__init__(base.store, base.number, dict(base.tables), dict(base.progress))
         self.base = base
+        self._truncated: set[str] = set()
 
     def __enter__(self) -> Draft:
         return self
@@ -155,12 +156,12 @@ class Draft(Release):
 
     def create(self, name: str, schema: T.StructType) -> None:
         """Add an empty table unless one of that name exists."""
-        if name not in self:
-            self.truncate(name, schema)
+        self.tables.setdefault(name, StoredTable(schema.jsonValue(), []))
 
     def truncate(self, name: str, schema: T.StructType) -> None:
-        """Make a table empty, with the given schema."""
+        """Start a table anew. What it gets next supersedes even what other writers publish for it meanwhile."""
         self.tables[name] = StoredTable(schema.jsonValue(), [])
+        self._truncated.add(name)
 
     def adopt(self, name: str, path: str, schema: T.StructType) -> None:
         """Start a table from Parquet files elsewhere, without copying them. They must not change."""
@@ -177,6 +178,10 @@ class Draft(Release):
         self.tables[name] = self._write(name, rows, format)
         return self[name]
 
+    def replace_all(self, **tables: DataFrame) -> None:
+        """Replace several tables, writing them side by side."""
+        map_concurrently(lambda name: self.replace(name, tables[name]), tables)
+
     def replace_once(self, name: str, build: Callable[[], DataFrame], run_id: str | None) -> None:
         """Like `replace`, but take over the table if an earlier attempt of the same run finished writing it."""
         receipt = run_id and child(self.store.root, "_runs", run_id, f"{name}.json")
@@ -232,8 +237,8 @@ class Draft(Release):
                 continue
 
     def _publish_after(self, latest: Release, changed: dict[str, StoredTable], progress: dict) -> bool:
-        clashes = [name for name in changed if latest.tables.get(name) != self.base.tables.get(name)]
-        if clashes:
+        built_upon = sorted(changed.keys() - self._truncated)
+        if clashes := [name for name in built_upon if latest.tables.get(name) != self.base.tables.get(name)]:
             raise ConcurrentChangeError(f"Another job changed {', '.join(clashes)} at {self.store.root}")
         content = {
             "number": latest.number + 1,

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from venturelake.operators.cleansing import conform
 from venturelake.plans.cleaned import latest_reports, report_history
 from venturelake.plans.warehouse import resolve_reports
-from venturelake.runtime import cached
-from venturelake.schemas import BIGINT, DATE, DOUBLE, REVENUE_MEASURES, STRING, columns
+from venturelake.runtime import cached, concurrently
+from venturelake.schemas import APPENDED_REVENUE_FACTS
 from venturelake.sources.store import Draft, TableStore
 from venturelake.streaming.ingest import write_stream
 
@@ -22,17 +22,6 @@ log = logging.getLogger(__name__)
 STREAMED_FACTS = "streamed_fact_revenue"
 LATEST_METRICS = "latest_metrics"
 
-# Streamed facts carry their day, since a date key would shift whenever the calendar grows backward.
-_FACT = columns(
-    metric_id=BIGINT,
-    startup_key=BIGINT,
-    date=DATE,
-    **REVENUE_MEASURES,
-    ltv_cac_ratio=DOUBLE,
-    runway_months=DOUBLE,
-    source_system=STRING,
-)
-
 
 def stream_fact_revenue(
     reports: DataFrame, startups: DataFrame, store: TableStore, every: str | None = None
@@ -44,13 +33,14 @@ def stream_fact_revenue(
 
     def append_facts(draft: Draft, batch: DataFrame) -> None:
         dropped_before = draft.notes(STREAMED_FACTS).get("dropped_reports", 0)
-        added = draft.append(STREAMED_FACTS, conform(resolve_reports(batch, startups), _FACT)).count()
-        dropped = batch.count() - added
+        facts = conform(resolve_reports(batch, startups), APPENDED_REVENUE_FACTS)
+        arrived, added = concurrently(batch.count, lambda: draft.append(STREAMED_FACTS, facts).count())
+        dropped = arrived - added
         draft.note(STREAMED_FACTS, dropped_reports=dropped_before + dropped)
         log.info("%d revenue facts added, %d reports dropped", added, dropped)
 
     with store.draft() as draft:
-        draft.create(STREAMED_FACTS, _FACT)
+        draft.create(STREAMED_FACTS, APPENDED_REVENUE_FACTS)
     return write_stream(reports, store, STREAMED_FACTS, append_facts, every)
 
 
