@@ -29,6 +29,9 @@ _DIALECT = {
     "emptyValue": "",
 }
 
+# How Python tools spell these values. Java's spellings are always understood.
+_PYTHON_FLOATS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 _HEADER_BYTES = 16_384
 
 # `monotonically_increasing_id` counts a task's rows in its low 33 bits.
@@ -86,9 +89,7 @@ def _scan(
         return T.DecimalType(19) if isinstance(kind, T.IntegralType) else kind
 
     stored = T.StructType([T.StructField(name, stored_type(name)) for name in layout.columns])
-    reader = spark.read.schema(stored).options(
-        **_DIALECT, mode="FAILFAST", multiLine=multiline, positiveInf="inf", negativeInf="-inf"
-    )
+    reader = spark.read.schema(stored).options(**_DIALECT, **_PYTHON_FLOATS, mode="FAILFAST", multiLine=multiline)
     return reader.csv(list(files), lineSep=layout.line_end).select(
         *(F.col(name).cast(kind) for name, kind in declared.items()),
         F.col("_metadata.file_name").alias("_file"),

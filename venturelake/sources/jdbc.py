@@ -27,6 +27,11 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @property
+    def product(self) -> str:
+        """The kind of database as the URL names it, such as postgresql."""
+        return self.url.split(":")[1]
+
     def read_query(self, spark: SparkSession, query: str) -> DataFrame:
         """The result of a query that the database runs itself."""
         return self._reader(spark).option("query", query).load()
@@ -83,7 +88,8 @@ class Database:
             connection.commit()
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(url=self.url, fetchsize=_ROWS_PER_TRIP, **self.properties)
+        options = {"url": self.url, "fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": True, **self.properties}
+        return spark.read.format("jdbc").options(**options)
 
     def _connect(self, spark: SparkSession) -> closing:
         properties = spark._jvm.java.util.Properties()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame
 
 from venturelake.sources.store import TableStore
 
+# Views belong to the session, so two threads that ask different stores must not interleave.
+_RESOLVING = threading.Lock()
+
 
 def register_views(store: TableStore) -> None:
     """Make the tables of the store's current release available to this session's SQL, by name."""
@@ -23,5 +27,7 @@ def run_sql(store: TableStore, text: str, parameters: Mapping[str, Any] | Sequen
 
     Spark binds the values after parsing, so nothing inside one can change the query.
     """
-    register_views(store)
-    return store.spark.sql(text, args=dict(parameters) if isinstance(parameters, Mapping) else list(parameters))
+    values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
+    with _RESOLVING:
+        register_views(store)
+        return store.spark.sql(text, args=values)
