@@ -1,5 +1,6 @@
 """CSV files, the fetch manifest, and finding the sources."""
 
+import gzip
 import json
 import logging
 import math
@@ -55,6 +56,11 @@ class TestCsv:
         (tmp_path / "new.csv").write_bytes("number,unknown,more,text\r\n2,?,c,b\r\n".encode("utf-8-sig"))
         assert rows_of(read_csv(spark, str(tmp_path), NOTES)) == [("a", 1, None), ("b", 2, "c")]
 
+    def test_packed_files_are_read_and_empty_ones_skipped(self, spark, tmp_path):
+        (tmp_path / "empty.csv").touch()
+        (tmp_path / "notes.csv.gz").write_bytes(gzip.compress(b"number,text\n1,a\n"))
+        assert rows_of(read_csv(spark, str(tmp_path), NOTES)) == [("a", 1)]
+
     def test_numbers_are_read_as_dataframe_tools_write_them(self, spark, tmp_path):
         (tmp_path / "figures.csv").write_text("count,rate\n55.0,inf\n,1e3\n")
         figures = read_csv(spark, str(tmp_path), columns(count=INT, rate=DOUBLE))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of, settings
 from venturelake.operators.cleansing import first_per_key
-from venturelake.operators.joins import lookup, missing_rows
+from venturelake.operators.joins import lookup
 from venturelake.operators.numbering import number_rows, number_within
 from venturelake.operators.preparation import fit_category_codes, label_encode
 from venturelake.plans.updates import offers
@@ -29,13 +29,11 @@ def plan_of(capsys):
 
 @pytest.fixture
 def large_cluster(spark):
-    """Scales Spark's thresholds down, so that small tables are planned like large ones."""
+    """Plans small tables like large ones, and leaves no hot key for adaptive execution to repair."""
     thresholds = {
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.enabled": False,
     }
     with settings(spark, thresholds):
         yield
@@ -102,8 +100,14 @@ class TestHotKey:
         assert largest_task_share(skewed.join(table, "key", "left")) > 0.33
         assert largest_task_share(lookup(skewed, table, "key")) < 0.1
 
-    def test_an_anti_join_splits_it(self, spark, skewed):
-        assert largest_task_share(missing_rows(skewed, spark.range(-900, 0).toDF("key"), "key")) < 0.1
+    @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+    def test_splitting_it_changes_no_row(self, spark, skewed, how):
+        table = spark.range(0, 5_000, 2).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
+        assert rows_of(lookup(skewed, table, "key", how)) == rows_of(skewed.join(table, "key", how))
+
+    def test_it_may_be_null(self, spark, skewed):
+        rows = skewed.withColumn("key", F.nullifzero("key"))
+        assert largest_task_share(lookup(rows, spark.range(5_000).toDF("key"), "key")) < 0.1
 
     def test_encoding_a_category_splits_it(self, skewed):
         rows = skewed.withColumn("key", F.col("key").cast("string"))

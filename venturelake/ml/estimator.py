@@ -70,8 +70,9 @@ def incoming_rounds(feed: DataFrame, startups: DataFrame, investors: DataFrame)
     """The feed's rounds of known startups, described in the same columns as deals."""
     companies = clean_startups(startups).select("startup_id", "employee_count", "industry", "stage")
     leads = clean_investors(investors).select("investor_id", "investor_type")
-    known = lookup(offers(feed, "funding_rounds"), companies, "startup_id", how="inner")
-    return lookup(known, leads, "investor_id").withColumns({"year": F.year("day"), "quarter": F.quarter("day")})
+    offered = materialize(offers(feed, "funding_rounds"))
+    described = lookup(lookup(offered, companies, "startup_id", "inner"), leads, "investor_id", source=offered)
+    return described.withColumns({"year": F.year("day"), "quarter": F.quarter("day")})
 
 
 def _with_features(rounds: DataFrame, codes: DataFrame) -> DataFrame:

@@ -39,5 +39,6 @@ def fit_models(learners: Sequence[Estimator], rows: DataFrame, key: str, row_cou
 
 
 def _task_count(row_count: int) -> int:
-    """Each pass costs rows / tasks for scanning and grows with the tasks for exchanging; a square root balances it."""
-    return max(_LEAST_TASKS, math.isqrt(row_count // _EXCHANGE_COST), math.ceil(row_count / _MOST_ROWS_PER_TASK))
+    """More tasks scan faster but exchange more, which a square root balances. A power of two fills cores evenly."""
+    wanted = max(_LEAST_TASKS, math.sqrt(row_count / _EXCHANGE_COST), row_count / _MOST_ROWS_PER_TASK)
+    return 2 ** round(math.log2(wanted))

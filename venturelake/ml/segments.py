@@ -20,11 +20,15 @@ SEGMENT_NAMES = ("Smaller Investors", "Mid-Tier Investors", "Large Investors", "
 
 @dataclass(frozen=True)
 class SegmentSettings:
-    """There is one cluster per name. Of several starts, the one with the lowest squared distance is kept."""
+    """There is one cluster per name. Of several starts, the one with the lowest squared distance is kept.
+
+    A start ends once no centre moves further than `tolerance` standard deviations.
+    """
 
     names: tuple[str, ...] = SEGMENT_NAMES
     starts: int = 10
     max_iterations: int = 300
+    tolerance: float = 0.002
     seed: int = SEED
 
 
@@ -54,8 +58,8 @@ def fit_segments(deals: DataFrame, settings: SegmentSettings = SegmentSettings()
 
     points = assemble_features(scaled_investor_metrics(metrics), [f"{name}_z" for name in INVESTOR_MEASURES])
     starts = [
-        KMeans(k=len(settings.names), maxIter=settings.max_iterations, seed=settings.seed + start)
-        for start in range(settings.starts)
+        KMeans(k=len(settings.names), maxIter=settings.max_iterations, tol=settings.tolerance, seed=seed)
+        for seed in range(settings.seed, settings.seed + settings.starts)
     ]
     model = min(fit_models(starts, points, "investor_name", count), key=lambda fitted: fitted.summary.trainingCost)
     clustered = materialize(model.transform(points).select(*metrics.columns, "prediction"))

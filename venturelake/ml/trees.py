@@ -6,6 +6,8 @@ import math
 from dataclasses import dataclass
 from typing import Any
 
+_LEVELS_PER_CHECKPOINT = 15
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -27,6 +29,8 @@ class Forest:
             "maxBins": self.bins,
             "minWeightFractionPerNode": 1 / self.max_leaves,
             "featureSubsetStrategy": str(math.isqrt(feature_count)),
+            "cacheNodeIds": True,
+            "checkpointInterval": _LEVELS_PER_CHECKPOINT,
             "seed": seed,
         }
 

@@ -1,32 +1,63 @@
-"""Equi-joins shaped so that adaptive execution can split a hot key over many tasks.
-
-No join here forces a broadcast. Spark broadcasts a side that it measures to be small, and otherwise
-shuffles both and splits the oversized partitions.
-"""
+"""Equi-joins in which no task has to take all rows of a hot key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venturelake.functions.numbers import SEED
+
+_SAMPLE_SHARE = 0.01
+_LEAST_SAMPLED_ROWS = 5
+_MOST_HOT_KEYS = 200
+
+# Salts are hashed to partitions, so it takes several of them per partition to fill all evenly.
+_SALTS_PER_PARTITION = 4
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", *, source: DataFrame | None = None
+) -> DataFrame:
     """Join rows, any share of which may have one key, to a table with one row per key.
 
-    Spark splits a skewed join only if it shares its partitioning with no step before or after it. Next to
-    a grouping by the same key it would not, and the hot key's rows would all meet in one task. Comparing
-    the keys through `greatest`, which changes no value, gives the join a partitioning of its own.
+    Spark broadcasts a table that is within its threshold, and then no row moves. Beyond it the hot keys are
+    salted: their rows are spread over all partitions, and only their rows of the table are copied to each.
+    Which keys count as hot never changes the result, so they are estimated from a sample. If the rows are
+    costly to compute, pass the stored `source` that they come from, to be sampled in their place.
     """
-    theirs = {key: f"_{key}_wanted" for key in keys}
-    equal = [F.greatest(key, key) == F.greatest(other, other) for key, other in theirs.items()]
-    return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = [] if _fits_broadcast(table) else _hot_keys(rows if source is None else source, key, partitions)
+    if not hot:
+        return rows.join(table, key, how)
+
+    is_hot = F.col(key).isin(hot) | F.isnull(key)
+    salts = _SALTS_PER_PARTITION * partitions
+    # Unlike a random salt, the partition's number is the same when a task is retried.
+    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def matching_rows(rows: DataFrame, existing: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose keys occur in `existing`, once each however often they occur there."""
-    return lookup(rows, existing.select(*keys).distinct(), *keys, how="left_semi")
+def matching_rows(rows: DataFrame, existing: DataFrame, key: str, *, source: DataFrame | None = None) -> DataFrame:
+    """The rows whose key occurs in `existing`, once each however often it occurs there; see `lookup`."""
+    return lookup(rows, existing.select(key).distinct(), key, "left_semi", source=source)
 
 
 def missing_rows(rows: DataFrame, existing: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose keys do not occur in `existing`; a null key occurs nowhere."""
-    return lookup(rows, existing.select(*keys).distinct(), *keys, how="left_anti")
+    """Of rows with distinct keys, those whose keys do not occur in `existing`; a null key occurs nowhere."""
+    return rows.join(existing.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """The test that Spark itself applies: the table's estimated size against `autoBroadcastJoinThreshold`."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_keys(rows: DataFrame, key: str, partitions: int) -> list:
+    """The commonest keys among those that would fill half a partition on their own. Null may be one."""
+    sample = rows.select(key).sample(_SAMPLE_SHARE, SEED)
+    counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+    frequent = counts.where(F.col("rows") >= _LEAST_SAMPLED_ROWS).orderBy(F.desc("is_total"), F.desc("rows"))
+    total, *commonest = frequent.take(1 + _MOST_HOT_KEYS) or [None]
+    return [each[key] for each in commonest if each.rows * 2 * partitions > total.rows]

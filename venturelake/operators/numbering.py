@@ -1,50 +1,75 @@
-"""Gapless numbers and running totals over a whole table, without bringing it into one task.
+"""Gapless numbers and running totals, without bringing a whole table or a whole group into one task.
 
-Rows fall into blocks by the high bits of an integer key, so a block has at most 16,384 rows however the keys
-are spread. A first pass, over the key alone, weighs the blocks. The second runs a window inside each block and
-adds the weight of all blocks before it. Both follow from the keys, so a retried task gives the same numbers.
-
-Any order other than a single integer is first turned into one by a distributed sort.
+Rows are cut into consecutive blocks. A window runs inside each block, and the weight of the blocks before it is
+added. Blocks follow from keys or from stored positions, so a retried task gives the same numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from venturelake.operators.joins import lookup
 from venturelake.runtime import materialize, small_table
 from venturelake.schemas import BIGINT, columns
 
 _BLOCK_BITS = 14
 _MOST_BROADCAST_BLOCKS = 20_000
 
+# `monotonically_increasing_id` counts a partition's rows in this many bits, and puts the partition above them.
+ROW_COUNTER_BITS = 33
+
 _OFFSETS = columns(_block=BIGINT, _offset=BIGINT)
 
 
-def number_rows(rows: DataFrame, name: str, *order: Column | str, start: int = 1) -> DataFrame:
-    """Add a column that counts from `start` in the given order, which must tell all rows apart."""
-    return running_total(rows, name, F.lit(1), *order, base=start - 1)
+def number_rows(rows: DataFrame, name: str, key: Column | str, start: int = 1) -> DataFrame:
+    """Add a column that counts from `start` in the order of a unique key."""
+    return running_total(rows, name, F.lit(1), key, base=start - 1)
+
+
+def running_total(rows: DataFrame, name: str, weight: Column | str, key: Column | str, base: int = 0) -> DataFrame:
+    """Add `base` plus the sum of the integer `weight` up to and including each row, in the order of a unique key.
 
+    The high bits of an integer key are its block, which thus has at most 16,384 rows however the keys are spread.
+    The blocks are weighed at once, in a pass over just the key. Any other key costs a sort and a write first.
+    """
+    placed = rows.withColumn("_position", F.col(key) if isinstance(key, str) else key)
+    if not isinstance(placed.schema["_position"].dataType, T.IntegralType):
+        placed = _sorted(rows, key)
+    placed = placed.withColumn("_block", F.shiftright("_position", _BLOCK_BITS))
+    offsets = _offsets(placed.groupBy("_block").agg(F.sum(weight)))
+    totalled = placed.withColumn("_so_far", F.sum(weight).over(_up_to("_position", "_block")))
+    return totalled.join(offsets, "_block", "left").select(
+        *rows.columns, (F.col("_offset") + F.col("_so_far") + base).alias(name)
+    )
 
-def number_within(rows: DataFrame, name: str, group: str, *order: Column | str, start: int = 1) -> DataFrame:
-    """Like `number_rows`, but counting anew in each non-null group. A large group is spread over many tasks."""
-    numbered = number_rows(rows, name, group, *order)
-    firsts = numbered.groupBy(group).agg(F.min(name).alias("_first"))
-    return lookup(numbered, firsts, group).withColumn(name, F.col(name) - F.col("_first") + start).drop("_first")
 
+def number_within(rows: DataFrame, name: str, group: str, order: Column | str, start: int = 1) -> DataFrame:
+    """Add a column that counts from `start` in each non-null group; see `totals_within`."""
+    counted = totals_within(rows, group, F.lit(1), order)
+    return counted.select(*rows.columns, (F.col("running_total") + (start - 1)).alias(name))
 
-def running_total(rows: DataFrame, name: str, weight: Column | str, *order: Column | str, base: int = 0) -> DataFrame:
-    """Add `base` plus the sum of the integer `weight` up to and including each row; see `number_rows`."""
-    placed = _with_position(rows, order).withColumn("_block", F.shiftright("_position", _BLOCK_BITS))
-    offsets = _offsets(placed.groupBy("_block").agg(F.sum(weight).alias("_weight")))
-    so_far = Window.partitionBy("_block").orderBy("_position").rowsBetween(Window.unboundedPreceding, 0)
-    totalled = placed.withColumn("_so_far", F.sum(weight).over(so_far)).join(offsets, "_block", "left")
-    return totalled.select(*rows.columns, (F.col("_offset") + F.col("_so_far") + base).alias(name))
+
+def totals_within(rows: DataFrame, group: str, weight: Column | str, order: Column | str) -> DataFrame:
+    """Add the `running_total` of a weight in each non-null group, and the `group_total`.
+
+    The blocks are the partitions of a sort by group and order. A large group spans many of them, and only its
+    weight in each has to meet in one task.
+    """
+    placed = _sorted(rows, group, order).withColumn("_block", F.shiftright("_position", ROW_COUNTER_BITS))
+    pieces = placed.groupBy(group, "_block").agg(F.sum(weight).alias("_weight"))
+    offsets = pieces.select(
+        group,
+        "_block",
+        (F.sum("_weight").over(_up_to("_block", group)) - F.col("_weight")).alias("_offset"),
+        F.sum("_weight").over(Window.partitionBy(group)).alias("group_total"),
+    )
+    totalled = placed.withColumn("_so_far", F.sum(weight).over(_up_to("_position", group, "_block")))
+    return totalled.join(offsets, [group, "_block"]).select(
+        *rows.columns, (F.col("_offset") + F.col("_so_far")).alias("running_total"), "group_total"
+    )
 
 
 def highest(rows: DataFrame, number: Column | str, default: int = 0) -> int:
@@ -52,13 +77,12 @@ def highest(rows: DataFrame, number: Column | str, default: int = 0) -> int:
     return rows.agg(F.coalesce(F.max(number), F.lit(default))).first()[0]
 
 
-def _with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add `_position`, an integer that rises with the order and may have gaps."""
-    if len(order) == 1:
-        keyed = rows.withColumn("_position", F.col(order[0]) if isinstance(order[0], str) else order[0])
-        if isinstance(keyed.schema["_position"].dataType, T.IntegralType):
-            return keyed
-    # Each run of a sort samples its own partition bounds, so the positions are written down.
+def _up_to(order: str, *groups: str) -> WindowSpec:
+    return Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add `_position`, which rises with the order. Each run of a sort picks other bounds, so it is written down."""
     return materialize(rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id()))
 
 
@@ -66,7 +90,7 @@ def _offsets(blocks: DataFrame) -> DataFrame:
     """For each block, the weight of the blocks before it. Too many blocks are totalled in blocks themselves."""
     weights = dict(blocks.take(_MOST_BROADCAST_BLOCKS + 1))
     if len(weights) > _MOST_BROADCAST_BLOCKS:
-        totalled = running_total(materialize(blocks).toDF("block", "weight"), "through", "weight", "block")
+        totalled = running_total(materialize(blocks.toDF("block", "weight")), "through", "weight", "block")
         return totalled.select("block", F.col("through") - F.col("weight")).toDF(*_OFFSETS.names)
     if None in weights:
         raise ValueError("Rows cannot be numbered by a key that is null")

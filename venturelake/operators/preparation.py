@@ -9,10 +9,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venturelake.functions.numbers import SEED, ratio, stable_hash, varies
+from venturelake.functions.numbers import SEED, stable_hash, varies
+from venturelake.operators.joins import lookup
 from venturelake.operators.numbering import number_within
 from venturelake.operators.quantiles import exact_quantiles, nth_smallest
-from venturelake.operators.ranking import overall
 
 TEST_SHARE = Fraction(3, 10)
 UNSEEN_CATEGORY = -1
@@ -32,10 +32,16 @@ def fit_category_codes(rows: DataFrame, columns: Collection[str]) -> DataFrame:
 
 def label_encode(rows: DataFrame, codes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """For each text column, add its code under the given name; a value without a code gets -1."""
+
+    def joinable(text: str) -> Column:
+        # Null is a category too, so it needs a key that equals itself and no text.
+        return F.coalesce(F.concat(F.lit("="), text), F.lit("null"))
+
+    encoded = keyed = rows.withColumns({f"_{column}": joinable(column) for column in columns})
     for column, name in columns.items():
-        own_codes = codes.where(F.col("column_name") == column).select("category", "code").toDF("_category", name)
-        rows = rows.join(own_codes, F.equal_null(column, "_category"), "left").drop("_category")
-    return rows.fillna(UNSEEN_CATEGORY, subset=list(columns.values()))
+        own = codes.where(F.col("column_name") == column).select(joinable("category"), "code").toDF(f"_{column}", name)
+        encoded = lookup(encoded, own, f"_{column}", source=keyed)
+    return encoded.select(*rows.columns, *columns.values()).fillna(UNSEEN_CATEGORY, subset=list(columns.values()))
 
 
 def fit_medians(rows: DataFrame, columns: Collection[str]) -> dict[str, float | None]:
@@ -48,21 +54,17 @@ def fit_medians(rows: DataFrame, columns: Collection[str]) -> dict[str, float |
 def standardize(rows: DataFrame, columns: Collection[str], fit_on: DataFrame | None = None) -> DataFrame:
     """Replace each column by its z-score; a constant column scores 0.
 
-    Mean and deviation are those of `fit_on`, by default all rows. The deviation is the population's,
-    where MLlib's `StandardScaler` takes the sample's.
+    Mean and deviation are those of `fit_on`, by default all rows, and are computed at once. The deviation is
+    the population's, where MLlib's `StandardScaler` takes the sample's.
     """
-
-    def moments(column: str) -> Column:
-        deviation = F.when(varies(column), F.stddev_pop(column))
-        return F.struct(F.avg(column).alias("mean"), deviation.alias("deviation")).alias(column)
-
-    def score(column: str) -> Column:
-        fitted = F.col("_moments")[column]
-        return F.coalesce(ratio(F.col(column) - fitted["mean"], fitted["deviation"]), F.lit(0.0))
-
-    all_moments = overall(rows if fit_on is None else fit_on, F.struct(*map(moments, columns)))
-    scores = {column: score(column) for column in columns}
-    return rows.withColumn("_moments", all_moments).withColumns(scores).drop("_moments")
+    moments = (F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in columns)
+    fitted = (rows if fit_on is None else fit_on).agg(*moments).first()
+    return rows.withColumns(
+        {
+            name: (F.col(name) - mean) / deviation if deviation and math.isfinite(deviation) else F.lit(0.0)
+            for name, (mean, deviation) in zip(columns, fitted)
+        }
+    )
 
 
 def holdout_side(rows: DataFrame, key: str, seed: int = SEED, test_share: Fraction = TEST_SHARE) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venturelake.operators.joins import lookup
-from venturelake.operators.numbering import running_total
+from venturelake.operators.numbering import totals_within
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -34,7 +34,7 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, quantiles: Mapping[
 def box_plot(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Per group, the exact quartiles, both whiskers and the number of values beyond them."""
     counts = _sorted_counts(rows, group, value)
-    boxes = lookup(counts, _quantiles(counts, group, QUARTILES), group, how="inner")
+    boxes = lookup(counts, _quantiles(counts, group, QUARTILES), group, "inner")
     reach = _WHISKER_REACH * (F.col("q3") - F.col("q1")) + _FENCE_SLACK
     inside = F.col("_value").between(F.col("q1") - reach, F.col("q3") + reach)
     return boxes.groupBy(group, "value_count", *QUARTILES).agg(
@@ -64,20 +64,16 @@ def nth_smallest(rows: DataFrame, number: Column, n: int) -> int:
 
 
 def _sorted_counts(rows: DataFrame, group: str, value: str) -> DataFrame:
-    """Each group's distinct values, their `count`, and the running total of the counts `through` all groups."""
+    """Each group's distinct values with their `count`, its `running_total` and the group's `value_count`."""
     counts = rows.select(group, F.col(value).alias("_value")).dropna().groupBy(group, "_value").count()
-    return running_total(counts, "through", "count", group, "_value")
+    return totals_within(counts, group, "count", "_value").withColumnRenamed("group_total", "value_count")
 
 
 def _quantiles(counts: DataFrame, group: str, quantiles: Mapping[str, float]) -> DataFrame:
-    spans = counts.groupBy(group).agg(F.sum("count").alias("value_count"), F.max("through").alias("end"))
-    through_in_group = F.col("through") - F.col("end") + F.col("value_count")
-
     def quantile(p: float) -> Column:
         position = p * (F.col("value_count") - 1)
-        below = F.min(F.when(through_in_group > F.floor(position), F.col("_value")))
-        above = F.min(F.when(through_in_group > F.ceil(position), F.col("_value")))
+        below = F.min(F.when(F.col("running_total") > F.floor(position), F.col("_value")))
+        above = F.min(F.when(F.col("running_total") > F.ceil(position), F.col("_value")))
         return below + (above - below) * F.max(position - F.floor(position))
 
-    groups = lookup(counts, spans, group, how="inner").groupBy(group, "value_count")
-    return groups.agg(*(quantile(p).alias(name) for name, p in quantiles.items()))
+    return counts.groupBy(group, "value_count").agg(*(quantile(p).alias(name) for name, p in quantiles.items()))

@@ -97,7 +97,7 @@ def stage_band_check(
     own_band = (F.when(F.col("stage") == stage, suits(band)) for stage, band in bands.items())
     stages = clean_startups(startups).select("startup_id", "stage")
     return (
-        lookup(first_rounds(rounds), stages, "startup_id", how="inner")
+        lookup(first_rounds(rounds), stages, "startup_id", "inner", source=rounds)
         .withColumn("verdict", F.coalesce(*own_band, suits(other_stages)))
         .select("funding_id", "startup_id", "stage", "round_type", "amount_raised", "verdict.*")
         .withColumn("flagged", ~(F.col("type_ok") & F.col("amount_ok")))
@@ -163,7 +163,7 @@ def trend_coverage(deals: DataFrame, trends: DataFrame) -> DataFrame:
         F.col("deal_count").alias("own_deals"),
         F.col("total_funding").alias("own_amount"),
     )
-    compared = lookup(trends, own, "industry", "quarter").fillna(0, ["own_deals", "own_amount"])
+    compared = trends.join(own, ["industry", "quarter"], "left").fillna(0, ["own_deals", "own_amount"])
     return compared.select(
         "trend_id",
         *own.columns,

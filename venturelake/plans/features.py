@@ -109,6 +109,6 @@ def investor_metrics(deals: DataFrame) -> DataFrame:
 
 
 def scaled_investor_metrics(metrics: DataFrame) -> DataFrame:
-    """Add the z-score of each measure as `<measure>_z`, counting a missing valuation as 0."""
+    """To stored `investor_metrics`, add each measure's z-score as `<measure>_z`, counting a missing valuation as 0."""
     scores = {f"{name}_z": F.coalesce(name, F.lit(0.0)) for name in INVESTOR_MEASURES}
     return standardize(metrics.withColumns(scores), scores)

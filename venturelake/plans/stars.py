@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from venturelake.operators.joins import lookup
 from venturelake.plans.cleaned import clean_investors, clean_startups, dated_reports, dated_rounds
-from venturelake.schemas import REVENUE_MEASURES
+from venturelake.schemas import REVENUE_MEASURES, key_column
 
 _ROUND = ("funding_id", "round_type", "amount_raised", "valuation", "valuation_multiple", "number_of_investors")
 _REPORT = ("metric_id", *REVENUE_MEASURES, "ltv_cac_ratio", "runway_months")
@@ -27,41 +27,46 @@ _STARTUP = (
     "headquarters_country",
     "stage",
 )
+_REPORTER = ("company_name", "industry", "stage")
 _INVESTOR = ("investor_name", "investor_type", "investment_focus", "investor_id")
 
 DEAL_COLUMNS = (*_ROUND, *_DAY, *_STARTUP, *_INVESTOR)
-REPORT_COLUMNS = (*_REPORT, "date", "month", "year", "company_name", "industry", "stage")
+REPORT_COLUMNS = (*_REPORT, "date", "month", "year", *_REPORTER)
 
 
 def funding_star(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """The deals: each funding fact that has an investor, with its day, startup and investor."""
-    star = _with_day_and_startup(warehouse["fact_funding"], warehouse)
-    investors = warehouse["dim_investor"].select("investor_key", *_INVESTOR)
-    return lookup(star, investors, "investor_key", how="inner").select(*DEAL_COLUMNS)
+    star = _star(warehouse, "fact_funding", dim_date=_DAY, dim_startup=_STARTUP, dim_investor=_INVESTOR)
+    return star.select(*DEAL_COLUMNS)
 
 
 def revenue_star(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Each revenue fact with its day and startup."""
-    return _with_day_and_startup(warehouse["fact_revenue"], warehouse).select(*REPORT_COLUMNS)
+    return _star(warehouse, "fact_revenue", dim_date=_DAY, dim_startup=_REPORTER).select(*REPORT_COLUMNS)
 
 
 def deals_from_sources(rounds: DataFrame, startups: DataFrame, investors: DataFrame) -> DataFrame:
     """The rows of `funding_star`, from raw source tables."""
-    star = _described(dated_rounds(rounds), startups)
-    leads = clean_investors(investors).select(*_INVESTOR)
-    return lookup(star, leads, "investor_id", how="inner").select(*DEAL_COLUMNS)
+    companies, leads = clean_startups(startups).select(*_STARTUP), clean_investors(investors).select(*_INVESTOR)
+    star = lookup(dated_rounds(rounds), companies, "startup_id", "inner", source=rounds)
+    star = lookup(star, leads, "investor_id", "inner", source=rounds)
+    return _with_day(star).select(*DEAL_COLUMNS)
 
 
 def reports_from_sources(reports: DataFrame, startups: DataFrame) -> DataFrame:
     """The rows of `revenue_star`, from raw source tables."""
-    return _described(dated_reports(reports), startups).select(*REPORT_COLUMNS)
+    reporters = clean_startups(startups).select("startup_id", *_REPORTER)
+    star = lookup(dated_reports(reports), reporters, "startup_id", "inner", source=reports)
+    return _with_day(star).select(*REPORT_COLUMNS)
 
 
-def _with_day_and_startup(facts: DataFrame, warehouse: Mapping[str, DataFrame]) -> DataFrame:
-    dated = lookup(facts, warehouse["dim_date"].select("date_key", *_DAY), "date_key", how="inner")
-    return lookup(dated, warehouse["dim_startup"].select("startup_key", *_STARTUP), "startup_key", how="inner")
+def _star(warehouse: Mapping[str, DataFrame], fact: str, **dimensions: tuple[str, ...]) -> DataFrame:
+    star = facts = warehouse[fact]
+    for dimension, columns in dimensions.items():
+        key = key_column(dimension)
+        star = lookup(star, warehouse[dimension].select(key, *columns), key, "inner", source=facts)
+    return star
 
 
-def _described(rows: DataFrame, startups: DataFrame) -> DataFrame:
-    known = lookup(rows, clean_startups(startups).select(*_STARTUP), "startup_id", how="inner")
-    return known.withColumns({"month": F.month("date"), "year": F.year("date"), "quarter": F.quarter("date")})
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"month": F.month("date"), "year": F.year("date"), "quarter": F.quarter("date")})

@@ -21,7 +21,7 @@ from venturelake.plans.cleaned import (
     dated_reports,
     dated_rounds,
 )
-from venturelake.schemas import ROW_ORDER, WAREHOUSE, key_column
+from venturelake.schemas import ROW_ORDER, WAREHOUSE, id_column, key_column
 
 WAREHOUSE_KEYS = (
     Key("dim_startup", "startup_key", referenced_by=("fact_funding", "fact_revenue")),
@@ -87,15 +87,15 @@ def resolve_rounds(rounds: DataFrame, startups: DataFrame, investors: DataFrame,
 
     An unknown investor leaves a null key. If the source has no `investor_id` at all, investors are drawn.
     """
-    known = _with_startup_key(tag_source(dated_rounds(rounds), "funding_rounds"), startups)
+    known = tag_source(_with_startup_key(dated_rounds(rounds), startups, rounds), "funding_rounds")
     if "investor_id" not in rounds.columns:
         return draw_investors(known, investors, seed)
-    return lookup(known, investors.select("investor_id", "investor_key"), "investor_id")
+    return lookup(known, investors.select("investor_id", "investor_key"), "investor_id", source=rounds)
 
 
 def resolve_reports(reports: DataFrame, startups: DataFrame) -> DataFrame:
     """The dated reports of known startups, with the key from the startup dimension."""
-    return _with_startup_key(tag_source(dated_reports(reports), "revenue_metrics"), startups)
+    return tag_source(_with_startup_key(dated_reports(reports), startups, reports), "revenue_metrics")
 
 
 def draw_investors(rounds: DataFrame, investors: DataFrame, seed: int = SEED) -> DataFrame:
@@ -116,31 +116,26 @@ def rejected_rows(rounds: DataFrame, reports: DataFrame, startups: DataFrame) ->
         .where(F.col("copies") > 1)
     )
 
-    def unresolved(date_text: str) -> Column:
-        return F.when(F.isnull("is_known"), "unknown_startup").when(F.isnull(parse_date(date_text)), "bad_date")
+    def unresolved(day: str) -> Column:
+        return F.when(F.isnull("is_known"), "unknown_startup").when(F.isnull(parse_date(day)), "bad_date")
 
-    def rejects(table: str, rows: DataFrame, position: str, row_id: str, reason: Column) -> DataFrame:
-        judged = lookup(rows, known, "startup_id").select(
-            F.lit(table).alias("source_table"),
-            F.col(position).alias("source_row"),
-            F.col(row_id).alias("source_id"),
-            reason.alias("reason"),
-        )
-        return judged.where(F.isnotnull("reason"))
+    def rejects(table: str, rows: DataFrame, position: str, reason: Column) -> DataFrame:
+        judged = rows.select(F.lit(table), position, id_column(table), reason)
+        return judged.toDF("source_table", "source_row", "source_id", "reason").where(F.isnotnull("reason"))
 
     round_reason = (
         F.when(F.col(ROW_ORDER) > F.col("first_row"), "duplicate_id")
         .when(~is_positive("amount_raised"), "bad_amount")
         .otherwise(unresolved("funding_date"))
     )
-    marked = lookup(rounds, repeated, "funding_id")
-    return rejects("funding_rounds", marked, ROW_ORDER, "funding_id", round_reason).unionByName(
-        rejects("revenue_metrics", reports, "metric_id", "metric_id", unresolved("reporting_date"))
+    marked = lookup(lookup(rounds, known, "startup_id"), repeated, "funding_id", source=rounds)
+    return rejects("funding_rounds", marked, ROW_ORDER, round_reason).union(
+        rejects("revenue_metrics", lookup(reports, known, "startup_id"), "metric_id", unresolved("reporting_date"))
     )
 
 
-def _with_startup_key(facts: DataFrame, startups: DataFrame) -> DataFrame:
-    return lookup(facts, startups.select("startup_id", "startup_key"), "startup_id", how="inner")
+def _with_startup_key(facts: DataFrame, startups: DataFrame, source: DataFrame) -> DataFrame:
+    return lookup(facts, startups.select("startup_id", "startup_key"), "startup_id", "inner", source=source)
 
 
 def _keyed(table: str, rows: DataFrame, order: str) -> DataFrame:

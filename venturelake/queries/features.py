@@ -99,7 +99,7 @@ FROM deal GROUP BY investor_name"""
 
 def investor_features_scaled(spark: SparkSession, folder: str) -> DataFrame:
     """The z-scores of the four measures on which investors are clustered."""
-    scaled = features.scaled_investor_metrics(features.investor_metrics(read_deals(spark, folder)))
+    scaled = features.scaled_investor_metrics(materialize(investor_metrics(spark, folder)))
     return scaled.select("investor_name", *(f"{name}_z" for name in features.INVESTOR_MEASURES))
 
 

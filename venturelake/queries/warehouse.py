@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from venturelake.jobs.refresh import full_refresh
 from venturelake.operators.cleansing import tag_source, union_rows
 from venturelake.operators.constraints import Key, count_ids, count_violations, enforce
-from venturelake.operators.joins import lookup, matching_rows
+from venturelake.operators.joins import matching_rows
 from venturelake.plans import calendar, cleaned, stars, warehouse
 from venturelake.queries.common import (
     DEAL_SOURCES,
@@ -219,9 +219,10 @@ FROM (SELECT * REPLACE ({day("date")} AS date) FROM economic_indicators)"""
 def random_investor_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatably drawn investor for each funding fact, as a load makes for sources that name none."""
     sources = Sources(spark, folder)
-    investors = _investor_keys(sources)
-    facts = matching_rows(cleaned.dated_rounds(sources["funding_rounds"]), sources["startups"], "startup_id")
-    return lookup(warehouse.draw_investors(facts.select("funding_id"), investors), investors, "investor_key")
+    rounds, investors = sources["funding_rounds"], _investor_keys(sources)
+    facts = matching_rows(cleaned.dated_rounds(rounds), sources["startups"], "startup_id", source=rounds)
+    drawn = warehouse.draw_investors(facts.select("funding_id"), investors)
+    return drawn.join(investors, "investor_key", "left").select(*drawn.columns, "investor_id")
 
 
 def funding_star(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="venturelake-")
+        folder = ScratchFolder(spark, tempfile.gettempdir(), "venturelake").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

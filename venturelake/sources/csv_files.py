@@ -6,15 +6,18 @@ The format cannot tell empty text from null; both are read as null.
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venturelake.operators.cleansing import union_rows
+from venturelake.operators.numbering import ROW_COUNTER_BITS
 from venturelake.runtime import map_concurrently, small_table
 from venturelake.schemas import ROW_ORDER, STRING
 from venturelake.sources.filesystem import Files
@@ -33,9 +36,7 @@ _DIALECT = {
 _PYTHON_FLOATS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
 _HEADER_BYTES = 16_384
-
-# `monotonically_increasing_id` counts a task's rows in its low 33 bits.
-_ROWS_PER_TASK = 2**33
+_PART_NUMBER = re.compile(r"/part-[0-9]+(?=-[0-9a-f-]{36})")
 
 
 class _Layout(NamedTuple):
@@ -58,21 +59,30 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, *, multiline:
     A file that may hold line breaks inside values cannot be split between tasks. Deliver large sources
     as many files, or pass `multiline=False`.
     """
-    storage = Files(spark)
-    files = storage.data_files(path) if storage.exists(path) else []
-    if not files:
+    files = sorted(spark.read.text(path).inputFiles())
+    by_layout = _group_by_layout(Files(spark), map(unquote, files))
+    if not by_layout:
         raise FileNotFoundError(f"No CSV file at {path}")
 
-    by_layout = defaultdict(list)
-    for file, layout in map_concurrently(lambda file: _read_layout(storage, file), files).items():
-        by_layout[layout].append(file)
     rows = union_rows(_scan(spark, group, layout, schema, multiline) for layout, group in by_layout.items())
-
     if ROW_ORDER in schema.names and ROW_ORDER not in rows.columns:
-        rows = _with_row_order(rows, [storage.escaped_name(file) for file in files])
+        rows = _with_row_order(rows, files)
     return rows.select(*(name for name in schema.names if name in rows.columns))
 
 
+def _group_by_layout(storage: Files, files: Iterable[str]) -> dict[_Layout, list[str]]:
+    """The many part files of one Spark write share their layout, so only one of them is opened."""
+    by_write = defaultdict(list)
+    for file in files:
+        by_write[_PART_NUMBER.sub("/", file)].append(file)
+
+    by_layout = defaultdict(list)
+    for write, layout in map_concurrently(lambda write: _read_layout(storage, by_write[write][0]), by_write).items():
+        if layout.columns:
+            by_layout[layout] += by_write[write]
+    return by_layout
+
+
 def _read_layout(storage: Files, file: str) -> _Layout:
     header = storage.read_bytes(file, _HEADER_BYTES).split(b"\n", 1)[0].decode("utf-8-sig")
     return _Layout(tuple(next(csv.reader([header]))), "\r\n" if header.endswith("\r") else "\n")
@@ -92,17 +102,17 @@ def _scan(
     reader = spark.read.schema(stored).options(**_DIALECT, **_PYTHON_FLOATS, mode="FAILFAST", multiLine=multiline)
     return reader.csv(list(files), lineSep=layout.line_end).select(
         *(F.col(name).cast(kind) for name, kind in declared.items()),
-        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
     )
 
 
-def _with_row_order(rows: DataFrame, file_names: Sequence[str]) -> DataFrame:
+def _with_row_order(rows: DataFrame, uris: Sequence[str]) -> DataFrame:
     """A block has fewer rows than bytes, so its offset plus a row's place in it rises through the file."""
-    span = 2**63 // len(file_names)
-    offsets = ((name, index * span) for index, name in enumerate(file_names))
+    span = 2**63 // len(uris)
+    # A scan reports the URI of a local file without the empty host.
+    offsets = ((uri.replace(":///", ":/", 1), index * span) for index, uri in enumerate(uris))
     files = small_table(rows.sparkSession, "_file string, _offset bigint", offsets)
-    placed = rows.withColumn("_place", F.monotonically_increasing_id() % _ROWS_PER_TASK)
-    return placed.join(files, "_file", "left").withColumn(
-        ROW_ORDER, F.col("_offset") + F.col("_block") + F.col("_place")
-    )
+    placed = rows.withColumn("_place", F.monotonically_increasing_id() % 2**ROW_COUNTER_BITS)
+    position = F.col("_offset") + F.col("_block") + F.col("_place")
+    return placed.join(files, "_file", "left").withColumn(ROW_ORDER, position)

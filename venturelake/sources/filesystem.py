@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,9 +18,13 @@ class Files:
     """File access with the session's Hadoop settings. For metadata only: table rows go through Spark."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = self._hadoop("fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
 
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")
+
     def resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         """Hadoop's `FileSystem` and `Path` for a path."""
         resolved = self._path_class(str(path))
@@ -35,16 +39,6 @@ class Files:
         system, resolved = self.resolve(path)
         return system.makeQualified(resolved).toString()
 
-    def escaped_name(self, path: str) -> str:
-        """A file's name as Spark reports it in `_metadata.file_name`."""
-        return self._path_class(path).toUri().getRawPath().rsplit("/", 1)[-1]
-
-    def data_files(self, path: str) -> list[str]:
-        """The non-empty files in a folder, without markers and hidden ones; a file lists itself."""
-        system, resolved = self.resolve(path)
-        found = (entry.getPath().toString() for entry in system.listStatus(resolved) if entry.getLen() > 0)
-        return sorted(file for file in found if not file.rsplit("/", 1)[-1].startswith(("_", ".")))
-
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob, in name order."""
         system, resolved = self.resolve(pattern)
@@ -57,9 +51,11 @@ class Files:
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
     def read_bytes(self, path: str, length: int | None = None) -> bytes:
-        """A small file, or the first `length` bytes of any file."""
+        """A small file, or the first `length` bytes of any file, unpacked if its name says that it is packed."""
         system, resolved = self.resolve(path)
-        with closing(system.open(resolved)) as stream:
+        codec = self._hadoop("io.compress.CompressionCodecFactory")(self._settings).getCodec(resolved)
+        stored = system.open(resolved)
+        with closing(stored if codec is None else codec.createInputStream(stored)) as stream:
             return bytes(stream.readAllBytes() if length is None else stream.readNBytes(length))
 
     def create_once(self, path: str, text: str) -> bool:

@@ -64,7 +64,8 @@ def stream_quarterly_funding(
 
 def _shares(batch: DataFrame, industries: DataFrame, leads: DataFrame) -> DataFrame:
     """Each round's first row in the batch, with the group that it counts toward; no period if it is no deal."""
-    described = lookup(lookup(first_rounds(batch), industries, "startup_id"), leads, "investor_id")
+    described = lookup(first_rounds(batch), industries, "startup_id", source=batch)
+    described = lookup(described, leads, "investor_id", source=batch)
     is_deal = is_positive("amount_raised") & F.isnotnull("date") & F.col("has_lead")
     period = F.when(is_deal, period_label(F.year("date"), F.quarter("date")))
     return conform(described.withColumn("period", period), _COUNTED)
