@@ -34,7 +34,7 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, quantiles: Mapping[
 def box_plot(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Per group, the exact quartiles, both whiskers and the number of values beyond them."""
     counts = _sorted_counts(rows, group, value)
-    boxes = lookup(counts, _quantiles(counts, group, QUARTILES), group, "inner")
+    boxes = lookup(counts.drop("value_count"), _quantiles(counts, group, QUARTILES), group, "inner")
     reach = _WHISKER_REACH * (F.col("q3") - F.col("q1")) + _FENCE_SLACK
     inside = F.col("_value").between(F.col("q1") - reach, F.col("q3") + reach)
     return boxes.groupBy(group, "value_count", *QUARTILES).agg(
