@@ -1,7 +1,7 @@
 """Small input tables that are as awkward as the schemas allow. Every name and address is made up for the tests.
 
 Ids are sparse, negative or beyond 53 bits, and repeat where they may. One startup and one investor hold a third of
-the rows that name any. Any optional value can be null, any double NaN or infinite, and any reference can dangle.
+the rows that name any. Any optional value can be null, any double NaN or infinite, and any link can dangle.
 """
 
 from __future__ import annotations

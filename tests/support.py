@@ -56,10 +56,11 @@ def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def deliver(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
-    """Add one more file to a table that is a folder of files."""
+    """Add one more file to a table that is a folder of files. It appears whole, as a running stream needs."""
     files = folder / f"{name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), files / f"{len(list(files.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), files / ".arriving")
+    (files / ".arriving").rename(files / f"{len(list(files.iterdir()))}.parquet")
 
 
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:

@@ -1,8 +1,8 @@
 """Reading SQLite and JDBC databases, and exporting the warehouse. Derby runs inside Spark's own process."""
 
 import sqlite3
-import uuid
 from contextlib import closing
+from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -14,7 +14,7 @@ from venturelake.jobs.export import export_warehouse
 from venturelake.jobs.extract import extract_operational_tables
 from venturelake.schemas import BIGINT, DOUBLE, ROW_ORDER, SOURCES, STRING, WAREHOUSE, columns
 from venturelake.sources.catalog import MissingSourceError, Sources
-from venturelake.sources.jdbc import Database
+from venturelake.sources.jdbc import Database, embedded_database
 from venturelake.sources.sqlite import read_sqlite
 from venturelake.sources.store import TableStore
 
@@ -79,9 +79,9 @@ class TestExtract:
 
 class TestJdbc:
     @pytest.fixture
-    def database(self, spark, tmp_path):
-        spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-        return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+    def database(self, spark):
+        with embedded_database(spark) as database:
+            yield replace(database, connections=3)
 
     def test_a_table_is_read_in_parallel_as_a_source(self, spark, database):
         startups = source(spark, "startups", *({"startup_id": 7 * key, "company_name": "Acme"} for key in range(20)))

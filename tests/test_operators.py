@@ -60,6 +60,12 @@ class TestJoins:
         assert rows_of(joins.matching_rows(rows, existing, "id")) == [(1,), (1,)]
         assert rows_of(joins.missing_rows(rows, existing, "id")) == [(2,), (None,)]
 
+    def test_rows_are_narrowed_only_where_that_is_cheap(self, spark, table, rows):
+        wanted = table("id int", [(2,), (2,)])
+        assert rows_of(joins.narrowed_to(rows, wanted, "id")) == [(2,)]
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+            assert joins.narrowed_to(rows, wanted, "id") is rows
+
 
 class TestNumbering:
     @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ from venturelake.runtime import map_concurrently, scratch_scope
 
 STATEMENTS = {
     warehouse.warehouse_full_refresh: warehouse.WAREHOUSE_SIZES_SQL,
+    warehouse.warehouse_db_export: warehouse.WAREHOUSE_SIZES_SQL,
     warehouse.dim_startup_load: warehouse.DIM_STARTUP_SQL,
     warehouse.dim_investor_load: warehouse.DIM_INVESTOR_SQL,
     warehouse.dim_accelerator_load: warehouse.DIM_ACCELERATOR_SQL,

@@ -152,6 +152,19 @@ def test_a_feed_that_arrives_at_once_gives_the_batch_result(spark, awkward, empt
         assert_matches_sql(query(spark, folder), folder, statement)
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, store, tmp_path):
+    report = {"startup_id": 1, "reporting_date": "2025-01-01"}
+    deliver(tmp_path, "revenue_metrics", [])
+    query = revenue.stream_latest_metrics(read_stream(spark, str(tmp_path), "revenue_metrics"), store, "1 second")
+    try:
+        for number in (1, 2):
+            deliver(tmp_path, "revenue_metrics", [report | {"metric_id": number}])
+            query.processAllAvailable()
+            assert rows_of(store.read(revenue.LATEST_METRICS), "metric_id") == [(number,)]
+    finally:
+        query.stop()
+
+
 def test_a_stream_refuses_to_start_over_without_its_checkpoint(spark, awkward, store):
     with store.draft() as draft:
         draft.progress[revenue.LATEST_METRICS] = 41

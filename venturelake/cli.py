@@ -6,7 +6,7 @@ import inspect
 import json
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
@@ -115,7 +115,9 @@ def build_parser() -> ArgumentParser:
     sql.add_argument("text", help="Spark SQL, with a :name marker for each parameter")
     sql.add_argument("--parameters", type=json.loads, default={}, help="their values, as a JSON object")
     query = command("query", _query, "folder")
-    query.add_argument("name", choices=QUERIES, metavar="NAME", help=f"one of {', '.join(QUERIES)}")
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:<30}{function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
     for asking in (sql, query):
         asking.add_argument("--output", help="a new Parquet folder for all rows; without it the first are shown")
 

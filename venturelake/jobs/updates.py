@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venturelake.jobs.refresh import LoadOptions, RefreshReport, full_refresh
-from venturelake.operators.cleansing import conform, null_non_finite, row_counts
+from venturelake.operators.cleansing import conform, null_non_finite, row_counts, tag_source
 from venturelake.operators.ranking import overall
 from venturelake.plans import roll_forward, updates
 from venturelake.runtime import cached, concurrently, map_concurrently, materialize, scratch_scope
@@ -51,8 +51,8 @@ class UpdateReport:
 def writable_copy(sources: Sources, root: str, tables: Iterable[str]) -> TableStore:
     """A store that holds the named sources; tables that it already holds stay as they are.
 
-    Parquet sources are adopted in place, at no cost, and all others are copied. Operational tables get a
-    further column, `update_id`, that traces each appended row to its update.
+    Parquet sources are adopted in place, at no cost, and so must not change afterwards. All others are copied.
+    Operational tables get a further column, `update_id`, that traces each appended row to its update.
     """
 
     def copy(name: str) -> None:
@@ -103,7 +103,7 @@ def update_and_reload(
 
 @scratch_scope()
 def apply_updates(draft: Draft, feed: DataFrame, table: str) -> TableUpdate:
-    """Apply all pending updates of one table, judging them against the tables as they were before the draft."""
+    """Apply all pending updates of one table, checking them against the tables as they were before the draft."""
     with cached(pending_offers(draft, feed, table)) as offered:
         order = F.unix_date("day") if table == "economic_indicators" else "update_id"
         return _add_rows(draft, table, offered, _new_rows(table, offered, draft.base), order)
@@ -155,7 +155,7 @@ def _store_rows(draft: Draft, table: str, rows: DataFrame) -> int:
     """Append to an operational table, or rewrite a file source as CSV. Returns the number of rows added."""
     stored = draft[table]
     if table not in FILE_TABLES:
-        return draft.append(table, rows.select(*stored.columns)).count()
+        return draft.append(table, tag_source(rows, table).select(*stored.columns)).count()
     draft.replace(table, null_non_finite(stored).unionByName(conform(rows, SOURCES[table])), "csv")
     return rows.count()
 

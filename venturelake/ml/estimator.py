@@ -20,7 +20,7 @@ from venturelake.plans.updates import offers
 from venturelake.runtime import materialize
 from venturelake.sources.store import TableStore
 
-DEFAULT_FOREST = Forest(trees=20, depth=10)
+DEFAULT_FOREST = Forest(trees=20, depth=8)
 
 _NUMBERS = ("employee_count", "number_of_investors", "year", "quarter")
 _FEATURES = (*_NUMBERS, "investors_x_employees", *DEAL_CODES.values())

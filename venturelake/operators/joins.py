@@ -26,14 +26,15 @@ def lookup(
     costly to compute, pass the stored `source` that they come from, to be sampled in their place.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [] if _fits_broadcast(table) else _hot_keys(rows if source is None else source, key, partitions)
+    hot = [] if fits_broadcast(table) else _hot_keys(rows if source is None else source, key, partitions)
     if not hot:
         return rows.join(table, key, how)
 
     is_hot = F.col(key).isin(hot) | F.isnull(key)
     salts = _SALTS_PER_PARTITION * partitions
-    # Unlike a random salt, the partition's number is the same when a task is retried.
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    # Unlike a random number, a row's partition and another of its values are the same when a task is retried.
+    scatter = F.xxhash64(F.spark_partition_id(), *rows.drop(key).columns[:1])
+    spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(scatter, F.lit(salts))).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return spread.join(copies, [key, "_salt"], how).drop("_salt")
 
@@ -48,7 +49,13 @@ def missing_rows(rows: DataFrame, existing: DataFrame, *keys: str) -> DataFrame:
     return rows.join(existing.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A shortcut ahead of costly work: drop the rows of unwanted keys, but only if that takes no shuffle."""
+    keys = wanted.select(key)
+    return rows.join(keys, key, "left_semi") if fits_broadcast(keys) else rows
+
+
+def fits_broadcast(table: DataFrame) -> bool:
     """The test that Spark itself applies: the table's estimated size against `autoBroadcastJoinThreshold`."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

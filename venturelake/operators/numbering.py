@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from venturelake.operators.joins import fits_broadcast
 from venturelake.runtime import materialize, small_table
 from venturelake.schemas import BIGINT, columns
 
@@ -39,7 +40,7 @@ def running_total(rows: DataFrame, name: str, weight: Column | str, key: Column
     if not isinstance(placed.schema["_position"].dataType, T.IntegralType):
         placed = _sorted(rows, key)
     placed = placed.withColumn("_block", F.shiftright("_position", _BLOCK_BITS))
-    offsets = _offsets(placed.groupBy("_block").agg(F.sum(weight)))
+    offsets = _offsets(placed.groupBy("_block").agg(F.sum(weight)).toDF("block", "weight"))
     totalled = placed.withColumn("_so_far", F.sum(weight).over(_up_to("_position", "_block")))
     return totalled.join(offsets, "_block", "left").select(
         *rows.columns, (F.col("_offset") + F.col("_so_far") + base).alias(name)
@@ -88,9 +89,11 @@ def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 def _offsets(blocks: DataFrame) -> DataFrame:
     """For each block, the weight of the blocks before it. Too many blocks are totalled in blocks themselves."""
+    if not fits_broadcast(blocks):
+        blocks = materialize(blocks)
     weights = dict(blocks.take(_MOST_BROADCAST_BLOCKS + 1))
     if len(weights) > _MOST_BROADCAST_BLOCKS:
-        totalled = running_total(materialize(blocks.toDF("block", "weight")), "through", "weight", "block")
+        totalled = running_total(blocks, "through", "weight", "block")
         return totalled.select("block", F.col("through") - F.col("weight")).toDF(*_OFFSETS.names)
     if None in weights:
         raise ValueError("Rows cannot be numbered by a key that is null")

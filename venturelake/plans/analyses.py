@@ -98,8 +98,8 @@ def stage_band_check(
     stages = clean_startups(startups).select("startup_id", "stage")
     return (
         lookup(first_rounds(rounds), stages, "startup_id", "inner", source=rounds)
-        .withColumn("verdict", F.coalesce(*own_band, suits(other_stages)))
-        .select("funding_id", "startup_id", "stage", "round_type", "amount_raised", "verdict.*")
+        .withColumn("suitability", F.coalesce(*own_band, suits(other_stages)))
+        .select("funding_id", "startup_id", "stage", "round_type", "amount_raised", "suitability.*")
         .withColumn("flagged", ~(F.col("type_ok") & F.col("amount_ok")))
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from venturelake.functions.dates import format_date
 from venturelake.functions.numbers import round_even, to_count
 from venturelake.operators.cleansing import first_per_key, null_non_finite, union_rows
-from venturelake.operators.joins import matching_rows
+from venturelake.operators.joins import matching_rows, narrowed_to
 from venturelake.operators.numbering import highest, number_within
 from venturelake.plans.cleaned import latest_reports, report_history
 from venturelake.runtime import materialize
@@ -43,7 +43,7 @@ def next_offers(offered: DataFrame) -> DataFrame:
 
 def roll_forward_once(offered: DataFrame, startups: DataFrame, reports: DataFrame) -> DataFrame:
     """The next report of each stored startup among `next_offers`, and whether it `has_history`."""
-    based = matching_rows(offered, startups, "startup_id").join(_bases(reports), "startup_id", "left")
+    based = matching_rows(offered, startups, "startup_id").join(_bases(reports, offered), "startup_id", "left")
     has_history = F.isnotnull("is_base")
 
     def grown(figure: str, factor: str, opening: str) -> Column:
@@ -68,19 +68,18 @@ def roll_forward_all(
         *_FACTORS,
         *(F.col(opening).cast("double").alias(figure) for figure, opening in zip(_FIGURES, _OPENINGS)),
     )
-    if highest(offered.groupBy("startup_id").count(), "count") <= first_wave:
-        made = _advance(steps, _bases(reports))
-    else:
-        made = union_rows(_waves(steps, _bases(reports), first_wave)).drop("_step")
-    return made.drop(*_FACTORS).withColumn("customer_count", to_count(F.col("customer_count")))
+    longest = highest(offered.groupBy("startup_id").count(), "count")
+    bases = _bases(reports, offered)
+    made = _advance(steps, bases) if longest <= first_wave else union_rows(_waves(steps, bases, first_wave))
+    return made.drop(*_FACTORS, "_step").withColumn("customer_count", to_count(F.col("customer_count")))
 
 
 def _carried_over() -> list[Column | str]:
     return ["update_id", "startup_id", format_date(F.col("day")).alias("reporting_date"), *_SUPPLIED]
 
 
-def _bases(reports: DataFrame) -> DataFrame:
-    return _as_bases(latest_reports(report_history(reports)))
+def _bases(reports: DataFrame, offered: DataFrame) -> DataFrame:
+    return _as_bases(latest_reports(report_history(narrowed_to(reports, offered, "startup_id"))))
 
 
 def _as_bases(latest: DataFrame) -> DataFrame:

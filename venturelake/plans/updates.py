@@ -52,7 +52,7 @@ def new_investors(offered: DataFrame) -> DataFrame:
 
 
 def new_rounds(offered: DataFrame, startups: DataFrame) -> DataFrame:
-    """Every offered round of a stored startup, dated the day of submission. Amounts are not judged here."""
+    """Every offered round of a stored startup, dated the day of submission. Amounts are not checked here."""
     return matching_rows(offered, startups, "startup_id").withColumn("funding_date", format_date(F.col("day")))
 
 

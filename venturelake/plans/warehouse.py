@@ -120,8 +120,8 @@ def rejected_rows(rounds: DataFrame, reports: DataFrame, startups: DataFrame) ->
         return F.when(F.isnull("is_known"), "unknown_startup").when(F.isnull(parse_date(day)), "bad_date")
 
     def rejects(table: str, rows: DataFrame, position: str, reason: Column) -> DataFrame:
-        judged = rows.select(F.lit(table), position, id_column(table), reason)
-        return judged.toDF("source_table", "source_row", "source_id", "reason").where(F.isnotnull("reason"))
+        explained = rows.select(F.lit(table), position, id_column(table), reason)
+        return explained.toDF("source_table", "source_row", "source_id", "reason").where(F.isnotnull("reason"))
 
     round_reason = (
         F.when(F.col(ROW_ORDER) > F.col("first_row"), "duplicate_id")

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venturelake.jobs.export import export_warehouse
 from venturelake.jobs.refresh import full_refresh
 from venturelake.operators.cleansing import tag_source, union_rows
 from venturelake.operators.constraints import Key, count_ids, count_violations, enforce
@@ -29,9 +30,10 @@ from venturelake.queries.sql_parts import (
     finite,
     first_rows,
 )
-from venturelake.runtime import concurrently, materialize
+from venturelake.runtime import concurrently, map_concurrently, materialize, small_table
 from venturelake.schemas import INDICATOR_MEASURES, SOURCES, id_column, key_column
 from venturelake.sources.catalog import Sources
+from venturelake.sources.jdbc import Database, embedded_database
 from venturelake.sources.views import run_sql
 
 log = logging.getLogger(__name__)
@@ -189,6 +191,25 @@ def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def warehouse_db_export(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
+    """Refresh a warehouse and export it; returns each table's size and highest key as the database has them.
+
+    Without a database this is a trial against an `embedded_database`, which works in a local session only.
+    """
+    if database is None:
+        with embedded_database(spark) as trial:
+            return warehouse_db_export(spark, folder, trial)
+
+    def size(name: str) -> tuple:
+        query = f'SELECT COUNT(*) AS row_count, COALESCE(MAX("{key_column(name)}"), 0) AS max_key FROM {name}'
+        return name, *database.read_query(spark, query).first()
+
+    store = scratch_store(spark, "warehouse")
+    full_refresh(Sources(spark, folder), store.root, LOAD_OPTIONS)
+    sizes = map_concurrently(size, export_warehouse(spark, store.root, database))
+    return small_table(spark, "table_name string, row_count bigint, max_key bigint", sizes.values())
+
+
 WAREHOUSE_TABLES_SQL = {
     "dim_startup": DIM_STARTUP_SQL,
     "dim_investor": DIM_INVESTOR_SQL,

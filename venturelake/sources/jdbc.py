@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,7 +72,7 @@ class Database:
         rows.write.jdbc(self.url, table, mode="append", properties={**limits, **self.properties})
 
     def has_table(self, spark: SparkSession, table: str) -> bool:
-        with self._connect(spark) as connection:
+        with closing(_open(spark, self.url, self.properties)) as connection:
             catalog = connection.getMetaData()
             name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
             with closing(catalog.getTables(None, connection.getSchema(), name, None)) as found:
@@ -78,7 +81,8 @@ class Database:
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[Callable[[str], int]]:
         """Yield a function that runs one statement and returns its row count. All take effect, or none."""
-        with self._connect(spark) as connection, closing(connection.createStatement()) as statement:
+        connection = _open(spark, self.url, self.properties)
+        with closing(connection), closing(connection.createStatement()) as statement:
             connection.setAutoCommit(False)
             try:
                 yield statement.executeLargeUpdate
@@ -91,8 +95,26 @@ class Database:
         options = {"url": self.url, "fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": True, **self.properties}
         return spark.read.format("jdbc").options(**options)
 
-    def _connect(self, spark: SparkSession) -> closing:
-        properties = spark._jvm.java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        return closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[Database]:
+    """An empty Derby database in memory, for trying out an export where there is no server.
+
+    Only this process sees it, so it serves a local session but not the executors of a cluster.
+    """
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    _open(spark, f"{url};create=true", {}).close()
+    try:
+        yield Database(url)
+    finally:
+        # Derby reports a successful drop by raising.
+        with suppress(Py4JJavaError):
+            _open(spark, f"{url};drop=true", {})
+
+
+def _open(spark: SparkSession, url: str, properties: Mapping[str, str]) -> JavaObject:
+    settings = spark._jvm.java.util.Properties()
+    for name, value in properties.items():
+        settings.setProperty(name, value)
+    return spark._jvm.java.sql.DriverManager.getConnection(url, settings)

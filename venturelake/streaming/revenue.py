@@ -28,7 +28,8 @@ def stream_fact_revenue(
 ) -> StreamingQuery:
     """Append a fact for each arriving report that has a readable day and a startup in the dimension.
 
-    The table's note `dropped_reports` counts the others.
+    The table's note `dropped_reports` counts the others. The keys stay valid across full loads as long as new
+    startups get the highest ids, as they do from the update feed.
     """
 
     def append_facts(draft: Draft, batch: DataFrame) -> None:
