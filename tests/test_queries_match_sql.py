@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import assert_matches_sql
-from venturelake.queries import analyses, dashboard, features, market, streams, updates, warehouse
+from venturelake.queries import analyses, dashboard, features, market, quality, streams, updates, warehouse
 from venturelake.runtime import map_concurrently, scratch_scope
 
 STATEMENTS = {
@@ -21,9 +21,11 @@ STATEMENTS = {
     warehouse.funding_star: warehouse.FUNDING_STAR_SQL,
     warehouse.revenue_star: warehouse.REVENUE_STAR_SQL,
     warehouse.deals_by_parameters: warehouse.INDUSTRY_YEAR_DEALS_SQL,
-    warehouse.source_table_counts: warehouse.SOURCE_COUNTS_SQL,
-    warehouse.constraint_violations: warehouse.CONSTRAINT_VIOLATIONS_SQL,
-    warehouse.rejected_fact_rows: warehouse.REJECTED_ROWS_SQL,
+    quality.source_table_counts: quality.SOURCE_COUNTS_SQL,
+    quality.constraint_violations: quality.CONSTRAINT_VIOLATIONS_SQL,
+    quality.rejected_fact_rows: quality.REJECTED_ROWS_SQL,
+    quality.source_column_profile: quality.COLUMN_PROFILE_SQL,
+    quality.conflicting_duplicates: quality.CONFLICTING_DUPLICATES_SQL,
     warehouse.competitors_csv_roundtrip: warehouse.INGESTED_COMPETITORS_SQL,
     dashboard.dashboard_build: dashboard.DASHBOARD_NUMBERS_SQL,
     dashboard.funding_kpis: dashboard.FUNDING_KPIS_SQL,
@@ -41,6 +43,8 @@ STATEMENTS = {
     analyses.latest_startup_metrics: analyses.LATEST_STARTUP_METRICS_SQL,
     analyses.startup_scorecard: analyses.STARTUP_SCORECARD_SQL,
     analyses.stage_band_check: analyses.STAGE_BAND_CHECK_SQL,
+    analyses.funding_progression: analyses.FUNDING_PROGRESSION_SQL,
+    analyses.accelerator_summary: analyses.ACCELERATOR_SUMMARY_SQL,
     analyses.industry_revenue_trend: analyses.INDUSTRY_REVENUE_TREND_SQL,
     analyses.investor_focus_fit: analyses.INVESTOR_FOCUS_FIT_SQL,
     analyses.industry_competition: analyses.INDUSTRY_COMPETITION_SQL,

@@ -18,6 +18,7 @@ from venturelake.jobs.refresh import LoadOptions, append_funding_facts, full_ref
 from venturelake.operators.constraints import ConstraintError
 from venturelake.plans import stars, warehouse
 from venturelake.queries import warehouse as queries
+from venturelake.queries.quality import rejected_fact_rows
 from venturelake.runtime import map_concurrently
 from venturelake.schemas import FILE_TABLES, ROW_ORDER, SOURCES
 from venturelake.sources.catalog import MissingSourceError, Sources
@@ -56,7 +57,7 @@ class TestFullRefresh:
         assert report.dropped == {"fact_funding": 4, "fact_revenue": 0}
         assert (report.loaded["dim_date"], report.manifest["api_status"]) == (731, "success")
         assert rows_of(store.read("fact_funding"), "funding_id", "investor_key", "date_key") == [(1, None, 366)]
-        assert rows_of(queries.rejected_fact_rows(spark, folder), "source_row", "reason") == [
+        assert rows_of(rejected_fact_rows(spark, folder), "source_row", "reason") == [
             (2, "bad_amount"),
             (3, "duplicate_id"),
             (4, "unknown_startup"),

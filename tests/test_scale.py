@@ -92,6 +92,12 @@ class TestPlans:
         assert "row_number(), 1, Partial" in plan_of(analyses.latest_startup_metrics(spark, small_sample))
         assert plan_of(warehouse.funding_star(spark, small_sample)).count("row_number(), 1, Partial") == 3
 
+    def test_a_few_rows_are_looked_up_without_shuffling_a_large_table(self, spark, plan_of):
+        few = spark.range(-1, 2).toDF("key")
+        found = lookup(few, spark.range(10**7).select(F.col("id").alias("key"), "id"), "key")
+        assert "BroadcastHashJoin LeftSemi" in plan_of(found)
+        assert rows_of(found) == [(-1, None), (0, 0), (1, 1)]
+
 
 @pytest.mark.usefixtures("large_cluster")
 class TestHotKey:

@@ -27,7 +27,7 @@ from venturelake.ml.success import SuccessSettings
 from venturelake.ml.trees import Boosting, Forest
 from venturelake.operators.cleansing import row_counts
 from venturelake.plans.updates import PAYLOADS
-from venturelake.queries import analyses, dashboard, features, market, models, streams, updates, warehouse
+from venturelake.queries import analyses, dashboard, features, market, models, quality, streams, updates, warehouse
 from venturelake.schemas import WAREHOUSE
 from venturelake.sources.catalog import Location, Sources
 from venturelake.sources.jdbc import Database
@@ -41,7 +41,7 @@ from venturelake.streaming.updates import stream_updates
 
 QUERIES = {
     name: function
-    for module in (warehouse, dashboard, analyses, market, updates, features, models, streams)
+    for module in (quality, warehouse, dashboard, analyses, market, updates, features, models, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -20,23 +20,21 @@ def lookup(
 ) -> DataFrame:
     """Join rows, any share of which may have one key, to a table with one row per key.
 
-    Spark broadcasts a table that is within its threshold, and then no row moves. Beyond it the hot keys are
-    salted: their rows are spread over all partitions, and only their rows of the table are copied to each.
-    Which keys count as hot never changes the result, so they are estimated from a sample. If the rows are
-    costly to compute, pass the stored `source` that they come from, to be sampled in their place.
+    Spark broadcasts a table that is within its threshold, and then no row moves. If instead the rows are few, as
+    in a stream's batch, only their part of the table is shuffled. If both are large, hot keys are salted.
+
+    The last two ways look at the rows' keys beforehand. If the rows are costly to compute, pass the stored `source`
+    that they were chosen from, to be looked at in their place.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [] if fits_broadcast(table) else _hot_keys(rows if source is None else source, key, partitions)
-    if not hot:
+    source = rows if source is None else source
+    if fits_broadcast(table):
         return rows.join(table, key, how)
-
-    is_hot = F.col(key).isin(hot) | F.isnull(key)
-    salts = _SALTS_PER_PARTITION * partitions
-    # Unlike a random number, a row's partition and another of its values are the same when a task is retried.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.drop(key).columns[:1])
-    spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(scatter, F.lit(salts))).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+    if fits_broadcast(source):
+        return rows.join(narrowed_to(table, source, key), key, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if hot := _hot_keys(source, key, partitions):
+        return _salted_join(rows, table, key, how, hot, _SALTS_PER_PARTITION * partitions)
+    return rows.join(table, key, how)
 
 
 def matching_rows(rows: DataFrame, existing: DataFrame, key: str, *, source: DataFrame | None = None) -> DataFrame:
@@ -51,8 +49,7 @@ def missing_rows(rows: DataFrame, existing: DataFrame, *keys: str) -> DataFrame:
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """A shortcut ahead of costly work: drop the rows of unwanted keys, but only if that takes no shuffle."""
-    keys = wanted.select(key)
-    return rows.join(keys, key, "left_semi") if fits_broadcast(keys) else rows
+    return rows.join(wanted.select(key), key, "left_semi") if fits_broadcast(wanted) else rows
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -61,8 +58,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: list, salts: int) -> DataFrame:
+    """Deal the rows of hot keys out over all salts, and copy only those keys' rows of the table to each."""
+    is_hot = F.col(key).isin(hot) | F.isnull(key)
+    # Unlike a random number, a row's partition and another of its values are the same when a task is retried.
+    scatter = F.xxhash64(F.spark_partition_id(), *rows.drop(key).columns[:1])
+    spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(scatter, F.lit(salts))).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def _hot_keys(rows: DataFrame, key: str, partitions: int) -> list:
-    """The commonest keys among those that would fill half a partition on their own. Null may be one."""
+    """The commonest keys, null included, among those that would fill half a partition on their own.
+
+    Which keys count as hot never changes a join's result, so a sample is enough to find them.
+    """
     sample = rows.select(key).sample(_SAMPLE_SHARE, SEED)
     counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
     frequent = counts.where(F.col("rows") >= _LEAST_SAMPLED_ROWS).orderBy(F.desc("is_total"), F.desc("rows"))

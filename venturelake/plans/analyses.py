@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venturelake.functions.dates import month_start, parse_date, trend_label
-from venturelake.functions.numbers import correlation, ratio, sum_money, varies
+from venturelake.functions.numbers import correlation, finite, ratio, sum_money, varies
 from venturelake.operators.cleansing import first_per_key
 from venturelake.operators.joins import lookup
+from venturelake.operators.numbering import number_within
 from venturelake.operators.ranking import top_ranked
 from venturelake.plans.cleaned import (
+    clean_accelerators,
     clean_investors,
     clean_startups,
     dated_reports,
@@ -104,6 +106,46 @@ def stage_band_check(
     )
 
 
+def funding_progression(deals: DataFrame) -> DataFrame:
+    """For each type of deal and the type of the startup's next: how often, how soon and at what change in valuation.
+
+    The step-up is the geometric mean of the later valuation over the earlier. Deals are paired by their place in
+    the startup's history, since `lag` would bring a whole history into one task.
+    """
+    steps = deals.select("startup_id", "date", "funding_id", "round_type", "valuation")
+    placed = number_within(steps, "place", "startup_id", F.struct("date", "funding_id"))
+    earlier = placed.select("startup_id", (F.col("place") + 1).alias("place"), F.struct("*").alias("previous"))
+    log_step_up = F.log("valuation") - F.log("previous.valuation")
+    return (
+        placed.join(earlier, ["startup_id", "place"])
+        .groupBy(F.col("previous.round_type").alias("from_type"), F.col("round_type").alias("to_type"))
+        .agg(
+            F.count("*").alias("deal_count"),
+            F.avg(F.datediff("date", "previous.date")).alias("avg_days_between"),
+            finite(F.exp(F.avg(log_step_up))).alias("valuation_step_up"),
+        )
+        .dropna(subset=["from_type", "to_type"])
+    )
+
+
+def accelerator_summary(accelerators: DataFrame) -> DataFrame:
+    """Each named program's cohorts rolled up. Its success rate weighs each cohort by the startups accepted."""
+    weight = F.when(F.isnotnull("success_rate") & (F.col("startups_accepted") > 0), F.col("startups_accepted"))
+    return (
+        clean_accelerators(accelerators)
+        .where(F.isnotnull("accelerator_name"))
+        .groupBy("accelerator_name")
+        .agg(
+            F.count("*").alias("cohorts"),
+            F.max("year").alias("latest_year"),
+            F.coalesce(F.sum("startups_accepted"), F.lit(0)).alias("startups_accepted"),
+            F.avg("funding_provided").alias("avg_funding_provided"),
+            F.avg("equity_taken").alias("avg_equity_taken"),
+            ratio(F.sum(weight * F.col("success_rate")), F.sum(weight)).alias("success_rate"),
+        )
+    )
+
+
 def industry_revenue_trend(reports: DataFrame, startups: DataFrame) -> DataFrame:
     """The revenue KPIs per industry and calendar month."""
     months = revenue_totals(dated_reports(reports), "startup_id", month_start(F.col("date")).alias("month_start"))

@@ -87,9 +87,9 @@ def industry_ranking(deals: DataFrame, k: int = 8) -> DataFrame:
 
 
 def quarterly_funding(deals: DataFrame) -> DataFrame:
-    """Money raised in each calendar quarter that has a deal."""
-    period = period_label("year", "quarter").alias("period")
-    return funding_by(deals, "year", "quarter").select("year", "quarter", period, "total_funding")
+    """Money raised in each calendar quarter that has a deal, in time order."""
+    quarters = funding_by(deals, "year", "quarter").orderBy("year", "quarter")
+    return quarters.select("year", "quarter", period_label("year", "quarter").alias("period"), "total_funding")
 
 
 def round_type_distribution(deals: DataFrame) -> DataFrame:

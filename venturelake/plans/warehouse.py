@@ -1,12 +1,11 @@
-"""The dimensions and facts of the star schema, their keys, and the rows that a load leaves out."""
+"""The dimensions and facts of the star schema, and their keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venturelake.functions.dates import parse_date
-from venturelake.functions.numbers import SEED, is_positive, stable_hash
+from venturelake.functions.numbers import SEED, stable_hash
 from venturelake.operators.cleansing import conform, tag_source
 from venturelake.operators.constraints import Key
 from venturelake.operators.joins import lookup
@@ -21,7 +20,7 @@ from venturelake.plans.cleaned import (
     dated_reports,
     dated_rounds,
 )
-from venturelake.schemas import ROW_ORDER, WAREHOUSE, id_column, key_column
+from venturelake.schemas import ROW_ORDER, WAREHOUSE, key_column
 
 WAREHOUSE_KEYS = (
     Key("dim_startup", "startup_key", referenced_by=("fact_funding", "fact_revenue")),
@@ -39,14 +38,6 @@ WAREHOUSE_KEYS = (
     Key("fact_market_data", "market_key"),
 )
 
-SOURCE_KEYS = (
-    Key("startups", "startup_id", referenced_by=("funding_rounds", "revenue_metrics")),
-    Key("investors", "investor_id", referenced_by=("funding_rounds", "portfolio_companies")),
-    Key("accelerators", "accelerator_id"),
-    Key("funding_rounds", "funding_id"),
-    Key("revenue_metrics", "metric_id"),
-)
-
 
 def dim_startup(startups: DataFrame) -> DataFrame:
     """The clean startups, keyed 1..n by id."""
@@ -107,33 +98,6 @@ def draw_investors(rounds: DataFrame, investors: DataFrame, seed: int = SEED) ->
     return rounds.withColumn("investor_key", F.pmod(stable_hash(seed, "funding_id"), count) + 1)
 
 
-def rejected_rows(rounds: DataFrame, reports: DataFrame, startups: DataFrame) -> DataFrame:
-    """Every round and report that does not become a fact, with the first reason that applies."""
-    known = startups.select("startup_id").distinct().withColumn("is_known", F.lit(True))
-    repeated = (
-        rounds.groupBy("funding_id")
-        .agg(F.min(ROW_ORDER).alias("first_row"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-
-    def unresolved(day: str) -> Column:
-        return F.when(F.isnull("is_known"), "unknown_startup").when(F.isnull(parse_date(day)), "bad_date")
-
-    def rejects(table: str, rows: DataFrame, position: str, reason: Column) -> DataFrame:
-        explained = rows.select(F.lit(table), position, id_column(table), reason)
-        return explained.toDF("source_table", "source_row", "source_id", "reason").where(F.isnotnull("reason"))
-
-    round_reason = (
-        F.when(F.col(ROW_ORDER) > F.col("first_row"), "duplicate_id")
-        .when(~is_positive("amount_raised"), "bad_amount")
-        .otherwise(unresolved("funding_date"))
-    )
-    marked = lookup(lookup(rounds, known, "startup_id"), repeated, "funding_id", source=rounds)
-    return rejects("funding_rounds", marked, ROW_ORDER, round_reason).union(
-        rejects("revenue_metrics", lookup(reports, known, "startup_id"), "metric_id", unresolved("reporting_date"))
-    )
-
-
 def _with_startup_key(facts: DataFrame, startups: DataFrame, source: DataFrame) -> DataFrame:
     return lookup(facts, startups.select("startup_id", "startup_key"), "startup_id", "inner", source=source)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venturelake.plans import analyses
 from venturelake.queries.common import read_deals
-from venturelake.queries.sql_parts import REPORT_MEASURES, WITH_CLEAN, day, finite, money
+from venturelake.queries.sql_parts import REPORT_MEASURES, WITH_CLEAN, day, finite, first_rows, money
 from venturelake.schemas import INDICATOR_MEASURES
 from venturelake.sources.catalog import Sources
 
@@ -66,6 +66,35 @@ SELECT funding_id, startup_id, stage, round_type, amount_raised,
 FROM first_round JOIN startup USING (startup_id)"""
 
 
+def funding_progression(spark: SparkSession, folder: str) -> DataFrame:
+    """How often, how soon and at what change in valuation one type of deal follows another."""
+    return analyses.funding_progression(read_deals(spark, folder))
+
+
+FUNDING_PROGRESSION_SQL = f"""{WITH_CLEAN}
+SELECT previous.round_type AS from_type, round_type AS to_type, count(*) AS deal_count,
+    avg(date - previous.date) AS avg_days_between,
+    geomean(CASE WHEN valuation > 0 AND previous.valuation > 0 THEN valuation / previous.valuation END)
+        AS valuation_step_up
+FROM (SELECT *, lag(deal) OVER (PARTITION BY startup_id ORDER BY date, funding_id) AS previous FROM deal)
+WHERE from_type IS NOT NULL AND to_type IS NOT NULL GROUP BY ALL"""
+
+
+def accelerator_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accelerator program with its cohorts, its usual terms and its success rate."""
+    return analyses.accelerator_summary(Sources(spark, folder)["accelerators"])
+
+
+ACCELERATOR_SUMMARY_SQL = f"""
+SELECT accelerator_name, count(*) AS cohorts, max(year) AS latest_year,
+    coalesce(sum(startups_accepted), 0)::BIGINT AS startups_accepted, avg(funding_provided) AS avg_funding_provided,
+    avg(equity_taken) AS avg_equity_taken, sum(weight * success_rate) / sum(weight) AS success_rate
+FROM (
+    SELECT *, CASE WHEN success_rate IS NOT NULL AND startups_accepted > 0 THEN startups_accepted END AS weight
+    FROM ({first_rows("accelerators", "accelerator_id", "equity_taken", "funding_provided", "success_rate")}))
+WHERE accelerator_name IS NOT NULL GROUP BY accelerator_name"""
+
+
 def industry_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue KPIs per industry and month."""
     sources = Sources(spark, folder)

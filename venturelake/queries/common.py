@@ -15,8 +15,7 @@ from venturelake.sources.catalog import Sources
 from venturelake.sources.store import TableStore
 
 # The day at which the stored sources stand. It centres the calendar if they hold no readable date.
-SOURCES_AS_OF = date(2025, 7, 10)
-LOAD_OPTIONS = LoadOptions(today=SOURCES_AS_OF)
+LOAD_OPTIONS = LoadOptions(today=date(2025, 7, 10))
 
 DEAL_SOURCES = ("funding_rounds", "startups", "investors")
 

@@ -9,7 +9,7 @@ def finite(value: str) -> str:
 
 def all_finite(*columns: str) -> str:
     """Select every column, with null for NaN and the infinities in the named ones."""
-    return f"* REPLACE ({', '.join(f'{finite(name)} AS {name}' for name in columns)})"
+    return f"* REPLACE ({', '.join(f'{finite(name)} AS {name}' for name in columns)})" if columns else "*"
 
 
 def rounded(value: str, digits: int) -> str:
@@ -23,12 +23,16 @@ def day(text: str) -> str:
     return f"(CASE WHEN {text} NOT LIKE '0000%' THEN TRY_CAST(regexp_extract({text}, {shape}) AS DATE) END)"
 
 
+def stripped(text: str) -> str:
+    return rf"regexp_replace({text}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
+
+
 def money(amount: str) -> str:
     return f"coalesce(sum(CAST({amount} AS DECIMAL(38, 6))), 0)::DOUBLE"
 
 
 def first_rows(table: str, key: str, *doubles: str) -> str:
-    selected = all_finite(*doubles) if doubles else "*"
+    selected = all_finite(*doubles)
     return f"SELECT {selected} FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY row_order) = 1"
 
 
@@ -37,7 +41,7 @@ def offers(table: str, payload: str, *doubles: str) -> str:
     flat = f"""
         SELECT DISTINCT ON (update_id) update_id, submitted_at, startup_id, investor_id, unnest({payload})
         FROM source_updates WHERE target_table = '{table}'"""
-    return f"SELECT {all_finite(*doubles)} FROM ({flat})" if doubles else flat
+    return f"SELECT {all_finite(*doubles)} FROM ({flat})"
 
 
 REPORT_DOUBLES = ("monthly_revenue", "churn_rate", "customer_acquisition_cost", "lifetime_value", "burn_rate")
@@ -47,12 +51,10 @@ COMPETITOR_DOUBLES = ("estimated_revenue", "market_share", "growth_rate")
 # The cleaned sources. A statement that starts with this computes only the parts that it uses.
 WITH_CLEAN = f"""
 WITH startup AS (
-    SELECT *, row_number() OVER (ORDER BY startup_id) AS startup_key,
-        regexp_replace(company_name, '^[\\t-\\r\\x85\\pZ]+|[\\t-\\r\\x85\\pZ]+$', '', 'g') AS company
+    SELECT *, row_number() OVER (ORDER BY startup_id) AS startup_key, {stripped("company_name")} AS company
     FROM ({first_rows("startups", "startup_id")})
 ), investor AS (
-    SELECT *, row_number() OVER (ORDER BY investor_id) AS investor_key,
-        regexp_replace(investor_name, '^[\\t-\\r\\x85\\pZ]+|[\\t-\\r\\x85\\pZ]+$', '', 'g') AS name
+    SELECT *, row_number() OVER (ORDER BY investor_id) AS investor_key, {stripped("investor_name")} AS name
     FROM ({first_rows("investors", "investor_id", "total_aum")})
 ), first_round AS (
     {first_rows("funding_rounds", "funding_id", "amount_raised", "valuation")}

@@ -1,4 +1,4 @@
-"""Loading, checking and querying the star schema."""
+"""Loading, exporting and querying the star schema."""
 
 from __future__ import annotations
 
@@ -10,28 +10,13 @@ from pyspark.sql import functions as F
 from venturelake.jobs.export import export_warehouse
 from venturelake.jobs.refresh import full_refresh
 from venturelake.operators.cleansing import tag_source, union_rows
-from venturelake.operators.constraints import Key, count_ids, count_violations, enforce
+from venturelake.operators.constraints import Key, enforce
 from venturelake.operators.joins import matching_rows
 from venturelake.plans import calendar, cleaned, stars, warehouse
-from venturelake.queries.common import (
-    DEAL_SOURCES,
-    LOAD_OPTIONS,
-    SOURCES_AS_OF,
-    read_deals,
-    scratch_store,
-    scratch_warehouse,
-)
-from venturelake.queries.sql_parts import (
-    COMPETITOR_DOUBLES,
-    REPORT_MEASURES,
-    WITH_CLEAN,
-    all_finite,
-    day,
-    finite,
-    first_rows,
-)
+from venturelake.queries.common import DEAL_SOURCES, LOAD_OPTIONS, read_deals, scratch_store, scratch_warehouse
+from venturelake.queries.sql_parts import COMPETITOR_DOUBLES, REPORT_MEASURES, WITH_CLEAN, all_finite, day, first_rows
 from venturelake.runtime import concurrently, map_concurrently, materialize, small_table
-from venturelake.schemas import INDICATOR_MEASURES, SOURCES, id_column, key_column
+from venturelake.schemas import INDICATOR_MEASURES, key_column
 from venturelake.sources.catalog import Sources
 from venturelake.sources.jdbc import Database, embedded_database
 from venturelake.sources.views import run_sql
@@ -54,7 +39,7 @@ def _dated_sources(sources: Sources) -> dict[str, DataFrame]:
 
 
 def _calendar(sources: Sources) -> calendar.Calendar:
-    return calendar.Calendar.around(_dated_sources(sources), SOURCES_AS_OF)
+    return calendar.Calendar.around(_dated_sources(sources), LOAD_OPTIONS.today)
 
 
 def _startup_keys(sources: Sources) -> DataFrame:
@@ -117,7 +102,7 @@ def dim_date_load(spark: SparkSession, folder: str) -> DataFrame:
 
 DIM_DATE_SQL = f"""{WITH_CLEAN}, days AS (
     SELECT unnest(generate_series(
-        coalesce(earliest, DATE '{SOURCES_AS_OF}') - 365, coalesce(latest, DATE '{SOURCES_AS_OF}') + 365,
+        coalesce(earliest, DATE '{LOAD_OPTIONS.today}') - 365, coalesce(latest, DATE '{LOAD_OPTIONS.today}') + 365,
         INTERVAL 1 DAY))::DATE AS date
     FROM event_span)
 SELECT row_number() OVER (ORDER BY date) AS date_key, date, day(date)::INT AS day, month(date)::INT AS month,
@@ -284,61 +269,6 @@ SELECT funding_id, date, round_type, amount_raised, company_name, investor_name
 FROM deal WHERE industry = 'AI/ML' AND year = 2024"""
 
 
-def source_table_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows and the distinct ids of each of the ten sources."""
-    return count_ids(Sources(spark, folder).require(SOURCES))
-
-
-SOURCE_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT {id_column(name)}) AS distinct_ids
-    FROM {name}"""
-    for name in SOURCES
-)
-
-
-def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows of the uncleaned sources breach each unique, not-null and foreign key."""
-    names = {table for key in warehouse.SOURCE_KEYS for table, _ in key.rules}
-    return count_violations(Sources(spark, folder).require(names), warehouse.SOURCE_KEYS)
-
-
-_BREACHES = {
-    "unique": "count({column}) - count(DISTINCT {column})",
-    "not_null": "count(*) - count({column})",
-    "foreign_key": "count({column}) FILTER ({column} NOT IN (SELECT {column} FROM {parent}))",
-}
-
-CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{table}' AS table_name, '{key.column}' AS column_name, '{rule}' AS rule,
-        {_BREACHES[rule].format(column=key.column, parent=key.table)} AS violations
-    FROM {table}"""
-    for key in warehouse.SOURCE_KEYS
-    for table, rule in key.rules
-)
-
-
-def rejected_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine every round and report that the warehouse load drops, with the reason."""
-    tables = Sources(spark, folder).require(["funding_rounds", "revenue_metrics", "startups"])
-    return _publish("quarantine", warehouse.rejected_rows(*tables.values()))
-
-
-REJECTED_ROWS_SQL = f"""
-SELECT * FROM (
-    SELECT 'funding_rounds' AS source_table, row_order AS source_row, funding_id AS source_id,
-        CASE WHEN row_order > min(row_order) OVER (PARTITION BY funding_id) THEN 'duplicate_id'
-            WHEN ({finite("amount_raised")} > 0) IS NOT TRUE THEN 'bad_amount'
-            WHEN (startup_id IN (SELECT startup_id FROM startups)) IS NOT TRUE THEN 'unknown_startup'
-            WHEN {day("funding_date")} IS NULL THEN 'bad_date' END AS reason
-    FROM funding_rounds
-    UNION ALL
-    SELECT 'revenue_metrics', metric_id, metric_id,
-        CASE WHEN (startup_id IN (SELECT startup_id FROM startups)) IS NOT TRUE THEN 'unknown_startup'
-            WHEN {day("reporting_date")} IS NULL THEN 'bad_date' END
-    FROM revenue_metrics)
-WHERE reason IS NOT NULL"""
-
-
 def competitors_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the competitors as CSV, and ingest that export as a tagged source."""
     export = scratch_store(spark, "export")

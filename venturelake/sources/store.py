@@ -28,6 +28,7 @@ from venturelake.sources.filesystem import Files, child
 
 Format = Literal["parquet", "csv", "json", "files"]
 
+_FOLDERS_PER_MERGE = 32
 _PARTITION = "part"
 _PUBLISHING = threading.Lock()
 
@@ -44,6 +45,7 @@ class StoredTable:
     folders: list[str]
     format: Format = "parquet"
     notes: dict[str, Any] = field(default_factory=dict)
+    appends: int = 0
 
 
 class TableStore:
@@ -205,13 +207,10 @@ class Draft(Release):
         if unknown := set(rows.columns) - set(schema.names):
             raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
         added = self._write(name, rows.to(schema), "parquet")
-        self.tables[name] = StoredTable(table.schema, table.folders + added.folders)
+        grown = StoredTable(table.schema, table.folders + added.folders, appends=table.appends + 1)
+        self.tables[name] = self._merge_small_folders(name, grown)
         return self.scan(added)
 
-    def keep(self, name: str, folders: Iterable[str]) -> None:
-        """Narrow a table to some of its folders."""
-        self.tables[name] = StoredTable(self.tables[name].schema, list(folders))
-
     def replace_partitions(self, name: str, rows: DataFrame, partition: Column) -> None:
         """Replace the partitions of a table that the rows fall into, and leave all others untouched."""
         self.create(name, rows.schema.toNullable())
@@ -220,7 +219,8 @@ class Draft(Release):
         placed.write.partitionBy(_PARTITION).parquet(self.path(folder))
         written = map(_last_name, self.store.files.matches(child(self.path(folder), f"{_PARTITION}=*")))
         folders = {_last_name(old): old for old in self.tables[name].folders}
-        self.keep(name, (folders | {part: child(folder, part) for part in written}).values())
+        folders |= {part: child(folder, part) for part in written}
+        self.tables[name] = StoredTable(self.tables[name].schema, list(folders.values()))
 
     def note(self, name: str, **facts: Any) -> None:
         """Record facts about a table's present rows. Its next change forgets them, so none goes stale."""
@@ -248,6 +248,15 @@ class Draft(Release):
         path = child(self.store.root, "_releases", f"{latest.number + 1:012d}.json")
         return self.store.files.create_once(path, json.dumps(content))
 
+    def _merge_small_folders(self, name: str, table: StoredTable) -> StoredTable:
+        """Every 32 appends become one folder, and every 32 of those again, so a stream's table stays quick to open."""
+        appends = table.appends
+        while appends % _FOLDERS_PER_MERGE == 0:
+            older, newest = table.folders[:-_FOLDERS_PER_MERGE], table.folders[-_FOLDERS_PER_MERGE:]
+            merged = self._write(name, self.scan(replace(table, folders=newest)), "parquet")
+            table, appends = replace(table, folders=older + merged.folders), appends // _FOLDERS_PER_MERGE
+        return table
+
     def _write(self, name: str, rows: DataFrame, format: Format) -> StoredTable:
         folder = _new_folder(name)
         if format == "csv":

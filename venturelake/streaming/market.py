@@ -26,8 +26,8 @@ _RETENTION = timedelta(days=31)
 def stream_market_refresh(bars: DataFrame, warehouse: TableStore, every: str | None = None) -> StreamingQuery:
     """After each batch, make the market facts the snapshot at the newest bar seen so far.
 
-    Bars may arrive late, repeatedly and in any order. Only the last month of them is kept, so the cost of
-    a batch does not grow with the age of the stream.
+    Bars may arrive late, repeatedly and in any order. Those that have left the window are cleared out
+    once a month, so the cost of a batch does not grow with the age of the stream.
     """
     with warehouse.draft() as draft:
         draft.create(MARKET_FACT, WAREHOUSE[MARKET_FACT])
@@ -38,18 +38,16 @@ def _apply_bars(draft: Draft, batch: DataFrame) -> None:
     newest = newest_bar_time(batch)
     if newest is None:
         return
-    noted = draft.notes(RECENT_BARS).get("newest_per_folder", [])
-    newest_per_folder = [*map(datetime.fromisoformat, noted), newest]
-    as_of = max(newest_per_folder)
-    horizon = as_of - _RETENTION
-    if newest <= horizon:
-        return
-
-    draft.append(RECENT_BARS, batch.where(F.col("ts") > timestamp_literal(horizon)))
-    folders = zip(draft.tables[RECENT_BARS].folders, newest_per_folder, strict=True)
-    live = {folder: moment.isoformat() for folder, moment in folders if moment > horizon}
-    draft.keep(RECENT_BARS, live)
-    draft.note(RECENT_BARS, newest_per_folder=list(live.values()))
+    noted = {name: datetime.fromisoformat(moment) for name, moment in draft.notes(RECENT_BARS).items()}
+    as_of = max(newest, noted.get("as_of", newest))
+    trimmed_at = noted.get("trimmed_at", as_of)
+
+    is_recent = F.col("ts") > timestamp_literal(as_of - _RETENTION)
+    draft.append(RECENT_BARS, batch.where(is_recent))
+    if as_of - trimmed_at > _RETENTION:
+        draft.replace(RECENT_BARS, draft[RECENT_BARS].where(is_recent))
+        trimmed_at = as_of
+    draft.note(RECENT_BARS, as_of=as_of.isoformat(), trimmed_at=trimmed_at.isoformat())
 
     with cached(price_snapshot(draft[RECENT_BARS], as_of)) as quotes:
         replace_market_facts(draft, quotes)
