@@ -79,6 +79,14 @@ class TestCsv:
             rows = read_csv(spark, str(tmp_path), columns(row_order=BIGINT, number=INT), multiline=multiline)
             assert list(dict(rows_of(rows)).values()) == list(range(905))
 
+    def test_row_order_stays_the_same_when_the_cluster_shrinks(self, spark, tmp_path):
+        for name in "abcd":
+            (tmp_path / f"{name}.csv").write_text(f"text\n{name}1\n{name}2\n")
+        rows = read_csv(spark, str(tmp_path), columns(row_order=BIGINT, text=STRING))
+        before = rows_of(rows, "text", "row_order")
+        with settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+            assert rows_of(rows, "text", "row_order") == before
+
 
 class TestManifest:
     def test_it_may_span_lines_and_lack_keys(self, spark, tmp_path):
@@ -100,6 +108,14 @@ class TestSources:
         with pytest.raises(MissingSourceError, match="lacks the column average_deal_size, quarter"):
             Sources(spark, tmp_path).require(["market_trends"])
 
+    def test_parquet_files_can_be_checked_for_missing_columns(self, spark, tmp_path):
+        source(spark, "startups").drop("stage").write.parquet(str(tmp_path / "startups.parquet"))
+        source(spark, "funding_rounds").drop("investor_id").write.parquet(str(tmp_path / "funding_rounds.parquet"))
+        sources = Sources(spark, tmp_path, check_parquet=True)
+        assert "investor_id" not in sources["funding_rounds"].columns
+        with pytest.raises(MissingSourceError, match="lacks the column stage"):
+            sources.require(["startups"])
+
     def test_the_first_location_that_holds_a_table_supplies_it(self, spark, tmp_path):
         files = write_sources(tmp_path / "files", startups=[{"startup_id": 1}], investors=[{"investor_id": 2}])
         store = TableStore(spark, str(tmp_path / "store"))

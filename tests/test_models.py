@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_sources
 from venturelake.jobs.training import train_models
 from venturelake.ml.estimator import RoundEstimator, incoming_rounds
+from venturelake.ml.evaluation import actual_vs_predicted, classification_accuracy, regression_metrics, segment_profile
 from venturelake.ml.funding import COMPACT_FUNDING, FundingSettings, fit_funding
 from venturelake.ml.segments import SEGMENT_NAMES, SegmentSettings, fit_segments
 from venturelake.ml.success import FEATURE_LABELS, SuccessSettings, fit_success
@@ -65,7 +66,7 @@ class TestSuccess:
     def test_it_beats_always_answering_the_commoner_label(self, fit):
         scored = fit.scored.toPandas()
         commoner = scored[scored.split == "train"].is_successful.mode()[0]
-        for figures in fit.accuracy().collect():
+        for figures in classification_accuracy(fit.scored).collect():
             own = scored[scored.split == figures.split]
             assert figures.accuracy == pytest.approx((own.predicted == own.is_successful).mean())
             assert figures.baseline_accuracy == pytest.approx((own.is_successful == commoner).mean())
@@ -108,7 +109,7 @@ class TestFunding:
     def test_the_metrics_follow_from_the_scored_deals(self, fit, splits):
         train, test = splits["train"], splits["test"]
         errors = (test.amount_raised - test.predicted_amount).abs()
-        assert fit.metrics().first().asDict() == pytest.approx(
+        assert regression_metrics(fit.scored).first().asDict() == pytest.approx(
             {
                 "train_rows": len(train),
                 "test_rows": math.ceil(3 * fit.input_rows / 10),
@@ -122,7 +123,7 @@ class TestFunding:
         )
 
     def test_the_chart_has_the_least_squares_line_of_the_test_deals(self, fit, splits):
-        test, chart = splits["test"], fit.actual_vs_predicted().toPandas()
+        test, chart = splits["test"], actual_vs_predicted(fit.scored).toPandas()
         line = np.polyfit(test.amount_raised, test.predicted_amount, 1)
         axis_max = max(test.amount_raised.max(), test.predicted_amount.max())
         assert len(chart) == fit.input_rows and (chart.predicted.notna() == chart.is_test).all()
@@ -140,8 +141,9 @@ class TestFunding:
 
     def test_equal_amounts_leave_r_squared_and_the_line_undefined(self, spark, tmp_path):
         fit = fit_funding(read_deals(spark, equal_deals(tmp_path, 21, startups=1, investors=1)), TINY_FUNDING)
-        assert rows_of(fit.metrics(), "train_rows", "test_rows", "r2_train", "r2_test") == [(14, 7, None, None)]
-        assert set(rows_of(fit.actual_vs_predicted(), "slope", "intercept")) == {(None, None)}
+        metrics = regression_metrics(fit.scored)
+        assert rows_of(metrics, "train_rows", "test_rows", "r2_train", "r2_test") == [(14, 7, None, None)]
+        assert set(rows_of(actual_vs_predicted(fit.scored), "slope", "intercept")) == {(None, None)}
 
 
 class TestEstimator:
@@ -188,7 +190,7 @@ class TestSegments:
         distances = np.linalg.norm(scaled.to_numpy()[:, None] - centres.to_numpy(), axis=2)
         assert np.mean(centres.index[distances.argmin(axis=1)] == members.cluster_name) >= 0.99
 
-        profile = fit.profile().toPandas().set_index("cluster_name").sort_values("total_invested")
+        profile = segment_profile(fit.members).toPandas().set_index("cluster_name").sort_values("total_invested")
         assert tuple(profile.index) == SEGMENT_NAMES and set(profile.segment_count) == {4}
         assert profile.investor_count.to_dict() == Counter(members.cluster_name)
         means = measures.groupby(members.cluster_name).mean().round()

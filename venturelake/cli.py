@@ -82,6 +82,7 @@ def build_parser() -> ArgumentParser:
             if place == "sources":
                 kinds = "folders, SQLite files or JDBC URLs; the first that holds a table supplies it"
                 own.add_argument("--sources", type=_location, nargs="+", required=True, help=kinds)
+                own.add_argument("--split-csv", action="store_true", help="allowed if no value holds a line break")
             else:
                 own.add_argument(f"--{place}", required=True, help=_FOLDERS[place])
         return own
@@ -142,13 +143,12 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild, validate and publish the whole warehouse."""
-    sources = Sources(spark, *options.sources)
-    _report(full_refresh(sources, options.warehouse, LoadOptions(run_id=options.run_id)))
+    _report(full_refresh(_sources(spark, options), options.warehouse, LoadOptions(run_id=options.run_id)))
 
 
 def _update(spark: SparkSession, options: Namespace) -> None:
     """Apply the feed source_updates to a writable copy of the sources."""
-    sources = Sources(spark, *options.sources)
+    sources = _sources(spark, options)
     if options.warehouse:
         _report(update_and_reload(sources, sources["source_updates"], options.copy, options.warehouse))
     else:
@@ -157,12 +157,12 @@ def _update(spark: SparkSession, options: Namespace) -> None:
 
 def _bootstrap_quotes(spark: SparkSession, options: Namespace) -> None:
     """Write the first quote cache, and its manifest, from the price bars."""
-    bootstrap_quote_cache(Sources(spark, *options.sources), options.cache, options.as_of)
+    bootstrap_quote_cache(_sources(spark, options), options.cache, options.as_of)
 
 
 def _market(spark: SparkSession, options: Namespace) -> None:
     """Replace the quote cache and the market facts from the last month of price bars."""
-    _report(refresh_market(Sources(spark, *options.sources), options.cache, options.warehouse, options.as_of))
+    _report(refresh_market(_sources(spark, options), options.cache, options.warehouse, options.as_of))
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
@@ -207,7 +207,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 def _stream_updates(spark: SparkSession, options: Namespace) -> None:
     """Apply one table's arriving updates to a writable copy of the sources."""
-    copy = writable_copy(Sources(spark, *options.sources), options.copy, {options.table, "startups"})
+    copy = writable_copy(_sources(spark, options), options.copy, {options.table, "startups"})
     feed = read_stream(spark, options.arrivals, "source_updates")
     stream_updates(feed, copy, options.table, options.every).awaitTermination()
 
@@ -232,11 +232,15 @@ def _stream_latest(spark: SparkSession, options: Namespace) -> None:
 
 def _stream_funding(spark: SparkSession, options: Namespace) -> None:
     """Keep the funding totals per quarter and industry current."""
-    sources, store = Sources(spark, *options.sources), TableStore(spark, options.store)
+    sources, store = _sources(spark, options), TableStore(spark, options.store)
     rounds = read_stream(spark, options.arrivals, "funding_rounds")
     stream_quarterly_funding(rounds, sources["startups"], sources["investors"], store, options.every).awaitTermination()
 
 
+def _sources(spark: SparkSession, options: Namespace) -> Sources:
+    return Sources(spark, *options.sources, multiline_csv=not options.split_csv, check_parquet=True)
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value

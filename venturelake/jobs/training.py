@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venturelake.ml.evaluation import actual_vs_predicted, classification_accuracy, regression_metrics, segment_profile
 from venturelake.ml.funding import FundingSettings, fit_funding
 from venturelake.ml.segments import SegmentSettings, fit_segments
 from venturelake.ml.success import SuccessSettings, fit_success
@@ -60,7 +61,8 @@ def train_models(
 
 def _success(deals: DataFrame, settings: SuccessSettings, draft: Draft) -> _Outcome:
     fit = fit_success(deals, settings)
-    draft.replace_all(scored_startups=fit.scored, success_importance=fit.importance(), success_accuracy=fit.accuracy())
+    scored = draft.replace("scored_startups", fit.scored)
+    draft.replace_all(success_importance=fit.importance(), success_accuracy=classification_accuracy(scored))
     test = draft["success_accuracy"].where(F.col("split") == "test").first()
     figures = (True, test.row_count, test.accuracy) if test else ()
     return _Outcome("startup_success_prediction", fit.input_rows, *figures)
@@ -68,11 +70,11 @@ def _success(deals: DataFrame, settings: SuccessSettings, draft: Draft) -> _Outc
 
 def _funding(deals: DataFrame, settings: FundingSettings, draft: Draft) -> _Outcome:
     fit = fit_funding(deals, settings)
+    scored = draft.replace("scored_deals", fit.scored)
     draft.replace_all(
-        scored_deals=fit.scored,
         funding_importance=fit.importance(),
-        actual_vs_predicted=fit.actual_vs_predicted().where("is_test"),
-        funding_metrics=fit.metrics(),
+        actual_vs_predicted=actual_vs_predicted(scored).where("is_test"),
+        funding_metrics=regression_metrics(scored),
     )
     metrics = draft["funding_metrics"].first()
     figures = (True, metrics.test_rows, metrics.r2_test) if metrics else ()
@@ -81,7 +83,7 @@ def _funding(deals: DataFrame, settings: FundingSettings, draft: Draft) -> _Outc
 
 def _segments(deals: DataFrame, settings: SegmentSettings, draft: Draft) -> _Outcome:
     fit = fit_segments(deals, settings)
-    draft.replace_all(investor_segments=fit.members, segment_profile=fit.profile())
-    found = draft["segment_profile"].count()
+    members = draft.replace("investor_segments", fit.members)
+    found = draft.replace("segment_profile", segment_profile(members)).count()
     figures = (True, 0, float(found)) if found else ()
     return _Outcome("investor_segments", fit.input_rows, *figures)

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venturelake.runtime import map_concurrently, shared_folder
+from venturelake.runtime import checkpoint, map_concurrently
 
 _LEAST_TASKS = 4
 _MOST_ROWS_PER_TASK = 5_000_000
@@ -32,9 +32,8 @@ def fit_models(learners: Sequence[Estimator], rows: DataFrame, key: str, row_cou
     and their rough number alone, so that one seed gives one model in any storage order and on any cluster.
     The layout is checkpointed, and a lost executor only makes its partitions be read again.
     """
-    shared_folder(rows.sparkSession)
     laid_out = rows.repartition(_task_count(row_count), key).sortWithinPartitions(key)
-    examples = laid_out.select(*(name for name in ("features", "label") if name in rows.columns)).checkpoint()
+    examples = checkpoint(laid_out.select(*(name for name in ("features", "label") if name in rows.columns)))
     return list(map_concurrently(lambda learner: learner.fit(examples), learners).values())
 
 

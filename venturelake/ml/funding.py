@@ -8,20 +8,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venturelake.functions.numbers import SEED, ratio, varies
+from venturelake.functions.numbers import SEED
 from venturelake.ml.fitting import assemble_features, fit_models
 from venturelake.ml.trees import Boosting, Forest
 from venturelake.operators.preparation import holdout_side, standardize
-from venturelake.operators.ranking import overall, top_ranked
+from venturelake.operators.ranking import top_ranked
 from venturelake.plans.features import funding_features, regression_inputs
 from venturelake.runtime import concurrently, materialize, small_table
 
@@ -59,27 +54,6 @@ class FundingFit:
     boosting: GBTRegressionModel | None = None
     features: tuple[str, ...] = ()
 
-    def metrics(self) -> DataFrame:
-        """One row: R-squared in dollars for both splits, and the errors and means of the test deals."""
-        actual, predicted = F.col("amount_raised"), F.col("predicted_amount")
-        error = F.abs(actual - predicted)
-
-        def r_squared(split: str) -> Column:
-            unexplained = ratio(F.avg(_in(split, error * error)), F.var_pop(_in(split, actual)))
-            return F.when(varies(_in(split, actual)), 1 - unexplained)
-
-        figures = self.scored.agg(
-            F.count(_in("train", actual)).alias("train_rows"),
-            F.count(_in("test", actual)).alias("test_rows"),
-            r_squared("train").alias("r2_train"),
-            r_squared("test").alias("r2_test"),
-            F.avg(_in("test", error)).alias("mae"),
-            (F.avg(_in("test", error / (actual + 1))) * 100).alias("mape"),
-            F.avg(_in("test", actual)).alias("mean_actual"),
-            F.avg(_in("test", predicted)).alias("mean_predicted"),
-        )
-        return figures.where(F.col("test_rows") > 0)
-
     def importance(self, k: int = 8) -> DataFrame:
         """The k features with the largest mean share of the two models' impurity decrease."""
         shares = [model.featureImportances.toArray().tolist() for model in (self.forest, self.boosting) if model]
@@ -91,21 +65,6 @@ class FundingFit:
         mean = (F.col("forest_importance") + F.col("boosting_importance")) / 2
         return top_ranked(table.withColumn("avg_importance", mean), k, F.desc("avg_importance"), "feature")
 
-    def actual_vs_predicted(self) -> DataFrame:
-        """Every deal, with predictions for the test deals, their least-squares line and the axis end."""
-        pairs = self.scored.select(
-            "funding_id",
-            F.col("amount_raised").alias("actual"),
-            (F.col("split") == "test").alias("is_test"),
-            _in("test", F.col("predicted_amount")).alias("predicted"),
-        )
-        chart = F.struct(
-            F.when(varies("actual"), F.regr_slope("predicted", "actual")).alias("slope"),
-            F.when(varies("actual"), F.regr_intercept("predicted", "actual")).alias("intercept"),
-            F.max(F.greatest("actual", "predicted")).alias("axis_max"),
-        )
-        return pairs.withColumn("chart", overall(pairs.where("is_test"), chart)).select(*pairs.columns, "chart.*")
-
 
 def fit_funding(deals: DataFrame, settings: FundingSettings = FundingSettings()) -> FundingFit:
     """Fit both models side by side on 70% of the deals, and predict the amount of every deal."""
@@ -127,18 +86,12 @@ def fit_funding(deals: DataFrame, settings: FundingSettings = FundingSettings())
         GBTRegressor(**settings.boosting.parameters(settings.seed)),
     )
     forest, boosting = fit_models(learners, rows.where(is_train), "funding_id", count)
-    return FundingFit(count, materialize(blend_predictions(rows, forest, boosting)), forest, boosting, features)
+    return FundingFit(count, blend_predictions(rows, forest, boosting), forest, boosting, features)
 
 
-def blend_predictions(
-    rows: DataFrame, forest: RandomForestRegressionModel, boosting: GBTRegressionModel
-) -> DataFrame:
+def blend_predictions(rows: DataFrame, forest: RandomForestRegressionModel, boosting: GBTRegressionModel) -> DataFrame:
     """Each model's prediction of the log amount, and their mean turned back into dollars."""
     rows = forest.setPredictionCol("forest_log").transform(rows)
     rows = boosting.setPredictionCol("boosting_log").transform(rows)
     blended = F.expm1((F.col("forest_log") + F.col("boosting_log")) / 2).alias("predicted_amount")
     return rows.select("funding_id", "amount_raised", "split", "forest_log", "boosting_log", blended)
-
-
-def _in(split: str, value: Column) -> Column:
-    return F.when(F.col("split") == split, value)

@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venturelake.functions.numbers import SEED, round_even
+from venturelake.functions.numbers import SEED
 from venturelake.ml.fitting import assemble_features, fit_models
 from venturelake.operators.ranking import overall
 from venturelake.plans.features import INVESTOR_MEASURES, investor_metrics, scaled_investor_metrics
@@ -40,14 +40,6 @@ class SegmentFit:
     members: DataFrame
     model: KMeansModel | None = None
 
-    def profile(self) -> DataFrame:
-        """Each segment's size and its members' mean measures, in whole numbers."""
-        segments = self.members.groupBy("cluster_name").agg(
-            F.count("*").alias("investor_count"),
-            *(round_even(F.avg(name)).alias(name) for name in INVESTOR_MEASURES),
-        )
-        return segments.withColumn("segment_count", overall(segments, F.count("*")).cast("int"))
-
 
 def fit_segments(deals: DataFrame, settings: SegmentSettings = SegmentSettings()) -> SegmentFit:
     """Cluster the investors, if there are more of them than segments, and name the clusters."""
@@ -62,7 +54,7 @@ def fit_segments(deals: DataFrame, settings: SegmentSettings = SegmentSettings()
         for seed in range(settings.seed, settings.seed + settings.starts)
     ]
     model = min(fit_models(starts, points, "investor_name", count), key=lambda fitted: fitted.summary.trainingCost)
-    clustered = materialize(model.transform(points).select(*metrics.columns, "prediction"))
+    clustered = model.transform(points).select(*metrics.columns, "prediction")
     return SegmentFit(count, name_segments(clustered, settings.names), model)
 
 

@@ -17,7 +17,7 @@ from venturelake.functions.numbers import SEED, round_even
 from venturelake.ml.fitting import assemble_features, fit_models
 from venturelake.ml.trees import Forest
 from venturelake.operators.preparation import holdout_side
-from venturelake.operators.ranking import overall, top_ranked
+from venturelake.operators.ranking import top_ranked
 from venturelake.plans.features import funding_histories, startup_features
 from venturelake.runtime import concurrently, materialize, small_table
 
@@ -57,24 +57,6 @@ class SuccessFit:
     model: RandomForestClassificationModel | None = None
     features: tuple[str, ...] = ()
 
-    def accuracy(self) -> DataFrame:
-        """Per split, the accuracy beside that of always answering the commoner train label."""
-        successful = F.count_if(F.col("is_successful") == 1)
-        train = self.scored.where(F.col("split") == "train")
-        commoner = overall(train, (2 * successful > F.count("*")).cast("int"))
-        correct = F.count_if(F.col("predicted") == F.col("is_successful"))
-        guessed = F.count_if(F.col("commoner") == F.col("is_successful"))
-        return (
-            self.scored.withColumn("commoner", commoner)
-            .groupBy("split")
-            .agg(
-                F.count("*").alias("row_count"),
-                correct.alias("correct_count"),
-                (correct / F.count("*")).alias("accuracy"),
-                (guessed / F.count("*")).alias("baseline_accuracy"),
-            )
-        )
-
     def importance(self) -> DataFrame:
         """The features, ranked by their share of the forest's impurity decrease."""
         shares = self.model.featureImportances.toArray().tolist() if self.model else []
@@ -103,4 +85,4 @@ def fit_success(deals: DataFrame, settings: SuccessSettings = SuccessSettings())
         "startup_id", "is_successful", "split", vector_to_array("probability")[1].alias("probability")
     )
     scored = scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
-    return SuccessFit(count, materialize(scored), model, settings.features)
+    return SuccessFit(count, scored, model, settings.features)

@@ -30,6 +30,11 @@ def scratch_store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, scratch_folder(spark, label))
 
 
+def scratch_table(name: str, rows: DataFrame) -> DataFrame:
+    """Publish rows as the named table of a new store, and read them back."""
+    return scratch_store(rows.sparkSession, name).replace(name, rows)
+
+
 def scratch_warehouse(spark: SparkSession, folder: str, *sources: str) -> TableStore:
     """A new warehouse, loaded from just the named sources."""
     store = scratch_store(spark, "warehouse")

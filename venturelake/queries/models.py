@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venturelake.jobs.training import train_models
 from venturelake.ml.estimator import RoundEstimator, incoming_rounds
+from venturelake.ml.evaluation import actual_vs_predicted, classification_accuracy, regression_metrics, segment_profile
 from venturelake.ml.funding import COMPACT_FUNDING, FundingSettings, fit_funding
 from venturelake.ml.segments import fit_segments
 from venturelake.ml.success import SuccessSettings, fit_success
 from venturelake.plans.features import INVESTOR_MEASURES
-from venturelake.queries.common import DEAL_SOURCES, read_deals, scratch_store, scratch_warehouse
+from venturelake.queries.common import DEAL_SOURCES, read_deals, scratch_store, scratch_table, scratch_warehouse
 from venturelake.runtime import scratch_folder, small_table
 from venturelake.schemas import BIGINT, DOUBLE, columns
 from venturelake.sources.catalog import Sources
@@ -32,7 +33,8 @@ def success_model_accuracy(
     spark: SparkSession, folder: str, settings: SuccessSettings = SuccessSettings()
 ) -> DataFrame:
     """The classifier's accuracy on training and test startups, computed from the written scores."""
-    return fit_success(read_deals(spark, folder), settings).accuracy()
+    scored = startup_success_prediction(spark, folder, settings)
+    return classification_accuracy(scratch_table("scored_startups", scored))
 
 
 def success_feature_importance(
@@ -49,11 +51,9 @@ def funding_amount_prediction(
     return fit_funding(read_deals(spark, folder), settings).scored
 
 
-def funding_model_metrics(
-    spark: SparkSession, folder: str, settings: FundingSettings = COMPACT_FUNDING
-) -> DataFrame:
+def funding_model_metrics(spark: SparkSession, folder: str, settings: FundingSettings = COMPACT_FUNDING) -> DataFrame:
     """The blend's R-squared and errors in dollars, computed from the written predictions."""
-    return fit_funding(read_deals(spark, folder), settings).metrics()
+    return regression_metrics(scratch_table("scored_deals", funding_amount_prediction(spark, folder, settings)))
 
 
 def funding_feature_importance(
@@ -67,7 +67,7 @@ def funding_actual_vs_predicted(
     spark: SparkSession, folder: str, settings: FundingSettings = COMPACT_FUNDING
 ) -> DataFrame:
     """The numbers behind the chart of predicted against actual amounts."""
-    return fit_funding(read_deals(spark, folder), settings).actual_vs_predicted()
+    return actual_vs_predicted(scratch_table("scored_deals", funding_amount_prediction(spark, folder, settings)))
 
 
 def new_round_amount_estimate(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def investor_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def investor_segment_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each investor segment's size and mean measures, computed from the written memberships."""
-    return fit_segments(read_deals(spark, folder)).profile()
+    return segment_profile(scratch_table("investor_segments", fit_segments(read_deals(spark, folder)).members))
 
 
 def model_training_run(spark: SparkSession, folder: str, funding: FundingSettings = COMPACT_FUNDING) -> DataFrame:

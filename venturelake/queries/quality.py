@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venturelake.operators.constraints import count_ids, count_violations
 from venturelake.plans import quality
-from venturelake.queries.common import scratch_store
+from venturelake.queries.common import scratch_table
 from venturelake.queries.sql_parts import all_finite, day, finite, stripped
 from venturelake.schemas import DOUBLE, SOURCES, STRING, id_column
 from venturelake.sources.catalog import Sources
@@ -53,7 +53,7 @@ CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
 def rejected_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every round and report that the warehouse load drops, with the reason."""
     tables = Sources(spark, folder).require(["funding_rounds", "revenue_metrics", "startups"])
-    return scratch_store(spark, "quality").replace("quarantine", quality.rejected_rows(*tables.values()))
+    return scratch_table("quarantine", quality.rejected_rows(*tables.values()))
 
 
 REJECTED_ROWS_SQL = f"""

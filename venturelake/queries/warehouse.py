@@ -13,7 +13,14 @@ from venturelake.operators.cleansing import tag_source, union_rows
 from venturelake.operators.constraints import Key, enforce
 from venturelake.operators.joins import matching_rows
 from venturelake.plans import calendar, cleaned, stars, warehouse
-from venturelake.queries.common import DEAL_SOURCES, LOAD_OPTIONS, read_deals, scratch_store, scratch_warehouse
+from venturelake.queries.common import (
+    DEAL_SOURCES,
+    LOAD_OPTIONS,
+    read_deals,
+    scratch_store,
+    scratch_table,
+    scratch_warehouse,
+)
 from venturelake.queries.sql_parts import COMPETITOR_DOUBLES, REPORT_MEASURES, WITH_CLEAN, all_finite, day, first_rows
 from venturelake.runtime import concurrently, map_concurrently, materialize, small_table
 from venturelake.schemas import INDICATOR_MEASURES, key_column
@@ -24,12 +31,8 @@ from venturelake.sources.views import run_sql
 log = logging.getLogger(__name__)
 
 
-def _publish(name: str, rows: DataFrame) -> DataFrame:
-    return scratch_store(rows.sparkSession, "warehouse").replace(name, rows)
-
-
 def _publish_facts(name: str, facts: DataFrame, source: DataFrame) -> DataFrame:
-    stored, offered = concurrently(lambda: _publish(name, facts), source.count)
+    stored, offered = concurrently(lambda: scratch_table(name, facts), source.count)
     log.info("%s: %d of %d source rows dropped", name, offered - stored.count(), offered)
     return stored
 
@@ -52,7 +55,7 @@ def _investor_keys(sources: Sources) -> DataFrame:
 
 def dim_startup_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the startup dimension: each id's first row, cleaned and keyed 1..n by id."""
-    return _publish("dim_startup", warehouse.dim_startup(Sources(spark, folder)["startups"]))
+    return scratch_table("dim_startup", warehouse.dim_startup(Sources(spark, folder)["startups"]))
 
 
 DIM_STARTUP_SQL = f"""{WITH_CLEAN}
@@ -65,7 +68,7 @@ FROM startup"""
 
 def dim_investor_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the investor dimension: each id's first row, cleaned and keyed 1..n by id."""
-    return _publish("dim_investor", warehouse.dim_investor(Sources(spark, folder)["investors"]))
+    return scratch_table("dim_investor", warehouse.dim_investor(Sources(spark, folder)["investors"]))
 
 
 DIM_INVESTOR_SQL = f"""{WITH_CLEAN}
@@ -77,7 +80,7 @@ FROM investor"""
 
 def dim_accelerator_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the accelerator dimension: each id's first row, keyed 1..n in file order."""
-    return _publish("dim_accelerator", warehouse.dim_accelerator(Sources(spark, folder)["accelerators"]))
+    return scratch_table("dim_accelerator", warehouse.dim_accelerator(Sources(spark, folder)["accelerators"]))
 
 
 DIM_ACCELERATOR_SQL = f"""
@@ -97,7 +100,7 @@ DATE_BOUNDS_SQL = f"{WITH_CLEAN} SELECT * FROM event_span"
 
 def dim_date_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the calendar: every day from a year before the first event to a year after the last."""
-    return _publish("dim_date", _calendar(Sources(spark, folder)).dim_date(spark))
+    return scratch_table("dim_date", _calendar(Sources(spark, folder)).dim_date(spark))
 
 
 DIM_DATE_SQL = f"""{WITH_CLEAN}, days AS (
@@ -155,7 +158,7 @@ FROM report"""
 
 def fact_market_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the market facts: every cached quote, keyed 1..n in file order."""
-    return _publish("fact_market_data", warehouse.fact_market_data(Sources(spark, folder)["live_market_data"]))
+    return scratch_table("fact_market_data", warehouse.fact_market_data(Sources(spark, folder)["live_market_data"]))
 
 
 FACT_MARKET_SQL = f"""{WITH_CLEAN}

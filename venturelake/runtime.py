@@ -70,6 +70,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint(rows: DataFrame, eager: bool = True) -> DataFrame:
+    """Checkpoint rows to shared storage, for readers that rely on their exact partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint(eager)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep deterministic rows on the executors for the length of a block; lost parts are recomputed."""

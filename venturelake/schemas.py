@@ -78,9 +78,7 @@ SOURCES = {
         investor_id=BIGINT,
         row_order=BIGINT,
     ),
-    "revenue_metrics": columns(
-        metric_id=BIGINT, startup_id=BIGINT, reporting_date=STRING, **REVENUE_MEASURES
-    ),
+    "revenue_metrics": columns(metric_id=BIGINT, startup_id=BIGINT, reporting_date=STRING, **REVENUE_MEASURES),
     "investors": columns(
         investor_id=BIGINT,
         investor_name=STRING,
@@ -124,9 +122,7 @@ SOURCES = {
         success_rate=DOUBLE,
         row_order=BIGINT,
     ),
-    "economic_indicators": columns(
-        indicator_id=STRING, date=STRING, **INDICATOR_MEASURES, data_source=STRING
-    ),
+    "economic_indicators": columns(indicator_id=STRING, date=STRING, **INDICATOR_MEASURES, data_source=STRING),
     "competitors": columns(
         competitor_id=STRING,
         company_name=STRING,
@@ -211,9 +207,7 @@ FEEDS = {
 
 INPUTS = SOURCES | FEEDS
 
-FETCH_MANIFEST = columns(
-    fetch_timestamp=STRING, data_source=STRING, tickers_fetched=BIGINT, api_status=STRING
-)
+FETCH_MANIFEST = columns(fetch_timestamp=STRING, data_source=STRING, tickers_fetched=BIGINT, api_status=STRING)
 
 # The star schema, parents before children. The first column of each table is its surrogate key.
 WAREHOUSE = {

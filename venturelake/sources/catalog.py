@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from venturelake.operators.cleansing import null_non_finite
-from venturelake.schemas import INPUTS
+from venturelake.schemas import INPUTS, without
 from venturelake.sources import sqlite
 from venturelake.sources.csv_files import read_csv
 from venturelake.sources.filesystem import Files, child
@@ -32,12 +32,18 @@ class Sources:
     `TableStore`, or a folder with `<table>.parquet` or `<table>.csv`, each a file or a folder of files.
     Stores are read as they were published when this object was made. Every table comes with its declared
     types, and with null in place of NaN and the infinities.
+
+    multiline_csv: whether CSV values may hold line breaks. If not, large files are split between tasks.
+    check_parquet: whether to spend a small job per table on finding missing columns, which otherwise read as null.
     """
 
-    def __init__(self, spark: SparkSession, *locations: Location, multiline_csv: bool = True) -> None:
+    def __init__(
+        self, spark: SparkSession, *locations: Location, multiline_csv: bool = True, check_parquet: bool = False
+    ) -> None:
         self.spark = spark
         self.locations = [place if isinstance(place, Database) else str(place) for place in locations]
         self.multiline_csv = multiline_csv
+        self.check_parquet = check_parquet
         self.files = Files(spark)
         self.releases: dict[str, Release] = {
             place: TableStore(spark, place).current()
@@ -68,7 +74,9 @@ class Sources:
 
     def overlaid_by(self, location: Location) -> Sources:
         """These sources, except for the tables that another location now holds."""
-        return Sources(self.spark, location, *self.locations, multiline_csv=self.multiline_csv)
+        return Sources(
+            self.spark, location, *self.locations, multiline_csv=self.multiline_csv, check_parquet=self.check_parquet
+        )
 
     def parquet_path(self, name: str) -> str | None:
         """The table's path, if it is supplied as plain Parquet files."""
@@ -89,6 +97,8 @@ class Sources:
         if stored := self.releases[place].tables.get(name):
             return self.releases[place].scan(stored, schema if stored.format == "csv" else None), None
         if self.files.exists(path := child(place, f"{name}.parquet")):
+            if self.check_parquet:
+                schema = without(schema, *set(schema.names) - set(self.spark.read.parquet(path).columns))
             return self.spark.read.schema(schema).parquet(path), path
         if self.files.exists(path := child(place, f"{name}.csv")):
             return read_csv(self.spark, path, schema, multiline=self.multiline_csv), None

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from venturelake.operators.cleansing import union_rows
 from venturelake.operators.numbering import ROW_COUNTER_BITS
-from venturelake.runtime import map_concurrently, small_table
+from venturelake.runtime import checkpoint, map_concurrently, small_table
 from venturelake.schemas import ROW_ORDER, STRING
 from venturelake.sources.filesystem import Files
 
@@ -113,6 +113,7 @@ def _with_row_order(rows: DataFrame, uris: Sequence[str]) -> DataFrame:
     # A scan reports the URI of a local file without the empty host.
     offsets = ((uri.replace(":///", ":/", 1), index * span) for index, uri in enumerate(uris))
     files = small_table(rows.sparkSession, "_file string, _offset bigint", offsets)
-    placed = rows.withColumn("_place", F.monotonically_increasing_id() % 2**ROW_COUNTER_BITS)
+    # How files are packed into tasks follows the cluster's size at the time, so the first packing is pinned.
+    placed = checkpoint(rows.withColumn("_place", F.monotonically_increasing_id() % 2**ROW_COUNTER_BITS), eager=False)
     position = F.col("_offset") + F.col("_block") + F.col("_place")
     return placed.join(files, "_file", "left").withColumn(ROW_ORDER, position)
