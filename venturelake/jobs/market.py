@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from venturelake.operators.cleansing import tag_source
 from venturelake.plans.market import market_summary, newest_bar_time, price_snapshot
 from venturelake.plans.warehouse import fact_market_data
-from venturelake.runtime import cached, concurrently, scratch_scope
+from venturelake.runtime import concurrently, materialize, scratch_scope
 from venturelake.schemas import WAREHOUSE
 from venturelake.sources.catalog import Sources
 from venturelake.sources.manifest import write_manifest
@@ -33,27 +33,24 @@ class MarketReport:
     summary: dict[str, object] | None = None
 
 
+@scratch_scope()
 def refresh_market(sources: Sources, cache: str, target: str, as_of: datetime | None = None) -> MarketReport:
     """Replace the CSV quote cache and the market facts with the snapshot at `as_of`, by default the newest bar.
 
     An empty snapshot, or a failure while writing, leaves both as they were.
     """
     bars = sources["price_bars"]
-    with (
-        cached(price_snapshot(bars, as_of or newest_bar_time(bars))) as quotes,
-        TableStore(sources.spark, target).draft() as warehouse,
-        TableStore(sources.spark, cache).draft() as quote_cache,
-    ):
+    quotes = materialize(price_snapshot(bars, as_of or newest_bar_time(bars)))
+    with TableStore(sources.spark, target).draft() as warehouse, TableStore(sources.spark, cache).draft() as cached:
         report = replace_market_facts(warehouse, quotes)
         if report.replaced:
-            quote_cache.replace(QUOTE_CACHE, tag_source(quotes, QUOTE_CACHE), "csv")
+            cached.replace(QUOTE_CACHE, tag_source(quotes, QUOTE_CACHE), "csv")
     log.info("Market refreshed: %s", report)
     return report
 
 
-@scratch_scope()
 def replace_market_facts(warehouse: Draft, quotes: DataFrame) -> MarketReport:
-    """Make a snapshot the whole market fact table, unless it is empty: stale quotes beat none."""
+    """Make a stored snapshot the whole market fact table, unless it is empty: stale quotes beat none."""
     warehouse.create(MARKET_FACT, WAREHOUSE[MARKET_FACT])
     inserted, deleted = concurrently(quotes.count, warehouse[MARKET_FACT].count)
     if not inserted:

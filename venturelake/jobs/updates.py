@@ -17,7 +17,7 @@ from venturelake.jobs.refresh import LoadOptions, RefreshReport, full_refresh
 from venturelake.operators.cleansing import conform, null_non_finite, row_counts, tag_source
 from venturelake.operators.ranking import overall
 from venturelake.plans import roll_forward, updates
-from venturelake.runtime import cached, concurrently, map_concurrently, materialize, scratch_scope
+from venturelake.runtime import concurrently, map_concurrently, materialize, scratch_scope
 from venturelake.schemas import BIGINT, FILE_TABLES, OPERATIONAL_TABLES, SOURCES, extended
 from venturelake.sources.catalog import Sources
 from venturelake.sources.store import Draft, Release, TableStore
@@ -104,9 +104,9 @@ def update_and_reload(
 @scratch_scope()
 def apply_updates(draft: Draft, feed: DataFrame, table: str) -> TableUpdate:
     """Apply all pending updates of one table, checking them against the tables as they were before the draft."""
-    with cached(pending_offers(draft, feed, table)) as offered:
-        order = F.unix_date("day") if table == "economic_indicators" else "update_id"
-        return _add_rows(draft, table, offered, _new_rows(table, offered, draft.base), order)
+    offered = materialize(pending_offers(draft, feed, table))
+    order = F.unix_date("day") if table == "economic_indicators" else "update_id"
+    return _add_rows(draft, table, offered, _new_rows(table, offered, draft.base), order)
 
 
 def apply_next_reports(draft: Draft, feed: DataFrame) -> DataFrame:
@@ -115,10 +115,10 @@ def apply_next_reports(draft: Draft, feed: DataFrame) -> DataFrame:
     Returns the `update_id` of each new report, and whether it `has_history` or is an opening one.
     """
     table = "revenue_metrics"
-    with cached(roll_forward.next_offers(pending_offers(draft, feed, table))) as offered:
-        stored = null_non_finite(draft[table])
-        reports = materialize(roll_forward.roll_forward_once(offered, draft.base["startups"], stored))
-        _add_rows(draft, table, offered, reports, "startup_id")
+    offered = materialize(roll_forward.next_offers(pending_offers(draft, feed, table)))
+    stored = null_non_finite(draft[table])
+    reports = materialize(roll_forward.roll_forward_once(offered, draft.base["startups"], stored))
+    _add_rows(draft, table, offered, reports, "startup_id")
     return reports.select("update_id", "has_history")
 
 

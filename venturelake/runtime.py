@@ -61,8 +61,8 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, as a Parquet table in shared storage.
 
-    Unlike a cache, the table survives the loss of executors. Unlike a checkpoint, it lets each reader
-    prune columns and tells the planner its size.
+    Unlike a cache, the table survives the loss of executors, and a small one does not keep the many partitions
+    of its shuffle. Unlike a checkpoint, it lets each reader prune columns and tells the planner its size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
@@ -76,16 +76,6 @@ def checkpoint(rows: DataFrame, eager: bool = True) -> DataFrame:
     return rows.checkpoint(eager)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep deterministic rows on the executors for the length of a block; lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def small_table(spark: SparkSession, schema: T.StructType | str, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A few rows, such as a job's figures, as a table that Spark reads without starting Python workers."""
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema

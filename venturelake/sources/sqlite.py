@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SUFFIXES = (".db", ".sqlite", ".sqlite3")
 
+_BYTES_PER_TASK = 64 * 2**20
 _ROWS_PER_BATCH = 10_000
 
 
@@ -61,7 +62,7 @@ def read_sqlite(
     selected = ", ".join(_typed(field) if field.name in stored else "rowid" for field in found)
     query = f'SELECT {selected} FROM "{table}" WHERE rowid BETWEEN ? AND ?'
 
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = sum(file.stat().st_size // _BYTES_PER_TASK + 1 for file in files)
     return (
         small_table(spark, "file string", ([str(file)] for file in files))
         .mapInArrow(partial(_cut_slices, table, rows_per_slice), "file string, first bigint, last bigint")

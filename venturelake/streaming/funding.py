@@ -12,7 +12,7 @@ from venturelake.functions.numbers import beyond_cents, dollars, is_positive, wh
 from venturelake.operators.cleansing import conform, first_per_key, union_rows
 from venturelake.operators.joins import lookup
 from venturelake.plans.cleaned import clean_startups, first_rounds
-from venturelake.runtime import cached, materialize
+from venturelake.runtime import concurrently, materialize
 from venturelake.schemas import BIGINT, DOUBLE, ROW_ORDER, STRING, columns
 from venturelake.sources.store import Draft, TableStore
 from venturelake.streaming.ingest import write_stream
@@ -47,13 +47,13 @@ def stream_quarterly_funding(
     leads = materialize(investors.select("investor_id", F.lit(True).alias("has_lead")).distinct())
 
     def apply_rounds(draft: Draft, batch: DataFrame) -> None:
-        with (
-            cached(_shares(batch, industries, leads)) as shares,
-            cached(_displacing(shares, draft[COUNTED_ROUNDS])) as winners,
-        ):
-            changes = [_signed(winners, 1), _signed(winners.select("displaced.*"), -1)]
-            draft.replace(TOTALS, _add_up([draft[TOTALS], *changes]))
-            draft.append(COUNTED_ROUNDS, winners.drop("displaced"))
+        shares = materialize(_shares(batch, industries, leads))
+        winners = materialize(_displacing(shares, draft[COUNTED_ROUNDS]))
+        changes = [_signed(winners, 1), _signed(winners.select("displaced.*"), -1)]
+        concurrently(
+            lambda: draft.replace(TOTALS, _add_up([draft[TOTALS], *changes])),
+            lambda: draft.append(COUNTED_ROUNDS, winners.drop("displaced")),
+        )
 
     with store.draft() as draft:
         draft.create(TOTALS, _TOTALS)

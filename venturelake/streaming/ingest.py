@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from venturelake.operators.cleansing import null_non_finite
+from venturelake.runtime import scratch_scope
 from venturelake.schemas import INPUTS
 from venturelake.sources.catalog import MissingSourceError
 from venturelake.sources.filesystem import Files, child
@@ -47,7 +48,7 @@ def write_stream(
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        with TableStore(batch.sparkSession, store.root).draft() as draft:
+        with scratch_scope(), TableStore(batch.sparkSession, store.root).draft() as draft:
             if number > draft.progress.get(name, -1):
                 apply(draft, batch)
                 draft.progress[name] = number

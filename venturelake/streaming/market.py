@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from venturelake.functions.dates import timestamp_literal
 from venturelake.jobs.market import MARKET_FACT, replace_market_facts
 from venturelake.plans.market import newest_bar_time, price_snapshot
-from venturelake.runtime import cached
+from venturelake.runtime import materialize
 from venturelake.schemas import WAREHOUSE
 from venturelake.sources.store import Draft, TableStore
 from venturelake.streaming.ingest import write_stream
@@ -49,5 +49,4 @@ def _apply_bars(draft: Draft, batch: DataFrame) -> None:
         trimmed_at = as_of
     draft.note(RECENT_BARS, as_of=as_of.isoformat(), trimmed_at=trimmed_at.isoformat())
 
-    with cached(price_snapshot(draft[RECENT_BARS], as_of)) as quotes:
-        replace_market_facts(draft, quotes)
+    replace_market_facts(draft, materialize(price_snapshot(draft[RECENT_BARS], as_of)))

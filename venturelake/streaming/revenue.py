@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from venturelake.operators.cleansing import conform
 from venturelake.plans.cleaned import latest_reports, report_history
 from venturelake.plans.warehouse import resolve_reports
-from venturelake.runtime import cached, concurrently
+from venturelake.runtime import concurrently, materialize
 from venturelake.schemas import APPENDED_REVENUE_FACTS
 from venturelake.sources.store import Draft, TableStore
 from venturelake.streaming.ingest import write_stream
@@ -63,9 +63,8 @@ def stream_latest_metrics(
 def _upsert_latest(first_buckets: int, draft: Draft, batch: DataFrame) -> None:
     buckets = draft.notes(LATEST_METRICS).get("buckets", first_buckets)
     bucket = F.pmod(F.xxhash64("startup_id"), F.lit(buckets))
-    with cached(latest_reports(batch)) as candidates:
-        touched = candidates.agg(F.collect_set(bucket)).first()[0]
-        if touched:
-            merged = latest_reports(draft.partitions(LATEST_METRICS, touched).unionByName(candidates))
-            draft.replace_partitions(LATEST_METRICS, merged, bucket)
-            draft.note(LATEST_METRICS, buckets=buckets)
+    candidates = materialize(latest_reports(batch))
+    if touched := candidates.agg(F.collect_set(bucket)).first()[0]:
+        merged = latest_reports(draft.partitions(LATEST_METRICS, touched).unionByName(candidates))
+        draft.replace_partitions(LATEST_METRICS, merged, bucket)
+        draft.note(LATEST_METRICS, buckets=buckets)
