@@ -42,6 +42,12 @@ def test_from_the_sources_to_the_dashboard_and_the_models(run, small_sample, tmp
     assert [model["trained"] for model in scores] == [True] * 3
 
 
+def test_exporting_only_the_market_facts(spark, run, awkward_warehouse):
+    with embedded_database(spark) as database:
+        loaded = run(f"export --warehouse {awkward_warehouse} --database {database.url} --market-only")
+    assert list(loaded) == ["fact_market_data"]
+
+
 def test_sql_with_parameters(spark, run, awkward_warehouse, tmp_path):
     text = "SELECT count(*) AS days FROM dim_date WHERE year = :year"
     run(f"sql --store {awkward_warehouse} --output {tmp_path}/answer", text, "--parameters", '{"year": 2024}')

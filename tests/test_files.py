@@ -93,6 +93,11 @@ class TestManifest:
         (tmp_path / "market_metadata.json").write_text(json.dumps({"tickers_fetched": 8}, indent=2))
         assert rows_of(read_manifest(Sources(spark, tmp_path))) == [("N/A", None, 8, "N/A")]
 
+    @pytest.mark.parametrize("content", ["", "{"], ids=["empty", "cut off"])
+    def test_a_damaged_one_still_gives_a_row(self, spark, tmp_path, content):
+        (tmp_path / "market_metadata.json").write_text(content)
+        assert rows_of(read_manifest(Sources(spark, tmp_path))) == [("N/A", None, None, "N/A")]
+
     def test_a_missing_one_is_only_a_warning(self, spark, tmp_path, caplog):
         assert read_manifest(Sources(spark, tmp_path)) is None
         assert [record.levelno for record in caplog.records] == [logging.WARNING]

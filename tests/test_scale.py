@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, settings
+from venturelake.jobs.sql import run_sql
 from venturelake.operators.cleansing import first_per_key
 from venturelake.operators.joins import lookup
 from venturelake.operators.numbering import number_rows, number_within
@@ -14,6 +15,7 @@ from venturelake.operators.preparation import fit_category_codes, label_encode
 from venturelake.plans.updates import offers
 from venturelake.queries import analyses, dashboard, features, market, warehouse
 from venturelake.sources.catalog import Sources
+from venturelake.sources.store import TableStore
 
 ROWS = 300_000
 
@@ -111,6 +113,12 @@ class TestHotKey:
         table = spark.range(0, 5_000, 2).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
         assert rows_of(lookup(skewed, table, "key", how)) == rows_of(skewed.join(table, "key", how))
 
+    def test_filters_still_reach_the_scans_behind_it(self, spark, awkward_warehouse, plan_of, monkeypatch):
+        monkeypatch.setattr("venturelake.operators.joins._SAMPLE_SHARE", 1.0)
+        text = "SELECT * FROM funding_star WHERE industry = 'SaaS' AND round_type = 'Seed'"
+        plan = plan_of(run_sql(TableStore(spark, awkward_warehouse), text))
+        assert all(part in plan for part in ("_salt", "EqualTo(industry,SaaS)", "EqualTo(round_type,Seed)"))
+
     def test_it_may_be_null(self, spark, skewed):
         rows = skewed.withColumn("key", F.nullifzero("key"))
         assert largest_task_share(lookup(rows, spark.range(5_000).toDF("key"), "key")) < 0.1

@@ -19,6 +19,7 @@ from venturelake.jobs.export import export_warehouse
 from venturelake.jobs.extract import extract_operational_tables
 from venturelake.jobs.market import MARKET_FACT, bootstrap_quote_cache, refresh_market
 from venturelake.jobs.refresh import LoadOptions, full_refresh
+from venturelake.jobs.sql import run_sql
 from venturelake.jobs.training import train_models
 from venturelake.jobs.updates import update_and_reload, update_sources, writable_copy
 from venturelake.ml.funding import COMPACT_FUNDING, FundingSettings
@@ -32,7 +33,6 @@ from venturelake.schemas import WAREHOUSE
 from venturelake.sources.catalog import Location, Sources
 from venturelake.sources.jdbc import Database
 from venturelake.sources.store import TableStore
-from venturelake.sources.views import run_sql
 from venturelake.streaming.funding import stream_quarterly_funding
 from venturelake.streaming.ingest import read_stream
 from venturelake.streaming.market import stream_market_refresh

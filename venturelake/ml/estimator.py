@@ -72,7 +72,8 @@ def incoming_rounds(feed: DataFrame, startups: DataFrame, investors: DataFrame)
     leads = clean_investors(investors).select("investor_id", "investor_type")
     offered = materialize(offers(feed, "funding_rounds"))
     described = lookup(lookup(offered, companies, "startup_id", "inner"), leads, "investor_id", source=offered)
-    return described.withColumns({"year": F.year("day"), "quarter": F.quarter("day")})
+    dated = described.withColumns({"year": F.year("day"), "quarter": F.quarter("day")})
+    return dated.select("update_id", "startup_id", "amount_raised", *_NUMBERS, *DEAL_CODES)
 
 
 def _with_features(rounds: DataFrame, codes: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ def lookup(
     Spark broadcasts a table that is within its threshold, and then no row moves. If instead the rows are few, as
     in a stream's batch, only their part of the table is shuffled. If both are large, hot keys are salted.
 
-    The last two ways look at the rows' keys beforehand. If the rows are costly to compute, pass the stored `source`
-    that they were chosen from, to be looked at in their place.
+    The last two ways look at the keys beforehand, in `source`. That is the rows themselves or, if they are costly
+    to compute, the stored table that they were chosen from. Its first column besides the key should be the rows' id.
     """
     source = rows if source is None else source
     if fits_broadcast(table):
@@ -32,9 +32,16 @@ def lookup(
     if fits_broadcast(source):
         return rows.join(narrowed_to(table, source, key), key, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if hot := _hot_keys(source, key, partitions):
-        return _salted_join(rows, table, key, how, hot, _SALTS_PER_PARTITION * partitions)
-    return rows.join(table, key, how)
+    hot = _hot_keys(source, key, partitions)
+    if not hot:
+        return rows.join(table, key, how)
+
+    # A salt that follows from the id is the same when a task is retried, and lets filters be pushed past it.
+    row_id = next((column for column in source.columns if column != key), key)
+    is_hot, salts = F.col(key).isin(hot) | F.isnull(key), _SALTS_PER_PARTITION * partitions
+    spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(row_id), F.lit(salts))).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def matching_rows(rows: DataFrame, existing: DataFrame, key: str, *, source: DataFrame | None = None) -> DataFrame:
@@ -58,16 +65,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: list, salts: int) -> DataFrame:
-    """Deal the rows of hot keys out over all salts, and copy only those keys' rows of the table to each."""
-    is_hot = F.col(key).isin(hot) | F.isnull(key)
-    # Unlike a random number, a row's partition and another of its values are the same when a task is retried.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.drop(key).columns[:1])
-    spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(scatter, F.lit(salts))).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return spread.join(copies, [key, "_salt"], how).drop("_salt")
-
-
 def _hot_keys(rows: DataFrame, key: str, partitions: int) -> list:
     """The commonest keys, null included, among those that would fill half a partition on their own.
 

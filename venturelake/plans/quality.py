@@ -33,22 +33,28 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column, how many values are null, empty, padded with white space or unreadable as a day."""
 
     def figures(field: T.StructField) -> Column:
-        value, never = F.col(field.name), F.lit(False)
-        is_text = field.dataType == STRING
-        flaws = {
-            "null_count": value.isNull(),
-            "empty_count": value == "" if is_text else never,
-            "padded_count": value != strip_text(value) if is_text else never,
-            "unreadable_count": value.isNotNull() & parse_date(value).isNull() if field.name in DAY_COLUMNS else never,
-        }
-        counts = (F.count_if(flaw).alias(name) for name, flaw in flaws.items())
-        return F.struct(F.lit(field.name).alias("column_name"), F.count("*").alias("row_count"), *counts)
-
-    profiles = (
-        rows.agg(F.lit(name).alias("table_name"), F.array(*map(figures, rows.schema)).alias("columns"))
-        for name, rows in tables.items()
+        value = F.col(field.name)
+        empty = padded = unreadable = F.lit(0)
+        if field.dataType == STRING:
+            empty, padded = F.count_if(value == ""), F.count_if(value != strip_text(value))
+        if field.name in DAY_COLUMNS:
+            unreadable = F.count(value) - F.count(parse_date(value))
+        return F.array(F.count(value), empty, padded, unreadable)
+
+    def profile(name: str, rows: DataFrame) -> DataFrame:
+        by_column = F.map_from_arrays(F.lit(rows.columns), F.array(*map(figures, rows.schema)))
+        return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), by_column.alias("columns"))
+
+    profiles = union_rows(profile(name, rows) for name, rows in tables.items())
+    return profiles.select("*", F.explode("columns").alias("column_name", "counts")).selectExpr(
+        "table_name",
+        "column_name",
+        "row_count",
+        "row_count - counts[0] AS null_count",
+        "counts[1] AS empty_count",
+        "counts[2] AS padded_count",
+        "counts[3] AS unreadable_count",
     )
-    return union_rows(profiles).select("table_name", F.inline("columns"))
 
 
 def conflicting_duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,7 +90,8 @@ def rejected_rows(rounds: DataFrame, reports: DataFrame, startups: DataFrame) ->
         .when(~is_positive("amount_raised"), "bad_amount")
         .otherwise(unresolved("funding_date"))
     )
-    marked = lookup(lookup(rounds, known, "startup_id"), repeated, "funding_id", source=rounds)
+    marked = lookup(rounds, repeated, "funding_id", source=rounds.select(ROW_ORDER, "funding_id"))
+    marked = lookup(marked, known, "startup_id", source=rounds.select(ROW_ORDER, "startup_id"))
     return rejects("funding_rounds", marked, ROW_ORDER, round_reason).union(
         rejects("revenue_metrics", lookup(reports, known, "startup_id"), "metric_id", unresolved("reporting_date"))
     )

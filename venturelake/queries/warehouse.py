@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from venturelake.jobs.export import export_warehouse
 from venturelake.jobs.refresh import full_refresh
+from venturelake.jobs.sql import run_sql
 from venturelake.operators.cleansing import tag_source, union_rows
 from venturelake.operators.constraints import Key, enforce
 from venturelake.operators.joins import matching_rows
@@ -26,7 +27,6 @@ from venturelake.runtime import concurrently, map_concurrently, materialize, sma
 from venturelake.schemas import INDICATOR_MEASURES, key_column
 from venturelake.sources.catalog import Sources
 from venturelake.sources.jdbc import Database, embedded_database
-from venturelake.sources.views import run_sql
 
 log = logging.getLogger(__name__)
 
@@ -258,10 +258,7 @@ def deals_by_parameters(spark: SparkSession, folder: str, industry: str = "AI/ML
     """One industry's deals in one year, asked of the published warehouse in SQL with bound parameters."""
     text = """
         SELECT funding_id, date, round_type, amount_raised, company_name, investor_name
-        FROM fact_funding
-        JOIN dim_date USING (date_key)
-        JOIN dim_startup USING (startup_key)
-        JOIN dim_investor USING (investor_key)
+        FROM funding_star
         WHERE industry = :industry AND year = :year
     """
     return run_sql(scratch_warehouse(spark, folder, *DEAL_SOURCES), text, {"industry": industry, "year": year})

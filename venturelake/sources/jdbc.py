@@ -1,4 +1,4 @@
-"""Relational databases over JDBC. The database's JDBC jar must be on Spark's class path."""
+"""Relational databases that quote names as standard SQL does. Their JDBC jar must be on Spark's class path."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ _ROWS_PER_TRIP = 10_000
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL, its connection properties, and how many connections the database may be asked for.
+    """A JDBC URL, its connection properties, and how many connections may read or write each table.
 
     URL and properties may hold a password, so both stay out of logs and error messages.
     """
