@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_matches_sql, rows_of
 from venturelake import cli
 from venturelake.queries.dashboard import TOP_COUNTRIES_SQL
+from venturelake.sources.jdbc import embedded_database
 from venturelake.sources.store import TableStore
 
 
