@@ -113,6 +113,12 @@ class TestFullRefresh:
         for name, undisturbed in TableStore(spark, awkward_warehouse).current().items():
             assert rows_of(store.read(name)) == rows_of(undisturbed)
 
+    def test_a_published_run_leaves_nothing_to_reuse(self, spark, tmp_path):
+        store, options = TableStore(spark, str(tmp_path)), LoadOptions(run_id="nightly")
+        for name in ("Before", "After"):
+            load_warehouse({"startups": source(spark, "startups", STARTUP | {"company_name": name})}, store, options)
+        assert rows_of(store.read("dim_startup"), "company_name") == [("After",)]
+
 
 class TestDrawnInvestors:
     def test_draws_are_uniform_and_repeatable(self, spark, sample):

@@ -37,12 +37,8 @@ def _publish_facts(name: str, facts: DataFrame, source: DataFrame) -> DataFrame:
     return stored
 
 
-def _dated_sources(sources: Sources) -> dict[str, DataFrame]:
-    return sources.require(["funding_rounds", "revenue_metrics", "economic_indicators"])
-
-
 def _calendar(sources: Sources) -> calendar.Calendar:
-    return calendar.Calendar.around(_dated_sources(sources), LOAD_OPTIONS.today)
+    return calendar.Calendar.around(sources.require(calendar.DATED_SOURCES), LOAD_OPTIONS.today)
 
 
 def _startup_keys(sources: Sources) -> DataFrame:
@@ -92,7 +88,7 @@ FROM ({first_rows("accelerators", "accelerator_id", "equity_taken", "funding_pro
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """The earliest and the latest day of all clean rounds, revenue reports and indicators."""
-    return calendar.date_bounds(calendar.event_days(_dated_sources(Sources(spark, folder))))
+    return calendar.date_bounds(calendar.event_days(Sources(spark, folder).require(calendar.DATED_SOURCES)))
 
 
 DATE_BOUNDS_SQL = f"{WITH_CLEAN} SELECT * FROM event_span"

@@ -185,13 +185,17 @@ class Draft(Release):
         map_concurrently(lambda name: self.replace(name, tables[name]), tables)
 
     def replace_once(self, name: str, build: Callable[[], DataFrame], run_id: str | None) -> None:
-        """Like `replace`, but take over the table if an earlier attempt of the same run finished writing it."""
-        receipt = run_id and child(self.store.root, "_runs", run_id, f"{name}.json")
-        if receipt and self.store.files.exists(receipt):
-            self.tables[name] = StoredTable(**json.loads(self.store.files.read_bytes(receipt)))
+        """Like `replace`, but take over the table if a stopped attempt of the same run finished writing it."""
+        if run_id is None:
+            self.replace(name, build())
             return
-        self.tables[name] = self._write(name, build(), "parquet")
-        if receipt:
+        # The receipt is named after the rows being replaced, so it lapses once the run is published.
+        replaced = self.base.tables[name].folders if name in self.base else []
+        receipt = child(self.store.root, "_runs", run_id, name, *map(_last_name, replaced[-1:]), "receipt.json")
+        if self.store.files.exists(receipt):
+            self.tables[name] = StoredTable(**json.loads(self.store.files.read_bytes(receipt)))
+        else:
+            self.replace(name, build())
             self.store.files.create_once(receipt, json.dumps(asdict(self.tables[name])))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
