@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = ScratchFolder(spark, tempfile.gettempdir(), "venturelake").path
     if context.getCheckpointDir() is None:
@@ -70,6 +70,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a function returns, and give back the scratch space that it took on the way."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope():
+        rows = build()
+        rows.write.parquet(folder, mode="append")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint(rows: DataFrame, eager: bool = True) -> DataFrame:
     """Checkpoint rows to shared storage, for readers that rely on their exact partitions and order."""
     shared_folder(rows.sparkSession)
