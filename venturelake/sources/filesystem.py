@@ -34,6 +34,10 @@ class Files:
         system, resolved = self.resolve(path)
         return system.exists(resolved)
 
+    def make_folder(self, path: str) -> None:
+        system, resolved = self.resolve(path)
+        system.mkdirs(resolved)
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         system, resolved = self.resolve(path)
