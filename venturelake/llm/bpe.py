@@ -8,6 +8,7 @@ finds it once for each node, however many words share that prefix, and in time l
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -17,6 +18,17 @@ import regex
 # The public byte-level pre-tokenizer: contractions, then letters, numbers or signs with one leading space, then space.
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The letters and numbers that Unicode added after version 16. The tokenizers library takes them for signs.
+_NEWER_LETTERS = (
+    "\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003ffff"
+)
+
 # The bytes that a vocabulary file writes as themselves. It writes the others, in order, from U+0100 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -89,7 +101,8 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, memory: int = 400_000) -> None:
         self._vocabulary, self._memory = vocabulary, memory
-        self._find_words = regex.compile(_WORD).findall
+        self._word = regex.compile(_WORD)
+        self._newer_letter = re.compile(f"[{_NEWER_LETTERS[0]}-{_NEWER_LETTERS[-1]}](?<=[{_NEWER_LETTERS}])")
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
         self._split_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
         self._added = {token: array("i", [token]).tobytes() for token in vocabulary.added.values()}
@@ -114,6 +127,11 @@ class Encoder:
             words += self._vocabulary.added[added], *self._find_words(following)
         return words
 
+    def _find_words(self, text: str) -> list[str]:
+        if text.isascii() or not self._newer_letter.search(text):
+            return self._word.findall(text)
+        return [text[slice(*word.span())] for word in self._word.finditer(self._newer_letter.sub("#", text))]
+
     def _walk(self, trie: dict) -> Iterator[tuple[str, bytes]]:
         """The encodings of a trie's words. `path[n]` is the last token, and its length, of the current n bytes."""
         endings, stay_apart, apart = self._vocabulary.endings, self._vocabulary.stay_apart, self._apart

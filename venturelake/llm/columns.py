@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SUMS_PER_BLOCK = 256
+_RESULTS_PER_BLOCK = 256
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -41,28 +41,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def running_sums(numbers: Column) -> Column:
-    """The sums of the first 1, 2, ... integers of a non-empty array.
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The results of combining 0 with the first 0, 1, 2, ... integers of an array, such as their running sums.
 
-    Appending to an array copies it, so the sums are taken in blocks, each of which goes on from the one before.
+    Appending to an array copies it, so the results are made in blocks, each of which goes on from the one before.
     """
 
-    def sums_from(first: Column, block: Column) -> Column:
-        return F.aggregate(
+    def add_block(done: Column, block: Column) -> Column:
+        results = F.aggregate(
             block,
-            F.array(first),
-            lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number),
-            lambda sums: F.slice(sums, 2, _SUMS_PER_BLOCK),
+            F.slice(F.element_at(done, -1), -1, 1),
+            lambda so_far, number: F.array_append(so_far, combine(F.element_at(so_far, -1), number)),
         )
-
-    def add_block(done: Column, block: Column) -> Column:
-        return F.array_append(done, sums_from(F.element_at(F.element_at(done, -1), -1), block))
+        return F.array_append(done, F.slice(results, 2, _RESULTS_PER_BLOCK))
 
     def in_blocks(values: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(values), F.lit(_SUMS_PER_BLOCK))
-        blocks = F.transform(starts, lambda start: F.slice(values, start, _SUMS_PER_BLOCK))
-        nothing = F.array(F.array(F.lit(0))).cast("array<array<int>>")
-        return F.slice(F.flatten(F.aggregate(blocks, nothing, add_block)), 2, F.size(values))
+        starts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_RESULTS_PER_BLOCK))
+        blocks = F.transform(starts, lambda start: F.slice(values, start, _RESULTS_PER_BLOCK))
+        return F.flatten(F.aggregate(blocks, F.array(F.array(F.lit(0))).cast("array<array<int>>"), add_block))
 
     return let(numbers, in_blocks)
 

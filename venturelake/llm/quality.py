@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venturelake.functions.numbers import SEED
 from venturelake.llm.batches import WHITE_SPACE, as_lists, joined_bytes, split_words, starts_of_runs, text_runs
 from venturelake.llm.columns import text_or_empty
 from venturelake.llm.positive_unlabelled import estimate_prior, minimise_risk, sigmoid
+from venturelake.llm.sampling import bounded_sample
 from venturelake.runtime import materialize, scratch_scope
 
 # Kinds of ASCII characters whose shares are measured. All other bytes count as lower-case letters.
@@ -152,8 +152,7 @@ def _measured_samples(documents: DataFrame, trusted: DataFrame, rows: int) -> tu
     """The measures of the two samples. Only their ids, `2 * rows` at most, are broadcast, and no text is shuffled."""
 
     def drawn(ids: DataFrame, is_trusted: bool) -> DataFrame:
-        marked = ids.withColumn("is_trusted", F.lit(is_trusted))
-        return marked.orderBy(F.xxhash64(F.lit(SEED), "is_trusted", "doc_id"), "doc_id").limit(rows)
+        return bounded_sample(ids.withColumn("is_trusted", F.lit(is_trusted)), rows)
 
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:

@@ -6,12 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venturelake.llm.decontamination import contamination_report
+from venturelake.llm.licenses import scan_licenses, standard_catalogue
 from venturelake.llm.lines import drop_repeated_lines
 from venturelake.llm.near_duplicates import near_duplicate_groups
 from venturelake.llm.neighbours import build_index, nearest_neighbours
+from venturelake.llm.pii import Detector, find_personal_data
 from venturelake.llm.quality import fit_quality, score_quality
 from venturelake.llm.tables import is_held_out, read_table, trusted_ids
 from venturelake.llm.tokenization import Tokenizer, tokenize
+from venturelake.llm.urls import ALLOW, BLOCK, Rule, apply_rules, fit_url_model, judge_urls
+from venturelake.llm.warc import archive_pages, archived_pages
+from venturelake.runtime import materialize_result, scratch_folder
+
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,6 +32,35 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def personal_data_report(documents: DataFrame, detector: Detector) -> DataFrame:
+    """Each document's spans of personal data as text, with the counts and a digest of those that are certain."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    certain = F.filter("spans", lambda span: span.certain)
+    return find_personal_data(documents, detector).select(
+        "doc_id",
+        *map(counted, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's canonical digest, the licence that its entire text is, and those that its lines give notice of."""
+    return scan_licenses(read_table(spark, sf_dir, "documents"), standard_catalogue(spark)).select(
+        "doc_id",
+        F.col("digest").alias("canonical_sha256"),
+        "license",
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.sort_array(F.array_distinct("notices.license")), ",").alias("notice_licenses"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, from which items, and its longest such passage."""
     report = contamination_report(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
@@ -34,6 +75,24 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What indexed web archives hold of each page, after writing them and reading them back."""
+
+    def write_and_read() -> DataFrame:
+        folder = scratch_folder(spark, "pages")
+        archive_pages(read_table(spark, sf_dir, "pages"), folder)
+        return archived_pages(spark, folder)
+
+    return materialize_result(spark, write_and_read)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to allow or block each page. The URLs that a rule fits are the labels from which the others are judged."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, fit_url_model(apply_rules(pages, URL_RULES)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document loses as boilerplate, and a digest of what it keeps."""
     cleaned = drop_repeated_lines(read_table(spark, sf_dir, "documents"))
