@@ -6,29 +6,23 @@ null. A startup without any report starts from the offer's opening figures.
 
 from __future__ import annotations
 
-import math
-import sys
 from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venturelake.functions.arrays import running
 from venturelake.functions.dates import format_date
 from venturelake.functions.numbers import round_even, to_count
-from venturelake.operators.cleansing import first_per_key, null_non_finite, union_rows
+from venturelake.operators.cleansing import first_per_key, union_rows
 from venturelake.operators.joins import matching_rows, narrowed_to
 from venturelake.operators.numbering import highest, number_within
 from venturelake.plans.cleaned import latest_reports, report_history
 from venturelake.runtime import materialize
 
-# The task function travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FIRST_WAVE_STEPS = 5_000
 _WAVE_GROWTH = 10
-_MOST_WAVE_STEPS = 1_000_000
+_MOST_WAVE_STEPS = 250_000
 
 _FIGURES = ("monthly_revenue", "burn_rate", "customer_count")
 _FACTORS = ("revenue_factor", "burn_factor", "customer_factor")
@@ -44,14 +38,8 @@ def next_offers(offered: DataFrame) -> DataFrame:
 def roll_forward_once(offered: DataFrame, startups: DataFrame, reports: DataFrame) -> DataFrame:
     """The next report of each stored startup among `next_offers`, and whether it `has_history`."""
     based = matching_rows(offered, startups, "startup_id").join(_bases(reports, offered), "startup_id", "left")
-    has_history = F.isnotnull("is_base")
-
-    def grown(figure: str, factor: str, opening: str) -> Column:
-        product = F.col(figure) * F.col(factor)
-        settled = to_count(product) if figure == "customer_count" else round_even(product, 2)
-        return F.when(has_history, settled).otherwise(F.col(opening)).alias(figure)
-
-    return based.select(*_carried_over(), *map(grown, _FIGURES, _FACTORS, _OPENINGS), has_history.alias("has_history"))
+    figures = _grown(F.struct(*_FIGURES, "is_base"), F.struct(*_FACTORS, *_OPENINGS))
+    return based.select(*_carried_over(), *figures, F.isnotnull("is_base").alias("has_history"))
 
 
 def roll_forward_all(
@@ -60,18 +48,14 @@ def roll_forward_all(
     """One report per offer of a stored startup, each based on the one made just before it.
 
     Every step rounds, so a startup's chain cannot be computed as a running product or in parallel pieces.
-    Startups are spread over the cluster, and their steps stream through the tasks in order. Chains of more than
-    `first_wave` steps are taken in waves, so that no task receives more of a startup than one wave.
+    Startups are spread over the cluster, and each one's steps are folded in the JVM. Chains of more than
+    `first_wave` steps are taken in waves, so that no task holds more of a startup than one wave.
     """
-    steps = matching_rows(offered, startups, "startup_id").select(
-        *_carried_over(),
-        *_FACTORS,
-        *(F.col(opening).cast("double").alias(figure) for figure, opening in zip(_FIGURES, _OPENINGS)),
-    )
-    longest = highest(offered.groupBy("startup_id").count(), "count")
-    bases = _bases(reports, offered)
+    known = matching_rows(offered, startups, "startup_id")
+    steps, bases = known.select(*_carried_over(), *_FACTORS, *_OPENINGS), _bases(reports, offered)
+    longest = highest(known.groupBy("startup_id").count(), "count")
     made = _advance(steps, bases) if longest <= first_wave else union_rows(_waves(steps, bases, first_wave))
-    return made.drop(*_FACTORS, "_step").withColumn("customer_count", to_count(F.col("customer_count")))
+    return made.drop(*_FACTORS, *_OPENINGS, "_step")
 
 
 def _carried_over() -> list[Column | str]:
@@ -95,43 +79,26 @@ def _waves(steps: DataFrame, bases: DataFrame, size: int) -> Iterator[DataFrame]
         yield made
         done, size = done + size, min(size * _WAVE_GROWTH, _MOST_WAVE_STEPS)
         bases = _as_bases(made.where(step == done))
-    yield steps.where(step > done).drop(*_FIGURES)
+    yield steps.where(step > done)
 
 
 def _advance(steps: DataFrame, bases: DataFrame) -> DataFrame:
-    """Put each startup's base ahead of its steps, and compute every step from the row before it."""
-    chains = (
-        union_rows([steps, bases])
-        .repartition("startup_id")
-        .sortWithinPartitions("startup_id", F.asc_nulls_first("update_id"))
-    )
-    computed = chains.mapInArrow(_compound, chains.schema)
-    return materialize(null_non_finite(computed.where(F.isnull("is_base")).drop("is_base", *_FACTORS)))
-
-
-def _compound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A chain's first row keeps its figures. NaN stands for null, and a chain may run on into the next batch."""
-    last_seen = dict.fromkeys(_FIGURES, (None, math.nan))
-    for batch in batches:
-        startups = batch["startup_id"].to_numpy().tolist()
-        for figure, factor, settle in zip(_FIGURES, _FACTORS, (_to_cents, _to_cents, _to_customers)):
-            owner, value = last_seen[figure]
-            values = []
-            for startup, own, growth in zip(startups, _floats(batch[figure]), _floats(batch[factor])):
-                owner, value = startup, settle(value * growth) if startup == owner else own
-                values.append(value)
-            last_seen[figure] = owner, value
-            batch = batch.set_column(batch.schema.get_field_index(figure), figure, pa.array(values, pa.float64()))
-        yield batch
-
-
-def _floats(column: pa.Array) -> list[float]:
-    return column.to_numpy(zero_copy_only=False).tolist()
-
-
-def _to_cents(amount: float) -> float:
-    return round(amount * 100) / 100 if math.isfinite(amount * 100) else math.nan
-
-
-def _to_customers(count: float) -> float:
-    return float(int(count)) if -(2**31) - 1 < count < 2**31 else math.nan
+    """Gather each startup's steps of one wave, and fold them in order from its base."""
+
+    def next_figures(last: Column, step: Column) -> Column:
+        return F.struct(*_grown(last, step), F.lit(True).alias("is_base"))
+
+    step = F.struct("update_id", *steps.drop("update_id", "startup_id").columns)
+    chains = steps.repartition("startup_id").groupBy("startup_id").agg(F.sort_array(F.collect_list(step)).alias("step"))
+    figures = running(F.col("step"), F.struct(*_FIGURES, "is_base"), next_figures)
+    folded = chains.join(bases, "startup_id", "left").withColumn("made", F.slice(figures, 2, F.size("step")))
+    reports = folded.select("startup_id", F.inline_outer(F.arrays_zip("step", "made")))
+    return materialize(reports.select("startup_id", "step.*", "made.*").drop("is_base", *_FACTORS, *_OPENINGS))
+
+
+def _grown(last: Column, step: Column) -> Iterator[Column]:
+    """The figures after a step: the last ones times its factors, or its opening figures if there are no last ones."""
+    for figure, factor, opening in zip(_FIGURES, _FACTORS, _OPENINGS):
+        product = last[figure] * step[factor]
+        settled = to_count(product) if figure == "customer_count" else round_even(product, 2)
+        yield F.when(last["is_base"], settled).otherwise(step[opening]).alias(figure)
