@@ -1,5 +1,6 @@
 """The models: their accuracy on held-out rows, their figures against NumPy, and inputs that are too small."""
 
+import inspect
 import math
 from collections import Counter
 from dataclasses import replace
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_sources
 from venturelake.jobs.training import train_models
+from venturelake.ml import funding, success
 from venturelake.ml.estimator import RoundEstimator, incoming_rounds
 from venturelake.ml.evaluation import actual_vs_predicted, classification_accuracy, regression_metrics, segment_profile
 from venturelake.ml.funding import COMPACT_FUNDING, FundingSettings, fit_funding
@@ -244,3 +246,60 @@ class TestTrainingRun:
         ]
         assert not any(map_concurrently(lambda query: query(spark, empty).collect(), queries).values())
         assert set(rows_of(models.model_training_run(spark, empty), "input_rows", "trained")) == {(0, False)}
+
+
+class TestQueries:
+    @pytest.mark.parametrize(
+        ("module", "query", "expected"),
+        [
+            (success, models.startup_success_prediction, [{"numTrees": 100, "maxDepth": 10}]),
+            (
+                funding,
+                models.funding_amount_prediction,
+                [
+                    {"numTrees": 500, "maxDepth": 25, "featureSubsetStrategy": "3"},
+                    {"maxIter": 500, "maxDepth": 8, "stepSize": 0.025, "subsamplingRate": 0.8},
+                ],
+            ),
+        ],
+        ids=["success", "funding"],
+    )
+    def test_learners_have_their_full_sizes_and_leaves_of_one_row(
+        self, spark, small_sample, monkeypatch, module, query, expected
+    ):
+        def stop(learners, *_):
+            raise InterruptedError(learners)
+
+        monkeypatch.setattr(module, "fit_models", stop)
+        with pytest.raises(InterruptedError) as stopped:
+            query(spark, small_sample)
+        for learner, sizes in zip(stopped.value.args[0], expected, strict=True):
+            wanted = sizes | {"minInstancesPerNode": 1, "minWeightFractionPerNode": 0.0, "seed": 42}
+            assert {name: learner.getOrDefault(name) for name in wanted} == wanted
+
+    def test_the_figures_of_the_queries_agree_with_their_predictions(self, spark, small_sample):
+        sizes = {
+            models.startup_success_prediction: [TINY_SUCCESS],
+            models.success_model_accuracy: [TINY_SUCCESS],
+            models.success_feature_importance: [TINY_SUCCESS],
+            models.funding_amount_prediction: [TINY_FUNDING],
+            models.funding_model_metrics: [TINY_FUNDING],
+            models.funding_feature_importance: [TINY_FUNDING],
+            models.funding_actual_vs_predicted: [TINY_FUNDING],
+            models.new_round_amount_estimate: [],
+            models.investor_segment_profile: [],
+        }
+        for query, lowered in sizes.items():
+            defaults = [each.default for each in list(inspect.signature(query).parameters.values())[2:]]
+            assert defaults == [type(each)() for each in lowered]
+        found = map_concurrently(lambda query: query(spark, small_sample, *sizes[query]), sizes)
+
+        startups, deals = found[models.startup_success_prediction], found[models.funding_amount_prediction]
+        assert_same_rows(rows_of(found[models.success_model_accuracy]), rows_of(classification_accuracy(startups)))
+        assert_same_rows(rows_of(found[models.funding_model_metrics]), rows_of(regression_metrics(deals)))
+        assert found[models.funding_actual_vs_predicted].count() == deals.where("split = 'test'").count() > 0
+        assert found[models.success_feature_importance].count() == 6
+        assert found[models.funding_feature_importance].count() == 8
+        estimated = found[models.new_round_amount_estimate]
+        assert estimated.where("predicted_amount > 0").count() == estimated.count() > 0
+        assert set(rows_of(found[models.investor_segment_profile], "cluster_name")) == set(zip(SEGMENT_NAMES))

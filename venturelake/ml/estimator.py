@@ -36,7 +36,9 @@ class RoundEstimator:
     codes: DataFrame
 
     @classmethod
-    def fit(cls, deals: DataFrame, forest: Forest = DEFAULT_FOREST, seed: int = SEED) -> RoundEstimator | None:
+    def fit(
+        cls, deals: DataFrame, forest: Forest = DEFAULT_FOREST, seed: int = SEED, partitions: int | None = None
+    ) -> RoundEstimator | None:
         """Learn from all deals. Returns None if they are too few."""
         deals = materialize(deals.select("funding_id", "amount_raised", *_NUMBERS, *DEAL_CODES))
         count = deals.count()
@@ -45,7 +47,7 @@ class RoundEstimator:
         codes = materialize(fit_category_codes(deals, DEAL_CODES))
         examples = _with_features(deals, codes).withColumn("label", F.log1p("amount_raised"))
         learner = RandomForestRegressor(**forest.parameters(len(_FEATURES), seed))
-        (model,) = fit_models([learner], examples, "funding_id", count)
+        (model,) = fit_models([learner], examples, "funding_id", partitions)
         return cls(model, codes)
 
     @classmethod

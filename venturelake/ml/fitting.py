@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
@@ -10,13 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venturelake.runtime import checkpoint, map_concurrently
-
-_LEAST_TASKS = 4
-_MOST_ROWS_PER_TASK = 5_000_000
-
-# Exchanging one task's statistics costs about as much as scanning this many rows.
-_EXCHANGE_COST = 5_000
+from venturelake.runtime import map_concurrently, materialize, scratch_scope
 
 
 def assemble_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,19 +18,19 @@ def assemble_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*values)))
 
 
-def fit_models(learners: Sequence[Estimator], rows: DataFrame, key: str, row_count: int) -> list[Model]:
+@scratch_scope()
+def fit_models(learners: Sequence[Estimator], rows: DataFrame, key: str, partitions: int | None = None) -> list[Model]:
     """Fit several learners side by side on the rows' `features` and, if they have one, `label`.
 
-    MLlib draws its samples per partition, in row order. The rows are therefore laid out by their unique key
-    and their rough number alone, so that one seed gives one model in any storage order and on any cluster.
-    The layout is checkpointed, and a lost executor only makes its partitions be read again.
+    MLlib draws its samples per partition, in row order. The rows are therefore laid out by their unique key, so that
+    one seed and one number of `partitions` give one model in any storage order. The default is one for each core.
+    The rows are stored for the length of the fit, and a lost executor only makes its partitions be read again.
     """
-    laid_out = rows.repartition(_task_count(row_count), key).sortWithinPartitions(key)
-    examples = checkpoint(laid_out.select(*(name for name in ("features", "label") if name in rows.columns)))
-    return list(map_concurrently(lambda learner: learner.fit(examples), learners).values())
-
-
-def _task_count(row_count: int) -> int:
-    """More tasks scan faster but exchange more, which a square root balances. A power of two fills cores evenly."""
-    wanted = max(_LEAST_TASKS, math.sqrt(row_count / _EXCHANGE_COST), row_count / _MOST_ROWS_PER_TASK)
-    return 2 ** round(math.log2(wanted))
+    stored = materialize(rows.select(key, *(name for name in ("features", "label") if name in rows.columns)))
+    tasks = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    examples = stored.repartition(tasks, key).sortWithinPartitions(key).drop(key).persist()
+    try:
+        examples.count()
+        return list(map_concurrently(lambda learner: learner.fit(examples), learners).values())
+    finally:
+        examples.unpersist()

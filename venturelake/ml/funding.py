@@ -37,6 +37,7 @@ class FundingSettings:
     boosting: Boosting = Boosting(stages=500, depth=8)
     features: tuple[str, ...] | None = None
     seed: int = SEED
+    partitions: int | None = None
 
 
 # Every level of every boosting stage is a pass over the data, some 4,000 at the default sizes.
@@ -85,7 +86,7 @@ def fit_funding(deals: DataFrame, settings: FundingSettings = FundingSettings())
         RandomForestRegressor(**settings.forest.parameters(len(features), settings.seed)),
         GBTRegressor(**settings.boosting.parameters(settings.seed)),
     )
-    forest, boosting = fit_models(learners, rows.where(is_train), "funding_id", count)
+    forest, boosting = fit_models(learners, rows.where(is_train), "funding_id", settings.partitions)
     return FundingFit(count, blend_predictions(rows, forest, boosting), forest, boosting, features)
 
 

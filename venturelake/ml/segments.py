@@ -28,8 +28,9 @@ class SegmentSettings:
     names: tuple[str, ...] = SEGMENT_NAMES
     starts: int = 10
     max_iterations: int = 300
-    tolerance: float = 0.002
+    tolerance: float = 1e-4
     seed: int = SEED
+    partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ def fit_segments(deals: DataFrame, settings: SegmentSettings = SegmentSettings()
         KMeans(k=len(settings.names), maxIter=settings.max_iterations, tol=settings.tolerance, seed=seed)
         for seed in range(settings.seed, settings.seed + settings.starts)
     ]
-    model = min(fit_models(starts, points, "investor_name", count), key=lambda fitted: fitted.summary.trainingCost)
+    fitted = fit_models(starts, points, "investor_name", settings.partitions)
+    model = min(fitted, key=lambda each: each.summary.trainingCost)
     clustered = model.transform(points).select(*metrics.columns, "prediction")
     return SegmentFit(count, name_segments(clustered, settings.names), model)
 

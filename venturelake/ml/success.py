@@ -46,6 +46,7 @@ class SuccessSettings:
     forest: Forest = Forest(trees=100, depth=10)
     features: tuple[str, ...] = tuple(FEATURE_LABELS)
     seed: int = SEED
+    partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,8 @@ def fit_success(deals: DataFrame, settings: SuccessSettings = SuccessSettings())
     rows = assemble_features(startups.withColumn("split", split), settings.features)
     label = F.col("is_successful").alias("label", metadata=_BINARY_LABEL)
     forest = RandomForestClassifier(**settings.forest.parameters(len(settings.features), settings.seed))
-    (model,) = fit_models([forest], rows.where(F.col("split") == "train").select("*", label), "startup_id", count)
+    examples = rows.where(F.col("split") == "train").select("*", label)
+    (model,) = fit_models([forest], examples, "startup_id", settings.partitions)
 
     scored = model.transform(rows).select(
         "startup_id", "is_successful", "split", vector_to_array("probability")[1].alias("probability")

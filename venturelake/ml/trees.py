@@ -13,21 +13,24 @@ _LEVELS_PER_CHECKPOINT = 15
 class Forest:
     """A random forest that tries the square root of the features at each split.
 
-    A fitted forest is held in one process, so it must not grow with the data. A leaf therefore needs
-    1 / `max_leaves` of the rows, which changes nothing for inputs of fewer rows than that.
+    A leaf may hold a single row. A fitted forest is held in one process, and a deep one grows with the data, so
+    bound it by `depth` or by `least_leaf_share` of the rows. With more `split_memory_mb` in each task, a pass over
+    the data splits more nodes.
     """
 
     trees: int
     depth: int
     bins: int = 64
-    max_leaves: int = 10_000
+    least_leaf_share: float = 0.0
+    split_memory_mb: int = 256
 
     def parameters(self, feature_count: int, seed: int) -> dict[str, Any]:
         return {
             "numTrees": self.trees,
             "maxDepth": self.depth,
             "maxBins": self.bins,
-            "minWeightFractionPerNode": 1 / self.max_leaves,
+            "minWeightFractionPerNode": self.least_leaf_share,
+            "maxMemoryInMB": self.split_memory_mb,
             "featureSubsetStrategy": str(math.isqrt(feature_count)),
             "cacheNodeIds": True,
             "checkpointInterval": _LEVELS_PER_CHECKPOINT,

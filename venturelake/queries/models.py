@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from venturelake.jobs.training import train_models
 from venturelake.ml.estimator import RoundEstimator, incoming_rounds
 from venturelake.ml.evaluation import actual_vs_predicted, classification_accuracy, regression_metrics, segment_profile
-from venturelake.ml.funding import COMPACT_FUNDING, FundingSettings, fit_funding
+from venturelake.ml.funding import FundingSettings, fit_funding
 from venturelake.ml.segments import fit_segments
 from venturelake.ml.success import SuccessSettings, fit_success
 from venturelake.plans.features import INVESTOR_MEASURES
@@ -45,26 +45,26 @@ def success_feature_importance(
 
 
 def funding_amount_prediction(
-    spark: SparkSession, folder: str, settings: FundingSettings = COMPACT_FUNDING
+    spark: SparkSession, folder: str, settings: FundingSettings = FundingSettings()
 ) -> DataFrame:
     """Every deal with the predictions of the forest, of the boosted trees and of their blend."""
     return fit_funding(read_deals(spark, folder), settings).scored
 
 
-def funding_model_metrics(spark: SparkSession, folder: str, settings: FundingSettings = COMPACT_FUNDING) -> DataFrame:
+def funding_model_metrics(spark: SparkSession, folder: str, settings: FundingSettings = FundingSettings()) -> DataFrame:
     """The blend's R-squared and errors in dollars, computed from the written predictions."""
     return regression_metrics(scratch_table("scored_deals", funding_amount_prediction(spark, folder, settings)))
 
 
 def funding_feature_importance(
-    spark: SparkSession, folder: str, settings: FundingSettings = COMPACT_FUNDING
+    spark: SparkSession, folder: str, settings: FundingSettings = FundingSettings()
 ) -> DataFrame:
     """The eight features that matter most to the funding ensemble."""
     return fit_funding(read_deals(spark, folder), settings).importance()
 
 
 def funding_actual_vs_predicted(
-    spark: SparkSession, folder: str, settings: FundingSettings = COMPACT_FUNDING
+    spark: SparkSession, folder: str, settings: FundingSettings = FundingSettings()
 ) -> DataFrame:
     """The numbers behind the chart of predicted against actual amounts."""
     return actual_vs_predicted(scratch_table("scored_deals", funding_amount_prediction(spark, folder, settings)))
@@ -92,7 +92,7 @@ def investor_segment_profile(spark: SparkSession, folder: str) -> DataFrame:
     return segment_profile(scratch_table("investor_segments", fit_segments(read_deals(spark, folder)).members))
 
 
-def model_training_run(spark: SparkSession, folder: str, funding: FundingSettings = COMPACT_FUNDING) -> DataFrame:
+def model_training_run(spark: SparkSession, folder: str, funding: FundingSettings = FundingSettings()) -> DataFrame:
     """Load a warehouse and train all three models on it; returns each model's input size and score."""
     warehouse = scratch_warehouse(spark, folder, *DEAL_SOURCES)
     return train_models(spark, warehouse.root, scratch_folder(spark, "models"), funding=funding)["model_summary"]
