@@ -11,6 +11,12 @@ from venturelake.jobs.refresh import full_refresh
 from venturelake.sources.catalog import Sources
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return start_session(tmp_path_factory.mktemp("spark"))
@@ -18,12 +24,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

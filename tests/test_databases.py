@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, source
@@ -13,6 +14,7 @@ from venturelake import schemas
 from venturelake.jobs.export import export_warehouse
 from venturelake.jobs.extract import extract_operational_tables
 from venturelake.schemas import BIGINT, DOUBLE, ROW_ORDER, SOURCES, STRING, WAREHOUSE, columns
+from venturelake.sources import sqlite
 from venturelake.sources.catalog import MissingSourceError, Sources
 from venturelake.sources.jdbc import Database, embedded_database
 from venturelake.sources.sqlite import read_sqlite
@@ -55,6 +57,16 @@ class TestSqlite:
         assert rows_of(read_sqlite(spark, str(tmp_path), "notes", NOTES), "id") == [(1,), (2,), (3,)]
 
 
+def test_sqlite_shards_on_other_storage_are_fetched(spark, tmp_path, monkeypatch):
+    def elsewhere(uri):
+        return SubTreeFileSystem("/", LocalFileSystem()), uri.removeprefix("file:/")
+
+    monkeypatch.setattr(sqlite, "locate", elsewhere)
+    for key in (1, 2):
+        make_notes(tmp_path / f"{key}.db", [(key, "text", 0.5)])
+    assert rows_of(read_sqlite(spark, str(tmp_path), "notes", NOTES)) == [(1, "text", 0.5, 1), (2, "text", 0.5, 2)]
+
+
 class TestExtract:
     def test_all_six_tables_are_staged_under_their_system(self, spark, tmp_path):
         staged = extract_operational_tables(
@@ -98,8 +110,9 @@ class TestJdbc:
     def test_a_second_export_replaces_the_first_under_the_same_keys(self, spark, awkward_warehouse, database):
         export_warehouse(spark, awkward_warehouse, database)
         loaded = export_warehouse(spark, awkward_warehouse, database)
-        for name, rows in TableStore(spark, awkward_warehouse).current().items():
-            assert rows_of(database.read_table(spark, name, WAREHOUSE[name])) == rows_of(rows)
+        for name, schema in WAREHOUSE.items():
+            rows = TableStore(spark, awkward_warehouse).read(name)
+            assert rows_of(database.read_table(spark, name, schema)) == rows_of(rows)
             assert loaded[name] == rows.count()
 
         for breach in ("DELETE FROM dim_startup", 'UPDATE fact_revenue SET "metric_id" = 1'):

@@ -103,7 +103,26 @@ class TestManifest:
         assert [record.levelno for record in caplog.records] == [logging.WARNING]
 
 
+class TestCsvIntegers:
+    @pytest.mark.parametrize("value", ["55.7", '"1,5"', "1e3", "2147483648", "-"])
+    def test_anything_but_a_fitting_integer_fails_the_read(self, spark, tmp_path, value):
+        (tmp_path / "a.csv").write_text(f"number\n{value}\n")
+        with pytest.raises((PySparkException, Py4JJavaError), match="number is no int"):
+            read_csv(spark, str(tmp_path), columns(number=INT)).collect()
+
+    def test_integers_are_found_behind_a_very_long_header(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text(f"{'é' * 20_000},number\na,55.0\nb,-7\nc,\nd,9223372036854775807\n")
+        assert rows_of(read_csv(spark, str(tmp_path), columns(number=BIGINT))) == [(-7,), (55,), (2**63 - 1,), (None,)]
+
+
 class TestSources:
+    def test_staging_parses_text_once_and_leaves_parquet_in_place(self, spark, tmp_path, awkward):
+        write_csv(source(spark, "market_trends", {"trend_id": 1}), str(tmp_path / "market_trends.csv"))
+        staged = Sources(spark, tmp_path, awkward).staged(["market_trends", "startups"])
+        assert all(file.endswith(".parquet") for file in staged["market_trends"].inputFiles())
+        assert staged["startups"].inputFiles() == [f"file://{awkward}/startups.parquet"]
+        assert rows_of(staged["market_trends"], "trend_id") == [(1,)]
+
     def test_all_missing_tables_are_named(self, spark, tmp_path):
         with pytest.raises(MissingSourceError, match="startups, investors"):
             Sources(spark, tmp_path).require(["startups", "investors"])
@@ -113,10 +132,10 @@ class TestSources:
         with pytest.raises(MissingSourceError, match="lacks the column average_deal_size, quarter"):
             Sources(spark, tmp_path).require(["market_trends"])
 
-    def test_parquet_files_can_be_checked_for_missing_columns(self, spark, tmp_path):
+    def test_parquet_files_are_checked_for_missing_columns(self, spark, tmp_path):
         source(spark, "startups").drop("stage").write.parquet(str(tmp_path / "startups.parquet"))
         source(spark, "funding_rounds").drop("investor_id").write.parquet(str(tmp_path / "funding_rounds.parquet"))
-        sources = Sources(spark, tmp_path, check_parquet=True)
+        sources = Sources(spark, tmp_path)
         assert "investor_id" not in sources["funding_rounds"].columns
         with pytest.raises(MissingSourceError, match="lacks the column stage"):
             sources.require(["startups"])

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from venturelake.operators.cleansing import null_non_finite
+from venturelake.runtime import map_concurrently, materialize
 from venturelake.schemas import INPUTS, without
 from venturelake.sources import sqlite
 from venturelake.sources.csv_files import read_csv
@@ -25,25 +27,29 @@ class MissingSourceError(FileNotFoundError):
     """A source table, or one of its columns, is not there."""
 
 
+class _Found(NamedTuple):
+    rows: DataFrame | None
+    is_columnar: bool = False
+    parquet_path: str | None = None
+
+
 class Sources:
     """The source tables at one or more locations. The first location that holds a table supplies it.
 
     A location is a `Database`, a SQLite database (a path ending in .db, .sqlite or .sqlite3), the root of a
     `TableStore`, or a folder with `<table>.parquet` or `<table>.csv`, each a file or a folder of files.
-    Stores are read as they were published when this object was made. Every table comes with its declared
-    types, and with null in place of NaN and the infinities.
+    Stores are read as they were published when this object was made, and folders as they were when a table was
+    first asked for. Every table comes with its declared types, and with null in place of NaN and the infinities.
+    A table that lacks a declared column is refused.
 
     multiline_csv: whether CSV values may hold line breaks. If not, large files are split between tasks.
-    check_parquet: whether to spend a small job per table on finding missing columns, which otherwise read as null.
     """
 
-    def __init__(
-        self, spark: SparkSession, *locations: Location, multiline_csv: bool = True, check_parquet: bool = False
-    ) -> None:
+    def __init__(self, spark: SparkSession, *locations: Location, multiline_csv: bool = True) -> None:
         self.spark = spark
         self.locations = [place if isinstance(place, Database) else str(place) for place in locations]
         self.multiline_csv = multiline_csv
-        self.check_parquet = check_parquet
+        self._found: dict[str, _Found] = {}
         self.files = Files(spark)
         self.releases: dict[str, Release] = {
             place: TableStore(spark, place).current()
@@ -56,14 +62,20 @@ class Sources:
 
     def require(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """The named tables. Raises `MissingSourceError`, naming all that are missing."""
-        found = {name: self.find(name) for name in names}
+        found = map_concurrently(self.find, names)
         if missing := [name for name, rows in found.items() if rows is None]:
             raise MissingSourceError(f"No table {', '.join(missing)} at {self.locations}")
         return found
 
+    def staged(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """`require`, for a job that reads each table several times: text and databases are copied to Parquet once."""
+        found = self.require(names)
+        slow = [name for name in found if not self._locate(name).is_columnar]
+        return found | map_concurrently(lambda name: materialize(found[name]), slow)
+
     def find(self, name: str) -> DataFrame | None:
         """The named table, or None if no location holds it."""
-        rows, _ = self._locate(name)
+        rows = self._locate(name).rows
         if rows is None:
             return None
         declared, present = INPUTS[name].names, rows.columns
@@ -74,32 +86,34 @@ class Sources:
 
     def overlaid_by(self, location: Location) -> Sources:
         """These sources, except for the tables that another location now holds."""
-        return Sources(
-            self.spark, location, *self.locations, multiline_csv=self.multiline_csv, check_parquet=self.check_parquet
-        )
+        return Sources(self.spark, location, *self.locations, multiline_csv=self.multiline_csv)
 
     def parquet_path(self, name: str) -> str | None:
         """The table's path, if it is supplied as plain Parquet files."""
-        return self._locate(name)[1]
+        return self._locate(name).parquet_path
 
-    def _locate(self, name: str) -> tuple[DataFrame | None, str | None]:
-        for place in self.locations:
-            rows, parquet_path = self._read(place, name, INPUTS[name])
-            if rows is not None:
-                return rows, parquet_path
-        return None, None
+    def _locate(self, name: str) -> _Found:
+        if name not in self._found:
+            attempts = (self._read(place, name, INPUTS[name]) for place in self.locations)
+            if (found := next((each for each in attempts if each.rows is not None), None)) is None:
+                return _Found(None)
+            self._found[name] = found
+        return self._found[name]
 
-    def _read(self, place: Location, name: str, schema: T.StructType) -> tuple[DataFrame | None, str | None]:
+    def _read(self, place: Location, name: str, schema: T.StructType) -> _Found:
         if isinstance(place, Database):
-            return place.read_table(self.spark, name, schema), None
+            return _Found(place.read_table(self.spark, name, schema))
         if place.endswith(sqlite.SUFFIXES):
-            return sqlite.read_sqlite(self.spark, place, name, schema), None
-        if stored := self.releases[place].tables.get(name):
-            return self.releases[place].scan(stored, schema if stored.format == "csv" else None), None
+            return _Found(sqlite.read_sqlite(self.spark, place, name, schema))
+        release = self.releases[place]
+        if name in release and release.tables[name].format != "csv":
+            return _Found(release[name], is_columnar=release.tables[name].format == "parquet")
+        if name in release:
+            return _Found(read_csv(self.spark, release.location(name), schema, multiline=self.multiline_csv))
         if self.files.exists(path := child(place, f"{name}.parquet")):
-            if self.check_parquet:
-                schema = without(schema, *set(schema.names) - set(self.spark.read.parquet(path).columns))
-            return self.spark.read.schema(schema).parquet(path), path
+            # Under a declared schema, Spark would read a column that the files lack as null.
+            present = without(schema, *set(schema.names) - set(self.spark.read.parquet(path).columns))
+            return _Found(self.spark.read.schema(present).parquet(path), True, path)
         if self.files.exists(path := child(place, f"{name}.csv")):
-            return read_csv(self.spark, path, schema, multiline=self.multiline_csv), None
-        return None, None
+            return _Found(read_csv(self.spark, path, schema, multiline=self.multiline_csv))
+        return _Found(None)

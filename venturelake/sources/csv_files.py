@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,6 @@ _DIALECT = {
 # How Python tools spell these values. Java's spellings are always understood.
 _PYTHON_FLOATS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
-_HEADER_BYTES = 16_384
 _PART_NUMBER = re.compile(r"/part-[0-9]+(?=-[0-9a-f-]{36})")
 
 
@@ -84,7 +83,7 @@ def _group_by_layout(storage: Files, files: Iterable[str]) -> dict[_Layout, list
 
 
 def _read_layout(storage: Files, file: str) -> _Layout:
-    header = storage.read_bytes(file, _HEADER_BYTES).split(b"\n", 1)[0].decode("utf-8-sig")
+    header = storage.first_line(file).decode("utf-8-sig")
     return _Layout(tuple(next(csv.reader([header]))), "\r\n" if header.endswith("\r") else "\n")
 
 
@@ -92,21 +91,24 @@ def _scan(
     spark: SparkSession, files: Sequence[str], layout: _Layout, schema: T.StructType, multiline: bool
 ) -> DataFrame:
     declared = {field.name: field.dataType for field in schema if field.name in layout.columns}
-
-    def stored_type(name: str) -> T.DataType:
-        # Dataframe tools write an integer column that has gaps as "55.0", which only a decimal accepts.
-        kind = declared.get(name, STRING)
-        return T.DecimalType(19) if isinstance(kind, T.IntegralType) else kind
-
-    stored = T.StructType([T.StructField(name, stored_type(name)) for name in layout.columns])
+    integers = {name for name, kind in declared.items() if isinstance(kind, T.IntegralType)}
+    parsed = {name: kind for name, kind in declared.items() if name not in integers}
+    stored = T.StructType([T.StructField(name, parsed.get(name, STRING)) for name in layout.columns])
     reader = spark.read.schema(stored).options(**_DIALECT, **_PYTHON_FLOATS, mode="FAILFAST", multiLine=multiline)
     return reader.csv(list(files), lineSep=layout.line_end).select(
-        *(F.col(name).cast(kind) for name, kind in declared.items()),
+        *(_integer(name, kind) if name in integers else F.col(name) for name, kind in declared.items()),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
     )
 
 
+def _integer(name: str, kind: T.DataType) -> Column:
+    """Signed digits that fit the type. Dataframe tools write an integer column that has gaps as "55.0"."""
+    number = F.regexp_extract(name, r"\A *([+-]?[0-9]+)(?:\.0+)? *\z", 1).try_cast(kind)
+    complaint = F.raise_error(F.concat(F.lit(f"MALFORMED_RECORD: {name} is no {kind.simpleString()}: "), name))
+    return F.when(F.col(name) != "", F.coalesce(number, complaint)).alias(name)
+
+
 def _with_row_order(rows: DataFrame, uris: Sequence[str]) -> DataFrame:
     """A block has fewer rows than bytes, so its offset plus a row's place in it rises through the file."""
     span = 2**63 // len(uris)

@@ -48,6 +48,12 @@ class Files:
         system, resolved = self.resolve(pattern)
         return [entry.getPath().toString() for entry in system.globStatus(resolved) or []]
 
+    def file_sizes(self, path: str) -> dict[str, int]:
+        """The bytes of a file, or of each file in a folder, by qualified path; nothing if there is neither."""
+        system, resolved = self.resolve(path)
+        entries = system.listStatus(resolved) if system.exists(resolved) else []
+        return dict(sorted((entry.getPath().toString(), entry.getLen()) for entry in entries if entry.isFile()))
+
     def last_match(self, pattern: str) -> str | None:
         """The last of `matches`, without fetching the others."""
         system, resolved = self.resolve(pattern)
@@ -62,6 +68,14 @@ class Files:
         with closing(stored if codec is None else codec.createInputStream(stored)) as stream:
             return bytes(stream.readAllBytes() if length is None else stream.readNBytes(length))
 
+    def first_line(self, path: str) -> bytes:
+        """A file up to its first line feed. One that has none within 16 MiB is taken for no text file."""
+        for length in (1 << 14, 1 << 24):
+            line = self.read_bytes(path, length).partition(b"\n")[0]
+            if len(line) < length:
+                return line
+        raise ValueError(f"The first line of {path} does not end")
+
     def create_once(self, path: str, text: str) -> bool:
         """Make a file appear whole, by renaming. Returns false, changing nothing, if the name is taken."""
         system, final = self.resolve(path)

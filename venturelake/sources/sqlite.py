@@ -1,7 +1,7 @@
 """Parallel scans of SQLite databases, for which Spark ships no connector.
 
-A database is one file, or a folder of shard files that each hold part of every table. SQLite needs
-ordinary file access, so on a cluster the files must lie on a mount that all executors share.
+A database is one file, or a folder of shard files that each hold part of every table. Files on a mount that all
+executors share are read in place, at any size. From any other storage, a task fetches a shard into memory.
 """
 
 from __future__ import annotations
@@ -9,12 +9,12 @@ from __future__ import annotations
 import sqlite3
 import sys
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from functools import partial
 from pathlib import Path
-from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -22,6 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from venturelake.runtime import small_table
 from venturelake.schemas import ROW_ORDER
+from venturelake.sources.filesystem import Files
+from venturelake.sources.task_files import locate
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,17 +31,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SUFFIXES = (".db", ".sqlite", ".sqlite3")
 
 _BYTES_PER_TASK = 64 * 2**20
+_MOST_FETCHED_BYTES = 2**30
 _ROWS_PER_BATCH = 10_000
 
 
-def mounted_path(location: str) -> Path:
-    """The local path of a plain path or `file:` URI."""
-    parts = urlsplit(str(location))
-    if parts.scheme not in ("", "file"):
-        raise ValueError(f"SQLite files must lie on a mounted file system, not at {location}")
-    return Path(parts.path if parts.scheme else location).absolute()
-
-
 def read_sqlite(
     spark: SparkSession, database: str, table: str, schema: T.StructType, *, rows_per_slice: int = 500_000
 ) -> DataFrame | None:
@@ -49,11 +44,10 @@ def read_sqlite(
     the slices are then read in parallel. A declared `row_order` that the table lacks is the row id.
     SQLite lets any column hold any value; one that is no number is null in a numeric column.
     """
-    root = mounted_path(database)
-    files = sorted(file for file in root.iterdir() if file.suffix in SUFFIXES) if root.is_dir() else [root]
-    if not files or not files[0].exists():
+    sizes = {file: size for file, size in Files(spark).file_sizes(database).items() if file.endswith(SUFFIXES)}
+    if not sizes:
         return None
-    with _connect(str(files[0])) as connection:
+    with _connect(min(sizes, key=sizes.get)) as connection:
         stored = {name for (name,) in connection.execute("SELECT name FROM pragma_table_info(?)", [table])}
     if not stored:
         return None
@@ -62,9 +56,9 @@ def read_sqlite(
     selected = ", ".join(_typed(field) if field.name in stored else "rowid" for field in found)
     query = f'SELECT {selected} FROM "{table}" WHERE rowid BETWEEN ? AND ?'
 
-    tasks = sum(file.stat().st_size // _BYTES_PER_TASK + 1 for file in files)
+    tasks = sum(size // _BYTES_PER_TASK + 1 for size in sizes.values())
     return (
-        small_table(spark, "file string", ([str(file)] for file in files))
+        small_table(spark, "file string", ([file] for file in sizes))
         .mapInArrow(partial(_cut_slices, table, rows_per_slice), "file string, first bigint, last bigint")
         .repartition(tasks)
         .mapInArrow(partial(_read_slices, query, to_arrow_schema(found)), found)
@@ -79,8 +73,17 @@ def _typed(field: T.StructField) -> str:
     return f"CASE WHEN typeof({column}) IN ('integer', 'real') THEN CAST({column} AS {kind}) END"
 
 
-def _connect(file: str) -> closing[sqlite3.Connection]:
-    return closing(sqlite3.connect(f"{Path(file).as_uri()}?mode=ro", uri=True))
+@contextmanager
+def _connect(file: str) -> Iterator[sqlite3.Connection]:
+    system, path = locate(file)
+    in_place = isinstance(system, LocalFileSystem)
+    with closing(sqlite3.connect(f"{Path(path).as_uri()}?mode=ro" if in_place else ":memory:", uri=True)) as connection:
+        if not in_place:
+            with system.open_input_file(path) as shard:
+                if shard.size() > _MOST_FETCHED_BYTES:
+                    raise ValueError(f"{file} is too large to fetch; shard it, or put it on a shared mount")
+                connection.deserialize(shard.read())
+        yield connection
 
 
 def _cut_slices(table: str, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
