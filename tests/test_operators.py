@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, settings
+from venturelake.functions.arrays import running
 from venturelake.operators import cleansing, constraints, joins, numbering, preparation, quantiles, ranking
 from venturelake.operators.constraints import ConstraintError, Key
 from venturelake.runtime import small_table
@@ -228,3 +229,35 @@ class TestPreparation:
 
         rows = spark.range(1_000)
         assert held_out(rows, 42) == held_out(rows.orderBy(F.desc("id")).repartition(5), 42) != held_out(rows, 43)
+
+
+def test_sparse_ids_are_numbered_with_few_jobs(spark):
+    ids = spark.range(50_000).select(F.xxhash64("id").alias("id"))
+    spark.sparkContext.setJobGroup("sparse", "numbering sparse ids")
+    numbered = rows_of(numbering.number_rows(ids, "number", "id"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [number for _, number in numbered] == list(range(1, 50_001))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("sparse")) <= 12
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", -1])
+def test_as_of_takes_the_last_row_up_to_each_day(spark, broadcast_bytes):
+    random = Random(7)
+    history = {(random.randrange(4), random.randrange(10, 50)): random.choice([None, 1.5, 2.5]) for _ in range(40)}
+    asked = [(n, random.choice([0, 0, 1, 5, None]), random.choice([30, 30, None, n % 60])) for n in range(4_000)]
+
+    def last(key, day):
+        days = [known for owner, known in history if owner == key and day is not None and known <= day]
+        return (max(days), history[key, max(days)]) if days else (None, None)
+
+    rows = small_table(spark, "n long, key long, day int", asked)
+    earlier = small_table(spark, "key long, since int, value double", [(*key, value) for key, value in history.items()])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert rows_of(joins.as_of(rows, earlier, "key", "day", "since")) == [(*row, *last(*row[1:])) for row in asked]
+
+
+@pytest.mark.parametrize("size", [0, 1, 256, 257, 1_000])
+def test_running_results_go_on_across_blocks(spark, size):
+    row = small_table(spark, "numbers array<int>", [(list(range(size)),)])
+    sums = row.select(running(F.col("numbers"), F.lit(5), lambda total, number: total + number)).first()[0]
+    assert sums == list(accumulate(range(size), initial=5))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venturelake.functions.numbers import SEED
 
 _SAMPLE_SHARE = 0.01
 _LEAST_SAMPLED_ROWS = 5
-_MOST_HOT_KEYS = 200
+_MOST_ID_RANGES = 64
 
 # Salts are hashed to partitions, so it takes several of them per partition to fill all evenly.
 _SALTS_PER_PARTITION = 4
@@ -59,6 +62,36 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(wanted.select(key), key, "left_semi") if fits_broadcast(wanted) else rows
 
 
+def near_ids(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows within a few ranges that cover a batch's integer ids.
+
+    The ranges reach the scan. Ids mostly rise over time, so each file holds a narrow range of them, and a batch with
+    some late rows opens only their files and the newest ones.
+    """
+    ids = batch.select(key).dropna()
+    lowest, highest = (ids.agg(end(key).cast("double")).scalar() for end in (F.min, F.max))
+    stretch = F.width_bucket(F.col(key).cast("double"), lowest, highest, F.lit(_MOST_ID_RANGES))
+    ranges = ids.withColumn("_stretch", stretch).groupBy("_stretch").agg(F.min(key), F.max(key)).collect()
+    return stored.where(reduce(or_, (F.col(key).between(first, last) for _, first, last in ranges), F.lit(False)))
+
+
+def as_of(rows: DataFrame, history: DataFrame, key: str, day: str, history_day: str) -> DataFrame:
+    """Add to each row the columns of its key's last `history` row on or before its day, or nulls.
+
+    The history has one row per key and day. Only the rows' distinct days are sorted into it, so however many rows a
+    key has, its window holds at most two for each day of the calendar.
+    """
+    added = [name for name in history.columns if name != key]
+    known = history.select(key, F.col(history_day).alias(day), F.struct(*added).alias("_found"))
+    timeline = known.unionByName(rows.select(key, day).dropna().distinct(), allowMissingColumns=True).dropna(subset=day)
+    is_asked = F.isnull("_found")
+    so_far = Window.partitionBy(key).orderBy(day, is_asked).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moment = F.concat(F.col(day).cast("string"), F.lit(" "), F.col(key).cast("string")).alias("_moment")
+    answers = timeline.select(moment, is_asked.alias("_asked"), F.last("_found", True).over(so_far).alias("_last"))
+    joined = lookup(rows.select("*", moment), answers.where("_asked"), "_moment")
+    return joined.select(*rows.columns, "_last.*")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """The test that Spark itself applies: the table's estimated size against `autoBroadcastJoinThreshold`."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -66,12 +99,12 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _hot_keys(rows: DataFrame, key: str, partitions: int) -> list:
-    """The commonest keys, null included, among those that would fill half a partition on their own.
+    """All keys, null included, that would fill half a partition on their own: at most two per partition.
 
     Which keys count as hot never changes a join's result, so a sample is enough to find them.
     """
     sample = rows.select(key).sample(_SAMPLE_SHARE, SEED)
     counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
     frequent = counts.where(F.col("rows") >= _LEAST_SAMPLED_ROWS).orderBy(F.desc("is_total"), F.desc("rows"))
-    total, *commonest = frequent.take(1 + _MOST_HOT_KEYS) or [None]
+    total, *commonest = frequent.take(1 + 2 * partitions) or [None]
     return [each[key] for each in commonest if each.rows * 2 * partitions > total.rows]

@@ -18,6 +18,7 @@ from venturelake.schemas import BIGINT, columns
 
 _BLOCK_BITS = 14
 _MOST_BROADCAST_BLOCKS = 20_000
+_LEAST_BLOCK_ROWS = 16
 
 # `monotonically_increasing_id` counts a partition's rows in this many bits, and puts the partition above them.
 ROW_COUNTER_BITS = 33
@@ -34,13 +35,16 @@ def running_total(rows: DataFrame, name: str, weight: Column | str, key: Column
     """Add `base` plus the sum of the integer `weight` up to and including each row, in the order of a unique key.
 
     The high bits of an integer key are its block, which thus has at most 16,384 rows however the keys are spread.
-    The blocks are weighed at once, in a pass over just the key. Any other key costs a sort and a write first.
+    The blocks are weighed at once, in a pass over just the key. Any other key, and one so sparse that its many blocks
+    are nearly empty, costs a sort and a write first.
     """
     placed = rows.withColumn("_position", F.col(key) if isinstance(key, str) else key)
-    if not isinstance(placed.schema["_position"].dataType, T.IntegralType):
+    block = F.shiftright("_position", _BLOCK_BITS)
+    is_integer = isinstance(placed.schema["_position"].dataType, T.IntegralType)
+    if not is_integer or (offsets := _offsets(placed, block, weight, _LEAST_BLOCK_ROWS)) is None:
         placed = _sorted(rows, key)
-    placed = placed.withColumn("_block", F.shiftright("_position", _BLOCK_BITS))
-    offsets = _offsets(placed.groupBy("_block").agg(F.sum(weight)).toDF("block", "weight"))
+        offsets = _offsets(placed, block, weight)
+    placed = placed.withColumn("_block", block)
     totalled = placed.withColumn("_so_far", F.sum(weight).over(_up_to("_position", "_block")))
     return totalled.join(offsets, "_block", "left").select(
         *rows.columns, (F.col("_offset") + F.col("_so_far") + base).alias(name)
@@ -87,16 +91,23 @@ def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
     return materialize(rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id()))
 
 
-def _offsets(blocks: DataFrame) -> DataFrame:
-    """For each block, the weight of the blocks before it. Too many blocks are totalled in blocks themselves."""
+def _offsets(rows: DataFrame, block: Column, weight: Column | str, least_rows: int = 0) -> DataFrame | None:
+    """For each block, the weight of the blocks before it.
+
+    Too many blocks are totalled in blocks themselves, unless they average under `least_rows`; that gives None.
+    """
+    blocks = rows.groupBy(block.alias("block")).agg(F.sum(weight).alias("weight"), F.count("*").alias("rows"))
     if not fits_broadcast(blocks):
         blocks = materialize(blocks)
-    weights = dict(blocks.take(_MOST_BROADCAST_BLOCKS + 1))
-    if len(weights) > _MOST_BROADCAST_BLOCKS:
-        totalled = running_total(blocks, "through", "weight", "block")
-        return totalled.select("block", F.col("through") - F.col("weight")).toDF(*_OFFSETS.names)
+    first = blocks.orderBy("block").take(_MOST_BROADCAST_BLOCKS + 1)
+    weights = {each.block: each.weight for each in first}
     if None in weights:
         raise ValueError("Rows cannot be numbered by a key that is null")
+    if len(first) > _MOST_BROADCAST_BLOCKS:
+        if sum(each.rows for each in first) < least_rows * len(first):
+            return None
+        totalled = running_total(blocks, "through", "weight", "block")
+        return totalled.select("block", F.col("through") - F.col("weight")).toDF(*_OFFSETS.names)
     ascending = sorted(weights)
     before = accumulate((weights[block] for block in ascending), initial=0)
     return F.broadcast(small_table(blocks.sparkSession, _OFFSETS, zip(ascending, before)))
