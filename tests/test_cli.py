@@ -6,7 +6,9 @@ import pytest
 
 from tests.support import assert_matches_sql, rows_of
 from venturelake import cli
+from venturelake.jobs.refresh import load_warehouse
 from venturelake.queries.dashboard import TOP_COUNTRIES_SQL
+from venturelake.sources.catalog import Sources
 from venturelake.sources.jdbc import embedded_database
 from venturelake.sources.store import TableStore
 
@@ -32,6 +34,9 @@ def test_from_the_sources_to_the_dashboard_and_the_models(run, small_sample, tmp
     new_startups = updated["changes"]["startups"]["added"]
     assert reloaded["loaded"]["dim_startup"] - loaded["loaded"]["dim_startup"] == new_startups > 0
 
+    assert not any(run(f"extend --sources {tmp_path}/copy {small_sample} --warehouse {warehouse}").values())
+    assert len(run(f"unused --store {warehouse}")) == len(loaded["loaded"]) + 1
+
     quotes = run(f"market --sources {small_sample} --cache {cache} --warehouse {warehouse}")
     assert quotes["deleted_rows"] == loaded["loaded"]["fact_market_data"]
 
@@ -64,15 +69,15 @@ def test_a_query_by_name(spark, run, small_sample, tmp_path):
     ("line", "table"),
     [
         ("stream-market --warehouse {store}", "fact_market_data"),
-        ("stream-revenue --warehouse {store}", "streamed_fact_revenue"),
-        ("stream-latest --store {store}", "latest_metrics"),
+        ("stream-revenue --warehouse {store}", "fact_revenue"),
+        ("stream-latest --store {store}", "latest_metrics_log"),
         ("stream-funding --sources {folder} --store {store}", "quarterly_funding"),
         ("stream-updates revenue_metrics --sources {folder} --copy {store}", "revenue_metrics_ledger"),
     ],
     ids=lambda value: value.split()[0],
 )
-def test_a_stream_catches_up_and_stops(spark, run, awkward, awkward_warehouse, tmp_path, line, table):
+def test_a_stream_catches_up_and_stops(spark, run, awkward, tmp_path, line, table):
     store = TableStore(spark, str(tmp_path))
-    store.replace("dim_startup", TableStore(spark, awkward_warehouse).read("dim_startup"))
+    load_warehouse(Sources(spark, awkward).require(["startups"]), store)
     run(line.format(folder=awkward, store=tmp_path), "--arrivals", awkward)
     assert store.read(table).count() > 0

@@ -8,6 +8,10 @@ from venturelake.runtime import map_concurrently, scratch_scope
 
 STATEMENTS = {
     warehouse.warehouse_full_refresh: warehouse.WAREHOUSE_SIZES_SQL,
+    warehouse.warehouse_load_report: warehouse.LOAD_REPORT_SQL,
+    updates.warehouse_incremental_refresh: updates.EXTENDED_WAREHOUSE_SQL,
+    analyses.cross_source_name_links: analyses.NAME_LINKS_SQL,
+    analyses.revenue_at_funding: analyses.REVENUE_AT_FUNDING_SQL,
     warehouse.warehouse_db_export: warehouse.WAREHOUSE_SIZES_SQL,
     warehouse.dim_startup_load: warehouse.DIM_STARTUP_SQL,
     warehouse.dim_investor_load: warehouse.DIM_INVESTOR_SQL,

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,12 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, deliver, rows_of, source
 from venturelake.jobs.market import MARKET_FACT
+from venturelake.jobs.refresh import load_warehouse
+from venturelake.jobs.sql import run_sql
 from venturelake.jobs.updates import writable_copy
+from venturelake.operators.constraints import enforce
+from venturelake.plans.stars import dated_revenue_facts
+from venturelake.plans.warehouse import WAREHOUSE_KEYS
 from venturelake.queries import streams as stream_sql
 from venturelake.queries.common import appended_rows
 from venturelake.queries.market import REFRESHED_MARKET_SQL
@@ -56,6 +62,17 @@ def run_in_parts(spark, tmp_path, monkeypatch):
     return run
 
 
+def spoil(store, table):
+    """Blank, on purpose, all but the footers of a table's files, so that reading any row fails. Returns the undoing."""
+    files = {Path(uri.removeprefix("file://")) for uri in store.read(table).inputFiles()}
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[-footer:].rjust(len(content), b"\0"))
+        file.with_name(f".{file.name}.crc").unlink()
+    return lambda: [file.write_bytes(content) for file, content in contents.items()]
+
+
 def test_market_facts(awkward, store, run_in_parts):
     run_in_parts("price_bars", lambda bars: market.stream_market_refresh(bars, store))
     assert_matches_sql(store.read(MARKET_FACT), awkward, REFRESHED_MARKET_SQL)
@@ -75,19 +92,69 @@ def test_tickers_and_bars_leave_with_the_window(spark, store, tmp_path):
     assert store.read(market.RECENT_BARS).count() == 1
 
 
-def test_revenue_facts(spark, awkward, awkward_warehouse, store, run_in_parts):
-    startups = TableStore(spark, awkward_warehouse).read("dim_startup")
-    run_in_parts("revenue_metrics", lambda reports: revenue.stream_fact_revenue(reports, startups, store))
+def test_a_late_bar_reads_no_raw_bars_but_those_of_the_opening_day(spark, store, tmp_path):
+    def change_after(*bars):
+        deliver(tmp_path, "price_bars", ({"ticker": "A", "ts": moment, "close": close} for moment, close in bars))
+        market.stream_market_refresh(read_stream(spark, str(tmp_path), "price_bars"), store).awaitTermination()
+        return store.read(MARKET_FACT).first().price_change_30d
+
+    assert change_after((datetime(2025, 5, 20), 100.0), (datetime(2025, 6, 10, 12), 150.0)) == 50
+    spoil(store, market.RECENT_BARS)
+    days = store.current().tables[market.DAILY_BARS].folders
+    assert change_after(*((datetime(2025, 5, 10, hour), 5.0 * hour) for hour in (9, 15, 20))) == 100
+    assert set(days) < set(store.current().tables[market.DAILY_BARS].folders)
+
 
-    facts = store.read(revenue.STREAMED_FACTS)
+def test_revenue_facts(spark, awkward, store, run_in_parts):
+    load_warehouse(Sources(spark, awkward).require(["startups"]), store)
+    run_in_parts("revenue_metrics", lambda reports: revenue.stream_fact_revenue(reports, store))
+
+    facts = dated_revenue_facts(store.current())
     assert_matches_sql(facts, awkward, stream_sql.STREAMED_REVENUE_FACTS_SQL)
-    dropped = store.current().notes(revenue.STREAMED_FACTS)["dropped_reports"]
+    enforce(store.current(), WAREHOUSE_KEYS)
+    dropped = store.current().progress[revenue.DROPPED_REPORTS]
     assert dropped == len(awkward_tables()["revenue_metrics"]) - facts.count() > 0
 
 
 def test_latest_metrics(awkward, store, run_in_parts):
-    run_in_parts("revenue_metrics", lambda reports: revenue.stream_latest_metrics(reports, store, buckets=16))
-    assert_matches_sql(store.read(revenue.LATEST_METRICS), awkward, stream_sql.LATEST_REPORTS_SQL)
+    run_in_parts("revenue_metrics", lambda reports: revenue.stream_latest_metrics(reports, store))
+    assert_matches_sql(revenue.latest_metrics(store.current()), awkward, stream_sql.LATEST_REPORTS_SQL)
+
+
+def test_small_batches_of_reports_are_only_appended_until_a_merge_is_due(spark, store, tmp_path):
+    def arrive(day, startups):
+        reports = ({"metric_id": each, "startup_id": each, "reporting_date": f"2025-01-{day}"} for each in startups)
+        deliver(tmp_path, "revenue_metrics", reports)
+        revenue.stream_latest_metrics(read_stream(spark, str(tmp_path), "revenue_metrics"), store).awaitTermination()
+
+    def days():
+        return rows_of(run_sql(store, "SELECT day(reporting_date), count(*) FROM latest_metrics GROUP BY ALL"))
+
+    arrive(20, range(100))
+    mend = spoil(store, revenue.LATEST_LOG)
+    arrive(10, [1])
+    arrive(30, [2])
+    mend()
+    assert days() == [(20, 99), (30, 1)] and store.read(revenue.LATEST_LOG).count() == 102
+    arrive(25, range(100))
+    assert days() == [(25, 99), (30, 1)] and store.read(revenue.LATEST_LOG).count() == 100
+
+
+def test_a_late_round_reads_only_the_log_near_its_id(spark, store, tmp_path):
+    deal = {"startup_id": 1, "investor_id": 1, "funding_date": "2024-01-01"}
+    startups = source(spark, "startups", {"startup_id": 1, "industry": "SaaS"})
+    investors = source(spark, "investors", {"investor_id": 1})
+
+    def total_after(ids, **more):
+        deliver(tmp_path, "funding_rounds", (deal | {"funding_id": each, **more} for each in ids))
+        rounds = read_stream(spark, str(tmp_path), "funding_rounds")
+        funding.stream_quarterly_funding(rounds, startups, investors, store).awaitTermination()
+        return store.read(funding.TOTALS).first().total_funding
+
+    assert total_after(range(100, 900), amount_raised=1.0) == 800
+    spoil(store, funding.COUNTED_ROUNDS)
+    assert total_after(range(100), amount_raised=1.0) == 900
+    assert total_after([5, 901], amount_raised=10.0, row_order=0) == 919
 
 
 def test_quarterly_funding(spark, awkward, store, run_in_parts):
@@ -160,7 +227,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, store, tmp_path):
         for number in (1, 2):
             deliver(tmp_path, "revenue_metrics", [report | {"metric_id": number}])
             query.processAllAvailable()
-            assert rows_of(store.read(revenue.LATEST_METRICS), "metric_id") == [(number,)]
+            assert rows_of(revenue.latest_metrics(store.current()), "metric_id") == [(number,)]
     finally:
         query.stop()
 

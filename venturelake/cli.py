@@ -17,6 +17,7 @@ from venturelake.functions.numbers import SEED
 from venturelake.jobs.dashboard import build_dashboard
 from venturelake.jobs.export import export_warehouse
 from venturelake.jobs.extract import extract_operational_tables
+from venturelake.jobs.increments import extend_warehouse
 from venturelake.jobs.market import MARKET_FACT, bootstrap_quote_cache, refresh_market
 from venturelake.jobs.refresh import LoadOptions, full_refresh
 from venturelake.jobs.sql import run_sql
@@ -93,6 +94,8 @@ def build_parser() -> ArgumentParser:
 
     refresh = command("refresh", _refresh, "sources", "warehouse")
     refresh.add_argument("--run-id", help="a name under which a stopped load can be continued")
+    command("extend", _extend, "sources", "warehouse")
+    command("unused", _unused, "store")
     command("update", _update, "sources", "copy").add_argument("--warehouse", help="a warehouse to reload afterwards")
 
     for quotes in (
@@ -104,6 +107,7 @@ def build_parser() -> ArgumentParser:
     command("dashboard", _dashboard, "warehouse", "output")
     train = command("train", _train, "warehouse", "output")
     train.add_argument("--seed", type=int, default=SEED)
+    train.add_argument("--partitions", type=int, help="the tasks of each pass over the rows; by default one per core")
     train.add_argument("--compact", action="store_true", help="start from the small sizes of the funding models")
     for model in ("--success-forest", "--funding-forest", "--funding-boosting"):
         train.add_argument(model, type=int, nargs=2, metavar=("TREES", "DEPTH"))
@@ -146,6 +150,16 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     _report(full_refresh(_sources(spark, options), options.warehouse, LoadOptions(run_id=options.run_id)))
 
 
+def _extend(spark: SparkSession, options: Namespace) -> None:
+    """Add to a warehouse the rows that it lacks, keeping its keys."""
+    _report(extend_warehouse(_sources(spark, options), options.warehouse))
+
+
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that the current tables do not use. They may be removed while no job or reader is running."""
+    _report(TableStore(spark, options.store).unused_folders())
+
+
 def _update(spark: SparkSession, options: Namespace) -> None:
     """Apply the feed source_updates to a writable copy of the sources."""
     sources = _sources(spark, options)
@@ -178,13 +192,14 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 
     base = COMPACT_FUNDING if options.compact else FundingSettings()
     forest, boosting = sized(base.forest, options.funding_forest), sized(base.boosting, options.funding_boosting)
+    shared = {"seed": options.seed, "partitions": options.partitions}
     results = train_models(
         spark,
         options.warehouse,
         options.output,
-        SuccessSettings(sized(SuccessSettings().forest, options.success_forest), seed=options.seed),
-        FundingSettings(forest, boosting, seed=options.seed),
-        SegmentSettings(seed=options.seed),
+        SuccessSettings(sized(SuccessSettings().forest, options.success_forest), **shared),
+        FundingSettings(forest, boosting, **shared),
+        SegmentSettings(**shared),
     )
     _report([row.asDict() for row in results["model_summary"].collect()])
 
@@ -221,7 +236,7 @@ def _stream_market(spark: SparkSession, options: Namespace) -> None:
 def _stream_revenue(spark: SparkSession, options: Namespace) -> None:
     """Turn arriving revenue reports into facts."""
     reports, store = read_stream(spark, options.arrivals, "revenue_metrics"), TableStore(spark, options.warehouse)
-    stream_fact_revenue(reports, store.read("dim_startup"), store, options.every).awaitTermination()
+    stream_fact_revenue(reports, store, options.every).awaitTermination()
 
 
 def _stream_latest(spark: SparkSession, options: Namespace) -> None:
@@ -238,7 +253,7 @@ def _stream_funding(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sources(spark: SparkSession, options: Namespace) -> Sources:
-    return Sources(spark, *options.sources, multiline_csv=not options.split_csv, check_parquet=True)
+    return Sources(spark, *options.sources, multiline_csv=not options.split_csv)
 
 
 def _pair(text: str) -> tuple[str, str]:

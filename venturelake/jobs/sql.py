@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 from venturelake.plans.stars import funding_star, revenue_star
 from venturelake.schemas import WAREHOUSE
 from venturelake.sources.store import TableStore
+from venturelake.streaming.revenue import LATEST_LOG, LATEST_METRICS, latest_metrics
 
 _STARS = {"funding_star": funding_star, "revenue_star": revenue_star}
 
@@ -22,16 +25,35 @@ def run_sql(store: TableStore, text: str, parameters: Mapping[str, Any] | Sequen
     """Answer a query over the store's current tables, with values for its `:name` or `?` markers.
 
     Spark binds the values after parsing, so nothing inside one can change the query. A warehouse also offers
-    the views `funding_star` and `revenue_star`, whose joins are prepared for hot keys.
+    the views `funding_star` and `revenue_star`, whose joins are prepared for hot keys, and the store of the
+    stream of latest reports offers `latest_metrics`. No view stays in the session.
     """
     release = store.current()
     views = {name: release[name] for name, table in release.tables.items() if table.format != "files"}
     if views.keys() >= WAREHOUSE.keys():
         # Preparing a star may sample its facts, so only those that the text mentions are built.
         views |= {name: star(views) for name, star in _STARS.items() if name in text.lower()}
+    if LATEST_LOG in views:
+        views[LATEST_METRICS] = latest_metrics(release)
 
     values = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
-    with _RESOLVING:
+    with _RESOLVING, ExitStack() as scope:
         for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
+            scope.enter_context(_temporary_view(name, rows))
         return store.spark.sql(text, args=values)
+
+
+@contextmanager
+def _temporary_view(name: str, rows: DataFrame) -> Iterator[None]:
+    """Name rows for the length of a block. A view of the caller's that had the name gets it back."""
+    spark, aside = rows.sparkSession, f"shadowed_{uuid.uuid4().hex}"
+    is_taken = spark._jsparkSession.sessionState().catalog().getRawTempView(name).isDefined()
+    if is_taken:
+        spark.sql(f"ALTER VIEW `{name}` RENAME TO {aside}")
+    try:
+        rows.createTempView(name)
+        yield
+    finally:
+        spark.catalog.dropTempView(name)
+        if is_taken:
+            spark.sql(f"ALTER VIEW {aside} RENAME TO `{name}`")

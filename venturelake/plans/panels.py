@@ -74,6 +74,17 @@ def funding_by_industry(deals: DataFrame) -> DataFrame:
     return funding_by(deals, "industry").withColumn("total_funding", round_even(F.col("total_funding")))
 
 
+def industry_participation(deals: DataFrame) -> DataFrame:
+    """Deals, money raised, and distinct startups and investor ids per industry."""
+    industries = deals.groupBy("industry").agg(
+        F.count("*").alias("deal_count"),
+        sum_money("amount_raised").alias("total_funding"),
+        F.count_distinct("startup_id").alias("unique_startups"),
+        F.count_distinct("investor_id").alias("unique_investors"),
+    )
+    return industries.dropna(subset="industry")
+
+
 def top_industries(deals: DataFrame, k: int = 5) -> DataFrame:
     """The k industries that raised the most."""
     return top_ranked(funding_by_industry(deals), k, F.desc("total_funding"), "industry")

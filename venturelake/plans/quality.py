@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venturelake.functions.dates import parse_date
-from venturelake.functions.numbers import is_positive
+from venturelake.functions.numbers import is_positive, sum_money
 from venturelake.functions.text import strip_text
 from venturelake.operators.cleansing import union_rows
 from venturelake.operators.constraints import Key
 from venturelake.operators.joins import lookup
+from venturelake.plans.warehouse import WAREHOUSE_KEYS
 from venturelake.schemas import ROW_ORDER, STRING, id_column
 
 SOURCE_KEYS = (
@@ -95,3 +96,34 @@ def rejected_rows(rounds: DataFrame, reports: DataFrame, startups: DataFrame) ->
     return rejects("funding_rounds", marked, ROW_ORDER, round_reason).union(
         rejects("revenue_metrics", lookup(reports, known, "startup_id"), "metric_id", unresolved("reporting_date"))
     )
+
+
+def with_dangling(warehouse: Mapping[str, DataFrame], fact: str) -> DataFrame:
+    """A fact table with `dangles`: whether one of a row's non-null keys is missing from its dimension."""
+    rows = facts = warehouse[fact]
+    dangles = F.lit(False)
+    for key in WAREHOUSE_KEYS:
+        if fact in key.referenced_by:
+            present = warehouse[key.table].select(key.column, F.lit(True).alias(key.table))
+            rows = lookup(rows, present, key.column, source=facts)
+            dangles |= F.isnotnull(key.column) & F.isnull(key.table)
+    return rows.select(*facts.columns, dangles.alias("dangles"))
+
+
+def warehouse_audit(warehouse: Mapping[str, DataFrame]) -> DataFrame:
+    """One row with a warehouse's sizes, its headline figures, and the number of facts whose keys dangle."""
+    amount = F.when(F.isnotnull("investor_key"), F.col("amount_raised"))
+    parts = {
+        "startup_rows": warehouse["dim_startup"].select(),
+        "investor_rows": warehouse["dim_investor"].select(),
+        "date_rows": warehouse["dim_date"].select(),
+        "funding_rows": with_dangling(warehouse, "fact_funding").select("dangles", amount.alias("deal_amount")),
+        "revenue_rows": with_dangling(warehouse, "fact_revenue").select("dangles", "monthly_revenue"),
+    }
+    return union_rows(rows.withColumn("part", F.lit(name)) for name, rows in parts.items()).agg(
+        *(F.count_if(F.col("part") == name).alias(name) for name in parts),
+        F.count("deal_amount").alias("total_deals"),
+        sum_money("deal_amount").alias("total_funding"),
+        F.avg("monthly_revenue").alias("avg_monthly_revenue"),
+        F.count_if("dangles").alias("dangling_keys"),
+    )

@@ -11,9 +11,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venturelake.functions.numbers import SEED
 from venturelake.operators.joins import lookup
 from venturelake.plans.cleaned import clean_investors, clean_startups, dated_reports, dated_rounds
-from venturelake.schemas import REVENUE_MEASURES, key_column
+from venturelake.plans.warehouse import dim_investor, draw_investors
+from venturelake.runtime import materialize
+from venturelake.schemas import APPENDED_REVENUE_FACTS, REVENUE_MEASURES, key_column
 
 _ROUND = ("funding_id", "round_type", "amount_raised", "valuation", "valuation_multiple", "number_of_investors")
 _REPORT = ("metric_id", *REVENUE_MEASURES, "ltv_cac_ratio", "runway_months")
@@ -45,11 +48,21 @@ def revenue_star(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     return _star(warehouse, "fact_revenue", dim_date=_DAY, dim_startup=_REPORTER).select(*REPORT_COLUMNS)
 
 
-def deals_from_sources(rounds: DataFrame, startups: DataFrame, investors: DataFrame) -> DataFrame:
-    """The rows of `funding_star`, from raw source tables."""
-    companies, leads = clean_startups(startups).select(*_STARTUP), clean_investors(investors).select(*_INVESTOR)
+def dated_revenue_facts(warehouse: Mapping[str, DataFrame]) -> DataFrame:
+    """Each revenue fact with its day in place of the day's key."""
+    return _star(warehouse, "fact_revenue", dim_date=("date",)).select(*APPENDED_REVENUE_FACTS.names)
+
+
+def deals_from_sources(rounds: DataFrame, startups: DataFrame, investors: DataFrame, seed: int = SEED) -> DataFrame:
+    """The rows of `funding_star`, from raw source tables. Rounds without `investor_id` get the load's draws."""
+    companies = clean_startups(startups).select(*_STARTUP)
     star = lookup(dated_rounds(rounds), companies, "startup_id", "inner", source=rounds)
-    star = lookup(star, leads, "investor_id", "inner", source=rounds)
+    if "investor_id" in rounds.columns:
+        star = lookup(star, clean_investors(investors).select(*_INVESTOR), "investor_id", "inner", source=rounds)
+    else:
+        leads = materialize(dim_investor(investors).select("investor_key", *_INVESTOR))
+        draws = draw_investors(rounds.select("funding_id"), leads, seed)
+        star = lookup(draw_investors(star, leads, seed), leads, "investor_key", "inner", source=draws)
     return _with_day(star).select(*DEAL_COLUMNS)
 
 

@@ -16,10 +16,11 @@ from venturelake.plans.cleaned import (
     clean_accelerators,
     clean_investors,
     clean_quotes,
+    clean_rounds,
     clean_startups,
     dated_reports,
-    dated_rounds,
 )
+from venturelake.runtime import materialize
 from venturelake.schemas import ROW_ORDER, WAREHOUSE, key_column
 
 WAREHOUSE_KEYS = (
@@ -57,15 +58,13 @@ def dim_accelerator(accelerators: DataFrame) -> DataFrame:
 def fact_funding(
     rounds: DataFrame, startups: DataFrame, investors: DataFrame, calendar: Calendar, seed: int = SEED
 ) -> DataFrame:
-    """The resolved rounds, keyed 1..n by id. `startups` and `investors` are the dimensions."""
-    facts = resolve_rounds(rounds, startups, investors, seed).withColumn("date_key", calendar.key("date"))
-    return _keyed("fact_funding", facts, "funding_id")
+    """Stored `clean_rounds`, resolved and keyed 1..n by id. `startups` and `investors` are the dimensions."""
+    return _keyed("fact_funding", calendar.keyed(resolve_clean_rounds(rounds, startups, investors, seed)), "funding_id")
 
 
 def fact_revenue(reports: DataFrame, startups: DataFrame, calendar: Calendar) -> DataFrame:
     """The resolved reports, keyed 1..n by id. `startups` is the dimension."""
-    facts = resolve_reports(reports, startups).withColumn("date_key", calendar.key("date"))
-    return _keyed("fact_revenue", facts, "metric_id")
+    return _keyed("fact_revenue", calendar.keyed(resolve_reports(reports, startups)), "metric_id")
 
 
 def fact_market_data(quotes: DataFrame, order: str = ROW_ORDER) -> DataFrame:
@@ -74,11 +73,16 @@ def fact_market_data(quotes: DataFrame, order: str = ROW_ORDER) -> DataFrame:
 
 
 def resolve_rounds(rounds: DataFrame, startups: DataFrame, investors: DataFrame, seed: int = SEED) -> DataFrame:
-    """The dated clean rounds of known startups, with the keys from both dimensions.
+    """`resolve_clean_rounds`, from the raw source."""
+    return resolve_clean_rounds(materialize(clean_rounds(rounds)), startups, investors, seed)
+
+
+def resolve_clean_rounds(rounds: DataFrame, startups: DataFrame, investors: DataFrame, seed: int = SEED) -> DataFrame:
+    """Of stored `clean_rounds`, the dated ones of known startups, with the keys from both dimensions.
 
     An unknown investor leaves a null key. If the source has no `investor_id` at all, investors are drawn.
     """
-    known = tag_source(_with_startup_key(dated_rounds(rounds), startups, rounds), "funding_rounds")
+    known = tag_source(_with_startup_key(rounds.dropna(subset="date"), startups, rounds), "funding_rounds")
     if "investor_id" not in rounds.columns:
         return draw_investors(known, investors, seed)
     return lookup(known, investors.select("investor_id", "investor_key"), "investor_id", source=rounds)

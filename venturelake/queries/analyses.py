@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venturelake.plans import analyses
+from venturelake.plans import analyses, links
 from venturelake.queries.common import read_deals
-from venturelake.queries.sql_parts import REPORT_MEASURES, WITH_CLEAN, day, finite, first_rows, money
+from venturelake.queries.sql_parts import REPORT_MEASURES, WITH_CLEAN, day, finite, first_rows, money, stripped
 from venturelake.schemas import INDICATOR_MEASURES
 from venturelake.sources.catalog import Sources
 
@@ -185,3 +185,36 @@ SELECT indicator_name, count(value) AS month_count, {finite("corr(value, amount)
     {finite("corr(value, deals)")} AS deal_correlation
 FROM (SELECT unnest({list(INDICATOR_MEASURES)}) AS indicator_name) LEFT JOIN paired USING (indicator_name)
 GROUP BY indicator_name"""
+
+
+def cross_source_name_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Which investor each round's typed lead is, and which startup each portfolio holding is, going by name."""
+    return links.name_links(Sources(spark, folder).require(links.LINKED_SOURCES))
+
+
+NAME_LINKS_SQL = WITH_CLEAN + "\nUNION ALL".join(
+    f"""
+    SELECT '{table}' AS source_table, source_id,
+        CASE WHEN typed IS NULL THEN 'no_name' ELSE ['unmatched', 'matched', 'ambiguous'][least(count(id), 2) + 1] END
+            AS status,
+        count(id) AS candidate_count, CASE WHEN count(id) = 1 THEN min(id) END AS matched_id
+    FROM (SELECT #1 AS source_id, nullif(lower({stripped(typed)}), '') AS typed FROM {rows})
+    LEFT JOIN (SELECT #1 AS id, lower({name}) AS typed FROM {known}) USING (typed)
+    GROUP BY source_id, typed"""
+    for table, rows, typed, known, name in (
+        ("funding_rounds", "first_round", "lead_investor", "investor", "name"),
+        ("portfolio_companies", "portfolio_companies", "company_name", "startup", "company"),
+    )
+)
+
+
+def revenue_at_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """Each deal's valuation against the revenue that its startup had last reported by the funding day."""
+    return links.revenue_at_funding(read_deals(spark, folder), Sources(spark, folder)["revenue_metrics"])
+
+
+REVENUE_AT_FUNDING_SQL = f"""{WITH_CLEAN}
+SELECT funding_id, deal.startup_id, deal.date, valuation, metric_id, earlier.date AS reporting_date, monthly_revenue,
+    CASE WHEN monthly_revenue > 0 THEN {finite("valuation / (12 * monthly_revenue)")} END AS revenue_multiple
+FROM deal LEFT JOIN dated_report earlier ON earlier.startup_id = deal.startup_id AND earlier.date <= deal.date
+QUALIFY row_number() OVER (PARTITION BY funding_id ORDER BY earlier.date DESC, metric_id DESC) = 1"""

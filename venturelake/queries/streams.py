@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venturelake.jobs.market import MARKET_FACT
 from venturelake.jobs.updates import writable_copy
-from venturelake.plans.warehouse import dim_startup
-from venturelake.queries.common import appended_rows, scratch_store
+from venturelake.plans.stars import dated_revenue_facts
+from venturelake.queries.common import appended_rows, scratch_store, scratch_warehouse
 from venturelake.queries.sql_parts import REPORT_MEASURES, WITH_CLEAN, money
-from venturelake.runtime import materialize, scratch_folder
+from venturelake.runtime import scratch_folder
 from venturelake.schemas import SOURCES
 from venturelake.sources.catalog import Sources
 from venturelake.streaming import funding, market, revenue, updates
@@ -40,11 +40,10 @@ def stream_market_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_fact_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the revenue reports into facts; returns all stored facts."""
-    store = scratch_store(spark, "revenue")
-    startups = materialize(dim_startup(Sources(spark, folder)["startups"]).select("startup_id", "startup_key"))
-    revenue.stream_fact_revenue(read_stream(spark, folder, "revenue_metrics"), startups, store).awaitTermination()
-    return store.read(revenue.STREAMED_FACTS)
+    """Stream the revenue reports into a warehouse that has none yet; returns its revenue facts with their days."""
+    warehouse = scratch_warehouse(spark, folder, "startups")
+    revenue.stream_fact_revenue(read_stream(spark, folder, "revenue_metrics"), warehouse).awaitTermination()
+    return dated_revenue_facts(warehouse.current())
 
 
 STREAMED_REVENUE_FACTS_SQL = f"""{WITH_CLEAN}
@@ -57,7 +56,7 @@ def stream_latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the revenue reports into a table of each startup's latest one; returns that table."""
     store = scratch_store(spark, "revenue")
     revenue.stream_latest_metrics(read_stream(spark, folder, "revenue_metrics"), store).awaitTermination()
-    return store.read(revenue.LATEST_METRICS)
+    return revenue.latest_metrics(store.current())
 
 
 LATEST_REPORTS_SQL = f"""{WITH_CLEAN}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venturelake.jobs.increments import extend_warehouse
 from venturelake.jobs.refresh import full_refresh
 from venturelake.jobs.updates import (
     apply_next_reports,
@@ -13,8 +14,9 @@ from venturelake.jobs.updates import (
     update_sources,
     writable_copy,
 )
-from venturelake.operators.cleansing import null_non_finite
+from venturelake.operators.cleansing import null_non_finite, union_rows
 from venturelake.plans.panels import funding_by
+from venturelake.plans.quality import warehouse_audit
 from venturelake.plans.stars import funding_star
 from venturelake.plans.updates import was_issued
 from venturelake.queries.common import LOAD_OPTIONS, appended_rows, scratch_store
@@ -28,7 +30,7 @@ from venturelake.queries.sql_parts import (
     offers,
     rounded,
 )
-from venturelake.runtime import scratch_folder, small_table
+from venturelake.runtime import concurrently, scratch_folder, small_table
 from venturelake.schemas import INDICATOR_MEASURES, id_column
 from venturelake.sources.catalog import Sources
 from venturelake.sources.store import Release
@@ -268,3 +270,61 @@ FROM (
     SELECT industry, amount_raised AS before FROM deal
     UNION ALL BY NAME SELECT industry, amount_raised AS after FROM deal_after)
 WHERE industry IS NOT NULL GROUP BY industry"""
+
+
+def warehouse_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse, apply the feed and add what is new, twice; returns the warehouse's figures at each point."""
+    sources, warehouse = Sources(spark, folder), scratch_store(spark, "warehouse")
+    copy = scratch_folder(spark, "sources")
+    concurrently(
+        lambda: full_refresh(sources, warehouse.root, LOAD_OPTIONS),
+        lambda: update_sources(sources, sources["source_updates"], copy),
+    )
+    seen = {"before": warehouse.current()}
+    for phase in ("after", "repeated"):
+        extend_warehouse(sources.overlaid_by(copy), warehouse.root, LOAD_OPTIONS)
+        seen[phase] = warehouse.current()
+    return union_rows(warehouse_audit(seen[phase]).select(F.lit(phase).alias("phase"), "*") for phase in seen)
+
+
+EXTENDED_WAREHOUSE_SQL = f"""{WITH_CLEAN},
+startup_after AS (SELECT startup_id FROM startup UNION SELECT startup_id FROM ({NEW_STARTUPS_SQL})),
+investor_after AS (SELECT investor_id FROM investor UNION SELECT investor_id FROM ({NEW_INVESTORS_SQL})),
+round_after AS (
+    SELECT funding_id, startup_id, investor_id, amount_raised, {day("funding_date")} AS date
+    FROM (FROM first_round UNION ALL BY NAME FROM ({NEW_ROUNDS_SQL}))
+    WHERE {finite("amount_raised")} > 0 AND date IS NOT NULL
+), report_after AS (
+    SELECT startup_id, monthly_revenue, date FROM dated_report
+    UNION ALL SELECT startup_id, monthly_revenue, {day("reporting_date")} AS date FROM ({CAUGHT_UP_REPORTS_SQL})
+    WHERE date IS NOT NULL
+), deal_after AS (
+    SELECT amount_raised FROM deal UNION ALL
+    SELECT amount_raised FROM round_after JOIN startup_after USING (startup_id) JOIN investor_after USING (investor_id)
+    ANTI JOIN (FROM clean_round SEMI JOIN startup USING (startup_id)) USING (funding_id)
+), span AS (
+    SELECT true AS is_old, earliest, latest FROM event_span UNION ALL
+    SELECT false, min(date), max(date) FROM (
+        SELECT date FROM round_after UNION ALL SELECT date FROM report_after
+        UNION ALL SELECT {day("date")} FROM ({MERGED_INDICATORS_SQL}))
+), days AS (
+    SELECT is_old, unnest(generate_series(
+        coalesce(earliest, DATE '{LOAD_OPTIONS.today}') - 365, coalesce(latest, DATE '{LOAD_OPTIONS.today}') + 365,
+        INTERVAL 1 DAY)) AS date
+    FROM span
+), fact_after AS (FROM report_after JOIN startup_after USING (startup_id))
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{phase}' AS phase, (SELECT count(*) FROM startup{when}) AS startup_rows,
+        (SELECT count(*) FROM investor{when}) AS investor_rows,
+        (SELECT count(DISTINCT date) FROM days WHERE is_old OR {bool(when)}) AS date_rows,
+        (SELECT count(date) FROM {rounds} JOIN startup{when} USING (startup_id)) AS funding_rows,
+        (SELECT count(*) FROM {reports}) AS revenue_rows, count(*) AS total_deals,
+        {money("amount_raised")} AS total_funding, (SELECT avg(monthly_revenue) FROM {reports}) AS avg_monthly_revenue,
+        0::BIGINT AS dangling_keys
+    FROM deal{when}"""
+    for phase, when, rounds, reports in (
+        ("before", "", "clean_round", "report"),
+        ("after", "_after", "round_after", "fact_after"),
+        ("repeated", "_after", "round_after", "fact_after"),
+    )
+)

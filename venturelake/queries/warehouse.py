@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venturelake.jobs.export import export_warehouse
-from venturelake.jobs.refresh import full_refresh
+from venturelake.jobs.refresh import FACT_SOURCES, LOAD_REPORT, full_refresh
 from venturelake.jobs.sql import run_sql
 from venturelake.operators.cleansing import tag_source, union_rows
 from venturelake.operators.constraints import Key, enforce
@@ -24,7 +24,7 @@ from venturelake.queries.common import (
 )
 from venturelake.queries.sql_parts import COMPETITOR_DOUBLES, REPORT_MEASURES, WITH_CLEAN, all_finite, day, first_rows
 from venturelake.runtime import concurrently, map_concurrently, materialize, small_table
-from venturelake.schemas import INDICATOR_MEASURES, key_column
+from venturelake.schemas import INDICATOR_MEASURES, SOURCES, WAREHOUSE, key_column
 from venturelake.sources.catalog import Sources
 from venturelake.sources.jdbc import Database, embedded_database
 
@@ -37,8 +37,8 @@ def _publish_facts(name: str, facts: DataFrame, source: DataFrame) -> DataFrame:
     return stored
 
 
-def _calendar(sources: Sources) -> calendar.Calendar:
-    return calendar.Calendar.around(sources.require(calendar.DATED_SOURCES), LOAD_OPTIONS.today)
+def _calendar(sources: Sources, rounds: DataFrame | None = None) -> calendar.Calendar:
+    return calendar.Calendar.around(sources.require(calendar.DATED_SOURCES), LOAD_OPTIONS.today, rounds=rounds)
 
 
 def _startup_keys(sources: Sources) -> DataFrame:
@@ -116,10 +116,13 @@ def fact_funding_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the funding facts: clean rounds with a readable day and a known startup, under dimension keys."""
     sources = Sources(spark, folder)
     rounds = sources["funding_rounds"]
-    startups, investors, days = concurrently(
-        lambda: _startup_keys(sources), lambda: _investor_keys(sources), lambda: _calendar(sources)
+    startups, investors, clean = concurrently(
+        lambda: _startup_keys(sources),
+        lambda: _investor_keys(sources),
+        lambda: materialize(cleaned.clean_rounds(rounds)),
     )
-    return _publish_facts("fact_funding", warehouse.fact_funding(rounds, startups, investors, days), rounds)
+    facts = warehouse.fact_funding(clean, startups, investors, _calendar(sources, clean))
+    return _publish_facts("fact_funding", facts, rounds)
 
 
 FACT_FUNDING_SQL = f"""{WITH_CLEAN}
@@ -172,6 +175,7 @@ def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
             F.coalesce(F.max(key_column(name)), F.lit(0)).alias("max_key"),
         )
         for name, rows in store.current().items()
+        if name in WAREHOUSE
     )
 
 
@@ -210,6 +214,36 @@ WAREHOUSE_SIZES_SQL = "\nUNION ALL\n".join(
 )
 
 
+def warehouse_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report that a full refresh stores: rows extracted, cleaned, loaded and dropped, by table."""
+    store = scratch_store(spark, "warehouse")
+    full_refresh(Sources(spark, folder), store.root, LOAD_OPTIONS)
+    return store.read(LOAD_REPORT)
+
+
+_CLEANED_ROWS_SQL = {
+    "startups": "SELECT DISTINCT startup_id FROM startups",
+    "investors": "SELECT DISTINCT investor_id FROM investors",
+    "accelerators": "SELECT DISTINCT accelerator_id FROM accelerators",
+    "economic_indicators": "FROM economic_indicators",
+    "live_market_data": "FROM live_market_data",
+    "funding_rounds": f"{WITH_CLEAN} FROM clean_round",
+}
+
+LOAD_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{stage}' AS stage, '{name}' AS table_name, {count} AS row_count FROM ({rows})"
+    for stage, name, count, rows in (
+        *(("extracted", name, "count(*)", f"FROM {name}") for name in SOURCES),
+        *(("cleaned", name, "count(*)", rows) for name, rows in _CLEANED_ROWS_SQL.items()),
+        *(("loaded", name, "count(*)", rows) for name, rows in WAREHOUSE_TABLES_SQL.items()),
+        *(
+            ("dropped", name, f"(SELECT count(*) FROM {name}) - count(*)", WAREHOUSE_TABLES_SQL[fact])
+            for fact, name in FACT_SOURCES.items()
+        ),
+    )
+)
+
+
 def economic_indicators_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Every economic indicator row with its parsed date and its place in time."""
     return cleaned.clean_indicators(Sources(spark, folder)["economic_indicators"])

@@ -304,7 +304,7 @@ WAREHOUSE = {
     ),
 }
 
-# Facts that are appended to carry their day, since a date key would shift whenever the calendar grows backward.
+# Facts with their day in place of its key, for use without a calendar.
 APPENDED_FUNDING_FACTS = columns(
     funding_key=BIGINT,
     funding_id=BIGINT,

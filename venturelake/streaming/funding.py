@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from venturelake.functions.dates import period_label
 from venturelake.functions.numbers import beyond_cents, dollars, is_positive, whole_cents
 from venturelake.operators.cleansing import conform, first_per_key, union_rows
-from venturelake.operators.joins import lookup
+from venturelake.operators.joins import lookup, near_ids
 from venturelake.plans.cleaned import clean_startups, first_rounds
 from venturelake.runtime import concurrently, materialize
 from venturelake.schemas import BIGINT, DOUBLE, ROW_ORDER, STRING, columns
@@ -41,7 +41,7 @@ def stream_quarterly_funding(
 
     A round counts as its row with the lowest `row_order` so far. The stream logs what each such row added
     to the totals. When a lower row arrives, the logged share is taken out and the new one put in, so a
-    batch writes only its own rounds and never adds up the history again.
+    batch writes only its own rounds, and reads only the parts of the log near their ids.
     """
     industries = materialize(clean_startups(startups).select("startup_id", "industry"))
     leads = materialize(investors.select("investor_id", F.lit(True).alias("has_lead")).distinct())
@@ -52,7 +52,7 @@ def stream_quarterly_funding(
         changes = [_signed(winners, 1), _signed(winners.select("displaced.*"), -1)]
         concurrently(
             lambda: draft.replace(TOTALS, _add_up([draft[TOTALS], *changes])),
-            lambda: draft.append(COUNTED_ROUNDS, winners.drop("displaced")),
+            lambda: draft.append(COUNTED_ROUNDS, winners.drop("displaced").orderBy("funding_id")),
         )
 
     with store.draft() as draft:
@@ -73,9 +73,8 @@ def _shares(batch: DataFrame, industries: DataFrame, leads: DataFrame) -> DataFr
 
 def _displacing(shares: DataFrame, counted: DataFrame) -> DataFrame:
     """The shares of rounds that are new or beat the logged row, which they carry as `displaced`."""
-    # Ids mostly rise over time, so this bound lets the scan skip the older part of the log.
-    recent = counted.where(F.col("funding_id") >= shares.agg(F.min("funding_id")).first()[0])
-    rivals = first_per_key(recent.join(shares, "funding_id", "left_semi"), ["funding_id"])
+    nearby = near_ids(counted, shares, "funding_id")
+    rivals = first_per_key(nearby.join(shares, "funding_id", "left_semi"), ["funding_id"])
     contested = shares.join(rivals.select("funding_id", F.struct("*").alias("displaced")), "funding_id", "left")
     return contested.where(F.isnull("displaced") | (F.col(ROW_ORDER) < F.col("displaced")[ROW_ORDER]))
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from venturelake.functions.dates import timestamp_literal
 from venturelake.jobs.market import MARKET_FACT, replace_market_facts
 from venturelake.plans.market import newest_bar_time, price_snapshot
 from venturelake.runtime import materialize
@@ -17,6 +16,7 @@ from venturelake.sources.store import Draft, TableStore
 from venturelake.streaming.ingest import write_stream
 
 RECENT_BARS = "recent_price_bars"
+DAILY_BARS = "daily_price_bars"
 
 # No window is longer than this. Keeping only the present window would not do: because the day is clamped,
 # the window for 31 March 01:00 starts earlier than the one for 30 March 23:00.
@@ -26,8 +26,9 @@ _RETENTION = timedelta(days=31)
 def stream_market_refresh(bars: DataFrame, warehouse: TableStore, every: str | None = None) -> StreamingQuery:
     """After each batch, make the market facts the snapshot at the newest bar seen so far.
 
-    Bars may arrive late, repeatedly and in any order. Those that have left the window are cleared out
-    once a month, so the cost of a batch does not grow with the age of the stream.
+    Bars may arrive late, repeatedly and in any order. Of each whole day in the window, a ticker's first and last bar
+    are enough, and a batch rewrites these only for its own days. All bars are read only for the day in which the
+    window starts. Those that have left the window are cleared out once a month.
     """
     with warehouse.draft() as draft:
         draft.create(MARKET_FACT, WAREHOUSE[MARKET_FACT])
@@ -42,11 +43,31 @@ def _apply_bars(draft: Draft, batch: DataFrame) -> None:
     as_of = max(newest, noted.get("as_of", newest))
     trimmed_at = noted.get("trimmed_at", as_of)
 
-    is_recent = F.col("ts") > timestamp_literal(as_of - _RETENTION)
-    draft.append(RECENT_BARS, batch.where(is_recent))
+    kept_days = range(_day_number(as_of - _RETENTION), _day_number(as_of) + 1)
+    day = F.col("day")
+    dated = batch.withColumn("day", F.unix_date(F.col("ts").cast("date")))
+    added = draft.append(RECENT_BARS, dated.where(day >= kept_days.start).sortWithinPartitions("day"))
+    draft.create(DAILY_BARS, added.schema)
+    if touched := added.agg(F.collect_set("day")).first()[0]:
+        draft.replace_partitions(DAILY_BARS, _outermost(draft.partitions(DAILY_BARS, touched).union(added)), day)
+
     if as_of - trimmed_at > _RETENTION:
-        draft.replace(RECENT_BARS, draft[RECENT_BARS].where(is_recent))
-        trimmed_at = as_of
+        daily, trimmed_at = draft.partitions(DAILY_BARS, kept_days), as_of
+        draft.truncate(DAILY_BARS, added.schema)
+        draft.replace_partitions(DAILY_BARS, daily, day)
+        draft.replace(RECENT_BARS, draft[RECENT_BARS].where(day >= kept_days.start).sortWithinPartitions("day"))
     draft.note(RECENT_BARS, as_of=as_of.isoformat(), trimmed_at=trimmed_at.isoformat())
 
-    replace_market_facts(draft, materialize(price_snapshot(draft[RECENT_BARS], as_of)))
+    opening_day = draft[RECENT_BARS].where(day == F.unix_date(F.add_months(F.lit(as_of.date()), -1)))
+    bars = draft.partitions(DAILY_BARS, kept_days).union(opening_day)
+    replace_market_facts(draft, materialize(price_snapshot(bars, as_of)))
+
+
+def _outermost(bars: DataFrame) -> DataFrame:
+    """Each ticker's first and last bar of each day."""
+    ends = F.array(F.min_by(F.struct("*"), "ts"), F.max_by(F.struct("*"), "ts"))
+    return bars.groupBy("ticker", "day").agg(F.array_distinct(ends).alias("ends")).select(F.inline("ends"))
+
+
+def _day_number(moment: datetime) -> int:
+    return (moment - datetime(1970, 1, 1)).days

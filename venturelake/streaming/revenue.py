@@ -3,68 +3,79 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from venturelake.operators.cleansing import conform
+from venturelake.jobs.increments import append_days, append_keyed
+from venturelake.operators.constraints import Key, enforce
+from venturelake.operators.joins import missing_rows, near_ids
+from venturelake.plans.calendar import Calendar
 from venturelake.plans.cleaned import latest_reports, report_history
 from venturelake.plans.warehouse import resolve_reports
 from venturelake.runtime import concurrently, materialize
-from venturelake.schemas import APPENDED_REVENUE_FACTS
-from venturelake.sources.store import Draft, TableStore
+from venturelake.sources.store import Draft, Release, TableStore
 from venturelake.streaming.ingest import write_stream
 
 log = logging.getLogger(__name__)
 
-STREAMED_FACTS = "streamed_fact_revenue"
+REVENUE_FACT = "fact_revenue"
+DROPPED_REPORTS = "dropped_reports"
 LATEST_METRICS = "latest_metrics"
+LATEST_LOG = "latest_metrics_log"
 
 
-def stream_fact_revenue(
-    reports: DataFrame, startups: DataFrame, store: TableStore, every: str | None = None
-) -> StreamingQuery:
-    """Append a fact for each arriving report that has a readable day and a startup in the dimension.
+def stream_fact_revenue(reports: DataFrame, warehouse: TableStore, every: str | None = None) -> StreamingQuery:
+    """Add to a published warehouse a fact for each arriving report that has a readable day and a known startup.
 
-    The table's note `dropped_reports` counts the others. The keys stay valid across full loads as long as new
-    startups get the highest ids, as they do from the update feed.
+    Each batch takes its keys from the dimensions as they then are, and extends the calendar if it has to. A report
+    that the warehouse already holds is passed over, and an id that occurs twice in one batch stops the stream. The
+    store's `progress` counts the unusable reports as `dropped_reports`.
     """
-
-    def append_facts(draft: Draft, batch: DataFrame) -> None:
-        dropped_before = draft.notes(STREAMED_FACTS).get("dropped_reports", 0)
-        facts = conform(resolve_reports(batch, startups), APPENDED_REVENUE_FACTS)
-        arrived, added = concurrently(batch.count, lambda: draft.append(STREAMED_FACTS, facts).count())
-        dropped = arrived - added
-        draft.note(STREAMED_FACTS, dropped_reports=dropped_before + dropped)
-        log.info("%d revenue facts added, %d reports dropped", added, dropped)
-
+    if REVENUE_FACT not in warehouse.current():
+        raise FileNotFoundError(f"No warehouse is published at {warehouse.root}; run a full refresh first")
+    return write_stream(reports, warehouse, REVENUE_FACT, _append_facts, every)
+
+
+def _append_facts(draft: Draft, batch: DataFrame) -> None:
+    facts = materialize(resolve_reports(batch, draft["dim_startup"]))
+    arrived, usable = concurrently(batch.count, facts.count)
+    draft.progress[DROPPED_REPORTS] = draft.progress.get(DROPPED_REPORTS, 0) + arrived - usable
+    log.info("%d reports arrived, %d of them dropped", arrived, arrived - usable)
+    if not usable:
+        return
+    calendar, absent, _ = concurrently(
+        lambda: Calendar.around({"revenue_metrics": facts}).keyed_like(draft["dim_date"]),
+        lambda: missing_rows(facts, near_ids(draft[REVENUE_FACT], facts, "metric_id"), "metric_id"),
+        lambda: enforce({REVENUE_FACT: facts}, [Key(REVENUE_FACT, "metric_id")]),
+    )
+    concurrently(
+        lambda: append_days(draft, calendar),
+        lambda: append_keyed(draft, REVENUE_FACT, calendar.keyed(absent), "metric_id"),
+    )
+
+
+def stream_latest_metrics(reports: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Upsert each startup's latest report, for `latest_metrics` to read. A late report displaces no newer one.
+
+    A batch only appends its own winners. Once those outnumber the rows of the last merge, all are merged again, so
+    the table stays within about two rows per startup and, over time, a batch costs in proportion to its size.
+    """
+    history = report_history(reports)
     with store.draft() as draft:
-        draft.create(STREAMED_FACTS, APPENDED_REVENUE_FACTS)
-    return write_stream(reports, store, STREAMED_FACTS, append_facts, every)
+        draft.create(LATEST_LOG, history.schema)
+    return write_stream(history, store, LATEST_METRICS, _upsert_latest, every)
 
 
-def stream_latest_metrics(
-    reports: DataFrame, store: TableStore, every: str | None = None, buckets: int | None = None
-) -> StreamingQuery:
-    """Keep one row per startup with its latest report. A late report for an older day displaces nothing.
+def latest_metrics(release: Release) -> DataFrame:
+    """One row per startup with its latest streamed report."""
+    return latest_reports(release[LATEST_LOG]) if release.notes(LATEST_LOG).get("appended") else release[LATEST_LOG]
 
-    The table is hashed into `buckets`, by default the session's shuffle partitions, and a batch rewrites
-    only the buckets that it touches. The number is fixed by the first batch.
-    """
-    history = report_history(reports)
-    buckets = buckets or int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with store.draft() as draft:
-        draft.create(LATEST_METRICS, history.schema)
-    return write_stream(history, store, LATEST_METRICS, partial(_upsert_latest, buckets), every)
-
-
-def _upsert_latest(first_buckets: int, draft: Draft, batch: DataFrame) -> None:
-    buckets = draft.notes(LATEST_METRICS).get("buckets", first_buckets)
-    bucket = F.pmod(F.xxhash64("startup_id"), F.lit(buckets))
-    candidates = materialize(latest_reports(batch))
-    if touched := candidates.agg(F.collect_set(bucket)).first()[0]:
-        merged = latest_reports(draft.partitions(LATEST_METRICS, touched).unionByName(candidates))
-        draft.replace_partitions(LATEST_METRICS, merged, bucket)
-        draft.note(LATEST_METRICS, buckets=buckets)
+
+def _upsert_latest(draft: Draft, batch: DataFrame) -> None:
+    merged, appended = (draft.notes(LATEST_LOG).get(name, 0) for name in ("merged", "appended"))
+    appended += draft.append(LATEST_LOG, latest_reports(batch)).count()
+    if appended > merged:
+        merged = draft.replace(LATEST_LOG, latest_reports(draft[LATEST_LOG])).count() if merged else appended
+        appended = 0
+    draft.note(LATEST_LOG, merged=merged, appended=appended)
