@@ -3,9 +3,9 @@
 import json
 import os
 import random
-from array import array
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given, settings
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, with_columns
 from tests.support import rows_of
-from venturelake.llm.bpe import Encoder, Vocabulary
+from venturelake.llm.bpe import Codec, Vocabulary
 from venturelake.llm.tokenization import Tokenizer, tokenize
 from venturelake.runtime import small_table
 
 FILE = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 LIBRARY = tokenizers.Tokenizer.from_file(str(FILE))
-FRAGMENTS = [" ", "  ", "\n", "\x1c", "\x85", "\xa0", "'s", "'LL", "'", "aa", "the", "0", "=", "<|endoftext|>", "<|"]
+FRAGMENTS = [*"  \n\x00\x1c\x85\xa0''0=slved", "'s", "'re", "'LL", "aa", "the", "<|endoftext|>", "<|", "endoftext|>"]
 
 
 def library_ids(text):
@@ -28,8 +28,8 @@ def library_ids(text):
 
 
 @pytest.fixture(scope="module")
-def encoder():
-    return Encoder(Vocabulary.parse(FILE.read_bytes()), memory=50)
+def codec():
+    return Codec(Vocabulary.parse(FILE.read_bytes()))
 
 
 @pytest.fixture(scope="module")
@@ -39,14 +39,20 @@ def tokenizer(spark):
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=5)).map("".join), max_size=4))
-def test_any_texts_get_the_ids_of_the_library(encoder, texts):
-    assert [array("i", ids).tolist() for ids in encoder.encode(texts)] == list(map(library_ids, texts))
+def test_any_texts_get_the_ids_of_the_library(codec, texts):
+    assert codec.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
 
 
-def test_every_character_is_a_letter_or_a_sign_as_in_the_library(encoder):
+def test_no_word_runs_on_into_the_next_text(codec):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(0, 8))) for _ in range(20_000)]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
+def test_every_character_is_a_letter_or_a_sign_as_in_the_library(codec):
     codes = [*range(0x3500), *range(0x9F00, 0xAD00), *range(0xF900, 0x20100), *range(0x2A600, 0x40000)]
     text = "".join(f"{chr(code)}'s" for code in codes)
-    assert array("i", encoder.encode([text])[0]) == array("i", library_ids(text))
+    assert codec.encode(pa.array([text])).flatten().equals(pa.array(library_ids(text), pa.int32()))
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -62,7 +68,7 @@ def test_made_up_merges_with_unreachable_tokens(seed):
     text = json.dumps(description | {"added_tokens": []})
     texts = ["".join(rng.choices("ab", k=rng.randint(1, 30))) for _ in range(200)]
     expected = [each.ids for each in tokenizers.Tokenizer.from_str(text).encode_batch(texts)]
-    assert [array("i", ids).tolist() for ids in Encoder(Vocabulary.parse(text)).encode(texts)] == expected
+    assert Codec(Vocabulary.parse(text)).encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_other_kinds_of_tokenizer_are_refused():

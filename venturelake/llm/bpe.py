@@ -8,32 +8,26 @@ finds it once for each node, however many words share that prefix, and in time l
 from __future__ import annotations
 
 import json
-import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-import regex
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# The public byte-level pre-tokenizer: contractions, then letters, numbers or signs with one leading space, then space.
-_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-# The letters and numbers that Unicode added after version 16. The tokenizers library takes them for signs.
-_NEWER_LETTERS = (
-    "\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
-    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
-    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
-    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
-    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
-    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
-    "\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003ffff"
-)
+from venturelake.llm.batches import expand_ranges, joined_bytes, offsets_of, text_runs
+from venturelake.llm.pretokenizer import Pretokenizer
 
 # The bytes that a vocabulary file writes as themselves. It writes the others, in order, from U+0100 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _BYTE_RANK = -1
-_WORD_END = b""
+_MOST_REMEMBERED_PAIRS = 500_000
+
+# Python hashes an integer by its low bits, so keys of a state and a byte would collide under a stride of 256.
+_STRIDE = 257
 
 
 @dataclass(frozen=True)
@@ -44,14 +38,17 @@ class Vocabulary:
     added: dict[str, int]
     merge_ranks: dict[tuple[int, int], int]
     origins: dict[int, tuple[int, int, int]]
-    endings: dict[bytes, tuple[tuple[int, int], ...]]
+    steps: dict[int, int]
+    fallbacks: list[int]
+    endings: list[tuple[tuple[int, int], ...]]
 
     @classmethod
     def parse(cls, description: str | bytes) -> Vocabulary:
         """From a `tokenizer.json`. One that asks for more than plain byte-level BPE is refused.
 
-        `origins` gives each token that BPE can produce as (rank, left part, right part). `endings` maps each prefix
-        of such a token to the tokens in which it ends, longest first, as (token, length).
+        `origins` gives each token that BPE can produce as (rank, left part, right part). The other tables are an
+        Aho-Corasick automaton over these tokens: `steps` by `_STRIDE * state + byte`, each state's `fallbacks`, and its
+        `endings`, the (token, length) of all tokens that end there, longest first.
         """
         settings = json.loads(description)
         _require_plain_byte_level(settings)
@@ -59,7 +56,7 @@ class Vocabulary:
         added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         pieces = {token: _piece(name, unescape) for name, token in (ids | added).items()}
         origins = {ids[name]: (_BYTE_RANK, ids[name], ids[name]) for name in unescape}
-        vocabulary = cls(pieces, added, {}, origins, {b"": ()})
+        vocabulary = cls(pieces, added, {}, origins, {}, [0], [()])
 
         formed = set(origins)
         for rank, merge in enumerate(settings["model"]["merges"]):
@@ -72,12 +69,17 @@ class Vocabulary:
                 origins[merged] = rank, left, right
             vocabulary.merge_ranks[left, right] = rank
 
-        tokens, endings = {pieces[token]: token for token in origins}, vocabulary.endings
-        for prefix in sorted({piece[:end] for piece in tokens for end in range(1, len(piece) + 1)}, key=len):
-            shorter = next(prefix[start:] for start in range(1, len(prefix) + 1) if prefix[start:] in endings)
-            endings[prefix] = (((tokens[prefix], len(prefix)),) if prefix in tokens else ()) + endings[shorter]
+        vocabulary._add_states({pieces[token]: token for token in origins})
         return vocabulary
 
+    def _add_states(self, tokens: dict[bytes, int]) -> None:
+        states = {b"": 0}
+        for prefix in sorted({piece[:end] for piece in tokens for end in range(1, len(piece) + 1)}, key=len):
+            fallback = next(states[prefix[cut:]] for cut in range(1, len(prefix) + 1) if prefix[cut:] in states)
+            self.steps[_STRIDE * states[prefix[:-1]] + prefix[-1]] = states[prefix] = len(states)
+            self.fallbacks.append(fallback)
+            self.endings.append((((tokens[prefix], len(prefix)),) if prefix in tokens else ()) + self.endings[fallback])
+
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE encodes the bytes of two tokens as just these two.
 
@@ -96,86 +98,92 @@ class Vocabulary:
         return False
 
 
-class Encoder:
-    """Encodes batches of texts. It remembers up to about `memory` words, and as many pairs of tokens, between them."""
-
-    def __init__(self, vocabulary: Vocabulary, memory: int = 400_000) -> None:
-        self._vocabulary, self._memory = vocabulary, memory
-        self._word = regex.compile(_WORD)
-        self._newer_letter = re.compile(f"[{_NEWER_LETTERS[0]}-{_NEWER_LETTERS[-1]}](?<=[{_NEWER_LETTERS}])")
-        longest_first = sorted(vocabulary.added, key=len, reverse=True)
-        self._split_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
-        self._added = {token: array("i", [token]).tobytes() for token in vocabulary.added.values()}
-        self._encoded: dict[str | int, bytes] = dict(self._added)
-        self._apart: dict[tuple[int, int], bool] = {}
-
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """Each text's token ids, packed as 32-bit integers."""
-        if len(self._encoded) > self._memory:
-            self._encoded = dict(self._added)
-        if len(self._apart) > self._memory:
+class Trie(NamedTuple):
+    """A trie's nodes in depth-first order: the byte that leads to each, its depth, and whether a word ends there."""
+
+    labels: bytes
+    depths: Sequence[int]
+    ends_word: bytes
+
+    @classmethod
+    def of(cls, words: pa.Array) -> Trie:
+        """Insert distinct words in sorted order: each adds the nodes beyond what it shares with the one before it."""
+        data, offsets = joined_bytes(words)
+        data, starts, lengths = np.frombuffer(data, np.uint8), offsets[:-1], np.diff(offsets)
+        shared, alike = np.zeros(len(words), np.int64), np.arange(1, len(words))
+        while len(alike):
+            alike = alike[data[starts[alike] + shared[alike]] == data[starts[alike - 1] + shared[alike]]]
+            shared[alike] += 1
+            alike = alike[shared[alike] < lengths[alike - 1]]
+        own = lengths - shared
+        depths = expand_ranges(shared + 1, own)
+        labels, ends_word = data[expand_ranges(starts + shared, own)], depths == np.repeat(lengths, own)
+        return cls(labels.tobytes(), memoryview(depths), ends_word.tobytes())
+
+
+class Codec:
+    """Encodes and decodes Arrow batches. The distinct words of one call share one trie."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary, self._pretokenizer = vocabulary, Pretokenizer(vocabulary.added)
+        known = vocabulary.pieces
+        self._pieces = pa.array([known.get(token, b"") for token in range(max(known) + 2)], pa.large_binary())
+        self._apart: dict[int, bool] = {}
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's token ids; null has none."""
+        split = [self._pretokenizer.split(texts[run]) for run in text_runs(texts)]
+        words = pa.chunked_array([part for part, _ in split], pa.binary()).dictionary_encode().combine_chunks()
+        encodings = self._encodings(words.dictionary).take(words.indices)
+        text_offsets = offsets_of([count for _, counts in split for count in counts.tolist()])
+        return pa.ListArray.from_arrays(encodings.offsets.take(text_offsets), encodings.values)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """Each list's text. Null and unknown ids add nothing, and bytes that are not UTF-8 become U+FFFD."""
+        ids, nothing = lists.flatten().fill_null(-1).to_numpy(), len(self._pieces) - 1
+        data, offsets = joined_bytes(self._pieces.take(np.where((ids >= 0) & (ids < nothing), ids, nothing)))
+        ends = offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())].tolist()
+        return pa.array([data[start:stop].decode(errors="replace") for start, stop in zip(ends, ends[1:])], pa.string())
+
+    def _encodings(self, words: pa.Array) -> pa.Array:
+        """The token ids of each of some distinct words."""
+        order, added = pc.sort_indices(words), self._vocabulary.added
+        singles = pa.array([[token] for token in added.values()], pa.list_(pa.int32()))
+        found = pa.concat_arrays([singles, self._walk(Trie.of(words.take(order)))])
+        among_added = pc.index_in(words, pa.array(list(added), pa.binary()))
+        return found.take(pc.coalesce(among_added, np.argsort(order.to_numpy()) + len(added)))
+
+    def _walk(self, trie: Trie) -> pa.Array:
+        """The encodings of a trie's words, in order. The automaton's state and the last token are kept per depth."""
+        if len(self._apart) > _MOST_REMEMBERED_PAIRS:
             self._apart.clear()
-        split = [self._words(text) for text in texts]
-        self._encoded.update(self._walk(_trie(set().union(*split).difference(self._encoded))))
-        return [b"".join(map(self._encoded.__getitem__, words)) for words in split]
-
-    def _words(self, text: str) -> list[str | int]:
-        """A text's words, with the ids of added tokens where their strings occur."""
-        first, *rest = self._split_added(text)
-        words = self._find_words(first)
-        for added, following in zip(rest[::2], rest[1::2]):
-            words += self._vocabulary.added[added], *self._find_words(following)
-        return words
-
-    def _find_words(self, text: str) -> list[str]:
-        if text.isascii() or not self._newer_letter.search(text):
-            return self._word.findall(text)
-        return [text[slice(*word.span())] for word in self._word.finditer(self._newer_letter.sub("#", text))]
-
-    def _walk(self, trie: dict) -> Iterator[tuple[str, bytes]]:
-        """The encodings of a trie's words. `path[n]` is the last token, and its length, of the current n bytes."""
-        endings, stay_apart, apart = self._vocabulary.endings, self._vocabulary.stay_apart, self._apart
-        path: dict[int, tuple[int, int]] = {}
-        pending = [(node, 1, byte) for byte, node in trie.items()]
-        while pending:
-            node, depth, tail = pending.pop()
-            while tail not in endings:
-                tail = tail[1:]
-            for ending in endings[tail]:
-                if ending[1] == depth:
+        vocabulary, apart, width = self._vocabulary, self._apart, len(self._pieces)
+        steps, fallbacks, endings = vocabulary.steps, vocabulary.fallbacks, vocabulary.endings
+        states, last_tokens, last_lengths = ([0] * (max(trie.depths, default=0) + 1) for _ in range(3))
+        backward, offsets = array("i"), array("i", [0])
+
+        for byte, depth, ends_word in zip(*trie):
+            state = states[depth - 1]
+            while (reached := steps.get(_STRIDE * state + byte)) is None:
+                state = fallbacks[state]
+            for token, length in endings[reached]:
+                if length == depth:
                     break
-                pair = path[depth - ending[1]][0], ending[0]
+                pair = last_tokens[depth - length] * width + token
                 if (fits := apart.get(pair)) is None:
-                    fits = apart[pair] = stay_apart(*pair)
+                    fits = apart[pair] = vocabulary.stay_apart(*divmod(pair, width))
                 if fits:
                     break
-            path[depth] = ending
-            for byte, below in node.items():
-                if byte == _WORD_END:
-                    yield below, _read_back(path, depth)
-                else:
-                    pending.append((below, depth + 1, tail + byte))
-
-
-def _trie(words: Iterable[str]) -> dict:
-    """Nested dictionaries by byte. A node at which a word ends also holds that word."""
-    root, single = {}, [bytes([byte]) for byte in range(256)]
-    for word in words:
-        node = root
-        for byte in word.encode():
-            node = node.get(single[byte]) or node.setdefault(single[byte], {})
-        node[_WORD_END] = word
-    return root
-
-
-def _read_back(path: dict[int, tuple[int, int]], depth: int) -> bytes:
-    tokens = array("i")
-    while depth:
-        token, length = path[depth]
-        tokens.append(token)
-        depth -= length
-    tokens.reverse()
-    return tokens.tobytes()
+            states[depth], last_tokens[depth], last_lengths[depth] = reached, token, length
+            if ends_word:
+                while depth:
+                    backward.append(last_tokens[depth])
+                    depth -= last_lengths[depth]
+                offsets.append(len(backward))
+
+        ends = np.asarray(offsets)
+        mirrored = np.repeat(ends[:-1] + ends[1:] - 1, np.diff(ends)) - np.arange(len(backward))
+        return pa.ListArray.from_arrays(ends, np.asarray(backward)[mirrored])
 
 
 def _unescaping() -> dict[str, int]:

@@ -51,7 +51,7 @@ def personal_data_report(documents: DataFrame, detector: Detector) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's canonical digest, the licence that its entire text is, and those that its lines give notice of."""
+    """Each document's canonical digest, the licence that its entire text is, and those that its lines name."""
     return scan_licenses(read_table(spark, sf_dir, "documents"), standard_catalogue(spark)).select(
         "doc_id",
         F.col("digest").alias("canonical_sha256"),
@@ -87,7 +87,7 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether to allow or block each page. The URLs that a rule fits are the labels from which the others are judged."""
+    """Whether to allow or block each page. The URLs that a rule fits are the labels for judging the others."""
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
     judged = judge_urls(pages, fit_url_model(apply_rules(pages, URL_RULES)), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
@@ -113,12 +113,11 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text decoded from them."""
-    tokenizer = Tokenizer(spark)
-    return tokenize(read_table(spark, sf_dir, "documents"), tokenizer).select(
+    return tokenize(read_table(spark, sf_dir, "documents"), Tokenizer(spark), decoded="decoded").select(
         "doc_id",
         "n_tokens",
         _list_digest("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

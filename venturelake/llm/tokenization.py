@@ -6,17 +6,17 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venturelake.llm.batches import SLICE_BYTES, as_lists, bounded_runs, joined_bytes, offsets_of, text_runs
-from venturelake.llm.bpe import Encoder, Vocabulary
+from venturelake.llm.batches import bounded_runs, text_runs
+from venturelake.llm.bpe import Codec, Vocabulary
 from venturelake.llm.columns import text_or_empty
 
 _MOST_FILE_BYTES = 64 << 20
+_BYTES_PER_TRIE = 16 << 20
+_TOKENS_PER_STEP = 1 << 19
 
 
 class Tokenizer:
@@ -37,10 +37,8 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(Vocabulary(**tables.value))
-            for texts in batches:
-                slices = (texts[run].fill_null("").to_numpy(zero_copy_only=False) for run in text_runs(texts))
-                yield as_lists([np.frombuffer(ids, np.int32) for part in slices for ids in encoder.encode(part)])
+            codec = Codec(Vocabulary(**tables.value))
+            return map(codec.encode, _per_trie(batches))
 
         return encode_texts(F.make_valid_utf8(text))
 
@@ -50,29 +48,42 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            known = tables.value["pieces"]
-            pieces = pa.array([known.get(token, b"") for token in range(max(known) + 2)], pa.large_binary())
-            for lists in batches:
-                sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-                runs = bounded_runs(sizes, SLICE_BYTES)
-                yield pa.concat_arrays([_decoded(lists[run].flatten(), sizes[run], pieces) for run in runs])
+            codec = Codec(Vocabulary(**tables.value))
+            return (_decoded(codec, lists) for lists in batches)
 
         return decode_ids(token_ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's `token_ids` and of what they are `decoded` to, for one transfer to Python, not two."""
+        tables = self._tables
+
+        @F.arrow_udf("token_ids array<int>, decoded string")
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = Codec(Vocabulary(**tables.value))
+            for lists in map(codec.encode, _per_trie(batches)):
+                yield pa.StructArray.from_arrays([lists, _decoded(codec, lists)], ["token_ids", "decoded"])
+
+        return encode_and_decode(F.make_valid_utf8(text))
 
-def tokenize(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The documents with `token_ids` and `n_tokens`.
+
+def tokenize(documents: DataFrame, tokenizer: Tokenizer, decoded: str | None = None) -> DataFrame:
+    """The documents with `token_ids` and `n_tokens` and, if a name is given for it, the text `decoded` from the ids.
 
     Every row is encoded by itself and whole, repeated ones too. A null or empty text has no tokens. Other columns
     are kept, unless they have the name of a result column, which replaces them.
     """
-    encoded = documents.withColumn("token_ids", tokenizer.encode(text_or_empty()))
+    if decoded:
+        both = tokenizer.round_trip(text_or_empty())
+        encoded = documents.withColumns({"token_ids": both.token_ids, decoded: both.decoded})
+    else:
+        encoded = documents.withColumn("token_ids", tokenizer.encode(text_or_empty()))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-def _decoded(tokens: pa.Array, sizes: np.ndarray, pieces: pa.Array) -> pa.Array:
-    """The texts of consecutive runs of tokens. The last piece is empty."""
-    ids, nothing = tokens.fill_null(-1).to_numpy(), len(pieces) - 1
-    data, offsets = joined_bytes(pieces.take(np.where((ids >= 0) & (ids < nothing), ids, nothing)))
-    ends = offsets[offsets_of(sizes)].tolist()
-    return pa.array([data[start:stop].decode(errors="replace") for start, stop in zip(ends, ends[1:])], pa.string())
+def _per_trie(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (texts[run] for texts in batches for run in text_runs(texts, _BYTES_PER_TRIE))
+
+
+def _decoded(codec: Codec, lists: pa.Array) -> pa.Array:
+    runs = bounded_runs(lists.value_lengths().fill_null(0).to_numpy(), _TOKENS_PER_STEP)
+    return pa.concat_arrays([codec.decode(lists[run]) for run in runs])
