@@ -50,9 +50,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is empty. Other columns stay, unless they have one of these three names.
     """
-    tokenizer = Tokenizer(spark)
-    round_trips = tokenizer.decode(F.col("token_ids")) == text_or_empty()
-    return tokenize(docs, tokenizer).withColumn("round_trips", round_trips).drop("text")
+    encoded = tokenize(docs, Tokenizer(spark), decoded="round_trips")
+    return encoded.withColumn("round_trips", F.col("round_trips") == text_or_empty()).drop("text")
 
 
 STAGES = [
