@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.corpora import documents, with_columns, words
 from tests.support import rows_of, settings
+from venturelake.llm import near_duplicates
 from venturelake.llm.components import smallest_reachable
 from venturelake.llm.minhash import MinMaxHash
 from venturelake.llm.near_duplicates import Linking, drop_near_duplicates, near_duplicate_groups
@@ -61,6 +62,13 @@ def test_groups_equal_those_of_all_pairs_whatever_the_blocks(spark, block_docume
     assert rows_of(found) == all_pairs(rows)
 
 
+def test_a_large_group_of_close_copies_needs_no_meeting_of_blocks(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_tiles_across_components")
+    base = " ".join(words(random.Random(6), 1_000))
+    rows = documents(spark, [(0, base), *((number, f"{base} {number}") for number in range(1, 1_000))])
+    assert rows_of(near_duplicate_groups(rows, Linking(block_documents=20)), "component_id") == [(0,)] * 1_000
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     long_text = words(random.Random(2), 100_000)
     texts = [None, "", " \n\t", "one two", "ONE\x0btwo ", "two one", "é", "É", "a b c d e f g", "a b c d e f g h"]

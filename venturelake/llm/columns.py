@@ -63,6 +63,11 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     return let(numbers, in_blocks)
 
 
+def hashed(findings: DataFrame) -> DataFrame:
+    """Mark narrow rows that grow with the corpus for a join with its texts: never broadcast, and no text is sorted."""
+    return findings.hint("shuffle_hash")
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of a caller's columns."""
     taken = {name.lower() for name in rows.columns}

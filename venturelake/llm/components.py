@@ -24,6 +24,13 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     return links
 
 
+def bridged(components: DataFrame, bridges: DataFrame) -> DataFrame:
+    """A result of `smallest_reachable`, after more links between the smallest nodes of its components."""
+    merged = smallest_reachable(bridges)
+    moved = lookup(components, merged.toDF("parent", "root"), "parent")
+    return moved.select("node", F.coalesce("root", "parent").alias("parent")).union(merged)
+
+
 def _skip_parents(links: DataFrame) -> DataFrame:
     """Large star: link each node to the smallest parent of its parent."""
     lowest = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("lowest"))

@@ -4,7 +4,8 @@
 2. Documents that share a band share a bucket. The buckets with the same smallest id, their `anchor`, form one
    *circle*, so that a set travels once to a circle instead of once to each of its buckets.
 3. A circle is cut into blocks of bounded size. A task links one block exactly, and returns only a spanning forest.
-   That settles all small circles, and joins most of a large group of copies at a cost in proportion to its size.
+   That settles all small circles. A large one is cut in two different ways, so that its blocks overlap, and a large
+   group of copies is joined at a cost in proportion to its size.
 4. If a circle of several blocks still holds several components, an exact bound removes the documents that cannot
    link across them, such as those that only share boilerplate. The blocks of the rest meet in pairs, except for
    pairs within the circle's largest component.
@@ -21,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venturelake.llm.columns import text_or_empty
-from venturelake.llm.components import smallest_reachable
+from venturelake.llm.columns import hashed, text_or_empty
+from venturelake.llm.components import bridged, smallest_reachable
 from venturelake.llm.minhash import MinMaxHash
 from venturelake.llm.set_links import smallest_linked
 from venturelake.operators.joins import lookup
@@ -69,35 +70,54 @@ def drop_near_duplicates(documents: DataFrame, linking: Linking = Linking()) ->
     copies = materialize_result(
         documents.sparkSession, lambda: near_duplicate_groups(documents, linking).where(~F.col("kept")).select("doc_id")
     )
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
+    return documents.join(hashed(copies), documents["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def _components(texts: DataFrame, sketches: DataFrame, linking: Linking) -> DataFrame:
-    copies = materialize(_with_smallest(sketches.select("doc_id", "digest"), "digest").where("anchor < doc_id"))
-    originals = sketches.join(copies, ["doc_id", "digest"], "left_anti")
-    members = originals.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    circles = materialize(_with_smallest(members, "bucket").select("doc_id", "anchor", "size").distinct())
-    candidates = texts.join(circles.select("doc_id").distinct(), "doc_id", "left_semi")
+    distinct_sets = sketches.groupBy("digest").agg(
+        F.min(F.struct("doc_id", "size", "buckets")).alias("original"), F.count("*").alias("holders")
+    )
+    originals = materialize(distinct_sets.select("digest", "holders", "original.*"))
+    copied = originals.where("holders > 1").select("digest", F.col("doc_id").alias("parent"))
+    copies = lookup(sketches.select(F.col("doc_id").alias("node"), "digest"), copied, "digest", "inner")
+
+    circles = materialize(_circles(originals))
+    candidates = texts.join(hashed(circles.select("doc_id").distinct()), "doc_id", "left_semi")
     sets = materialize(candidates.select("doc_id", linking.hashing.shingles(F.col("text")).alias("shingles")))
 
     blocks = circles.groupBy("anchor").agg(F.ceil(F.sum(_load(linking)) / linking.block_shingles).alias("blocks"))
     large = materialize(blocks.where(F.col("blocks") > 1))
-    placed = lookup(circles, large, "anchor").withColumn("tile", _block(F.coalesce("blocks", F.lit(1))))
-    copy_links = copies.select(F.col("doc_id").alias("node"), F.col("anchor").alias("parent"))
-    components = smallest_reachable(_confirmed_links(placed, sets, linking).union(copy_links))
+    count = F.col("blocks")
+    tiles = F.when(count > 1, F.array(_block(count), count + _block(count, cut=1))).otherwise(F.array(F.lit(0)))
+    placed = lookup(circles, large, "anchor").withColumn("tile", F.explode(tiles))
+    links = _confirmed_links(placed, sets, linking).union(copies.where("parent < node").select("node", "parent"))
+    components = smallest_reachable(links)
     if large.isEmpty():
         return components
+    return _completed(components, lookup(circles, large, "anchor", "left_semi"), sets, linking)
+
 
-    unsettled = materialize(_labelled(lookup(circles, large, "anchor", "left_semi"), components))
+def _completed(components: DataFrame, large_circles: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
+    """The components, joined by any links between members of a circle that shared no block."""
+    members = materialize(_labelled(large_circles, components))
+    divided = materialize(members.groupBy("anchor").agg(_has_several_components()).where("several").drop("several"))
+    if divided.isEmpty():
+        return components
+    unsettled = lookup(members, divided, "anchor", "left_semi")
     tiles = _tiles_across_components(materialize(_able_to_link(unsettled, sets, linking)), linking)
-    bridges = materialize(_confirmed_links(tiles, sets, linking, node="component_id"))
-    return components if bridges.isEmpty() else smallest_reachable(components.union(smallest_reachable(bridges)))
+    return bridged(components, _confirmed_links(tiles, sets, linking, node="component_id"))
+
 
+def _has_several_components() -> Column:
+    return (F.min("component_id") < F.max("component_id")).alias("several")
 
-def _with_smallest(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key several documents have, with the smallest of their ids as `anchor`."""
-    ends = rows.groupBy(key).agg(F.min("doc_id").alias("anchor"), F.max("doc_id").alias("largest"))
-    return lookup(rows, materialize(ends.where("anchor < largest").drop("largest")), key, "inner")
+
+def _circles(originals: DataFrame) -> DataFrame:
+    """Each document with the distinct anchors of those of its buckets that hold others too."""
+    members = originals.select("doc_id", "size", F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("members"))
+    shared = materialize(buckets.where("members > 1").drop("members"))
+    return lookup(members, shared, "bucket", "inner").select("doc_id", "anchor", "size").distinct()
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -110,8 +130,8 @@ def _load(linking: Linking) -> Column:
     return F.greatest("size", F.lit(linking.block_shingles // linking.block_documents))
 
 
-def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("anchor", "doc_id"), blocks)
+def _block(blocks: Column, cut: int = 0) -> Column:
+    return F.pmod(F.xxhash64("anchor", "doc_id", F.lit(cut)), blocks)
 
 
 def _confirmed_links(placed: DataFrame, sets: DataFrame, linking: Linking, node: str = "doc_id") -> DataFrame:
@@ -124,8 +144,9 @@ def _confirmed_links(placed: DataFrame, sets: DataFrame, linking: Linking, node:
         parents = smallest_linked(ids, shingles.flatten().to_numpy(), sizes, percent)
         return pa.table({"node": ids, "parent": parents}).filter(parents < ids)
 
-    loaded = placed.join(sets.where(F.size("shingles") > 0), "doc_id").select("anchor", "tile", node, "shingles")
-    return loaded.groupBy("anchor", "tile").applyInArrow(link, "node long, parent long")
+    loaded = sets.where(F.size("shingles") > 0).join(hashed(placed), "doc_id")
+    tiles = loaded.select("anchor", "tile", node, "shingles").groupBy("anchor", "tile")
+    return tiles.applyInArrow(link, "node long, parent long")
 
 
 def _able_to_link(unsettled: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
@@ -136,8 +157,7 @@ def _able_to_link(unsettled: DataFrame, sets: DataFrame, linking: Linking) -> Da
     """
     documents = sets.join(unsettled.select("doc_id", "component_id").distinct(), "doc_id")
     shingles = documents.select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("crosses"))
-    crossing = materialize(spread.where("crosses").select("shingle"))
+    crossing = materialize(shingles.groupBy("shingle").agg(_has_several_components()).where("several").drop("several"))
     reach = lookup(shingles, crossing, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("shared"))
 
     shared, size, percent = F.col("shared"), F.col("size"), linking.percent
