@@ -83,13 +83,20 @@ def test_matches_are_located_and_never_span_two_documents(spark):
     assert rows_of(longest_leaks(report)) == [("7", 25, 3, 300_000, 5)]
 
 
-def test_removal_at_the_boundary_with_odd_rows_and_clashing_columns(spark):
+@pytest.mark.parametrize("rule", [Contamination(), Contamination(part_bytes=1)])
+def test_removal_at_the_boundary_with_odd_rows_and_clashing_columns(spark, rule):
     leak = " ".join(ITEM[:13])
     clean = [(2, leak + " x" * 248), (3, "other"), (4, None), (4, None), (None, "")]
     rows = documents(spark, [(1, leak + " x" * 247), (3, leak), (5, leak), (5, leak), (None, leak), *clean])
     items = with_columns(benchmark(spark, [(None, leak), (None, leak)]), "doc_id")
-    kept = drop_contaminated(with_columns(rows, "finding", "contaminated", "version"), items)
-    assert rows_of(kept) == [(*row, "finding", "contaminated", "version") for row in clean]
+    kept = drop_contaminated(with_columns(rows, "found", "contaminated", "key"), items, rule)
+    assert rows_of(kept) == [(*row, "found", "contaminated", "key") for row in clean]
+
+
+def test_removal_searches_once_and_shuffles_nothing(spark):
+    kept = drop_contaminated(documents(spark, [(1, "a")]), benchmark(spark, [(1, "a")]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("search_shards") == 1 and "Exchange" not in plan
 
 
 def test_empty_tables(spark):

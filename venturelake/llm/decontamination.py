@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +15,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venturelake.functions.arrays import let
 from venturelake.llm.batches import Words, split_words, text_runs
-from venturelake.llm.columns import is_about, text_or_empty, text_version, unused_name
+from venturelake.llm.columns import fingerprint, text_or_empty, unused_name
 from venturelake.llm.suffix_array import SuffixArray
+from venturelake.operators.cleansing import union_rows
+from venturelake.operators.joins import lookup
 from venturelake.runtime import materialize
 
 # Words are runs of letters, digits and anything beyond ASCII.
@@ -43,40 +45,26 @@ class Contamination:
     part_bytes: int = 16 << 20
 
 
-def contamination_report(documents: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
-    """Per document: `doc_id`, `version`, `n_words`, `matches`, `n_hit`, `item_ids` and `contaminated`.
+def contamination_report(
+    documents: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()
+) -> DataFrame:
+    """Per row: `doc_id`, `n_words`, `matches`, `n_hit`, `item_ids` and `contaminated`.
 
     `matches` are the longest verbatim matches, as (`start`, `length`, `item_id`, `item_start`) in words from 0.
     `n_hit` counts the words in them, and `item_ids` lists their items as sorted strings. Case (A to Z) and ASCII
     punctuation are ignored. A text longer than a shard is a shard of its own, so no match is cut.
 
-    Null and empty texts have no words, as documents and as items. Items with one id count as one; an item without
-    an id hits words but is not listed. Repeated documents give one row, and different texts under one `doc_id`, or
-    under none, give one each, with different `version`s. Other columns are ignored.
+    Each row is judged by its text alone, whether its id is repeated or null. Null and empty texts have no words, as
+    documents and as items. Items with one id count as one; an item without an id hits words but is not listed. Other
+    columns are ignored.
     """
-    searches = [
-        documents.select("doc_id", text_version(), _search(text_or_empty(), part, rule).alias("found"))
-        for part in _broadcast_parts(benchmark, rule.part_bytes)
-    ]
-    report = (
-        reduce(DataFrame.union, searches)
-        .groupBy("doc_id", "version")
-        .agg(
-            F.max("found.n_words").alias("n_words"),
-            F.sort_array(F.flatten(F.collect_set("found.matches"))).alias("matches"),
-        )
-        .withColumn("n_hit", _covered_words(F.col("matches")))
-        .withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("matches.item_id"))))
-    )
-    hit = F.col("n_hit")
-    return report.withColumn("contaminated", (hit > 0) & (100 * hit >= rule.least_percent * F.col("n_words")))
+    return _with_findings(documents.select("doc_id", "text"), benchmark, rule, "found").select("doc_id", "found.*")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
-    """The rows, with all their columns, whose texts `contamination_report` does not find contaminated."""
-    finding = unused_name(documents, "finding")
-    found = materialize(contamination_report(documents, benchmark, rule).where("contaminated").select("doc_id", "version"))
-    return documents.join(found.select(F.struct("*").alias(finding)), is_about(F.col(finding)), "left_anti")
+    """The rows, with all their columns, that `contamination_report` does not find contaminated."""
+    found = unused_name(documents, "found")
+    return _with_findings(documents, benchmark, rule, found).where(~F.col(found).contaminated).drop(found)
 
 
 def longest_leaks(report: DataFrame) -> DataFrame:
@@ -87,6 +75,39 @@ def longest_leaks(report: DataFrame) -> DataFrame:
     return matches.groupBy("item_id").agg(longest.alias("longest")).select("item_id", "longest.*")
 
 
+def _with_findings(documents: DataFrame, benchmark: DataFrame, rule: Contamination, name: str) -> DataFrame:
+    """Add a struct of findings. The first part is searched in place, and the matches of any others are joined in."""
+    first, *others = _broadcast_parts(benchmark, rule.part_bytes)
+    searched, found = documents.withColumn(name, _search(text_or_empty(), first, rule)), F.col(name)
+    if not others:
+        return searched.withColumn(name, let(found, lambda own: _judged(own.n_words, own.matches, rule)))
+
+    key, more = unused_name(searched, "key"), unused_name(searched, "more")
+    passes = union_rows(
+        documents.select(fingerprint(text_or_empty()), _search(text_or_empty(), part, rule).matches).toDF(key, more)
+        for part in others
+    )
+    matched = materialize(passes).where(F.size(more) > 0).groupBy(key).agg(F.flatten(F.collect_set(more)).alias(more))
+    keyed = documents.withColumn(key, fingerprint(text_or_empty()))
+    joined = lookup(searched.withColumn(key, fingerprint(text_or_empty())), materialize(matched), key, source=keyed)
+    matches = F.concat(found.matches, F.coalesce(more, F.array()))
+    return joined.withColumn(name, _judged(found.n_words, matches, rule)).drop(key, more)
+
+
+def _judged(words: Column, matches: Column, rule: Contamination) -> Column:
+    def findings(matches: Column) -> Column:
+        hit = _covered_words(matches)
+        return F.struct(
+            words.alias("n_words"),
+            matches.alias("matches"),
+            hit.alias("n_hit"),
+            F.sort_array(F.array_distinct(F.array_compact(matches.item_id))).alias("item_ids"),
+            ((hit > 0) & (100 * hit >= rule.least_percent * words)).alias("contaminated"),
+        )
+
+    return let(F.sort_array(matches), findings)
+
+
 def _broadcast_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[Broadcast]:
     """The items' ids and texts, in one or more parts. Only a single item can make a part exceed its size."""
     context = benchmark.sparkSession.sparkContext
