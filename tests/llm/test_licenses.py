@@ -47,7 +47,8 @@ def test_notices_in_odd_rows_with_clashing_columns(spark):
     long_text = "some words\n" * 100_000 + "# SPDX-License-Identifier: MIT"
     notice = "Licensed under CC BY-SA 4.0.\nmore"
     rows = [(1, None), (2, ""), (3, "© 2030\n--"), (4, long_text), (5, notice), (5, notice), (None, notice)]
-    scanned = scan_licenses(with_columns(documents(spark, rows), "license", "digest", "line"), standard_catalogue(spark))
+    given = with_columns(documents(spark, rows), "license", "digest", "line")
+    scanned = scan_licenses(given, standard_catalogue(spark))
     found = rows_of(scanned.selectExpr("doc_id", "digest IS NULL", "license", "notices"))
     assert found == [
         *((doc_id, True, None, []) for doc_id in (1, 2, 3)),

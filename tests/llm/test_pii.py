@@ -72,7 +72,8 @@ def test_certain_spans_equal_those_of_plain_patterns(spark, untaught):
     rng = random.Random(2)
     pieces = [*"@@...--  +(🙂é\n", "a", "b.c", "x_y", "1", "25", "256", "007", "1.2.3", "+1 555", "4111 1111 1111 1111"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(3_000)]
-    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000000000001.1.1.1 99999999999.1.1.1", "+30569309025904", "1.2.3.4@a.b"]
+    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000000000001.1.1.1 99999999999.1.1.1"]
+    texts += ["+30569309025904", "1.2.3.4@a.b"]
     expected = list(map(certain_spans, texts))
     assert {span[0] for spans in expected for span in spans} == set(PLAIN_RULES)
     assert spans_of(spark, texts, untaught) == expected

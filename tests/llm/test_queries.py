@@ -59,7 +59,8 @@ def test_tokens_equal_those_of_the_library(spark, sample):
 
 
 def test_quality_is_right_on_held_out_labels(spark, sample):
-    labels, scored = dict(read(sample, "labels", "doc_id", "quality")), queries.document_quality(spark, sample).collect()
+    labels = dict(read(sample, "labels", "doc_id", "quality"))
+    scored = queries.document_quality(spark, sample).collect()
     right = [row.predicted == labels[row.doc_id] for row in scored if row.held_out and row.doc_id in labels]
     assert len(scored) == len(read(sample, "documents", "doc_id")) and sum(right) >= 0.97 * len(right) > 0
 

@@ -1,15 +1,12 @@
-"""Column expressions that several text operators share."""
+"""Column expressions and join helpers that several text operators share."""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_RESULTS_PER_BLOCK = 256
-
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -20,11 +17,6 @@ def text_version() -> Column:
     return F.xxhash64(text_or_empty()).alias("version")
 
 
-def is_about(finding: Column) -> Column:
-    """The condition that joins a document to a struct with its `doc_id` and its `text_version`."""
-    return F.col("doc_id").eqNullSafe(finding.doc_id) & (text_version() == finding.version)
-
-
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else. On pure ASCII, `lower` does the same many times faster."""
     is_ascii = F.octet_length(text) == F.length(text)
@@ -36,33 +28,6 @@ def fingerprint(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, even where the body uses it inside a loop over an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The results of combining 0 with the first 0, 1, 2, ... integers of an array, such as their running sums.
-
-    Appending to an array copies it, so the results are made in blocks, each of which goes on from the one before.
-    """
-
-    def add_block(done: Column, block: Column) -> Column:
-        results = F.aggregate(
-            block,
-            F.slice(F.element_at(done, -1), -1, 1),
-            lambda so_far, number: F.array_append(so_far, combine(F.element_at(so_far, -1), number)),
-        )
-        return F.array_append(done, F.slice(results, 2, _RESULTS_PER_BLOCK))
-
-    def in_blocks(values: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_RESULTS_PER_BLOCK))
-        blocks = F.transform(starts, lambda start: F.slice(values, start, _RESULTS_PER_BLOCK))
-        return F.flatten(F.aggregate(blocks, F.array(F.array(F.lit(0))).cast("array<array<int>>"), add_block))
-
-    return let(numbers, in_blocks)
-
-
 def hashed(findings: DataFrame) -> DataFrame:
     """Mark narrow rows that grow with the corpus for a join with its texts: never broadcast, and no text is sorted."""
     return findings.hint("shuffle_hash")

@@ -7,12 +7,12 @@ licences. A match is exact up to that normalisation: one changed word makes a te
 from __future__ import annotations
 
 import json
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venturelake.llm.columns import let, text_or_empty, text_version
+from venturelake.functions.arrays import let
+from venturelake.llm.columns import text_or_empty, text_version
 from venturelake.llm.license_catalogue import known_wordings
 from venturelake.operators.joins import lookup
 from venturelake.runtime import materialize
@@ -60,7 +60,9 @@ def canonical_lines(text: Column) -> Column:
     words = F.replace(F.regexp_replace(plain, r"[^\p{L}\p{N}\n ]+", " "), F.lit("\n"), F.lit("\n "))
 
     def respelled(words: Column) -> Column:
-        replaced = reduce(lambda w, old: F.replace(w, F.lit(f" {old}"), F.lit(f" {_SPELLINGS[old]}")), _SPELLINGS, words)
+        replaced = words
+        for variant, spelling in _SPELLINGS.items():
+            replaced = F.replace(replaced, F.lit(f" {variant}"), F.lit(f" {spelling}"))
         return F.when(words.rlike(f" (?:{'|'.join(_SPELLINGS)})"), replaced).otherwise(words)
 
     return F.split(F.replace(let(F.concat(F.lit(" "), words), respelled), F.lit(" ")), "\n")
@@ -104,7 +106,7 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def _entire(lines: Column) -> Column:
-    """Canonical lines as one text. "All rights reserved" belongs to a copyright statement, unless it is all there is."""
+    """Canonical lines as one text. "All rights reserved" belongs to a copyright statement, unless it stands alone."""
     rest = F.array_join(F.array_remove(lines, _RESERVATION), "")
     return F.when(rest != "", rest).otherwise(F.array_join(lines, ""))
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venturelake.functions.arrays import let
 from venturelake.llm.batches import WHITE_SPACE
-from venturelake.llm.columns import ascii_lower, fingerprint, is_about, let, text_or_empty, text_version, unused_name
+from venturelake.llm.columns import ascii_lower, fingerprint, hashed, text_or_empty, text_version, unused_name
 from venturelake.operators.joins import lookup
 from venturelake.runtime import materialize, materialize_result
 
@@ -17,7 +18,7 @@ def drop_repeated_lines(documents: DataFrame, least_documents: int = 3, least_le
     A line's key is the line without white space at its ends and with A to Z in lower case. A key of `least_length`
     code points that occurs in `least_documents` documents loses all its lines, except in the largest `doc_id`.
 
-    Only hashes and positions of lines are shuffled. A text moves at most once, to meet the positions that it loses.
+    Only hashes and positions of lines are shuffled. A text moves once, to meet the positions that it loses.
 
     Every row is returned. A null or empty text is one empty line, and a text that loses nothing stays as it is,
     null included; one that loses everything becomes empty. Rows with one `doc_id` count as one document. Rows
@@ -26,7 +27,8 @@ def drop_repeated_lines(documents: DataFrame, least_documents: int = 3, least_le
     """
     losses = materialize_result(documents.sparkSession, lambda: _losses(documents, least_documents, least_length))
     loss = unused_name(documents, "loss")
-    joined = documents.join(losses.select(F.struct("*").alias(loss)), is_about(F.col(loss)), "left")
+    same_row = F.col("doc_id").eqNullSafe(F.col(loss).doc_id) & (text_version() == F.col(loss).version)
+    joined = documents.join(hashed(losses.select(F.struct("*").alias(loss))), same_row, "left")
     dropped = F.col(loss).positions
 
     def reassembled(lines: Column) -> Column:

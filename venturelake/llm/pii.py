@@ -14,8 +14,9 @@ from itertools import accumulate, groupby
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from venturelake.functions.arrays import let, running
 from venturelake.llm.boosting import BoostedTrees, Boosting, fit_trees
-from venturelake.llm.columns import let, running, text_or_empty, unused_name
+from venturelake.llm.columns import text_or_empty, unused_name
 from venturelake.llm.pii_candidates import GENERATORS, propose
 from venturelake.llm.sampling import bounded_sample
 from venturelake.runtime import materialize, scratch_scope
@@ -43,8 +44,8 @@ def fit_detector(
     """
     with scratch_scope():
         proposed = examples.select("text", "spans", propose(text_or_empty()).alias("candidates"))
-        found = F.col("found")
-        is_marked = F.exists("spans", lambda s: (s.kind == found.kind) & (s.start == found.start) & (s.end == found.end))
+        kind, start, end = map(F.col, ("found.kind", "found.start", "found.end"))
+        is_marked = F.exists("spans", lambda span: (span.kind == kind) & (span.start == start) & (span.end == end))
         candidates = materialize(
             proposed.withColumn("found", F.explode_outer("candidates")).select(
                 "found.kind",
@@ -59,7 +60,7 @@ def fit_detector(
 
 
 def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
-    """The documents with `spans` of (`kind`, `start`, `end`, `certain`), by start and then in the order of `GENERATORS`.
+    """The documents with `spans` of (`kind`, `start`, `end`, `certain`), by start and then by generator.
 
     Positions count code points from 0, and ends are exclusive. Certain spans all stay, even if they overlap. Another
     one goes if it lies within a selected span; of two at the same place, the likelier or else the earlier kind stays.
@@ -68,7 +69,8 @@ def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
     kept, except that one named `spans` is replaced.
     """
     working = unused_name(documents, "candidates")
-    judged = F.expr(f"transform({working}, c -> struct(c AS span, {detector.trees.log_odds_sql('c.features')} AS odds))")
+    odds = detector.trees.log_odds_sql("c.features")
+    judged = F.expr(f"transform({working}, c -> struct(c AS span, {odds} AS odds))")
     thresholds = F.lit([detector.thresholds[generator.kind] for generator in GENERATORS])
     selected = F.filter(judged, lambda each: each.span.certain | (each.odds > thresholds[each.span.generator]))
     proposed = documents.withColumn(working, propose(text_or_empty()))
@@ -97,9 +99,10 @@ def redact(documents: DataFrame, detector: Detector) -> DataFrame:
 
     redacted = let(
         F.encode(text, "UTF-32"),
-        lambda wide: let(running(spans.end, F.greatest), lambda reached: rewritten(wide, reached)),
+        lambda wide: let(running(spans.end, F.lit(0), F.greatest), lambda reached: rewritten(wide, reached)),
     )
-    return find_personal_data(documents, detector).withColumn("text", F.when(F.size(spans) > 0, redacted).otherwise(text))
+    found = find_personal_data(documents, detector)
+    return found.withColumn("text", F.when(F.size(spans) > 0, redacted).otherwise(text))
 
 
 def _outermost(selected: Column) -> Column:
@@ -111,7 +114,7 @@ def _outermost(selected: Column) -> Column:
 
     def uncovered(spans: Column) -> Column:
         return let(
-            running(spans.end, F.greatest),
+            running(spans.end, F.lit(0), F.greatest),
             lambda reached: F.filter(spans, lambda span, place: span.certain | (span.end > reached[place])),
         )
 

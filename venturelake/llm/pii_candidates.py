@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from venturelake.llm.columns import let, running
+from venturelake.functions.arrays import let, running
 
 _CONTEXT = 40
 _DIGIT = "[0-9]"
@@ -176,7 +176,7 @@ def _located(found: Column) -> Column:
 
     steps = F.transform(found.values, lambda value, place: F.length(found.gaps[place]) + F.length(value))
     return let(
-        running(steps, operator.add),
+        running(steps, F.lit(0), operator.add),
         lambda ends: F.transform(found.values, lambda value, place: span(value, ends[place + 1], place)),
     )
 

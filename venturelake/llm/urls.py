@@ -1,4 +1,4 @@
-"""URL filtering: rules decide where one fits, and boosted trees on lexical features decide the rest. All of it is SQL."""
+"""URL filtering in SQL: rules decide where one fits, and boosted trees on lexical features decide the rest."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venturelake.functions.arrays import let
 from venturelake.llm.boosting import BoostedTrees, Boosting, fit_trees
-from venturelake.llm.columns import ascii_lower, let, text_or_empty
+from venturelake.llm.columns import ascii_lower, text_or_empty
 from venturelake.llm.sampling import bounded_sample
 from venturelake.operators.joins import lookup
 from venturelake.runtime import materialize
@@ -64,7 +65,8 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMo
         .groupBy("suffix")
         .agg(by_fold(F.lit(True)).alias("urls"), by_fold(F.col("label")).alias("blocked"))
     )
-    return UrlModel(fit_trees(_with_features(bounded_sample(examples, boosting.sample_rows), suffixes), boosting), suffixes)
+    sample = _with_features(bounded_sample(examples, boosting.sample_rows), suffixes)
+    return UrlModel(fit_trees(sample, boosting), suffixes)
 
 
 def apply_rules(pages: DataFrame, rules: Iterable[Rule]) -> DataFrame:

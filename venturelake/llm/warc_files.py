@@ -6,14 +6,11 @@ import gzip
 import io
 import json
 import re
-import uuid
 import zlib
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
-import pyarrow.fs
+from venturelake.sources.task_files import locate, whole_or_absent
 
 INDEX_SUFFIX = ".idx"
 
@@ -35,12 +32,12 @@ def normalise_file(source: str, archive: str, level: int) -> tuple[int, str | No
     Returns the number of records, and what was wrong if the source is damaged; the records before the damage are kept.
     One compressed record is held at a time. The index appears last, and a second attempt writes the same bytes.
     """
-    system, path = _locate(source)
+    system, path = locate(source)
     records = offset = 0
     with (
         system.open_input_stream(path, compression=None, buffer_size=_CHUNK_BYTES) as packed,
-        _whole_or_absent(archive + INDEX_SUFFIX) as index,
-        _whole_or_absent(archive) as members,
+        whole_or_absent(archive + INDEX_SUFFIX) as index,
+        whole_or_absent(archive) as members,
     ):
         try:
             for fields, member in _as_members(gzip.GzipFile(fileobj=packed), level):
@@ -58,7 +55,7 @@ def read_members(archive: str, places: Sequence[tuple[int, int]]) -> Iterator[tu
 
     The payload of an HTTP message is its body as it was sent, and that of any other record is its whole block.
     """
-    system, path = _locate(archive)
+    system, path = locate(archive)
     first, end = min(places)[0], sum(max(places))
     with system.open_input_file(path) as file:
         packed = memoryview(file.read_at(end - first, first))
@@ -110,18 +107,3 @@ def _content_length(fields: dict[str, str]) -> int:
     if not re.fullmatch("[0-9]{1,18}", length := fields.get("content-length", "")):
         raise DamagedArchive("A record has no readable Content-Length.")
     return int(length)
-
-
-@contextmanager
-def _whole_or_absent(uri: str) -> Iterator[BinaryIO]:
-    """Write under a hidden name of this attempt's own, so that a lost task leaves no half file for readers."""
-    system, path = _locate(uri)
-    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
-    with system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES) as stream:
-        yield stream
-    system.move(draft, path)
-
-
-def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop spells it."""
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
