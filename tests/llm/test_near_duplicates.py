@@ -54,7 +54,7 @@ def tangled_corpus():
     return [(7 * place - 500, " ".join(parts)) for place, parts in enumerate(texts)]
 
 
-@pytest.mark.parametrize(("block_documents", "broadcast_bytes"), [(500, "10m"), (4, -1)])
+@pytest.mark.parametrize(("block_documents", "broadcast_bytes"), [(500, "10m"), (20, "10m"), (4, -1)])
 def test_groups_equal_those_of_all_pairs_whatever_the_blocks(spark, block_documents, broadcast_bytes):
     rows = tangled_corpus()
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):

@@ -3,12 +3,12 @@
 1. Documents with equal sets are linked to the smallest of their ids, which stands for them from then on.
 2. Documents that share a band share a bucket. The buckets with the same smallest id, their `anchor`, form one
    *circle*, so that a set travels once to a circle instead of once to each of its buckets.
-3. A circle is cut into blocks of bounded size. A task links one block exactly, and returns only a spanning forest.
-   That settles all small circles. A large one is cut in two different ways, so that its blocks overlap, and a large
-   group of copies is joined at a cost in proportion to its size.
-4. If a circle of several blocks still holds several components, an exact bound removes the documents that cannot
-   link across them, such as those that only share boilerplate. The blocks of the rest meet in pairs, except for
-   pairs within the circle's largest component.
+3. A circle is cut into blocks of bounded size. A task links a *tile* of one or two blocks exactly, and returns only a
+   spanning forest. If a circle has few blocks, they all meet, which settles it. A large one is cut in two different
+   ways instead, so that its blocks overlap, and a large group of copies is joined at a cost in proportion to its size.
+4. If a large circle still holds several components, an exact bound removes the documents that cannot link across
+   them, such as those that only share boilerplate. The blocks of the rest meet in pairs, except for pairs within the
+   circle's largest component.
 
 So no bucket is capped, no group has to fit into a task, and no pairs of candidates are ever listed.
 """
@@ -32,12 +32,16 @@ from venturelake.runtime import materialize, materialize_result
 
 @dataclass(frozen=True)
 class Linking:
-    """Which documents are linked, and how much a block holds on average. Block sizes never lose a candidate."""
+    """Which documents are linked, and how the work is cut, which never loses a candidate.
+
+    A block holds on average at most `block_documents` and `block_shingles`. Up to `few_blocks` of a circle all meet.
+    """
 
     percent: int = 75
     hashing: MinMaxHash = MinMaxHash()
     block_documents: int = 500
     block_shingles: int = 1_000_000
+    few_blocks: int = 8
 
 
 def near_duplicate_groups(documents: DataFrame, linking: Linking = Linking()) -> DataFrame:
@@ -85,13 +89,12 @@ def _components(texts: DataFrame, sketches: DataFrame, linking: Linking) -> Data
     candidates = texts.join(hashed(circles.select("doc_id").distinct()), "doc_id", "left_semi")
     sets = materialize(candidates.select("doc_id", linking.hashing.shingles(F.col("text")).alias("shingles")))
 
-    blocks = circles.groupBy("anchor").agg(F.ceil(F.sum(_load(linking)) / linking.block_shingles).alias("blocks"))
-    large = materialize(blocks.where(F.col("blocks") > 1))
-    count = F.col("blocks")
-    tiles = F.when(count > 1, F.array(_block(count), count + _block(count, cut=1))).otherwise(F.array(F.lit(0)))
-    placed = lookup(circles, large, "anchor").withColumn("tile", F.explode(tiles))
+    blocks = F.ceil(F.sum(_load(linking)) / linking.block_shingles).alias("blocks")
+    cut = materialize(circles.groupBy("anchor").agg(blocks).where("blocks > 1"))
+    placed = lookup(circles, cut, "anchor").withColumn("tile", F.explode(_first_tiles(F.col("blocks"), linking)))
     links = _confirmed_links(placed, sets, linking).union(copies.where("parent < node").select("node", "parent"))
     components = smallest_reachable(links)
+    large = cut.where(F.col("blocks") > linking.few_blocks)
     if large.isEmpty():
         return components
     return _completed(components, lookup(circles, large, "anchor", "left_semi"), sets, linking)
@@ -134,6 +137,18 @@ def _block(blocks: Column, cut: int = 0) -> Column:
     return F.pmod(F.xxhash64("anchor", "doc_id", F.lit(cut)), blocks)
 
 
+def _tile(block: Column, partner: Column) -> Column:
+    return F.shiftleft(F.least(block, partner), 32) + F.greatest(block, partner)
+
+
+def _first_tiles(blocks: Column, linking: Linking) -> Column:
+    """A member's tiles in a circle of so many blocks, or of a single one if that is null."""
+    own = _block(blocks)
+    meetings = F.transform(F.array_remove(F.sequence(F.lit(0), blocks - 1), own), lambda partner: _tile(own, partner))
+    two_cuts = F.array(own, blocks + _block(blocks, cut=1))
+    return F.when(blocks > linking.few_blocks, two_cuts).when(blocks > 1, meetings).otherwise(F.array(F.lit(0)))
+
+
 def _confirmed_links(placed: DataFrame, sets: DataFrame, linking: Linking, node: str = "doc_id") -> DataFrame:
     """A spanning forest of the exact links within each `tile` of each circle, between the documents' `node`s."""
     percent = linking.percent
@@ -185,4 +200,4 @@ def _tiles_across_components(members: DataFrame, linking: Linking) -> DataFrame:
         F.when(is_main, others + _block(mains)).otherwise(_block(others)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + mains) - 1)).alias("partner"),
     )
-    return meetings.withColumn("tile", F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner"))
+    return meetings.withColumn("tile", _tile(F.col("block"), F.col("partner")))
