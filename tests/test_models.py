@@ -297,7 +297,10 @@ class TestQueries:
         startups, deals = found[models.startup_success_prediction], found[models.funding_amount_prediction]
         assert_same_rows(rows_of(found[models.success_model_accuracy]), rows_of(classification_accuracy(startups)))
         assert_same_rows(rows_of(found[models.funding_model_metrics]), rows_of(regression_metrics(deals)))
-        assert found[models.funding_actual_vs_predicted].count() == deals.where("split = 'test'").count() > 0
+        assert_same_rows(
+            rows_of(found[models.funding_actual_vs_predicted].where("is_test"), "funding_id", "actual", "predicted"),
+            rows_of(deals.where("split = 'test'"), "funding_id", "amount_raised", "predicted_amount"),
+        )
         assert found[models.success_feature_importance].count() == 6
         assert found[models.funding_feature_importance].count() == 8
         estimated = found[models.new_round_amount_estimate]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -111,9 +112,16 @@ class Sources:
         if name in release:
             return _Found(read_csv(self.spark, release.location(name), schema, multiline=self.multiline_csv))
         if self.files.exists(path := child(place, f"{name}.parquet")):
-            # Under a declared schema, Spark would read a column that the files lack as null.
-            present = without(schema, *set(schema.names) - set(self.spark.read.parquet(path).columns))
-            return _Found(self.spark.read.schema(present).parquet(path), True, path)
+            return _Found(self.spark.read.schema(self._present(schema, path)).parquet(path), True, path)
         if self.files.exists(path := child(place, f"{name}.csv")):
             return _Found(read_csv(self.spark, path, schema, multiline=self.multiline_csv))
         return _Found(None)
+
+    def _present(self, schema: T.StructType, path: str) -> T.StructType:
+        """The declared columns that Parquet files have; Spark would read the others as null. No files lack none."""
+        try:
+            return without(schema, *set(schema.names) - set(self.spark.read.parquet(path).columns))
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return schema

@@ -20,6 +20,7 @@ from venturelake.streaming.ingest import write_stream
 TOTALS = "quarterly_funding"
 COUNTED_ROUNDS = "counted_rounds"
 
+_NEEDED = ("funding_id", ROW_ORDER, "startup_id", "investor_id", "amount_raised", "funding_date")
 _GROUP = ("period", "industry")
 _COUNTED = columns(funding_id=BIGINT, row_order=BIGINT, period=STRING, industry=STRING, amount_raised=DOUBLE)
 
@@ -58,14 +59,18 @@ def stream_quarterly_funding(
     with store.draft() as draft:
         draft.create(TOTALS, _TOTALS)
         draft.create(COUNTED_ROUNDS, _COUNTED)
-    needed = rounds.select("funding_id", ROW_ORDER, "startup_id", "investor_id", "amount_raised", "funding_date")
+    needed = rounds.select([name for name in _NEEDED if name in rounds.columns])
     return write_stream(needed, store, TOTALS, apply_rounds, every)
 
 
 def _shares(batch: DataFrame, industries: DataFrame, leads: DataFrame) -> DataFrame:
     """Each round's first row in the batch, with the group that it counts toward; no period if it is no deal."""
     described = lookup(first_rounds(batch), industries, "startup_id", source=batch)
-    described = lookup(described, leads, "investor_id", source=batch)
+    if "investor_id" in batch.columns:
+        described = lookup(described, leads, "investor_id", source=batch)
+    else:
+        # The load draws an investor for every such round, if there is any.
+        described = described.withColumn("has_lead", F.lit(not leads.isEmpty()))
     is_deal = is_positive("amount_raised") & F.isnotnull("date") & F.col("has_lead")
     period = F.when(is_deal, period_label(F.year("date"), F.quarter("date")))
     return conform(described.withColumn("period", period), _COUNTED)

@@ -9,25 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from venturelake.operators.cleansing import null_non_finite
 from venturelake.runtime import scratch_scope
-from venturelake.schemas import INPUTS
-from venturelake.sources.catalog import MissingSourceError
-from venturelake.sources.filesystem import Files, child
+from venturelake.sources.catalog import MissingSourceError, Sources
+from venturelake.sources.filesystem import child
 from venturelake.sources.store import Draft, TableStore
 
 BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files at `<folder>/<table>.parquet` as a stream with the table's declared schema.
+    """The files at `<folder>/<table>.parquet` as a stream with the table's declared columns, checked as in `Sources`.
 
     A backlog is worked off in batches of bounded size, so that a failure repeats only a little of it.
     """
-    if not Files(spark).exists(child(folder, f"{table}.parquet")):
-        raise MissingSourceError(f"No table {table} at {folder}")
+    sources = Sources(spark, folder)
+    if not sources.parquet_path(table):
+        raise MissingSourceError(f"No Parquet files of {table} at {folder}")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     # Spark streams a plain path only if it is a folder. As a glob it may also be a single file.
     glob = child(folder, f"{{{table}.parquet}}")
-    return null_non_finite(spark.readStream.schema(INPUTS[table]).options(**limit).parquet(glob))
+    return null_non_finite(spark.readStream.schema(sources[table].schema).options(**limit).parquet(glob))
 
 
 def write_stream(
