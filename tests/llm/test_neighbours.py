@@ -35,8 +35,8 @@ def test_estimates_are_unbiased_and_within_their_bounds(bits):
     data, queries = rng.normal(1, 1, (2_000, 64)) * rng.uniform(0.1, 9, (2_000, 1)), rng.normal(1, 1, (50, 64))
     quantizer = Quantizer.around(data.mean(axis=0), bits, seed=1)
     codes = quantizer.encode(data)
-    estimates, errors = quantizer.estimate(queries, codes)
-    deviations = (estimates - queries @ data.T) / errors
+    estimates, with_one_error = (quantizer.upper_bounds(codes, confidence)(queries) for confidence in (0, 1))
+    deviations = (estimates - queries @ data.T) / (with_one_error - estimates)
     assert codes.signs.shape == (2_000, bits // 8)
     assert abs(deviations.mean()) < 0.05 and 0.7 < deviations.std() < 1.05 and (deviations < -3).mean() < 0.003
 

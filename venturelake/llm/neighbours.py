@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from venturelake.functions.numbers import SEED
 from venturelake.llm.batches import joined_bytes, starts_of_runs
@@ -23,7 +24,8 @@ from venturelake.runtime import materialize
 
 _MOST_DIMENSIONS = 8192
 _LEAST_BITS = 256
-_QUERIES_PER_STEP = 256
+_QUERIES_PER_STEP = 64
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ def nearest_neighbours(
     def search(cell: pa.Table) -> pa.Table:
         is_query = pc.is_null(cell["code"])
         found = _search_cell(quantizer, cell.filter(is_query), cell.filter(pc.invert(is_query)), k, confidence)
-        return pa.Table.from_batches(found, pa.schema({"query_id": "int64", "vec_id": "int64", "score": "float64"}))
+        return pa.Table.from_batches(found, _FOUND)
 
     cells = (
         index.rows.withColumn("vector_block", own(vector_blocks))
@@ -102,14 +104,14 @@ def nearest_neighbours(
     # A cell is far more work than its bytes suggest, so a fixed count keeps Spark from merging the partitions.
     partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = cells.repartition(min(partitions, 4 * vector_blocks * query_blocks), "vector_block", "query_block")
-    best = tasks.groupBy("vector_block", "query_block").applyInArrow(search, "query_id long, vec_id long, score double")
+    best = tasks.groupBy("vector_block", "query_block").applyInArrow(search, from_arrow_schema(_FOUND))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     embedding = F.col("embedding")
-    is_usable = F.forall(embedding, lambda value: F.abs(value) < math.inf) & F.exists(embedding, lambda value: value != 0)
+    is_usable = F.forall(embedding, lambda x: F.abs(x) < math.inf) & F.exists(embedding, lambda x: x != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & is_usable)
     return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(embedding).alias("embedding"))
 
@@ -131,24 +133,25 @@ def _search_cell(
     ids, vectors = block["vec_id"].to_numpy(), _matrix(block["embedding"], len(quantizer.centre))
     signs, lengths, alignments = block["code"].combine_chunks().flatten()
     packed = np.frombuffer(joined_bytes(signs)[0], np.uint8).reshape(len(ids), -1)
-    codes = Codes(packed, lengths.to_numpy(), alignments.to_numpy())
+    upper_bounds = quantizer.upper_bounds(Codes(packed, lengths.to_numpy(), alignments.to_numpy()), confidence)
 
     for step in queries.combine_chunks().to_batches(_QUERIES_PER_STEP):
         query_ids, asked = step["vec_id"].to_numpy(), _matrix(step["embedding"], len(quantizer.centre))
-        estimates, errors = quantizer.estimate(asked, codes)
-        ruled_out = estimates + confidence * errors < _score_to_beat(asked, vectors, estimates, k)[:, None]
-        query_rows, rows = np.nonzero(~ruled_out & (query_ids[:, None] != ids))
+        bounds = upper_bounds(asked)
+        ruled_out = (bounds < _score_to_beat(asked, vectors, bounds, k + 1)[:, None]) | (query_ids[:, None] == ids)
+        query_rows, rows = np.divmod(np.flatnonzero(~ruled_out), len(ids))
         scores = inner_products(asked, vectors, query_rows, rows)
 
         order, places = np.lexsort((ids[rows], -scores, query_rows)), np.arange(len(rows))
         best = order[places - np.maximum.accumulate(places * starts_of_runs(query_rows)) < k]
-        yield pa.record_batch({"query_id": query_ids[query_rows[best]], "vec_id": ids[rows[best]], "score": scores[best]})
+        yield pa.record_batch([query_ids[query_rows[best]], ids[rows[best]], scores[best]], _FOUND)
 
 
-def _score_to_beat(queries: np.ndarray, vectors: np.ndarray, estimates: np.ndarray, k: int) -> np.ndarray:
-    """The lowest exact score among each query's `k + 1` best estimates, of which one may be the query itself."""
-    if len(vectors) <= k + 1:
+def _score_to_beat(queries: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
+    """For each query, an exact score that `count` vectors reach, found among twice as many with the best bounds."""
+    tried = 2 * count
+    if len(vectors) <= tried:
         return np.full(len(queries), -np.inf)
-    rows = np.argpartition(estimates, -k - 1, axis=1)[:, -k - 1 :]
-    query_rows = np.repeat(np.arange(len(queries)), k + 1)
-    return inner_products(queries, vectors, query_rows, rows.ravel()).reshape(rows.shape).min(axis=1)
+    rows = np.argpartition(bounds, -tried, axis=1)[:, -tried:]
+    scores = inner_products(queries, vectors, np.repeat(np.arange(len(queries)), tried), rows.ravel())
+    return np.sort(scores.reshape(rows.shape), axis=1)[:, -count]

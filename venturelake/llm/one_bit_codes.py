@@ -7,11 +7,15 @@ query an unbiased estimate, with a standard error of at most `sqrt(1 - alignment
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-_PAIRS_PER_STEP = 1 << 20
+_NUMBERS_PER_STEP = 1 << 16
+
+# Bounds allow for this relative error of single precision, and for its square in double precision.
+_ROUNDING = 1e-5
 
 
 @dataclass(frozen=True)
@@ -46,15 +50,26 @@ class Quantizer:
         alignments = np.where(lengths > 0, np.abs(rotated).sum(axis=1) / np.sqrt(self.bits), 1.0)
         return Codes(np.packbits(rotated > 0, axis=1), lengths, np.minimum(alignments, 1.0))
 
-    def estimate(self, queries: np.ndarray, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
-        """The estimated inner products of each query with each coded vector, and bounds on their standard errors."""
-        rotated, query_lengths = self._rotated_units(queries)
-        signs = np.unpackbits(codes.signs, axis=1).astype(np.float32) * 2 - 1
+    def upper_bounds(self, codes: Codes, confidence: float) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from queries to their estimated inner products with the coded vectors, plus so many errors.
+
+        The signs are unpacked and corrected once. With the error as one more dimension, a single product of
+        matrices then bounds all pairs.
+        """
         scales = codes.lengths / codes.alignments
-        estimates = (rotated @ signs.T) * (scales / np.sqrt(self.bits))
-        estimates *= query_lengths[:, None]
-        estimates += (queries @ self.centre)[:, None]
-        return estimates, np.outer(query_lengths, scales * np.sqrt((1 - codes.alignments**2) / (self.bits - 1)))
+        unit = scales.max() or 1.0
+        signs = np.unpackbits(codes.signs, axis=1).astype(np.float32) * 2 - 1
+        signs *= (scales / unit / np.sqrt(self.bits))[:, None]
+        margins = scales / unit * (confidence * np.sqrt((1 - codes.alignments**2) / (self.bits - 1)) + _ROUNDING)
+        corrected = np.column_stack([signs, margins.astype(np.float32)])
+
+        def bound(queries: np.ndarray) -> np.ndarray:
+            rotated, lengths = self._rotated_units(queries)
+            bounds = (np.pad(rotated, ((0, 0), (0, 1)), constant_values=1) @ corrected.T) * (unit * lengths[:, None])
+            bounds += (queries @ self.centre + _ROUNDING**2 * (np.abs(queries) @ np.abs(self.centre)))[:, None]
+            return bounds
+
+        return bound
 
     def _rotated_units(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.hypot.reduce(vectors, axis=1, initial=0.0)
@@ -64,7 +79,7 @@ class Quantizer:
 
 def inner_products(queries: np.ndarray, vectors: np.ndarray, query_rows: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The exact scores of some pairs. Terms are added from the first on, so equal vectors always tie."""
-    scores, step = np.empty(len(rows)), max(1, _PAIRS_PER_STEP // vectors.shape[1])
+    scores, step = np.empty(len(rows)), max(1, _NUMBERS_PER_STEP // vectors.shape[1])
     for start in range(0, len(rows), step):
         pairs = slice(start, start + step)
         scores[pairs] = np.cumsum(queries[query_rows[pairs]] * vectors[rows[pairs]], axis=1)[:, -1]
