@@ -114,13 +114,14 @@ def archive_pages(
     with scratch_scope():
         whole_files = scratch_folder(spark, "archives")
         records = _with_originals(pages, least_shared_bytes).select(_record(date))
-        records.write.mode("append").text(whole_files, compression="gzip", lineSep="\r\n\r\n")
+        writer = records.write.mode("append").option("zlib.compress.level", "BEST_SPEED")
+        writer.text(whole_files, compression="gzip", lineSep="\r\n\r\n")
         if damaged := normalise_archives(spark, whole_files, target).where(F.col("damage").isNotNull()).first():
             raise OSError(f"{damaged.source} was damaged after it was written: {damaged.damage}")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """What the archives of `archive_pages` hold: `page_id`, `payload_bytes`, `payload_digest`, `record_type`, `refers_to`.
+    """What `archive_pages` wrote: `page_id`, `payload_bytes`, `payload_digest`, `record_type`, `refers_to`.
 
     Sizes and digests are computed from the stored payloads; a revisit has those of the response that it names.
     """
