@@ -152,15 +152,16 @@ def _measured_samples(documents: DataFrame, trusted: DataFrame, rows: int) -> tu
     """The measures of the two samples. Only their ids, `2 * rows` at most, are broadcast, and no text is shuffled."""
 
     def drawn(ids: DataFrame, is_trusted: bool) -> DataFrame:
-        return bounded_sample(ids.withColumn("is_trusted", F.lit(is_trusted)), rows)
+        return bounded_sample(ids.select("doc_id", F.lit(is_trusted).alias("is_trusted")), rows)
 
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
         return as_lists(list(measure_texts(texts)))
 
-    ids = documents.select("doc_id").dropna().distinct()
+    marks = trusted.select("doc_id", F.lit(True).alias("is_trusted")).distinct()
     with scratch_scope():
-        chosen = materialize(drawn(ids.join(trusted, "doc_id", "left_semi"), True).union(drawn(ids, False)))
+        ids = materialize(documents.select("doc_id").dropna().distinct().join(marks, "doc_id", "left"))
+        chosen = drawn(ids.where("is_trusted"), True).union(drawn(ids, False))
         sample = (
             documents.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id", "left_semi")

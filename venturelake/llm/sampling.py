@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from venturelake.functions.numbers import SEED
 
 _TICKETS = 1 << 62
+_MARGIN = 0.97
 
 
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
-    """All rows, or about `most` and never more, drawn by a hash of their values and so alike in any partitioning.
+    """All rows, or nearly `most` and never more, drawn by a hash of their values and so alike in any partitioning.
 
-    A filter leaves about twice that many, so the final choice is small work however many partitions there are.
+    The sample is a filter, whose share is lowered until a count proves the bound, so it never meets in one task.
     """
-    total = rows.count()
-    if total <= most:
-        return rows
-    ticket = F.pmod(F.xxhash64(F.lit(SEED), *rows.columns), F.lit(_TICKETS))
-    return rows.where(ticket < 2 * most / total * _TICKETS).orderBy(ticket).limit(most)
+    ticket = F.pmod(F.xxhash64(F.lit(SEED), *rows.columns), F.lit(_TICKETS)) + 1
+    sample, share = rows, 1.0
+    while (count := sample.count()) > most:
+        share *= _MARGIN * most / count
+        sample = rows.where(ticket <= share * _TICKETS)
+    return sample
