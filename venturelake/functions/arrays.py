@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_RESULTS_PER_BLOCK = 256
+_BLOCK_SIZES = (2048, 16)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -18,19 +18,40 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def running(values: Column, first: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """`first`, and then each result of combining the one before with the next value, as in running sums.
 
-    Appending to an array copies it, so the results are made in blocks, each of which goes on from the one before.
+    Spark copies all that a loop has gathered at each of its steps, so a single loop would take quadratic time. Here a
+    loop keeps only the result before each block of values. Each block goes on from there in smaller ones, and only the
+    smallest keep every result. The values are always combined in order, so `combine` need not be associative.
     """
 
-    def in_blocks(bound: Column) -> Column:
-        def add_result(so_far: Column, place: Column) -> Column:
-            return F.concat(so_far, F.array(combine(F.element_at(so_far, -1), bound[place])))
+    def over(bound: Column) -> Column:
+        def step(so_far: Column, place: Column) -> Column:
+            return combine(so_far, bound[place])
 
-        def add_block(done: Column, start: Column) -> Column:
-            places = F.sequence(start, F.least(start + _RESULTS_PER_BLOCK, F.size(bound)) - 1)
-            results = F.aggregate(places, F.slice(F.element_at(done, -1), -1, 1), add_result)
-            return F.concat(done, F.array(F.slice(results, 2, _RESULTS_PER_BLOCK)))
+        def results(start: Column, stop: Column, before: Column, sizes: tuple[int, ...]) -> Column:
+            if not sizes:
+                return F.slice(_gathered(F.sequence(start, stop - 1), before, step), 2, stop - start)
+            size = sizes[0]
 
-        starts = F.when(F.size(bound) > 0, F.sequence(F.lit(0), F.size(bound) - 1, F.lit(_RESULTS_PER_BLOCK)))
-        return F.flatten(F.aggregate(F.coalesce(starts, F.array()), F.array(F.array(first)), add_block))
+            def skip_block(so_far: Column, end: Column) -> Column:
+                return F.aggregate(F.sequence(end - size, end - 1), so_far, step)
 
-    return let(values, in_blocks)
+            def fill_block(place: Column, so_far: Column) -> Column:
+                return results(place, F.least(place + size, stop), so_far, sizes[1:])
+
+            starts = F.sequence(start, stop - 1, F.lit(size))
+            befores = _gathered(F.array_remove(starts, start), before, skip_block)
+            return F.flatten(F.zip_with(starts, befores, fill_block))
+
+        made = F.concat(F.array(first), results(F.lit(0), F.size(bound), first, _BLOCK_SIZES))
+        return F.when(F.size(bound) > 0, made).otherwise(F.array(first))
+
+    return let(values, over)
+
+
+def _gathered(values: Column, first: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """`running` in a single loop, for a few values."""
+
+    def add_result(so_far: Column, value: Column) -> Column:
+        return F.concat(so_far, F.array(combine(F.element_at(so_far, -1), value)))
+
+    return F.aggregate(values, F.array(first), add_result)
