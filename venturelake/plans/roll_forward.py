@@ -7,6 +7,7 @@ null. A startup without any report starts from the offer's opening figures.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from venturelake.functions.arrays import running
 from venturelake.functions.dates import format_date
 from venturelake.functions.numbers import round_even, to_count
 from venturelake.operators.cleansing import first_per_key, union_rows
-from venturelake.operators.joins import matching_rows, narrowed_to
-from venturelake.operators.numbering import highest, number_within
+from venturelake.operators.joins import lookup, matching_rows, narrowed_to
+from venturelake.operators.numbering import number_within
 from venturelake.plans.cleaned import latest_reports, report_history
-from venturelake.runtime import materialize
+from venturelake.runtime import concurrently, materialize
 
 FIRST_WAVE_STEPS = 5_000
 _WAVE_GROWTH = 10
@@ -48,14 +49,21 @@ def roll_forward_all(
     """One report per offer of a stored startup, each based on the one made just before it.
 
     Every step rounds, so a startup's chain cannot be computed as a running product or in parallel pieces.
-    Startups are spread over the cluster, and each one's steps are folded in the JVM. Chains of more than
-    `first_wave` steps are taken in waves, so that no task holds more of a startup than one wave.
+    Startups are spread over the cluster, and each one's steps are folded in the JVM. Only chains of more than
+    `first_wave` steps are numbered and taken in waves, so that no task holds more of a startup than one wave.
     """
     known = matching_rows(offered, startups, "startup_id")
     steps, bases = known.select(*_carried_over(), *_FACTORS, *_OPENINGS), _bases(reports, offered)
-    longest = highest(known.groupBy("startup_id").count(), "count")
-    made = _advance(steps, bases) if longest <= first_wave else union_rows(_waves(steps, bases, first_wave))
-    return made.drop(*_FACTORS, *_OPENINGS, "_step")
+    busy = known.groupBy("startup_id").count().where(F.col("count") > first_wave).select("startup_id")
+    if busy.isEmpty():
+        return _advance(steps, bases)
+
+    steps, bases, busy = concurrently(*(partial(materialize, rows) for rows in (steps, bases, busy)))
+    made = concurrently(
+        lambda: _advance(lookup(steps, busy, "startup_id", "left_anti"), bases),
+        lambda: union_rows(_waves(lookup(steps, busy, "startup_id", "left_semi"), bases, first_wave)),
+    )
+    return union_rows(made).drop(*_FACTORS, *_OPENINGS, "_step")
 
 
 def _carried_over() -> list[Column | str]:
