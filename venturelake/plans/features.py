@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venturelake.functions.measures import success_label
-from venturelake.functions.numbers import finite, sum_money
+from venturelake.functions.numbers import beyond_cents, dollars, finite, sum_money, whole_cents
 from venturelake.operators.preparation import fit_category_codes, fit_medians, label_encode, standardize
 from venturelake.runtime import concurrently, materialize
 
@@ -95,16 +95,26 @@ def funding_features(deals: DataFrame) -> DataFrame:
 
 
 def investor_metrics(deals: DataFrame) -> DataFrame:
-    """The deals rolled up per investor name. Namesakes merge, taking the first known type and focus."""
-    return deals.groupBy("investor_name").agg(
-        F.count("*").alias("deal_count"),
-        sum_money("amount_raised").alias("total_invested"),
-        F.avg("valuation").alias("avg_valuation"),
-        *(
-            F.min_by(name, F.when(F.isnotnull(name), F.col("funding_id"))).alias(name)
-            for name in ("investor_type", "investment_focus")
-        ),
-        (sum_money("amount_raised") / F.count("*")).alias("avg_investment"),
+    """The deals rolled up per investor name. Namesakes merge, taking the first known type and focus.
+
+    Choosing among texts makes Spark sort, so the numbers are added up first, for each name with its type and focus.
+    """
+    labels = ("investor_type", "investment_focus")
+    profiles = deals.groupBy("investor_name", *labels).agg(
+        F.count("*").alias("deals"),
+        F.min("funding_id").alias("first_deal"),
+        F.sum(whole_cents("amount_raised")).alias("cents"),
+        F.sum(beyond_cents("amount_raised")).alias("remainder"),
+        F.sum("valuation").alias("valuations"),
+        F.count("valuation").alias("valued"),
+    )
+    invested = F.coalesce(dollars(F.sum("cents"), F.sum("remainder")), F.lit(0.0))
+    return profiles.groupBy("investor_name").agg(
+        F.sum("deals").alias("deal_count"),
+        invested.alias("total_invested"),
+        F.try_divide(F.sum("valuations"), F.sum("valued")).alias("avg_valuation"),
+        *(F.min_by(name, F.when(F.isnotnull(name), F.col("first_deal"))).alias(name) for name in labels),
+        (invested / F.sum("deals")).alias("avg_investment"),
     )
 
 

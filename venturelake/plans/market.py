@@ -27,23 +27,26 @@ def price_snapshot(bars: DataFrame, as_of: datetime | None) -> DataFrame:
     """One quote per ticker that has bars in the calendar month ending at `as_of`; none without `as_of`.
 
     The last bar gives price, volume and profile, and the change runs from the first bar to the last,
-    even where those hold nulls. Each task passes on only a ticker's two outermost bars.
+    even where those hold nulls. Choosing among texts makes Spark sort, so the bars are first reduced to the two
+    outermost ones of each name and sector that a ticker has had.
     """
     end = timestamp_literal(as_of)
     in_window = (F.col("ts") > end - F.expr("INTERVAL 1 MONTH")) & (F.col("ts") <= end)
     usual_sector = F.when(F.col("ticker").startswith(INDEX_PREFIX), INDEX_SECTOR).otherwise(DEFAULT_SECTOR)
-    return (
-        bars.where(in_window)
-        .groupBy("ticker")
-        .agg(
-            F.coalesce(_last("company_name"), "ticker").alias("company_name"),
-            round_even(_last("close"), 2).alias("current_price"),
-            F.coalesce(_last("market_cap"), F.lit(0)).alias("market_cap"),
-            _last("volume").alias("volume"),
-            _change().alias("price_change_30d"),
-            F.coalesce(_last("sector"), usual_sector).alias("sector"),
-            F.substring_index(end.cast("string"), ".", 1).alias("fetch_date"),
-        )
+    profiles = bars.where(in_window).groupBy("ticker", "company_name", "sector")
+    ends = profiles.agg(
+        F.min("ts").alias("first_ts"),
+        F.min_by("close", "ts").alias("first_close"),
+        *(_last(name).alias(name) for name in ("ts", "close", "market_cap", "volume")),
+    )
+    return ends.groupBy("ticker").agg(
+        F.coalesce(_last("company_name"), "ticker").alias("company_name"),
+        round_even(_last("close"), 2).alias("current_price"),
+        F.coalesce(_last("market_cap"), F.lit(0)).alias("market_cap"),
+        _last("volume").alias("volume"),
+        percent_change(F.min_by("first_close", "first_ts"), _last("close")).alias("price_change_30d"),
+        F.coalesce(_last("sector"), usual_sector).alias("sector"),
+        F.substring_index(end.cast("string"), ".", 1).alias("fetch_date"),
     )
 
 
