@@ -142,7 +142,7 @@ def _add_rows(draft: Draft, table: str, offered: DataFrame, rows: DataFrame, ord
         return TableUpdate()
 
     added, _ = concurrently(
-        lambda: _store_rows(draft, table, updates.continue_ids(table, rows, last, order)),
+        lambda: _store_rows(draft, table, rows, last, order),
         lambda: draft.append(_ledger(table), offered.select("update_id")),
     )
     draft.note(table, last_numbers={name: number + added for name, number in last.items()})
@@ -151,12 +151,12 @@ def _add_rows(draft: Draft, table: str, offered: DataFrame, rows: DataFrame, ord
     return outcome
 
 
-def _store_rows(draft: Draft, table: str, rows: DataFrame) -> int:
-    """Append to an operational table, or rewrite a file source as CSV. Returns the number of rows added."""
-    stored = draft[table]
+def _store_rows(draft: Draft, table: str, rows: DataFrame, last: dict[str, int], order: Column | str) -> int:
+    """Number rows and append them to an operational table, or rewrite a file source as CSV. Returns how many."""
+    stored, numbered = draft[table], updates.continue_ids(table, rows, last, order)
     if table not in FILE_TABLES:
-        return draft.append(table, tag_source(rows, table).select(*stored.columns)).count()
-    draft.replace(table, null_non_finite(stored).unionByName(conform(rows, SOURCES[table])), "csv")
+        return draft.append(table, tag_source(numbered, table).select(*stored.columns)).count()
+    draft.replace(table, null_non_finite(stored).unionByName(conform(numbered, SOURCES[table])), "csv")
     return rows.count()
 
 
