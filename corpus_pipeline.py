@@ -5,7 +5,10 @@ Each stage takes the documents that the one before it kept. All but the last ret
 
 from __future__ import annotations
 
-from functools import partial
+import json
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +18,9 @@ from venturelake.llm.decontamination import drop_contaminated
 from venturelake.llm.lines import drop_repeated_lines
 from venturelake.llm.near_duplicates import drop_near_duplicates
 from venturelake.llm.quality import drop_low_quality, fit_quality
+from venturelake.llm.stages import publish_stages, run_stages
 from venturelake.llm.tables import read_table, trusted_ids
 from venturelake.llm.tokenization import Tokenizer, tokenize
-from venturelake.runtime import materialize_result
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +68,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written to shared storage and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, STAGES, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish the result of each stage, and print how many documents it kept. A stopped run can be started again."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder at which the stages are published")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    print(json.dumps(publish_stages(spark, STAGES, options.corpus, options.output), indent=2, default=asdict))
+
+
+if __name__ == "__main__":
+    main()
