@@ -1,5 +1,6 @@
 """The corpus pipeline, on a made-up corpus with one planted case for each stage."""
 
+import json
 import random
 
 import pytest
@@ -48,3 +49,15 @@ def test_all_stages_but_the_last_keep_the_columns(spark, tmp_path, rows):
         result = stage(spark, given, folder)
         assert result.dtypes == given.dtypes and list(map(tuple, result.collect())) == rows
     assert [row.round_trips for row in encode(spark, given, folder).collect()] == [True] * len(rows)
+
+
+def test_the_command_publishes_every_stage_and_reports_what_it_kept(spark, tmp_path, capsys):
+    text = prose(random.Random(3), 20)
+    given = small_table(spark, DOCUMENTS, [(n, each, None, None, None) for n, each in enumerate([text, text, None])])
+    folder = write_corpus(spark, tmp_path / "corpus", given)
+    corpus_pipeline.main(["--corpus", folder, "--output", str(tmp_path / "output")])
+
+    reports = json.loads(capsys.readouterr().out)
+    assert [(each["given"], each["kept"]) for each in reports] == [(3, 2), (2, 2), (2, 1), (1, 1), (1, 1)]
+    (row,) = spark.read.parquet(reports[-1]["location"]).collect()
+    assert (row.doc_id, LIBRARY.decode(row.token_ids)) == (0, text)
