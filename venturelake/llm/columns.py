@@ -18,9 +18,8 @@ def text_version() -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else. On pure ASCII, `lower` does the same many times faster."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    """Lower-case A to Z and nothing else. Unlike `lower`, this has no slow first call in each executor."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def fingerprint(text: Column) -> Column:
